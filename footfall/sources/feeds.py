@@ -1,0 +1,33 @@
+"""A folder that holds the shop's feeds side by side, one ``<name>.parquet`` each."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from footfall.operators.validation import DEFAULT, Policy, validate
+from footfall.sources import files
+from footfall.sources.tables import read_table
+
+
+@dataclass(frozen=True)
+class Feeds:
+    """Access to the feeds in ``folder``. The README lists their names and columns."""
+
+    spark: SparkSession
+    folder: str
+
+    def location(self, name: str) -> str:
+        """The URI of the feed ``name``."""
+        return files.join(self.folder, f"{name}.parquet")
+
+    def read(self, name: str) -> DataFrame:
+        """A scan of the feed ``name``."""
+        return read_table(self.spark, self.location(name))
+
+    def sessions(self) -> DataFrame:
+        """The delivered session reports, which have the form of a bronze table."""
+        return self.read("raw_sessions")
+
+    def silver(self, policy: Policy = DEFAULT) -> DataFrame:
+        """The sessions, validated as they are read."""
+        return validate(self.sessions(), policy)
