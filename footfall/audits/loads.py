@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.csv_text import is_blank, raw_fields
+from footfall.functions.csv_text import is_blank, parse_line, raw_fields
 from footfall.functions.measures import sums_of
 from footfall.functions.scalars import day_of
-from footfall.operators.csv_lines import fields_by_position
 from footfall.operators.validation import DEFAULT, LABELS, Policy, clean_sessions, label_counts, validate
 from footfall.schemas import EXPORT_COLUMNS
 from footfall.sources import files
@@ -21,16 +20,17 @@ def audit_files(spark: SparkSession, raw: str, policy: Policy = DEFAULT) -> Data
     which needs no shuffle of the lines to find each file's first.
     """
     lines = scan_text(spark, raw).where(~is_blank(F.col("line_text")))
-    rows = lines.withColumn("fields", raw_fields(F.col("line_text"))).select("*", *fields_by_position(EXPORT_COLUMNS))
-    header = F.min(F.struct("block_start", "line_id", "row_quality", "field_count")).alias("header")
-    labelled = validate(rows.withColumn("field_count", F.size("fields")), policy)
+    rows = lines.withColumn("fields", parse_line(F.col("line_text"), EXPORT_COLUMNS)).select("*", "fields.*")
+    header = F.min(F.struct("block_start", "line_id", "row_quality", "line_text")).alias("header")
+    column_count = F.size(raw_fields(F.min_by("header.line_text", "file_uri")))
     counts = {f"{label.lower()}_rows": label for label in LABELS}
     per_export = (
-        labelled.groupBy("file_uri")
+        validate(rows, policy)
+        .groupBy("file_uri")
         .agg(header, *label_counts())
         .withColumns({n: F.col(n) - (F.col("header.row_quality") == label).cast("int") for n, label in counts.items()})
         .groupBy(export_name(spark, raw, F.col("file_uri")).alias("file_name"))
-        .agg(F.min_by("header.field_count", "file_uri").alias("column_count"), *sums_of(*counts))
+        .agg(column_count.alias("column_count"), *sums_of(*counts))
     )
     # Only the listing knows of files that have no line to read.
     listed = small_table(spark, [(name,) for name in files.list_data_names(spark, raw)], "file_name string")
@@ -46,7 +46,7 @@ def rule_outcomes(silver: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
 
     ``sole_failures`` broke no other rule, so they are the rows that fixing this one fault would recover.
     """
-    rules = policy.rules()
+    rules = policy.rules
     # Few combinations of flags occur, so counting those first keeps the unpivot off the sessions.
     patterns = silver.groupBy(day_of("received_at").alias("load_date"), *(rule.flag for rule in rules)).count()
     broken_rules = sum(F.col(rule.flag).eqNullSafe(False).cast("int") for rule in rules)

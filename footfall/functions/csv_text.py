@@ -1,23 +1,48 @@
-"""Split single lines of the exports' CSV dialect, for jobs that must see a line's shape and not only its values.
+"""Split single lines of the exports' CSV dialect.
 
 Commas separate fields. Inside a double-quoted field commas are text and a doubled quote is one quote; a quote
-that is never closed runs to the end of the line.
+that is never closed runs to the end of the line. Backslashes, and quotes inside an unquoted field, are text.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+from footfall.schemas import uniform_schema
+
+# The dialect as options of Spark's CSV parser and writer. Left unset, the last one is the NUL character, which
+# then vanishes from quoted fields; a line feed cannot occur within a line.
+CSV_DIALECT = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "charToEscapeQuoteEscaping": "\n",
+}
+
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'
 
+# Spark's parser raises an error at 20,480 fields, which a shorter line than this cannot have.
+_SAFE_LINE_BYTES = 20_000
+
 
 def is_blank(line: Column) -> Column:
     """True for a line of nothing but white space, which Spark's CSV reader skips as well."""
     return ~line.rlike(r"[^\x00-\x20]")
 
 
+def parse_line(line: Column, columns: Sequence[str]) -> Column:
+    """A struct of text ``columns`` filled by position. Missing and empty fields are null, surplus ones dropped."""
+    # Spark's parser is the fastest way, but it reads a quote that opens at the very end of a line as a value.
+    # The few lines that may trouble it are first cut down to their wanted fields.
+    is_delicate = line.endswith(',"') | (line == '"') | (F.octet_length(line) > _SAFE_LINE_BYTES)
+    cut_down = F.array_join(F.array_remove(F.slice(raw_fields(line), 1, len(columns)), '"'), ",")
+    return F.from_csv(F.when(is_delicate, cut_down).otherwise(line), uniform_schema(columns).toDDL(), CSV_DIALECT)
+
+
 def raw_fields(line: Column) -> Column:
-    """The fields of a line as an array, still in their quotes."""
+    """The fields of a line as an array, still in their quotes, for jobs that must see its shape."""
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 

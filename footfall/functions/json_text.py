@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
 
+from footfall.functions.scalars import let
+
 # Spark accepts single quotes and NaN unless told otherwise; neither is JSON.
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -17,7 +19,7 @@ def parse_fields(text: Column, schema: StructType) -> Column:
     """
     # from_json ignores whatever follows the first value. Nothing can follow when the first closing
     # brace ends the text, which spares nearly every row the second parse.
-    ends_at_first_brace = F.instr(text, "}") == F.length(text)
+    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
     is_whole = ends_at_first_brace | parse_object(text, StringType()).isNotNull()
     return F.from_json(F.when(is_whole, text), schema, STANDARD_JSON)
 
@@ -35,8 +37,7 @@ def parse_object(text: Column, data_type: DataType) -> Column:
         intact = result["closed"] & result["error"].isNull() & (F.size(result["values"]) == 1)
         return F.when(intact, F.get(result["values"], 0))
 
-    # Going through a one-element array names the parse result, so the text is parsed once.
-    return F.transform(F.array(parsed), only_value)[0]
+    return let(parsed, only_value)
 
 
 def key_types(text: Column) -> Column:
@@ -52,7 +53,7 @@ def key_types(text: Column) -> Column:
             ),
         )
 
-    return F.transform(F.array(marked), describe)[0]
+    return let(marked, describe)
 
 
 def _marked_type(value: Column) -> Column:

@@ -1,6 +1,6 @@
-"""Read integers and times from text, whatever the session's ANSI mode and time zone."""
+"""Integers, times and calendar periods, whatever the session's ANSI mode and time zone."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,11 @@ DASHED_DATE = "yyyy-MM-dd"
 EPOCH_SECONDS = "epoch"
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often and in whichever branches ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def parse_integer(text: Column, data_type: str = "bigint") -> Column:
     """An optional sign and ASCII digits, outer white space ignored; null if it does not fit the type."""
     return F.when(text.rlike(r"^\s*[+-]?[0-9]+\s*\z"), text.try_cast(data_type))

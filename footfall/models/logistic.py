@@ -1,16 +1,15 @@
 """Logistic regression on counts of examples.
 
 Features are coarse, so many examples are alike. They are counted in one pass, and the optimiser then iterates
-over the distinct ones with their counts as weights, which fits the same model from far fewer rows.
+over the distinct ones with their counts as weights, which fits the same model from far fewer rows. The model is
+a small table of weights that people can read, and scoring with it is a plain column expression.
 """
 
 from collections.abc import Mapping
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.sources.scratch import materialize_measured
@@ -18,7 +17,11 @@ from footfall.sources.tables import small_table
 
 Features = Mapping[str, Column]
 
-_HASH_BUCKETS = 2**12
+MODEL_SCHEMA = "feature string, level string, weight double"
+
+# A text feature gets a weight for this many of its commonest values. Rarer, unseen and null ones add nothing.
+MAX_LEVELS = 32
+
 _PENALTY = 2.0
 
 
@@ -28,25 +31,51 @@ def log_scale(count: Column | str, ceiling: int, steps: int = 4) -> Column:
     return F.rint(F.log1p(bounded) * steps) / steps
 
 
-def fit(examples: DataFrame, features: Features, outcome: Column) -> PipelineModel:
-    """Learn the chance of ``outcome``. Text and boolean features are categories; unseen and null ones add nothing."""
-    inputs = _inputs(features)
-    counts = examples.withColumns(inputs).groupBy(*inputs, outcome.cast("double").alias("label")).count()
+def fit(examples: DataFrame, features: Features, outcome: Column) -> DataFrame:
+    """Learn the chance of ``outcome``: one weight per numeric feature and per ``level`` of a text feature.
+
+    The row without a ``feature`` is the intercept.
+    """
+    spark = examples.sparkSession
+    named = [feature.alias(name) for name, feature in features.items()]
+    counts = examples.groupBy(*named, outcome.cast("double").alias("label")).count()
+    counts, size = materialize_measured(counts.sortWithinPartitions(*features, "label"), F.sum("count"))
+
+    texts = [name for name, data_type in counts.dtypes if data_type == "string"]
+    terms = [(name, None) for name in features if name not in texts] + _common_levels(counts, texts)
+    vector = array_to_vector(F.array(*(_term(F.col(name), level) for name, level in terms)))
     # One blank example of each outcome keeps the fit defined when the data has only one outcome, or none.
-    prior = small_table(examples.sparkSession, [(0.0, 1), (1.0, 1)], "label double, count bigint")
-    counts, size = materialize_measured(counts.sortWithinPartitions(*inputs, "label"), F.sum("count"))
-    stages = [
-        FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_HASH_BUCKETS),
-        LogisticRegression(weightCol="count", regParam=_PENALTY / (size + 2), tol=1e-4, probabilityCol="chances"),
-    ]
-    return Pipeline(stages=stages).fit(counts.unionByName(prior.coalesce(1), allowMissingColumns=True))
+    prior = small_table(spark, [(0.0, 1), (1.0, 1)], "label double, count bigint")
+    training = counts.unionByName(prior, allowMissingColumns=True).select(vector.alias("features"), "label", "count")
+
+    model = LogisticRegression(weightCol="count", regParam=_PENALTY / (size + 2), tol=1e-4).fit(training)
+    weights = [(*term, weight) for term, weight in zip(terms, model.coefficients.toArray(), strict=True)]
+    return small_table(spark, [(None, None, model.intercept), *weights], MODEL_SCHEMA)
+
+
+def probability(model: DataFrame, features: Features) -> Column:
+    """The chance of the outcome under a model of ``fit``; never null."""
+    weights = sorted(model.collect(), key=lambda row: (row.feature or "", row.level or ""))
+    log_odds = sum(
+        row.weight * (F.lit(1.0) if row.feature is None else _term(features[row.feature], row.level)) for row in weights
+    )
+    return 1 / (1 + F.exp(-log_odds))
 
 
-def predict(model: PipelineModel, rows: DataFrame, features: Features) -> DataFrame:
-    """``rows`` with the model's ``probability`` of the outcome."""
-    scored = model.transform(rows.withColumns(_inputs(features)))
-    return scored.select(*rows.columns, vector_to_array(F.col("chances"))[1].alias("probability"))
+def _term(feature: Column, level: str | None) -> Column:
+    return F.coalesce((feature if level is None else feature == level).cast("double"), F.lit(0.0))
 
 
-def _inputs(features: Features) -> dict[str, Column]:
-    return {f"feature_{name}": feature for name, feature in features.items()}
+def _common_levels(counts: DataFrame, texts: list[str]) -> list[tuple[str, str]]:
+    if not texts:
+        return []
+    commonest = Window.partitionBy("feature").orderBy(F.desc("examples"), "level")
+    levels = (
+        counts.unpivot("count", texts, "feature", "level")
+        .dropna()
+        .groupBy("feature", "level")
+        .agg(F.sum("count").alias("examples"))
+        .withColumn("place", F.row_number().over(commonest))
+        .where(F.col("place") <= MAX_LEVELS)
+    )
+    return sorted((row.feature, row.level) for row in levels.collect())

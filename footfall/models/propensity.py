@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +9,7 @@ from footfall.functions.measures import is_purchase
 from footfall.functions.scalars import parse_integer
 from footfall.models import logistic
 from footfall.operators.validation import clean_sessions
+from footfall.sources.tables import read_table, write_table
 
 # No person visits this often; such a number marks a shared cookie or a crawler.
 _MAX_PERSONAL_VISITS = 100
@@ -18,13 +18,13 @@ _MAX_PERSONAL_VISITS = 100
 def train_propensity(silver: DataFrame, before: date, model_location: str) -> None:
     """Fit the purchase model on the sessions dated before ``before`` and store it, replacing an earlier one."""
     model = logistic.fit(_examples(silver, F.col("date") < before), _features(), F.col("purchased"))
-    model.write().overwrite().save(model_location)
+    write_table(model, model_location, single_file=True)
 
 
 def score_propensity(silver: DataFrame, since: date, model_location: str) -> DataFrame:
     """For each report dated ``since`` or later, whether it ``purchased`` and the stored model's ``probability``."""
-    scored = logistic.predict(PipelineModel.load(model_location), _examples(silver, F.col("date") >= since), _features())
-    return scored.select("record_id", "purchased", "probability")
+    probability = logistic.probability(read_table(silver.sparkSession, model_location), _features())
+    return _examples(silver, F.col("date") >= since).select("record_id", "purchased", probability.alias("probability"))
 
 
 def _examples(silver: DataFrame, period: Column) -> DataFrame:

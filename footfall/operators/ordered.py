@@ -80,7 +80,7 @@ def whole_group(aggregate: Callable[[Column | str], Column], value: Column) -> S
     )
 
 
-def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
+def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **scans: Scan) -> DataFrame:
     """Add one column per scan, taken within the groups of ``keys`` in ascending ``order``.
 
     ``order`` must tell a group's rows apart. Without keys all rows form one group. A first job samples only the

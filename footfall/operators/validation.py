@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType
+from pyspark.sql.types import IntegerType
 
 from footfall.functions.json_text import parse_fields
-from footfall.functions.scalars import COMPACT_DATE, DASHED_DATE, EPOCH_SECONDS, day_of, parse_integer, parse_time
+from footfall.functions.scalars import COMPACT_DATE, DASHED_DATE, EPOCH_SECONDS, day_of, let, parse_integer, parse_time
 from footfall.schemas import COUNTER_KEYS, DEVICE_KEYS, REQUIRED_COLUMNS, uniform_schema
 from footfall.sources.tables import require_columns
 
@@ -43,6 +43,11 @@ class Rule:
         """The silver column that holds the rule's outcome."""
         return f"is_valid_{self.name}"
 
+    @property
+    def outcome(self) -> Column:
+        """The condition as a column."""
+        return F.expr(self.condition) if isinstance(self.condition, str) else self.condition
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -58,9 +63,32 @@ class Policy:
     time_formats: Sequence[str] = (COMPACT_DATE,)
     extra_rules: Sequence[Rule] = ()
 
-    def rules(self) -> list[Rule]:
+    @cached_property
+    def rules(self) -> tuple[Rule, ...]:
         """All the rules that apply, in the order of their flags."""
-        return [*standard_rules(), *self.extra_rules]
+        rules = (*standard_rules(), *self.extra_rules)
+        if len({rule.name.lower() for rule in rules}) < len(rules):
+            raise ValueError(f"rule names must differ: {[rule.name for rule in rules]}")
+        return rules
+
+    @cached_property
+    def label(self) -> Column:
+        """The severity of the worst broken rule, or ``CLEAN``, from the flags that a row already has."""
+
+        def breaks_any(severity: str) -> Column:
+            flags = [rule.flag for rule in self.rules if rule.severity == severity]
+            return reduce(or_, [~F.coalesce(flag, F.lit(not self.strict)) for flag in flags])
+
+        return F.when(breaks_any(FAIL), FAIL).when(breaks_any(WARN), WARN).otherwise(CLEAN)
+
+    @cached_property
+    def parsers(self) -> dict[str, Column]:
+        """The expression for each parsed column of silver, in their stored order."""
+        return {
+            "device_parsed": parse_fields(F.col("device"), uniform_schema(DEVICE_KEYS)),
+            "totals_parsed": (_lenient_counters if self.lenient_numbers else _bare_counters)(F.col("totals")),
+            "visitstarttime_ts": parse_time(F.col("visitstarttime"), self.time_formats),
+        }
 
 
 DEFAULT = Policy()
@@ -100,28 +128,17 @@ def validate(bronze: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
 
     Works on batches and streams, needs no shuffle, and no bad value makes it fail.
     """
-    return apply_rules(parse_sessions(bronze, policy), policy.rules(), policy.strict)
+    flagged = parse_sessions(bronze, policy).withColumns({rule.flag: rule.outcome for rule in policy.rules})
+    return flagged.withColumn("row_quality", policy.label)
 
 
 def parse_sessions(bronze: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
     """Add ``device_parsed``, ``totals_parsed`` and ``visitstarttime_ts``; what cannot be read is null."""
     require_columns(bronze, REQUIRED_COLUMNS)
-    counter_type = StringType() if policy.lenient_numbers else IntegerType()
-    parsed = bronze.withColumns(
-        {
-            "device_parsed": F.lit(None),
-            "totals_parsed": F.lit(None),
-            "visitstarttime_ts": parse_time(F.col("visitstarttime"), policy.time_formats),
-        }
-    )
-    parsed = with_column_once(
-        parsed, "totals_parsed", parse_fields(F.col("totals"), uniform_schema(COUNTER_KEYS, counter_type))
-    )
-    if policy.lenient_numbers:
-        counters = [parse_integer(F.col("totals_parsed")[key]).alias(key) for key in COUNTER_KEYS]
-        parsed = parsed.withColumn("totals_parsed", F.struct(*counters))
+    parsers = policy.parsers
+    parsed = with_column_once(bronze.withColumns(parsers), "totals_parsed", parsers["totals_parsed"])
     # No standard rule needs the device. Added last, it is parsed only for the rows and queries that use it.
-    return parsed.withColumn("device_parsed", parse_fields(F.col("device"), uniform_schema(DEVICE_KEYS)))
+    return parsed.withColumn("device_parsed", parsers["device_parsed"])
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -133,24 +150,6 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def apply_rules(rows: DataFrame, rules: Sequence[Rule], strict: bool = False) -> DataFrame:
-    """Add each rule's three-valued flag, and ``row_quality``."""
-    if len({rule.name.lower() for rule in rules}) < len(rules):
-        raise ValueError(f"rule names must differ: {[rule.name for rule in rules]}")
-    flags = {rule.flag: F.expr(rule.condition) if isinstance(rule.condition, str) else rule.condition for rule in rules}
-    return rows.withColumns(flags).withColumn("row_quality", quality_label(rules, strict))
-
-
-def quality_label(rules: Sequence[Rule], strict: bool = False) -> Column:
-    """The severity of the worst broken rule, or ``CLEAN``, from the flags that a row already has."""
-
-    def breaks_any(severity: str) -> Column:
-        broken = [~F.coalesce(rule.flag, F.lit(not strict)) for rule in rules if rule.severity == severity]
-        return reduce(or_, broken, F.lit(False))
-
-    return F.when(breaks_any(FAIL), FAIL).when(breaks_any(WARN), WARN).otherwise(CLEAN)
-
-
 def rule_names(rules: Sequence[Rule], outcome: bool | None) -> Column:
     """The comma-separated names of the rules whose flag is ``outcome``."""
     return F.concat_ws(",", *(F.when(F.col(rule.flag).eqNullSafe(outcome), rule.name) for rule in rules))
@@ -178,5 +177,16 @@ def clean_sessions(silver: DataFrame) -> DataFrame:
     return flatten(silver.where(has_label(CLEAN)))
 
 
+def _bare_counters(totals: Column) -> Column:
+    # A quoted number reads as null either way, but the parser gets there by raising an error, which is slow.
+    unquoted = F.when(totals.contains('":"'), F.regexp_replace(totals, '(?<=[a-z]":)"[0-9]++"', "null"))
+    return parse_fields(F.coalesce(unquoted, totals), uniform_schema(COUNTER_KEYS, IntegerType()))
+
+
+def _lenient_counters(totals: Column) -> Column:
+    texts = parse_fields(totals, uniform_schema(COUNTER_KEYS))
+    return let(texts, lambda parsed: F.struct(*(parse_integer(parsed[key]).alias(key) for key in COUNTER_KEYS)))
+
+
 def _implies(premise: Column, conclusion: Column) -> Column:
     return ~premise.eqNullSafe(True) | conclusion

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.csv_lines import fields_by_position, file_headers, inspect_lines, rows_by_header
+from footfall.functions.csv_text import parse_line
+from footfall.operators.csv_lines import file_headers, inspect_lines, rows_by_header
 from footfall.plans.lake import JobReport, run_together
 from footfall.schemas import EXPORT_COLUMNS
 from footfall.sources.exports import read_exports
@@ -52,7 +53,7 @@ def ingest_well_formed(
     """
     inspected = inspect_lines(lines, len(columns))
     damaged = F.col("reason").isNotNull()
-    loaded = inspected.where(~damaged).select(*fields_by_position(columns))
+    loaded = inspected.where(~damaged).select(parse_line(F.col("line_text"), columns).alias("row")).select("row.*")
     set_aside = inspected.where(damaged).select("file_name", "line_no", "line_text", "field_count", "reason")
     return run_together(
         lines.sparkSession, [lambda: write_table(loaded, bronze), lambda: write_table(set_aside, quarantine)]

@@ -40,17 +40,17 @@ def add_load_to_kpis(load: DataFrame, load_id: int, silver: str, kpis: str, poli
         return
 
     day = day_of("visitstarttime_ts")
+    # Days are looked up by number: Spark's Parquet filters on dates miss some that wrong clocks can give.
     validated = validate(load, policy).withColumns(
-        {"visit_date": day, "visit_month": F.trunc(day, "month"), "load_id": F.lit(load_id)}
+        {"visit_day": F.unix_date(day), "visit_month": F.year(day) * 100 + F.month(day), "load_id": F.lit(load_id)}
     )
     # Within a month's files, rows in day order let Parquet's statistics skip the days that are not wanted.
-    in_day_order = validated.sortWithinPartitions(*_LOAD_PARTITIONS, "visit_date")
+    in_day_order = validated.sortWithinPartitions(*_LOAD_PARTITIONS, "visit_day")
     stored = silver_table.read(silver_table.append(in_day_order, load_id))
 
     new_rows = stored.where(has_label(CLEAN) & (F.col("load_id") == load_id))
-    days = [row.visit_date for row in new_rows.select("visit_date").distinct().collect()]
-    months = sorted({day.replace(day=1) for day in days})
-    touched = stored.where(F.col("visit_month").isin(months) & F.col("visit_date").isin(days))
+    months, days = new_rows.agg(F.collect_set("visit_month"), F.collect_set("visit_day")).first()
+    touched = stored.where(F.col("visit_month").isin(months) & F.col("visit_day").isin(days))
     kpi_table.upsert(daily_kpis(touched, last_load=F.max("load_id")), loads=[load_id])
 
 

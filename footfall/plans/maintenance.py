@@ -64,15 +64,18 @@ def erase_visitors(spark: SparkSession, lake: Lake, requests: DataFrame, policy:
 def compact_silver(silver: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Version:
     """Rewrite silver, stored in one folder per label, into files of about ``target_bytes``.
 
-    Each task joins several small files into one, so nothing is shuffled. Readers switch to the new files in one
-    step; the old ones stay until their version is expired.
+    Readers switch to the new files in one step; the old ones stay until their version is expired.
     """
     current = silver.latest()
     rows = silver.read(current)
-    parts = [
-        rows.where(has_label(label)).coalesce(max(1, round(usage.bytes / target_bytes)))
-        for label, usage in usage_by_label(silver, current).items()
-    ]
+    cores = silver.spark.sparkContext.defaultParallelism
+
+    def packed(label: str, usage: Usage) -> DataFrame:
+        labelled, count = rows.where(has_label(label)), max(1, round(usage.bytes / target_bytes))
+        # Joining neighbouring files needs no shuffle, but reads with only one task per new file.
+        return labelled.coalesce(count) if count >= cores else labelled.repartition(count)
+
+    parts = [packed(label, usage) for label, usage in usage_by_label(silver, current).items()]
     return silver.write(reduce(DataFrame.unionByName, parts), loads=current.loads) if parts else current
 
 

@@ -23,8 +23,6 @@ from footfall.operators.validation import (
     flatten,
     label_counts,
     plausibility_rules,
-    quality_label,
-    standard_rules,
     validate,
 )
 from footfall.plans import bronze, delivery, gold, maintenance, silver
@@ -84,14 +82,14 @@ def silver_refine(spark: SparkSession, data_dir: str, output: str | None = None)
         *DEVICE_COLUMNS,
         *COUNTER_COLUMNS,
         "visitstarttime_ts",
-        *(rule.flag for rule in standard_rules()),
+        *(rule.flag for rule in DEFAULT.rules),
         "row_quality",
     )
 
 
 def silver_refine_strict(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store silver under the strict policy and return each row's strict label beside its default one."""
-    default_quality = quality_label(standard_rules()).alias("default_quality")
+    default_quality = DEFAULT.label.alias("default_quality")
     return _refined(spark, data_dir, output, STRICT).select("record_id", default_quality, "row_quality")
 
 

@@ -32,7 +32,7 @@ def quarantine_sessions(silver: DataFrame, clean: str, quarantine: str, policy:
 
     Quarantined rows name their ``broken_rules``, and the ``unknown_rules`` that could not be judged.
     """
-    rules = policy.rules()
+    rules = policy.rules
     suspect = silver.where(~has_label(CLEAN)).withColumns(
         {"broken_rules": rule_names(rules, False), "unknown_rules": rule_names(rules, None)}
     )
@@ -48,14 +48,14 @@ def gate_loads(validated: DataFrame, silver: str, held: str, max_fail_share: Fra
     A burst of failures points to a broken exporter, whose passing rows are suspect as well. Returns the label
     counts, ``fail_share`` and ``held`` for each ``load_date``.
     """
-    load_date = day_of("received_at")
     verdicts = materialize(
-        validated.groupBy(load_date.alias("load_date"))
+        validated.groupBy(day_of("received_at").alias("load_date"))
         .agg(F.count("*").alias("row_count"), *label_counts())
         .withColumns({"fail_share": fail_share(), "held": fails_more_than(max_fail_share)})
     )
     # There is one verdict per day, so the calendar bounds this list.
-    is_held = load_date.isin([row.load_date for row in verdicts.where("held").collect()]).eqNullSafe(True)
+    held_days = [day for (day,) in verdicts.where("held").select(F.unix_date("load_date")).collect()]
+    is_held = F.unix_date(day_of("received_at")).isin(held_days).eqNullSafe(True)
     run_together(
         validated.sparkSession,
         [lambda: write_silver(validated.where(~is_held), silver), lambda: write_silver(validated.where(is_held), held)],

@@ -9,12 +9,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.csv_text import parse_line
 from footfall.operators.lookup import join_lookup
 from footfall.schemas import EXPORT_COLUMNS, uniform_schema
 from footfall.sources import files
 from footfall.sources.scratch import materialize
 from footfall.sources.tables import read_table
 
+# With a separator that no line can contain, Spark's CSV reader yields whole lines and still skips the blank
+# ones and each file's header.
+LINE_SCHEMA = uniform_schema(["line"])
+DATA_LINES = {"header": "true", "sep": "\r", "quote": "\n", "recursiveFileLookup": "true"}
+
 
 def read_exports(
     spark: SparkSession, raw: str, file_name: str = "", columns: Sequence[str] | None = EXPORT_COLUMNS
@@ -24,8 +30,10 @@ def read_exports(
     Fields fill ``columns`` by position; with ``None`` the header names them. Missing and empty fields are null
     and surplus ones are dropped.
     """
-    schema = None if columns is None else uniform_schema(columns)
-    return read_table(spark, raw, "csv", file_name=file_name, schema=schema, recursiveFileLookup="true")
+    if columns is None:
+        return read_table(spark, raw, "csv", file_name=file_name, recursiveFileLookup="true")
+    lines = read_table(spark, raw, "csv", file_name=file_name, schema=LINE_SCHEMA, **DATA_LINES)
+    return lines.select(parse_line(F.col("line"), columns).alias("fields")).select("fields.*")
 
 
 def relative_path(spark: SparkSession, raw: str, uri: Column) -> Column:

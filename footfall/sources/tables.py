@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from footfall.functions.csv_text import CSV_DIALECT
 from footfall.sources import files
 
 log = logging.getLogger(__name__)
@@ -17,16 +18,9 @@ log = logging.getLogger(__name__)
 READ_FORMATS = ("csv", "parquet", "orc", "json")
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 
-# The exports' dialect: a header, one record per line, inner quotes doubled and padding significant.
-# Reader and writer share it, so that a table written as CSV reads back the same.
-CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
-_WRITE_DEFAULTS = {"csv": CSV_DIALECT, "json": {"ignoreNullFields": "false"}}
+# Reader and writer share these options, so that a table written as CSV reads back the same.
+_CSV_OPTIONS = {"header": "true", **CSV_DIALECT}
+_WRITE_DEFAULTS = {"csv": _CSV_OPTIONS, "json": {"ignoreNullFields": "false"}}
 _SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -64,7 +58,7 @@ def read_table(
     """
     if file_format not in READ_FORMATS:
         raise ValueError(f"cannot read {file_format!r}; choose one of {', '.join(READ_FORMATS)}")
-    defaults = CSV_DIALECT if file_format == "csv" else {}
+    defaults = _CSV_OPTIONS if file_format == "csv" else {}
     return spark.read.load(locate(spark, location, file_name), file_format, schema, **{**defaults, **options})
 
 

@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from footfall.schemas import EXPORT_SCHEMA, SESSION_SCHEMA
-from footfall.sources.exports import export_name
-from footfall.sources.tables import CSV_DIALECT
+from footfall.functions.csv_text import parse_line
+from footfall.schemas import EXPORT_COLUMNS, SESSION_SCHEMA
+from footfall.sources.exports import DATA_LINES, LINE_SCHEMA, export_name
 
 
 def stream_exports(spark: SparkSession, raw: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the CSV exports that land in ``raw``, as ``file_name`` and the nine text columns."""
-    rows = _reader(spark, EXPORT_SCHEMA, files_per_batch).options(**CSV_DIALECT).csv(raw)
-    return rows.select(export_name(spark, raw, F.col("_metadata.file_path")).alias("file_name"), "*")
+    lines = _reader(spark, LINE_SCHEMA, files_per_batch).options(**DATA_LINES).csv(raw)
+    return lines.select(
+        export_name(spark, raw, F.col("_metadata.file_path")).alias("file_name"),
+        parse_line(F.col("line"), EXPORT_COLUMNS).alias("fields"),
+    ).select("file_name", "fields.*")
 
 
 def stream_feed(
