@@ -5,15 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.skew import heavy_key_test
 from footfall.schemas import quoted
 from footfall.sources.scratch import materialize_measured
 
 # Measured on the lookup's rows as JSON text, which overstates their size in Spark's own row format.
 BROADCAST_BYTES = 32 * 1024 * 1024
 
-_SAMPLE_RATE = 1 / 20_000
-_MIN_SAMPLED_ROWS = 3
-_MAX_HOT_KEYS = 256
 _SALTS = 1024
 
 
@@ -29,29 +27,15 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     lookup, size = materialize_measured(lookup, F.sum(F.octet_length(F.to_json(F.struct("*")))))
     if size <= BROADCAST_BYTES:
         joined = rows.join(F.broadcast(lookup), list(keys), how)
+    elif (is_heavy := heavy_key_test(rows, keys)) is None:
+        joined = rows.join(lookup.hint("merge"), list(keys), how)
     else:
-        joined = _salted_join(rows, lookup, keys, how)
+        joined = _salted_join(rows, lookup, keys, how, is_heavy)
     return joined.select(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    is_hot = _is_frequent_key(rows, keys)
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, is_heavy: Column) -> DataFrame:
     # Salting by partition spreads identical rows too, and gives a retried task the same salts again.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))))
+    salted = rows.withColumn("_salt", F.when(is_heavy, F.spark_partition_id() % _SALTS).otherwise(0))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_heavy, _SALTS - 1).otherwise(0))))
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _is_frequent_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A test for the keys that stand out in a sample. The sample steers the work and never changes a result."""
-    key_hash = F.xxhash64(*keys)
-    frequent = (
-        rows.select(key_hash.alias("key_hash"))
-        .sample(_SAMPLE_RATE, seed=0)
-        .groupBy("key_hash")
-        .count()
-        .where(F.col("count") >= _MIN_SAMPLED_ROWS)
-        .orderBy(F.desc("count"))
-        .take(_MAX_HOT_KEYS)
-    )
-    return key_hash.isin([row.key_hash for row in frequent])

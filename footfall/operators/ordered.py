@@ -5,28 +5,23 @@ large groups are cut into slices of consecutive rows. The window runs within eac
 row per slice carries the totals and neighbours across the cuts. Small groups stay whole and skip all of that.
 """
 
-import json
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from footfall.schemas import uniform_schema
-
-# On average one row in this many becomes a cut. Beyond MAX_CUTS cuts the slices grow instead, which bounds
-# both the list of cuts and the table of slices that is broadcast.
-SLICE_ROWS = 25_000
-MAX_CUTS = 65_535
-
-_MIN_CUTS_PER_GROUP = 3
+from footfall.operators.skew import heavy_key_test
+from footfall.sources.scratch import materialize
 
 
 @dataclass(frozen=True, eq=False)
 class Scan:
-    """A value gathered along a group. Make one with the functions below."""
+    """A value gathered along a group. Make one with the functions below.
+
+    ``over`` gathers it in a window, ``summarize`` reduces a slice to the one value that other slices need, and
+    ``combine`` joins what a row found in its own slice with what the other slices carry to it.
+    """
 
     value: Column
     over: Callable[[str, WindowSpec], Column]
@@ -83,71 +78,49 @@ def whole_group(aggregate: Callable[[Column | str], Column], value: Column) -> S
 def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **scans: Scan) -> DataFrame:
     """Add one column per scan, taken within the groups of ``keys`` in ascending ``order``.
 
-    ``order`` must tell a group's rows apart. Without keys all rows form one group. A first job samples only the
-    key and order columns, and large groups are read once more, so materialize ``rows`` if those are costly.
+    ``order`` must tell a group's rows apart. Without keys all rows form one group. With keys, a first job samples
+    the key and order columns, so materialize ``rows`` if those columns are costly.
     """
-    group = F.xxhash64(F.lit(0), *keys)
-    position = F.struct(group.alias("_group"), *order)
     values = {f"_value{index}": scan for index, scan in enumerate(scans.values())}
     valued = rows.withColumns({name: scan.value for name, scan in values.items()})
+    if not keys:
+        scanned = _scan_in_slices(valued.withColumn("_everything", F.lit(True)), ["_everything"], order, values)
+    elif (is_large := heavy_key_test(rows, keys, order)) is None:
+        scanned = _scan_whole(valued, keys, order, values)
+    else:
+        small = _scan_whole(valued.where(~is_large), keys, order, values)
+        scanned = small.unionByName(_scan_in_slices(valued.where(is_large), keys, order, values))
+    return scanned.select(*rows.columns, *(F.col(value).alias(name) for value, name in zip(values, scans, strict=True)))
+
+
+def _scan_whole(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: dict[str, Scan]) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns({name: scan.combine(scan.over(name, group), F.lit(None)) for name, scan in values.items()})
+
 
-    cuts = _choose_cuts(rows, position)
-    is_large = group.isin(sorted({int(cut["_group"]) for cut in cuts}))
-    sliced = _with_slice(valued, position, is_large, cuts)
+def _scan_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: dict[str, Scan]) -> DataFrame:
+    # Range boundaries come from a sample. Storing the slices fixes them for both readers and for retried tasks.
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    slice_key = F.struct(*keys, "_slice")
 
+    # This has at most one row per shuffle partition plus one per large group, so it can always be broadcast.
     across_slices = Window.partitionBy(*keys).orderBy("_slice")
     carried = (
-        sliced.where(is_large)
-        .groupBy(*keys, "_slice")
-        .agg(*(scan.summarize(F.col(name), position).alias(name) for name, scan in values.items()))
+        sliced.groupBy(*keys, "_slice")
+        .agg(*(scan.summarize(F.col(name), F.struct(*order)).alias(name) for name, scan in values.items()))
         .select(
-            *(F.col(name).alias(f"_carried_{name}") for name in (*keys, "_slice")),
-            *(scan.over(name, across_slices).alias(f"_carried_{name}") for name, scan in values.items()),
+            slice_key.alias("_slice_key"),
+            F.struct(*(scan.over(name, across_slices).alias(name) for name, scan in values.items())).alias("_carried"),
         )
     )
-    same_slice = [F.col("_slice") == F.col("_carried__slice")]
-    same_slice += [F.col(key).eqNullSafe(F.col(f"_carried_{key}")) for key in keys]
-
     within_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     return (
-        sliced.withColumns({f"_own_{name}": scan.over(name, within_slice) for name, scan in values.items()})
-        .join(F.broadcast(carried), same_slice, "left")
-        .select(
-            *rows.columns,
-            *(
-                scan.combine(F.col(f"_own_{name}"), F.col(f"_carried_{name}")).alias(output)
-                for output, (name, scan) in zip(scans, values.items(), strict=True)
-            ),
-        )
+        sliced.withColumns({name: scan.over(name, within_slice) for name, scan in values.items()})
+        .join(F.broadcast(carried), slice_key == F.col("_slice_key"))
+        .withColumns({name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in values.items()})
+        .select(*rows.columns)
     )
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _choose_cuts(rows: DataFrame, position: Column) -> list[dict[str, str]]:
-    """Positions, as text, of rows drawn by hash from groups so large that several draws hit them."""
-    positions = rows.select(position.alias("position")).select("position.*")
-    draw = F.xxhash64(*positions.columns)
-    drawn = (
-        positions.where(F.pmod(draw, F.lit(SLICE_ROWS)) == 0)
-        .orderBy(draw)
-        .select(*(F.col(name).cast("string") for name in positions.columns))
-        .take(MAX_CUTS)
-    )
-    hits = Counter(row["_group"] for row in drawn)
-    return [row.asDict() for row in drawn if hits[row["_group"]] >= _MIN_CUTS_PER_GROUP]
-
-
-def _with_slice(rows: DataFrame, position: Column, is_large: Column, cuts: list[dict[str, str]]) -> DataFrame:
-    """Add ``_slice``: the number of cuts at or before the row, by binary search; null in small groups."""
-    rows = rows.withColumns({"_position": F.when(is_large, position), "_slice": F.when(is_large, 0)})
-    position_type = rows.schema["_position"].dataType.toNullable()
-    as_text = F.from_json(F.lit(json.dumps(cuts)), ArrayType(uniform_schema(position_type.names)))
-    sorted_cuts = F.sort_array(as_text.cast(ArrayType(position_type)))
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = F.col("_slice") + 2**bit
-        passed = F.get(sorted_cuts, further - 1) <= F.col("_position")
-        rows = rows.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-    return rows.drop("_position")

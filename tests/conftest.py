@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from footfall.operators import components, lookup, markov, ordered
+from footfall.operators import components, lookup, markov, skew
 from footfall.session import local_session
 from tests.awkward_feeds import write_feeds
 
@@ -59,13 +59,13 @@ def settings(spark):
 
 
 @pytest.fixture
-def as_if_large(monkeypatch):
+def as_if_large(monkeypatch, settings):
     """Lower the size limits, so that a few rows take the paths that are meant for billions."""
-    monkeypatch.setattr(ordered, "SLICE_ROWS", 7)
+    monkeypatch.setattr(skew, "SAMPLE_EVERY", 3)
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(lookup, "_SAMPLE_RATE", 0.2)
     monkeypatch.setattr(components, "FINISH_EDGES", 20)
     monkeypatch.setattr(markov, "DENSE_STATES", 2)
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
 @pytest.fixture

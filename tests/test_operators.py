@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators import components, ordered
+from footfall.operators import components, skew
 from footfall.operators.changes import latest_reports
 from footfall.operators.lookup import join_lookup
 from footfall.operators.ordered import first_after, last_before, rows_before, scan_groups, sum_before, whole_group
@@ -30,10 +30,12 @@ def skewed(spark, settings):
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-@pytest.mark.parametrize("slice_rows", [1, 9, 10**9])
-def test_scans_do_not_depend_on_where_groups_are_cut(spark, monkeypatch, keys, slice_rows):
-    monkeypatch.setattr(ordered, "SLICE_ROWS", slice_rows)
-    rng = random.Random(slice_rows)
+@pytest.mark.parametrize("sample_every", [1, 9, 10**9])
+def test_scans_do_not_depend_on_where_groups_are_cut(spark, monkeypatch, settings, keys, sample_every):
+    monkeypatch.setattr(skew, "SAMPLE_EVERY", sample_every)
+    settings("spark.sql.adaptive.enabled", "false")
+    settings("spark.sql.shuffle.partitions", "50")
+    rng = random.Random(sample_every)
     data = [
         (rng.choice(["hot", "hot", None, f"k{n % 40}"]), rng.choice(['a"', "é", "😀"]), n, rng.choice([n, *[None] * 9]))
         for n in range(400)
@@ -61,7 +63,7 @@ def test_scans_do_not_depend_on_where_groups_are_cut(spark, monkeypatch, keys, s
 
 
 def test_a_scan_spreads_a_heavy_group(skewed, monkeypatch):
-    monkeypatch.setattr(ordered, "SLICE_ROWS", 100)
+    monkeypatch.setattr(skew, "SAMPLE_EVERY", 100)
     assert largest_task_share(scan_groups(skewed, ["key"], ["id"], rows=rows_before())) < 0.15
 
 
