@@ -1,6 +1,16 @@
 """The audits, stated in DuckDB's SQL for the tests to compare with."""
 
-from footfall.operators.duckdb_sql import EXPORT_LIST, RULE_NAMES, SILVER, integer, json_object, json_text
+from footfall.operators.duckdb_sql import (
+    DAILY_MEASURES,
+    EXPORT_LIST,
+    RULE_NAMES,
+    SILVER,
+    integer,
+    json_object,
+    json_text,
+    with_silver,
+)
+from footfall.plans.duckdb_sql import CORRECTIONS_MERGE, DAILY_KPIS
 
 RULE_OUTCOME_REPORT = f"""
     WITH {SILVER},
@@ -100,3 +110,20 @@ VISIT_NUMBER_GAPS = f"""
         number - previous - 1 AS missing_visits
     FROM steps WHERE number - previous > 1
 """
+
+KPI_RESTATEMENT_IMPACT = f"""
+    WITH visits AS (SELECT {EXPORT_LIST} FROM ({CORRECTIONS_MERGE})),
+    a AS ({DAILY_KPIS}),
+    b AS (WITH {with_silver("visits")} SELECT date, {DAILY_MEASURES} FROM clean GROUP BY date)
+    SELECT date,
+        CASE WHEN a.total_users IS NULL THEN 'insert' WHEN b.total_users IS NULL THEN 'delete' ELSE 'update' END
+            AS change_type,
+        a.total_sessions AS old_sessions, b.total_sessions AS new_sessions,
+        a.total_users AS old_users, b.total_users AS new_users,
+        a.total_pageviews AS old_pageviews, b.total_pageviews AS new_pageviews,
+        a.transactions AS old_transactions, b.transactions AS new_transactions,
+        a.revenue AS old_revenue, b.revenue AS new_revenue
+    FROM a FULL JOIN b USING (date)
+    WHERE [old_sessions, old_users, old_pageviews, old_transactions, old_revenue]
+        IS DISTINCT FROM [new_sessions, new_users, new_pageviews, new_transactions, new_revenue]
+"""

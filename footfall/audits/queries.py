@@ -36,6 +36,12 @@ def session_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     return reconciliation.reconcile_session_counts(Feeds(spark, data_dir).silver())
 
 
+def kpi_restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the daily KPIs change once repeated reports are dropped and the correction feed is applied."""
+    feeds = Feeds(spark, data_dir)
+    return reconciliation.restatement_impact(feeds.sessions(), feeds.read("session_corrections"))
+
+
 def visit_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of visits that are missing from each visitor's numbered history."""
     return reconciliation.missing_visit_numbers(Feeds(spark, data_dir).silver())

@@ -5,11 +5,20 @@ from pyspark.sql import functions as F
 
 from footfall.functions.json_text import parse_fields
 from footfall.functions.scalars import parse_integer
+from footfall.operators.changes import current_visits, table_diff
+from footfall.operators.marts import daily_kpis
 from footfall.operators.ordered import last_before, scan_groups
-from footfall.operators.validation import FAIL, WARN, clean_sessions, flatten, has_label, with_column_once
-from footfall.schemas import uniform_schema
+from footfall.operators.validation import FAIL, WARN, clean_sessions, flatten, has_label, validate, with_column_once
+from footfall.schemas import REQUIRED_COLUMNS, uniform_schema
 
 _REVENUE_KEY = "transactionRevenue"
+_RESTATED_MEASURES = {
+    "total_sessions": "sessions",
+    "total_users": "users",
+    "total_pageviews": "pageviews",
+    "transactions": "transactions",
+    "revenue": "revenue",
+}
 
 
 def reconcile_revenue(silver: DataFrame) -> DataFrame:
@@ -56,6 +65,15 @@ def reconcile_session_counts(silver: DataFrame) -> DataFrame:
     )
 
 
+def restatement_impact(sessions: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The days whose KPIs change if every visit counts once, with its last correction applied.
+
+    The ``old_`` columns are as published from all delivered rows, and the ``new_`` ones as restated.
+    """
+    restated = daily_kpis(validate(current_visits(sessions, corrections, REQUIRED_COLUMNS)))
+    return table_diff(daily_kpis(validate(sessions)), restated, "date", _RESTATED_MEASURES)
+
+
 def missing_visit_numbers(silver: DataFrame) -> DataFrame:
     """Each run of numbers that is absent between two of a visitor's CLEAN visits: sessions lost or rejected."""
     numbers = (

@@ -6,17 +6,48 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.validation import flatten
+from footfall.operators.validation import CLEAN, flatten, has_label
+from footfall.sources.scratch import materialize
+from footfall.sources.tables import small_table
 
 _TRANSACTION_COLUMNS = ("transactions", "total_transactions")
 _REVENUE_COLUMNS = ("revenue", "total_revenue", "transactionrevenue")
 
+# Each table's source, and the totals that the two must share.
+_SALES = ("transactions", "revenue")
+_BUILT_FROM = {
+    "silver": ("bronze", ("row_count",)),
+    "session_facts": ("silver", ("row_count", *_SALES)),
+    "daily_kpis": ("clean_silver", _SALES),
+    "visitor_summary": ("clean_silver", _SALES),
+    "device_performance": ("clean_silver", _SALES),
+}
+
 
 def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table with its size, transactions and revenue; the sums are null where it has no such values."""
     return reduce(DataFrame.unionByName, [_totals(name, table) for name, table in tables.items()])
 
 
+def lake_consistency(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Compare the control totals of a lake's six tables with those of the table that each is built from.
+
+    One row per table and ``measure``. A row that does not agree shows a layer that is stale or half written.
+    """
+    totals = materialize(table_totals({**tables, "clean_silver": tables["silver"].where(has_label(CLEAN))}))
+    values = totals.unpivot("table_name", ["row_count", *_SALES], "measure", "value")
+    checks = small_table(
+        totals.sparkSession,
+        [(name, measure, source) for name, (source, measures) in _BUILT_FROM.items() for measure in measures],
+        "table_name string, measure string, built_from string",
+    )
+    return (
+        checks.join(values.toDF("table_name", "measure", "found"), ["table_name", "measure"])
+        .join(values.toDF("built_from", "measure", "expected"), ["built_from", "measure"])
+        .select(*checks.columns, "expected", "found", F.col("found").eqNullSafe(F.col("expected")).alias("agrees"))
+    )
+
+
 def _totals(name: str, table: DataFrame) -> DataFrame:
     flat = flatten(table) if "totals_parsed" in table.columns else table
 

@@ -8,12 +8,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.audits import loads, profiles, reconciliation
+from footfall.audits import loads, profiles, reconciliation, totals
 from footfall.models import anomalies, forecast, visitors
 from footfall.operators.marts import visitor_summary
 from footfall.operators.validation import DEFAULT, LENIENT, Policy, Rule, validate
 from footfall.plans import bronze, delivery, gold, incremental, maintenance, silver
-from footfall.plans.lake import Lake
+from footfall.plans.lake import Lake, read_tables
 from footfall.plans.refresh import refresh
 from footfall.reports import attribution, breakdowns, customers, estimates, journeys, traffic
 from footfall.schemas import EXPORT_COLUMNS
@@ -156,6 +156,13 @@ def _erase(spark: SparkSession, args: Arguments) -> None:
     maintenance.erase_visitors(spark, lake, read_table(spark, args.requests), _policy(args))
 
 
+def _check(spark: SparkSession, args: Arguments) -> None:
+    """Fail unless every layer's control totals agree with those of the layer before."""
+    checks = totals.lake_consistency(read_tables(spark, Lake(args.bronze, args.silver, args.gold).tables()))
+    if differences := checks.where("NOT agrees").collect():
+        raise SystemExit("\n".join(f"{d.table_name}: {d.measure} is {d.found}, not {d.expected}" for d in differences))
+
+
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Hand silver on as CLEAN CSV files, an ORC archive or facts by day."""
     EXPORTS[args.name](read_table(spark, args.silver), args.target)
@@ -174,7 +181,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     if args.name == "bronze":
         query = layers.ingest_stream(spark, args.landing, args.target, run, args.files_per_batch)
     else:
-        sessions = stream_feed(spark, args.landing, files_per_batch=args.files_per_batch)
+        sessions = stream_feed(spark, args.landing, read_table(spark, args.landing).schema, args.files_per_batch)
         query = SESSION_STREAMS[args.name](sessions, args.target, run)
     query.awaitTermination()
 
@@ -230,6 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--first", type=date.fromisoformat, required=True)
     command.add_argument("--last", type=date.fromisoformat, required=True)
     add(_erase, "bronze silver gold requests", validating)
+    add(_check, "bronze silver gold")
     add(_export, "silver target", names=list(EXPORTS))
 
     command = add(_report, "silver target", names=[*REPORTS, *DATED_REPORTS])

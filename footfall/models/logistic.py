@@ -53,13 +53,15 @@ def fit(examples: DataFrame, features: Features, outcome: Column) -> DataFrame:
     return small_table(spark, [(None, None, model.intercept), *weights], MODEL_SCHEMA)
 
 
-def probability(model: DataFrame, features: Features) -> Column:
-    """The chance of the outcome under a model of ``fit``; never null."""
+def with_probability(rows: DataFrame, model: DataFrame, features: Features) -> DataFrame:
+    """``rows`` with the ``probability`` of the outcome under a model of ``fit``; never null."""
     weights = sorted(model.collect(), key=lambda row: (row.feature or "", row.level or ""))
     log_odds = sum(
-        row.weight * (F.lit(1.0) if row.feature is None else _term(features[row.feature], row.level)) for row in weights
+        row.weight * (F.lit(1.0) if row.feature is None else _term(F.col(f"_{row.feature}"), row.level))
+        for row in weights
     )
-    return 1 / (1 + F.exp(-log_odds))
+    described = rows.withColumns({f"_{name}": feature for name, feature in features.items()})
+    return described.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
 
 def _term(feature: Column, level: str | None) -> Column:

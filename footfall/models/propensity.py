@@ -23,8 +23,9 @@ def train_propensity(silver: DataFrame, before: date, model_location: str) -> No
 
 def score_propensity(silver: DataFrame, since: date, model_location: str) -> DataFrame:
     """For each report dated ``since`` or later, whether it ``purchased`` and the stored model's ``probability``."""
-    probability = logistic.probability(read_table(silver.sparkSession, model_location), _features())
-    return _examples(silver, F.col("date") >= since).select("record_id", "purchased", probability.alias("probability"))
+    model = read_table(silver.sparkSession, model_location)
+    scored = logistic.with_probability(_examples(silver, F.col("date") >= since), model, _features())
+    return scored.select("record_id", "purchased", "probability")
 
 
 def _examples(silver: DataFrame, period: Column) -> DataFrame:

@@ -52,7 +52,7 @@ def _predict(training: DataFrame, current: DataFrame, outcome: Column) -> DataFr
         "pageviews": logistic.log_scale("pageviews", 200, steps=2),
         "purchases": logistic.log_scale("purchases", 10),
     }
-    return current.withColumn("probability", logistic.probability(logistic.fit(training, features, outcome), features))
+    return logistic.with_probability(current, logistic.fit(training, features, outcome), features)
 
 
 def _visitor_states(silver: DataFrame, cutoff: date, horizon_days: int) -> tuple[DataFrame, DataFrame]:

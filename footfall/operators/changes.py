@@ -1,6 +1,7 @@
 """Visits that are reported again, corrected or withdrawn, and differences between states of a table."""
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +49,23 @@ def latest_reports(sessions: DataFrame) -> DataFrame:
     return kept.drop("_unmatched", "copies").withColumnRenamed("_copies", "copies")
 
 
+def current_visits(sessions: DataFrame, corrections: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
+    """``columns`` of each visit that still stands: from its last correction if it has one, else its last report.
+
+    This gives the values of ``apply_changes`` straight from the two feeds, in one aggregation and without a join.
+    """
+
+    def statements(table: DataFrame, time: str, event_id: str, overrides: bool, stands: Column) -> DataFrame:
+        rank = F.struct(F.lit(overrides).alias("overrides"), F.col(time).alias("time"), F.col(event_id).alias("id"))
+        unmatched = F.when(~names_a_visit(), F.col(event_id))
+        return table.select(*columns, unmatched.alias("_unmatched"), rank.alias("_rank"), stands.alias("_stands"))
+
+    reports = statements(sessions, "received_at", "record_id", False, F.lit(True))
+    changes = statements(corrections.where(is_usable_change()), *CHANGE_ORDER, True, F.col("change_type") == UPSERT)
+    last = latest_per_key(reports.unionByName(changes), [*VISIT_KEY, "_unmatched"], ["_rank"])
+    return last.where("_stands").select(*columns)
+
+
 def apply_changes(stored: DataFrame, corrections: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
     """Silver with one row per visit, after the last correction of each visit has updated, added or removed it.
 
@@ -104,6 +122,12 @@ def version_history(sessions: DataFrame, corrections: DataFrame, content: Sequen
     )
 
 
+def versions_at(history: DataFrame, moment: datetime) -> DataFrame:
+    """From a table of ``version_history``, the version of each visit that was current at ``moment``, in UTC."""
+    at = F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return history.where((F.col("valid_from") <= at) & (F.col("is_current") | (at < F.col("valid_to"))))
+
+
 def table_diff(old: DataFrame, new: DataFrame, key: str, columns: Mapping[str, str]) -> DataFrame:
     """The keys that were inserted, updated or deleted between two states of a table with a unique, non-null key.
 

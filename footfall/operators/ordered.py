@@ -99,11 +99,12 @@ def _scan_whole(rows: DataFrame, keys: Sequence[str], order: Sequence[str], valu
 
 
 def _scan_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: dict[str, Scan]) -> DataFrame:
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Range boundaries come from a sample. Storing the slices fixes them for both readers and for retried tasks.
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = materialize(rows.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id()))
     slice_key = F.struct(*keys, "_slice")
 
-    # This has at most one row per shuffle partition plus one per large group, so it can always be broadcast.
+    # This has at most one row per slice plus one per large group, so it can always be broadcast.
     across_slices = Window.partitionBy(*keys).orderBy("_slice")
     carried = (
         sliced.groupBy(*keys, "_slice")
@@ -115,7 +116,8 @@ def _scan_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     )
     within_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     return (
-        sliced.withColumns({name: scan.over(name, within_slice) for name, scan in values.items()})
+        sliced.repartitionById(slices, "_slice")
+        .withColumns({name: scan.over(name, within_slice) for name, scan in values.items()})
         .join(F.broadcast(carried), slice_key == F.col("_slice_key"))
         .withColumns({name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in values.items()})
         .select(*rows.columns)

@@ -199,3 +199,28 @@ VISITOR_ERASURE = f"""
         earlier.revenue AS revenue_before, later.revenue AS revenue_after
     FROM ({_lake_totals("silver")}) AS earlier JOIN ({_lake_totals("remaining")}) AS later USING (table_name)
 """
+
+QUARANTINE_RECOVERY = f"""
+    WITH quarantine AS (SELECT * RENAME (row_quality AS former_quality) FROM ({SESSION_QUARANTINE}))
+    SELECT record_id, former_quality, broken_rules, {FACT_LIST} FROM ({silver_of("quarantine", lenient=True)})
+    WHERE row_quality = 'CLEAN'
+"""
+
+VISITS_AS_OF = f"""
+    SELECT * FROM ({SESSION_VERSION_HISTORY})
+    WHERE valid_from <= '2024-03-01' AND coalesce(valid_to > '2024-03-01', true)
+"""
+
+LAKE_CONSISTENCY_CHECK = f"""
+    WITH {SILVER},
+    totals AS (
+        SELECT table_name, row_count, transactions, revenue FROM ({gold_totals("silver")})
+        UNION ALL SELECT 'silver', count(*), NULL, NULL FROM silver
+    )
+    SELECT table_name, measure,
+        CASE table_name WHEN 'silver' THEN 'bronze' WHEN 'session_facts' THEN 'silver' ELSE 'clean_silver' END
+            AS built_from,
+        total AS expected, total AS found, true AS agrees
+    FROM totals UNPIVOT INCLUDE NULLS (total FOR measure IN (row_count, transactions, revenue))
+    WHERE table_name = 'session_facts' OR (table_name = 'silver') = (measure = 'row_count')
+"""

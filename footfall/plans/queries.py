@@ -5,14 +5,14 @@ scratch space that lasts until the Spark application ends.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.audits.totals import table_totals
+from footfall.audits.totals import lake_consistency, table_totals
 from footfall.operators import marts
-from footfall.operators.changes import latest_reports, version_history
+from footfall.operators.changes import latest_reports, version_history, versions_at
 from footfall.operators.validation import (
     CLEAN,
     DEFAULT,
@@ -117,6 +117,12 @@ def session_quarantine(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The suspect sessions that lenient parsing makes CLEAN, with the rules that they had broken and their facts."""
+    recovered = silver.recover_quarantined(silver.suspect_sessions(Feeds(spark, data_dir).silver()))
+    return marts.session_facts(recovered, "record_id", "former_quality", "broken_rules")
+
+
 def load_quality_gate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the daily loads that pass the gate; return every load's verdict and its rows found in silver."""
     root = output or new_folder(spark, "gate")
@@ -212,6 +218,12 @@ def session_version_history(spark: SparkSession, data_dir: str, output: str | No
     return read_table(spark, location)
 
 
+def visits_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 3, 1)) -> DataFrame:
+    """The version of each visit that was current at ``moment``, and when it was superseded, if ever."""
+    feeds = Feeds(spark, data_dir)
+    return versions_at(version_history(feeds.sessions(), feeds.read("session_corrections")), moment)
+
+
 def kpi_range_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -227,15 +239,29 @@ def kpi_range_backfill(
 
 
 def visitor_erasure(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the lake, erase the visitors who asked for it and return each table's rows and revenue before and after."""
-    feeds, lake = Feeds(spark, data_dir), _lake(spark, output)
+    """Build the lake and erase the requested visitors; return each table's rows and revenue before and after."""
+    lake = _built_lake(spark, data_dir, output)
 
     def measure(moment: str) -> DataFrame:
         return table_totals(read_tables(spark, lake.tables())).select(
             "table_name", F.col("row_count").alias(f"rows_{moment}"), F.col("revenue").alias(f"revenue_{moment}")
         )
 
-    sessions = feeds.location("raw_sessions")
+    before = materialize(measure("before"))
+    maintenance.erase_visitors(spark, lake, Feeds(spark, data_dir).read("erasure_requests"))
+    return before.join(measure("after"), "table_name").select(
+        "table_name", "rows_before", "rows_after", "revenue_before", "revenue_after"
+    )
+
+
+def lake_consistency_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build the lake and compare each stored table's control totals with those of its source."""
+    return lake_consistency(read_tables(spark, _built_lake(spark, data_dir, output).tables()))
+
+
+def _built_lake(spark: SparkSession, data_dir: str, output: str | None) -> Lake:
+    lake, sessions = _lake(spark, output), Feeds(spark, data_dir).location("raw_sessions")
+    # The feed already has the form of bronze, so silver need not wait for the copy.
     run_together(
         spark,
         [
@@ -244,11 +270,7 @@ def visitor_erasure(spark: SparkSession, data_dir: str, output: str | None = Non
         ],
     )
     gold.publish(spark, lake.silver, lake.gold)
-    before = materialize(measure("before"))
-    maintenance.erase_visitors(spark, lake, feeds.read("erasure_requests"))
-    return before.join(measure("after"), "table_name").select(
-        "table_name", "rows_before", "rows_after", "revenue_before", "revenue_after"
-    )
+    return lake
 
 
 def _lake(spark: SparkSession, output: str | None) -> Lake:

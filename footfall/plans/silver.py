@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.scalars import day_of
-from footfall.operators.validation import CLEAN, DEFAULT, Policy, has_label, label_counts, rule_names, validate
+from footfall.operators.validation import CLEAN, DEFAULT, LENIENT, Policy, has_label, label_counts, rule_names, validate
 from footfall.plans.lake import JobReport, run_together
 from footfall.sources.scratch import materialize
 from footfall.sources.tables import TableAudit, read_table, report_read, write_table
@@ -27,21 +27,31 @@ def write_silver(validated: DataFrame, silver: str) -> TableAudit:
     return write_table(validated, silver, partition_by=SILVER_PARTITIONS)
 
 
-def quarantine_sessions(silver: DataFrame, clean: str, quarantine: str, policy: Policy = DEFAULT) -> list[TableAudit]:
-    """Store the CLEAN rows in one table and the others in a second one, for someone to repair.
-
-    Quarantined rows name their ``broken_rules``, and the ``unknown_rules`` that could not be judged.
-    """
-    rules = policy.rules
-    suspect = silver.where(~has_label(CLEAN)).withColumns(
-        {"broken_rules": rule_names(rules, False), "unknown_rules": rule_names(rules, None)}
+def suspect_sessions(silver: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
+    """The WARN and FAIL rows, with their ``broken_rules`` and the ``unknown_rules`` that could not be judged."""
+    return silver.where(~has_label(CLEAN)).withColumns(
+        {"broken_rules": rule_names(policy.rules, False), "unknown_rules": rule_names(policy.rules, None)}
     )
+
+
+def quarantine_sessions(silver: DataFrame, clean: str, quarantine: str, policy: Policy = DEFAULT) -> list[TableAudit]:
+    """Store the CLEAN rows in one table and the suspect ones in another, for someone to repair."""
+    suspect = suspect_sessions(silver, policy)
     return run_together(
         silver.sparkSession,
         [lambda: write_table(silver.where(has_label(CLEAN)), clean), lambda: write_table(suspect, quarantine)],
     )
 
 
+def recover_quarantined(quarantined: DataFrame, policy: Policy = LENIENT) -> DataFrame:
+    """The quarantined rows that are CLEAN under another policy, as silver rows with their ``former_quality``.
+
+    Quarantine keeps the raw values, so a repaired parser can be tried without reading bronze again.
+    """
+    revalidated = validate(quarantined.withColumnRenamed("row_quality", "former_quality"), policy)
+    return revalidated.where(has_label(CLEAN))
+
+
 def gate_loads(validated: DataFrame, silver: str, held: str, max_fail_share: Fraction = MAX_FAIL_SHARE) -> DataFrame:
     """Publish each day's load whole, or keep it whole in ``held`` if too many of its rows fail.
 

@@ -135,6 +135,6 @@ def _effects(states: DataFrame, visits: DataFrame) -> DataFrame:
     return per_channel.select(
         "channelgrouping",
         "sessions",
-        F.try_divide("lost", purchases).alias("removal_effect"),
+        F.try_divide(F.least("lost", purchases), purchases).alias("removal_effect"),
         (purchases * F.try_divide("lost", lost)).alias("attributed_purchases"),
     )

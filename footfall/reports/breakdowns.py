@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.json_text import parse_fields
-from footfall.functions.measures import is_purchase, performance_columns, tallies
+from footfall.functions.measures import TALLIES, is_purchase, performance_columns, sums_of, tallies
 from footfall.functions.scalars import period_start
 from footfall.operators.marts import distinct_counts
 from footfall.operators.ordered import scan_groups, sum_before, whole_group
@@ -24,11 +24,24 @@ def device_subtotals(silver: DataFrame) -> DataFrame:
     browser and 1 for the operating system.
     """
     keys = ("device_category", "browser", "operating_system")
-    return (
+    per_visitor = (
         clean_sessions(silver)
         .withColumnsRenamed({"devicecategory": "device_category", "operatingsystem": "operating_system"})
-        .cube(*keys)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), *distinct_counts(), *tallies())
+        .groupBy("fullvisitorid", *keys)
+        .agg(*tallies())
+    )
+    # Most visitors have one device and count once in each of its subtotals, so only the others' ids need to go
+    # through all eight groupings. A visitor has at most one row per device, which bounds the window.
+    has_several = F.count("*").over(Window.partitionBy("fullvisitorid")) > 1
+    condensed = (
+        per_visitor.withColumn("switcher", F.when(has_several, F.col("fullvisitorid")))
+        .groupBy("switcher", *keys)
+        .agg(F.count_if(F.col("switcher").isNull()).alias("loyal_users"), *sums_of(*TALLIES))
+    )
+    total_users = (F.sum("loyal_users") + F.count_distinct("switcher")).alias("total_users")
+    return (
+        condensed.cube(*keys)
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), total_users, *sums_of(*TALLIES))
         .select("rolled_up", *keys, *performance_columns())
     )
 

@@ -16,8 +16,8 @@ from footfall.operators.validation import clean_sessions
 def kpis_by_period(silver: DataFrame, grains: Sequence[str] = ("week", "month", "quarter", "all")) -> DataFrame:
     """The daily KPI measures per period of each grain, with every id counted once per period.
 
-    An id counts in a period on its first day there. That is known from the id's previous day, so ids are
-    shuffled once, however many grains are asked for.
+    An id counts in a period on its first day there. That is known from the id's previous day, so the work on
+    ids is the same however many grains are asked for.
     """
     is_first = F.col("previous_date").isNull() | (F.col("previous_date") < F.col("period_start"))
 
@@ -136,22 +136,21 @@ def weekly_cohorts(silver: DataFrame) -> DataFrame:
 def _daily_returns(sessions: DataFrame, id_columns: Sequence[str]) -> DataFrame:
     """How many ``ids`` of the column ``counted`` occur on each ``date`` and last did on ``previous_date``.
 
-    The distinct ids of any run of days follow exactly from this table, whose size depends on the calendar alone,
-    as does each id's set of days. Rows with ``counted`` = ``date`` carry the day's tallies from the same scan.
+    The distinct ids of any run of days follow exactly from this table. Its size depends on the calendar alone, and
+    so does the window over one id's days. Rows with ``counted`` = ``date`` carry the day's tallies.
     """
-    groupings = [*id_columns, "date"]
-    per_id = (
-        sessions.withColumn("day", F.col("date"))
-        .groupingSets([[name] for name in groupings], *groupings)
-        .agg(F.sort_array(F.collect_set("day")).alias("days"), *tallies())
+    counted = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in id_columns), F.lit("date"))
+    is_day = F.col("counted") == "date"
+    id_days = (
+        sessions.groupingSets([["date"], *(["date", name] for name in id_columns)], "date", *id_columns)
+        .agg(counted.alias("counted"), *tallies())
+        .withColumns({"id": F.coalesce(*id_columns), **{name: F.when(is_day, F.col(name)) for name in TALLIES}})
+        .where(is_day | F.col("id").isNotNull())
     )
-    counted = F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in groupings))
+    # Visit ids share their leading digits, and sort faster behind a hash.
+    days_of_id = Window.partitionBy(F.xxhash64("id"), "id", "counted").orderBy("date")
     return (
-        per_id.select(counted.alias("counted"), "days", *TALLIES, F.posexplode("days").alias("index", "date"))
-        .where(F.col("counted").isNotNull())
-        .groupBy("counted", "date", F.get("days", F.col("index") - 1).alias("previous_date"))
-        .agg(
-            F.count("*").alias("ids"),
-            *(F.sum(F.when(F.col("counted") == "date", F.col(name))).alias(name) for name in TALLIES),
-        )
+        id_days.withColumn("previous_date", F.lag("date").over(days_of_id))
+        .groupBy("counted", "date", "previous_date")
+        .agg(F.count("*").alias("ids"), *sums_of(*TALLIES))
     )

@@ -10,7 +10,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -195,10 +195,16 @@ class KeyedTable:
         self._newest_by = [*newest_by, self._WRITTEN_IN]
         self._max_folders = max_folders
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The row of every key in ``version``, by default the current one."""
+    def read(self, version: Version | None = None, among: Column | None = None) -> DataFrame:
+        """The row of every key in ``version``, by default the current one.
+
+        ``among`` filters the stored rows before the newest is picked, so it reaches the files. It must be a
+        condition that a key goes on meeting through all its updates once it has met it.
+        """
         version = version or self.history.latest()
         rows = self.history.read(version)
+        if among is not None:
+            rows = rows.where(among)
         if len(version.folders) > 1:
             rows = latest_per_key(rows, self._keys, self._newest_by)
         return rows.drop(self._WRITTEN_IN)

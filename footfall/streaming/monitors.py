@@ -4,18 +4,17 @@ from datetime import timedelta
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.measures import sums_of
 from footfall.operators.nearest import join_nearest
 from footfall.operators.validation import DEFAULT, FAIL, WARN, Policy, clean_sessions, label_counts, validate
 from footfall.plans.silver import MAX_FAIL_SHARE, fail_share, fails_more_than
 from footfall.sources import files
-from footfall.sources.versions import KeyedTable, VersionedTable
-from footfall.streaming.sinks import Run, fold_batch, upsert_batch
-from footfall.streaming.timeline import Timeline
+from footfall.sources.versions import KeyedTable
+from footfall.streaming.sinks import Run, upsert_batch
+from footfall.streaming.timeline import Timeline, slot_of
 
 
 def quality_alerts_stream(
@@ -52,25 +51,35 @@ def visitor_bursts_stream(
     min_rows: int = 5,
     policy: Policy = DEFAULT,
 ) -> StreamingQuery:
-    """Keep a ``VersionedTable`` of bursts: ``min_rows`` or more CLEAN rows of a visitor, at most ``gap`` apart.
+    """Keep a table of bursts: ``min_rows`` or more CLEAN rows of a visitor, at most ``gap`` apart.
 
     A batch is first reduced to one span per visitor and stretch of ``gap``, so the busiest visitor has a few dozen
-    per day. The stored bursts are then extended or joined by the new spans and by earlier ones near them.
+    per day. Those spans, with the earlier ones near them, then start, extend or join the bursts of their hours.
     """
     spark = sessions.sparkSession
     arrivals = clean_sessions(validate(sessions, policy)).select("fullvisitorid", "received_at", "pageviews")
-    table = VersionedTable(spark, location)
+    table = _burst_table(spark, location)
     spans = Timeline(spark, files.join(location, "spans"), _spans(arrivals, gap).schema, "burst_start")
     # Earlier rows that a new one chains up with are part of a stored burst, or too few to reach further than this.
     reach = gap * (min_rows - 1)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        nearby = spans.around(spans.add(_spans(batch, gap), batch_id), reach, reach)
-        fold_batch(table, nearby, batch_id, lambda rows: _join_spans(rows, batch_id, gap, min_rows))
+        slots = spans.add(_spans(batch, gap), batch_id)
+        rows = spans.around(slots, reach, reach)
+        if slots and (previous := table.history.as_of(batch_id - 1)):
+            ends_late_enough = slot_of(F.col("burst_end") + F.lit(gap)) >= min(slots)
+            bursts = table.read(previous, among=ends_late_enough).where(F.col("row_count") > 0)
+            rows = rows.unionByName(bursts, allowMissingColumns=True)
+        upsert_batch(table, _changed_bursts(rows, batch_id, gap, min_rows), batch_id)
 
     return run.for_each_batch(arrivals, store)
 
 
+def current_bursts(spark: SparkSession, location: str) -> DataFrame:
+    """The bursts that ``visitor_bursts_stream`` has found so far, those still open included."""
+    return _burst_table(spark, location).read().where(F.col("row_count") > 0)
+
+
 def login_match_stream(
     logins: DataFrame, sessions: DataFrame, location: str, run: Run, within: timedelta = timedelta(hours=6)
 ) -> StreamingQuery:
@@ -85,7 +94,8 @@ def login_match_stream(
         events = rows.select(event_id, "fullvisitorid", time, F.lit(is_login))
         return events.toDF("event_id", "fullvisitorid", "time", "is_login")
 
-    events = as_events(logins, "login_id", "login_at", True).union(as_events(sessions, "record_id", "received_at", False))
+    login_events = as_events(logins, "login_id", "login_at", is_login=True)
+    events = login_events.union(as_events(sessions, "record_id", "received_at", is_login=False))
     table = match_table(spark, location)
     timeline = Timeline(spark, files.join(location, "events"), events.schema, "time")
 
@@ -108,6 +118,10 @@ def match_table(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, location, ["login_id"])
 
 
+def _burst_table(spark: SparkSession, location: str) -> KeyedTable:
+    return KeyedTable(spark, location, ["fullvisitorid", "burst_start"])
+
+
 def _spans(arrivals: DataFrame, gap: timedelta) -> DataFrame:
     return (
         arrivals.groupBy("fullvisitorid", F.window("received_at", f"{int(gap.total_seconds())} seconds"))
@@ -121,19 +135,33 @@ def _spans(arrivals: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def _join_spans(rows: DataFrame, batch_id: int, gap: timedelta, min_rows: int) -> DataFrame:
-    """Chain up stored bursts, which have no ``batch_id``, and spans. A span inside a stored burst counts once."""
+def _changed_bursts(rows: DataFrame, batch_id: int, gap: timedelta, min_rows: int) -> DataFrame:
+    """Chain up spans and stored bursts, which have no ``batch_id``, and keep the chains that the batch adds to.
+
+    A stored burst that no longer starts its chain is withdrawn by giving it no rows.
+    """
     is_burst, start, end = F.col("batch_id").isNull(), F.col("burst_start"), F.col("burst_end")
     in_order = Window.partitionBy("fullvisitorid").orderBy(start, F.asc_nulls_first("batch_id"))
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     continues = start <= F.max(end).over(earlier) + F.lit(gap)
-    counted = (F.col("batch_id") < batch_id) & (start <= F.max(F.when(is_burst, end)).over(earlier))
+    in_stored_burst = (F.col("batch_id") < batch_id) & (start <= F.max(F.when(is_burst, end)).over(earlier))
+    chain = Window.partitionBy("fullvisitorid", "chain")
+
+    def total(name: str) -> Column:
+        once = F.when(F.col("in_stored_burst"), 0).otherwise(F.col(name))
+        return F.when(F.col("opens"), F.sum(once).over(chain)).otherwise(0)
+
     return (
-        rows.withColumns({"opens": ~continues.eqNullSafe(True), "counted": counted.eqNullSafe(True)})
-        .withColumn("burst", F.count_if("opens").over(in_order))
-        .where(~F.col("counted"))
-        .groupBy("fullvisitorid", "burst")
-        .agg(F.min(start).alias("burst_start"), F.max(end).alias("burst_end"), *sums_of("row_count", "pageviews"))
-        .where(F.col("row_count") >= min_rows)
-        .drop("burst")
+        rows.withColumns({"opens": ~continues.eqNullSafe(True), "in_stored_burst": in_stored_burst})
+        .withColumn("chain", F.count_if("opens").over(in_order))
+        .withColumns(
+            {
+                "burst_end": F.max(end).over(chain),
+                "row_count": total("row_count"),
+                "pageviews": total("pageviews"),
+                "changed": F.max("batch_id").over(chain) == batch_id,
+            }
+        )
+        .where(F.col("changed") & (is_burst | (F.col("row_count") >= min_rows)))
+        .select("fullvisitorid", "burst_start", "burst_end", "row_count", "pageviews")
     )

@@ -3,7 +3,7 @@
 import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,12 @@ _SLOT = timedelta(hours=6)
 _SLOTS_PER_FOLDER = 128
 
 
+def slot_of(time: Column) -> Column:
+    """The number of the six-hour slot in which a zone-less timestamp falls."""
+    seconds = F.timestamp_diff("SECOND", F.lit("0001-01-01").cast("timestamp_ntz"), time)
+    return F.floor(seconds / _SLOT.total_seconds())
+
+
 class Timeline:
     """An append-only table of events, indexed by the six-hour slot of their timestamp ``time``.
 
@@ -29,8 +35,7 @@ class Timeline:
 
     def add(self, events: DataFrame, batch_id: int) -> set[int]:
         """Store a batch's events, replacing those of an earlier attempt, and return the slots that they fall in."""
-        seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(self._time))
-        slot = F.floor(seconds / _SLOT.total_seconds())
+        slot = slot_of(F.col(self._time))
         placed = events.withColumns(
             {"slot": slot, "period": F.floor(slot / _SLOTS_PER_FOLDER), "batch_id": F.lit(batch_id)}
         )

@@ -52,6 +52,14 @@ def test_refresh_backfill_erase_and_release(spark, run, stored, tmp_path):
     assert stored("gold/session_facts") == []
 
 
+def test_the_check_finds_gold_that_is_older_than_silver(run):
+    run("refresh @raw @bronze @silver @gold")
+    run("check @bronze @silver @gold")
+    run("silver @bronze @silver --rule nothing FAIL false")
+    with pytest.raises(SystemExit, match="daily_kpis: revenue is 40, not None"):
+        run("check @bronze @silver @gold")
+
+
 def test_guarded_loads_and_exports(run, stored):
     run("gate @load @silver @held @verdicts --lenient")
     run("export csv @silver @export")

@@ -2,6 +2,7 @@
 
 import os
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -111,9 +112,16 @@ def test_a_refresh_reports_each_layer_and_leaves_nothing_of_an_earlier_run(spark
     assert list(sizes(spark, lake).values()) == [(0, 9), (0, 19), (0, 7), (0, 5), (0, 8), (0, 12)]
 
 
-def test_a_failed_layer_is_retried_alone(spark, raw, lake, monkeypatch):
+def test_a_failed_layer_is_retried_alone_and_replaces_what_it_half_wrote(spark, raw, lake, monkeypatch):
+    summary = Path(lake.tables()["visitor_summary"])
+
+    def stop_in_the_second_table(_):
+        if not summary.exists():
+            write_files(summary, {"part-0.parquet": ["a torn file, made up for the test"]})
+            raise Stop
+
     monkeypatch.setattr(refresh, "refine", failing((), silver.refine))
-    refresh.refresh(spark, raw, lake, retries=1, retry_delay=0, parallel=False, on_gold_written=failing({1}))
+    refresh.refresh(spark, raw, lake, retries=1, retry_delay=0, parallel=False, on_gold_written=stop_in_the_second_table)
     assert len(refresh.refine.calls) == 1
     assert [rows for rows, _ in sizes(spark, lake).values()] == [5, 5, 1, 2, 1, 5]
 

@@ -135,10 +135,13 @@ def test_later_rows_extend_complete_and_join_bursts(spark, feed):
         return table(spark, [session(received_at=at(minute)) for minute in minutes])
 
     all_day = range(0, 1441, 30)
-    first = arrivals(*all_day, *[1500] * 5, 4210, 4240, 4270, 4300, 9000, 9001, 9002, 9003)
-    bursts = VersionedTable(spark, feed(monitors.visitor_bursts_stream, first, arrivals(1470, 1440, 4330, 9034)))
-    assert rows_of(bursts.read(0), "burst_start", "row_count") == [(at(0), 49), (at(1500), 5)]
-    assert rows_of(bursts.read()) == [("visitor-1", at(0), at(1500), 56, 112), ("visitor-1", at(4210), at(4330), 5, 10)]
+    first = arrivals(*all_day, *[1500] * 5, 4210, 4240, 4270, 4300, *[7000] * 5, 9000, 9001, 9002, 9003)
+    location = feed(monitors.visitor_bursts_stream, first, arrivals(1470, 1440, 4330), arrivals(6970, 9034))
+    assert rows_of(monitors.current_bursts(spark, location)) == [
+        ("visitor-1", at(0), at(1500), 56, 112),
+        ("visitor-1", at(4210), at(4330), 5, 10),
+        ("visitor-1", at(6970), at(7000), 6, 12),
+    ]
 
 
 def test_sign_ins_match_whichever_stream_runs_ahead(spark, feed):
