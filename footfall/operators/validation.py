@@ -27,7 +27,7 @@ class Rule:
     """A condition that good rows meet, and the label (``WARN`` or ``FAIL``) for rows that do not.
 
     ``condition`` is a column or SQL text over the bronze columns, ``device_parsed``, ``totals_parsed`` and
-    ``visitstarttime_ts``. It is null for a row that it cannot judge.
+    ``visitstarttime_ts``. It is null for a row that lacks the values it needs.
     """
 
     name: str

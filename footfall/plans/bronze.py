@@ -49,7 +49,7 @@ def ingest_well_formed(
     """Load the lines that have the right shape, and set the others aside with their position and reason.
 
     A line is damaged if it repeats its file's header, leaves a quote open or has too few or too many fields.
-    Bad values in a well-formed line are left for validation to judge.
+    Bad values in a well-formed line are left to validation.
     """
     inspected = inspect_lines(lines, len(columns))
     damaged = F.col("reason").isNotNull()

@@ -1 +1 @@
-"""Business reports. Each takes silver, stored or validated on the fly, and counts CLEAN rows unless it says otherwise."""
+"""Business reports on silver, stored or validated on the fly. They count CLEAN rows unless they say otherwise."""

@@ -80,13 +80,12 @@ def monthly_drift(silver: DataFrame, fields: Sequence[str] = DEVICE_COLUMNS) ->
     shares = scan_groups(
         materialize(counts), month, ["value"], all_now=whole_group(F.sum, now), all_before=whole_group(F.sum, before)
     )
+    shift = F.abs(now / F.col("all_now") - before / F.col("all_before"))
     return (
         shares.where((F.col("all_now") > 0) & (F.col("all_before") > 0))
         .groupBy(*month)
         .agg(
-            F.least(F.sum(F.abs(now / F.col("all_now") - before / F.col("all_before"))) / 2, F.lit(1.0)).alias(
-                "distance"
-            ),
+            F.least(F.sum(shift) / 2, F.lit(1.0)).alias("distance"),
             F.count_if(before == 0).alias("new_values"),
             F.count_if(now == 0).alias("lost_values"),
         )
@@ -114,7 +113,9 @@ def exact_percentiles(silver: DataFrame, percentiles: Sequence[int] = (50, 90, 9
         .count()
     )
     rows = F.col("count")
-    ranked = scan_groups(materialize(histogram), group, ["value"], below=sum_before(rows), size=whole_group(F.sum, rows))
+    ranked = scan_groups(
+        materialize(histogram), group, ["value"], below=sum_before(rows), size=whole_group(F.sum, rows)
+    )
     return ranked.groupBy(*group).agg(
         F.sum(rows).alias("value_count"),
         *(

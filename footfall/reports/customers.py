@@ -102,7 +102,9 @@ def suspected_robots(silver: DataFrame, min_daily_sessions: int = 20) -> DataFra
         .select("record_id", "fullvisitorid", "date", "bounces", "transactions")
         .distinct()
         .groupBy("fullvisitorid", "date")
-        .agg(F.count("*").alias("sessions"), F.count_if(F.col("bounces") == 1).alias("bounced"), *sums_of("transactions"))
+        .agg(
+            F.count("*").alias("sessions"), F.count_if(F.col("bounces") == 1).alias("bounced"), *sums_of("transactions")
+        )
         .groupBy("fullvisitorid")
         .agg(
             F.min_by("date", F.struct(-F.col("sessions"), "date")).alias("peak_date"),

@@ -13,6 +13,13 @@ def join(location: str, *names: str) -> str:
     return "/".join([location.rstrip("/"), *names])
 
 
+def split(spark: SparkSession, location: str) -> tuple[str, str]:
+    """The URI of the folder around ``location``, and its name in there."""
+    fs, path = _resolve(spark, location)
+    full = fs.makeQualified(path)
+    return full.getParent().toString(), full.getName()
+
+
 def escape_glob(name: str) -> str:
     """``name`` in a form that Spark's readers take literally and not as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", name)
@@ -70,7 +77,7 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small metadata file that appears whole or not at all. An existing file is never replaced."""
-    folder, name = location.rsplit("/", 1)
+    folder, name = split(spark, location)
     draft = new_path(folder, f".{name}-")
     fs, path = _resolve(spark, draft)
     stream = fs.create(path, False)

@@ -23,10 +23,10 @@ def read_json_lines(spark: SparkSession, raw: str, file_name: str = "") -> DataF
     told apart by trailing underscores; ``json_value`` finds a column by the key's exact spelling.
     """
     path = locate(spark, raw, file_name)
-    discovered = _discover_schema(spark, path)
-    stored = _with_distinct_names(discovered, reserved=(CORRUPT_LINE,))
     lines = spark.read.text(path, recursiveFileLookup=True).where(~is_blank(F.col("value")))
-    parsed = lines.withColumn("record", parse_object(F.col("value"), discovered).cast(stored))
+    discovered = StructType() if lines.isEmpty() else _discover_schema(spark, path)
+    stored = _with_distinct_names(discovered, reserved=(CORRUPT_LINE,))
+    parsed = lines.withColumn("record", _parse_record(F.col("value"), discovered).cast(stored))
     return parsed.select(
         *(F.col("record")[field.name].alias(field.name, metadata=field.metadata) for field in stored),
         F.when(F.col("record").isNull(), F.col("value")).alias(CORRUPT_LINE),
@@ -50,6 +50,12 @@ def json_value(table: DataFrame, *keys: str) -> Column:
     return column if isinstance(data_type, StringType) else F.to_json(column)
 
 
+def _parse_record(line: Column, schema: StructType) -> Column:
+    # Inference passes over empty text in the place of an object, so such a line is sound and yet does not fit.
+    is_sound = parse_object(line, StringType()).isNotNull()
+    return F.coalesce(parse_object(line, schema), F.from_json(F.when(is_sound, line), schema, STANDARD_JSON))
+
+
 def _discover_schema(spark: SparkSession, path: str) -> StructType:
     # JSON keys are case-sensitive. A session of its own lets inference honour that and leaves the caller's alone.
     exact = spark.newSession()

@@ -2,6 +2,9 @@
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -9,10 +12,11 @@ from footfall.sources import files
 
 _application_folders: dict[tuple[str, str | None], str] = {}
 _lock = threading.Lock()
+_scope: ContextVar[list[str]] = ContextVar("scratch_scope")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path below ``spark.checkpoint.dir``. It is removed when the Spark application ends."""
+    """An unused path below ``spark.checkpoint.dir``. It is removed, at the latest, when the application ends."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     key = (context.applicationId, shared)
@@ -22,7 +26,25 @@ def new_folder(spark: SparkSession, label: str) -> str:
             files.make_folder(spark, folder)
             files.remove_own(spark, folder, on_exit=True)
             _application_folders[key] = folder
-    return files.new_path(_application_folders[key], f"{label}-")
+    location = files.new_path(_application_folders[key], f"{label}-")
+    _scope.get([]).append(location)
+    return location
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread takes inside the block when it ends.
+
+    Use it around work that stores its results elsewhere. DataFrames made inside may not be readable afterwards.
+    """
+    taken: list[str] = []
+    token = _scope.set(taken)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for location in taken:
+            files.remove_own(spark, location)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

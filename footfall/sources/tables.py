@@ -22,6 +22,7 @@ SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 _CSV_OPTIONS = {"header": "true", **CSV_DIALECT}
 _WRITE_DEFAULTS = {"csv": _CSV_OPTIONS, "json": {"ignoreNullFields": "false"}}
 _SUCCESS_MARKER = "_SUCCESS"
+_STREAM_LOG = "_spark_metadata"
 
 
 @dataclass(frozen=True)
@@ -121,7 +122,9 @@ def rewrite_table(spark: SparkSession, location: str, change: Callable[[DataFram
     The new content is completed in a folder beside the table before the table is touched. If a run stops while
     it overwrites the table, the next call starts from that folder, so ``change`` must be safe to apply twice.
     """
-    parent, name = location.rstrip("/").rsplit("/", 1) if "/" in location.rstrip("/") else (".", location)
+    if files.exists(spark, files.join(location, _STREAM_LOG)):
+        raise ValueError(f"{location} is written by a stream, whose log a rewrite would destroy")
+    parent, name = files.split(spark, location)
     prefix = f"{name}.rewrite-"
     earlier = [files.join(parent, entry) for entry in files.list_names(spark, parent) if entry.startswith(prefix)]
     source = max([location, *earlier], key=lambda folder: _completed_at(spark, folder))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.sources import files
+from footfall.sources.scratch import scratch_scope
 from footfall.sources.versions import KeyedTable, Version, VersionedTable
 
 # A replay builds on the version before the current one. The others give running readers time to finish.
@@ -40,7 +41,12 @@ class Run:
 
     def for_each_batch(self, rows: DataFrame, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Call ``store`` with each batch's new or changed rows and the batch's id."""
-        return self._start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(store))
+
+        def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(rows.sparkSession):
+                store(batch, batch_id)
+
+        return self._start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(store_and_tidy))
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         timed = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)

@@ -1,4 +1,4 @@
-"""A small folder of feeds that is dense with ties, repeats and deliberately corrupted text, all made up for the tests."""
+"""Small feeds that are dense with ties, repeats and deliberately corrupted text, all made up for the tests."""
 
 import json
 import random
@@ -47,7 +47,11 @@ ODD_TOTALS = [
 CHANNELS = ["Direct", "Direct", "Organic Search", "Social", "Email", "direct", "Direct ", "", None]
 PLACES = ['{"country":"Norland"}', '{"country":"Norland"}', '{"country":"Südmark"}', '{"city":"x"}', '{"country":"No']
 SOURCES = ['{"source":"a.example","medium":"cpc","campaign":"x, \\"y\\""}', '{"source":"(direct)"}', '{"Source":1}']
-ODD_CSV_LINES = ["", "  ", "\t", HEADER, "short,1", ",,,,,,,,", '"",a"b,"c""d,e",\\,"open, quote', '"', "#a,b", "a," * 12]
+ODD_CSV_LINES = [
+    *("", "  ", "\t", HEADER),
+    *("short,1", ",,,,,,,,", "#a,b", "a," * 12),
+    *('"",a"b,"c""d,e",\\,"open, quote', '"', 'visitor-1,1,1,20240101,"'),
+]
 ODD_JSON_LINES = [
     "",
     " ",
@@ -61,6 +65,7 @@ ODD_JSON_LINES = [
     '{"visitId":123456789012345678901234,"visitNumber":"3","totals":{"pageviews":2.5,"transactionRevenue":"9"}}',
     '{"visitId":"n/a","visitNumber":1e2,"device":{"Browser":"other case"},"totals":{"pageViews":4}}',
     '{"Experiment":"other case","consentstate":"other case","corrupt_line":"a key","dotted.key":[{"a":1,"A":2}]}',
+    '{"fullVisitorId":"empty-device","device":"","visitNumber":4}',
     '{"experiment":"rare","consentState":null,"device":null,"totals":7}',
 ]
 MIXED_HEADERS = [
@@ -110,6 +115,7 @@ def _report(rng: random.Random, record_id: int) -> dict:
         counters |= {"transactions": rng.choice([1, 2]), "transactionRevenue": rng.choice([100, 100, 250, 7001])}
     elif pageviews == 1:
         counters["bounces"] = 1
+    usual_device = device(rng.choice(["desktop", "mobile"]), rng.choice("AB"), rng.choice("XY"))
     delay = timedelta(days=rng.choice([0, 0, 0, 0, 3, 4, 30]), minutes=rng.choice([0, 0, 30, 60, 91, 360]))
     return {
         "record_id": record_id,
@@ -118,9 +124,7 @@ def _report(rng: random.Random, record_id: int) -> dict:
         "visitid": _mostly(rng, str(rng.choice([1, rng.randrange(1, 40)])), ODD_IDS),
         "visitnumber": _mostly(rng, str(rng.randrange(1, 300)), [*ODD_IDS, "2147483647"]),
         "visitstarttime": _mostly(rng, f"{day:%Y%m%d}", ODD_TIMES + ODD_DAYS),
-        "device": _mostly(
-            rng, device(rng.choice(["desktop", "mobile"]), rng.choice("AB"), rng.choice("XY")), ODD_DEVICES + BROKEN_JSON
-        ),
+        "device": _mostly(rng, usual_device, ODD_DEVICES + BROKEN_JSON),
         "totals": _mostly(rng, totals(**counters), ODD_TOTALS + BROKEN_JSON, 0.2),
         "channelgrouping": rng.choice(CHANNELS),
         "geonetwork": _mostly(rng, rng.choice(PLACES), BROKEN_JSON),
@@ -161,7 +165,8 @@ def _logins(rng: random.Random, reports: list[dict]) -> list[dict]:
 
 def _requests(rng: random.Random, count: int) -> list[dict]:
     asked = [None, "unknown-visitor", "visitor-1 ", *(_visitor(rng) for _ in range(count))]
-    return [{"request_id": n, "requested_at": datetime(2024, 5, 1), "fullvisitorid": who} for n, who in enumerate(asked)]
+    day = datetime(2024, 5, 1)
+    return [{"request_id": n, "requested_at": day, "fullvisitorid": who} for n, who in enumerate(asked)]
 
 
 def _one_line(text: str) -> str:

@@ -97,7 +97,7 @@ def test_the_file_audit_accounts_for_every_export(spark, raw):
 
 def test_loaded_and_damaged_lines_add_up(spark, raw, lake, tmp_path):
     loaded, damaged = bronze.ingest_well_formed(read_lines(spark, raw), lake.bronze, str(tmp_path / "damaged"))
-    assert rows_of(read_table(spark, loaded.location), "fullvisitorid") == [("0000007",), ("visitor-1",), ("visitor-1",)]
+    assert rows_of(read_table(spark, loaded.location), "fullvisitorid") == [("0000007",)] + [("visitor-1",)] * 2
     found = rows_of(read_table(spark, damaged.location), "file_name", "line_no", "reason")
     assert found == [("a[1].csv", 5, "repeated_header"), ("a[1].csv", 6, "too_few_fields")]
 
@@ -115,13 +115,13 @@ def test_a_refresh_reports_each_layer_and_leaves_nothing_of_an_earlier_run(spark
 def test_a_failed_layer_is_retried_alone_and_replaces_what_it_half_wrote(spark, raw, lake, monkeypatch):
     summary = Path(lake.tables()["visitor_summary"])
 
-    def stop_in_the_second_table(_):
+    def stop_midway(_):
         if not summary.exists():
             write_files(summary, {"part-0.parquet": ["a torn file, made up for the test"]})
             raise Stop
 
     monkeypatch.setattr(refresh, "refine", failing((), silver.refine))
-    refresh.refresh(spark, raw, lake, retries=1, retry_delay=0, parallel=False, on_gold_written=stop_in_the_second_table)
+    refresh.refresh(spark, raw, lake, retries=1, retry_delay=0, parallel=False, on_gold_written=stop_midway)
     assert len(refresh.refine.calls) == 1
     assert [rows for rows, _ in sizes(spark, lake).values()] == [5, 5, 1, 2, 1, 5]
 

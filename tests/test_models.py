@@ -55,7 +55,8 @@ OBSERVED_COLUMNS = {
                 SELECT channelgrouping, DATE '2024-04-03' + unnest(range(28))::INTEGER AS date
                 FROM (SELECT DISTINCT channelgrouping FROM clean WHERE date < '2024-04-03')
             ) AS days
-            LEFT JOIN clean ON clean.date = days.date AND clean.channelgrouping IS NOT DISTINCT FROM days.channelgrouping
+            LEFT JOIN clean
+                ON clean.date = days.date AND clean.channelgrouping IS NOT DISTINCT FROM days.channelgrouping
             GROUP BY 1, 2""",
     ),
 }
@@ -157,10 +158,11 @@ def test_strange_sessions_that_pass_every_rule_rank_as_unusual(spark, medium_fee
     # The two strange sessions are made up for the test.
     sessions = Feeds(spark, medium_feeds).sessions()
     usual_device = sessions.groupBy("device").count().orderBy(F.desc("count")).first().device
-    strange = [
-        session(record_id=-1, device=usual_device, totals=totals(hits=1, pageviews=1, transactions=90, transactionRevenue=3)),
-        session(record_id=-2, device=usual_device, totals=totals(hits=2, pageviews=70_000)),
-    ]
+    counters = {
+        -1: totals(hits=1, pageviews=1, transactions=90, transactionRevenue=3),
+        -2: totals(hits=2, pageviews=70_000),
+    }
+    strange = [session(record_id=number, device=usual_device, totals=text) for number, text in counters.items()]
     ranked = anomalies.anomaly_scores(validate(sessions.union(table(spark, strange)))).toPandas()
     ranked = ranked.sort_values("anomaly_rank")
     assert len(ranked) == len(frame("SELECT record_id FROM reports", medium_feeds)) + 2

@@ -86,7 +86,8 @@ def test_a_rewrite_recovers_from_a_stop_that_emptied_the_table(spark, rows, loca
         return table.where("id > '007'")
 
     def stop_while_overwriting(table, target):
-        return write_table(table.withColumn("id", F.raise_error("stop").cast("string")) if target == location else table, target)
+        failing = table.withColumn("id", F.raise_error("stop").cast("string"))
+        return write_table(failing if target == location else table, target)
 
     write_table(rows, location)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stop"):
@@ -99,6 +100,12 @@ def test_a_rewrite_recovers_from_a_stop_that_emptied_the_table(spark, rows, loca
     assert os.listdir(Path(location).parent) == ["table"]
 
 
+def test_a_streams_table_is_not_rewritten(spark, location):
+    files.make_folder(spark, f"{location}/_spark_metadata")
+    with pytest.raises(ValueError, match="stream"):
+        rewrite_table(spark, location, lambda table: table)
+
+
 def test_only_paths_made_in_this_run_are_removed(spark, tmp_path):
     foreign, own = str(tmp_path / "foreign"), files.new_path(str(tmp_path), "own-")
     for folder in (foreign, own):
@@ -114,6 +121,13 @@ def test_scratch_space_lies_in_the_shared_folder_and_a_cluster_must_name_one(spa
         scratch._local_fallback("yarn")
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_in_it(spark, rows):
+    outside = scratch.materialize(rows).inputFiles()[0]
+    with scratch.scratch_scope(spark):
+        inside = scratch.materialize(rows).inputFiles()[0]
+    assert [files.exists(spark, path) for path in (outside, inside)] == [True, False]
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, settings):
     settings("spark.sql.files.maxPartitionBytes", "500")
     contents = {"long + 100%.csv": [f"line {n}" * (n % 4) for n in range(400)], "parts/b.csv": ["x", "", "y"]}
@@ -124,7 +138,10 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, setting
 
 def test_json_lines_keep_late_keys_nesting_and_unreadable_lines(spark, tmp_path):
     # The cut-off line is made up for the test.
-    contents = {"a.jsonl": ['{"id":1,"device":{"os":"x"}}', "", '{"id":2'], "b.jsonl": ['{"id":"n/a","ID":0,"late":true}']}
+    contents = {
+        "a.jsonl": ['{"id":1,"device":{"os":"x"}}', "", '{"id":2'],
+        "b.jsonl": ['{"id":"n/a","ID":0,"device":"","late":true}'],
+    }
     loaded = read_json_lines(spark, write_files(tmp_path, contents))
     assert dict(loaded.dtypes)["device"] == "struct<os:string>"
     paths = [("id",), ("ID",), ("device", "os"), ("late",), ("never",)]

@@ -63,7 +63,8 @@ def test_columns_may_be_spelled_as_in_the_exports(spark):
 
 def test_lenient_parsing_recovers_times_and_revenue(spark):
     row = session(visitstarttime="1704067261", totals=totals(transactions="1", transactionRevenue=3_000_000_000))
-    found = rows_of(flatten(silver_of(spark, [row], LENIENT)), "visitstarttime_ts", "transactions", "transactionrevenue")
+    silver = flatten(silver_of(spark, [row], LENIENT))
+    found = rows_of(silver, "visitstarttime_ts", "transactions", "transactionrevenue")
     assert found == [(datetime(2024, 1, 1, 0, 1, 1), 1, 3_000_000_000)]
 
 
