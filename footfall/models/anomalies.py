@@ -1,75 +1,104 @@
 """Find sessions that break no quality rule and still look like no other.
 
-The score is histogram-based (Goldstein and Dengel, "Histogram-based Outlier Score", KI 2012). Each aspect of a
-session pairs values that belong together, so a purchase without browsing stands out although neither is rare.
+The score is histogram-based (Goldstein and Dengel, "Histogram-based Outlier Score", KI 2012). Most aspects of a
+session are counted within a context, so a few seconds on the site are ordinary for one page and strange for fifty.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.json_text import parse_fields
+from footfall.functions.measures import positive_part
 from footfall.functions.scalars import day_of, parse_integer
 from footfall.operators.ordered import rows_before, scan_groups
 from footfall.operators.validation import clean_sessions
+from footfall.schemas import uniform_schema
 from footfall.sources.scratch import materialize, materialize_measured
 
 # The model lists this many patterns per aspect, which bounds what is broadcast. Rarer ones score as unseen.
 MAX_PATTERNS = 10_000
 
+# Each aspect of a session, and the aspect within whose groups it is counted, if any.
+CONTEXTS = {
+    "pageviews": None,
+    "hits": "pageviews",
+    "seconds_on_site": "pageviews",
+    "transactions": "pageviews",
+    "revenue": "transactions",
+    "visit_number": None,
+    "clock": None,
+    "device": None,
+}
+
 _SESSION = ("record_id", "fullvisitorid", "visit_date")
 
 
-def session_patterns(silver: DataFrame) -> DataFrame:
-    """Each CLEAN report once, with a readable pattern such as ``hits 8+, pageviews 4+`` for every aspect."""
-    pageviews, transactions = _band("pageviews", F.col("pageviews")), _band("transactions", F.col("transactions"))
-    aspects = {
-        "activity": [_band("hits", F.col("hits")), pageviews],
-        "conversion": [transactions, pageviews],
-        "spend": [_band("revenue", F.col("transactionrevenue")), transactions],
-        "loyalty": [_band("visit number", parse_integer(F.col("visitnumber")))],
-        "arrival": [_band("days late", F.datediff(day_of("received_at"), "date"))],
-        "device": [F.coalesce(name, F.lit("unknown")) for name in ("devicecategory", "operatingsystem", "browser")],
+def anomaly_scores(silver: DataFrame) -> DataFrame:
+    """Learn the patterns of ``silver`` and rank its own sessions by them."""
+    aspects = materialize(session_aspects(silver))
+    return rank_anomalies(aspects, materialize(learn_patterns(aspects)))
+
+
+def session_aspects(silver: DataFrame) -> DataFrame:
+    """Each CLEAN report once, with a coarse, readable value such as ``8+`` or ``missing`` for every aspect."""
+    time_on_site = parse_fields(F.col("totals"), uniform_schema(["timeOnSite"]))["timeOnSite"]
+    counts = {
+        "pageviews": F.col("pageviews"),
+        "hits": F.col("hits"),
+        "seconds_on_site": parse_integer(F.col("time_on_site")),
+        "transactions": positive_part("transactions"),
+        "revenue": positive_part("transactionrevenue"),
+        "visit_number": parse_integer(F.col("visitnumber")),
     }
-    patterns = [F.concat_ws(", ", *parts).alias(aspect) for aspect, parts in aspects.items()]
-    return clean_sessions(silver).withColumn("visit_date", F.col("date")).select(*_SESSION, *patterns).distinct()
+    days_late = F.datediff(day_of("received_at"), "date")
+    clock = F.when(days_late < 0, "ahead").when(days_late > 365, "far behind").otherwise("plausible").alias("clock")
+    device_parts = [F.coalesce(name, F.lit("missing")) for name in ("devicecategory", "operatingsystem", "browser")]
+    return (
+        clean_sessions(silver)
+        .withColumns({"visit_date": F.col("date"), "time_on_site": time_on_site})
+        .withColumns(counts)
+        .select(*_SESSION, *map(_band, counts), clock, F.concat_ws(" / ", *device_parts).alias("device"))
+        .distinct()
+    )
+
 
+def learn_patterns(aspects: DataFrame) -> DataFrame:
+    """The model: for each ``aspect``, ``context`` and ``value``, its ``sessions`` and its ``surprise``.
 
-def learn_patterns(patterns: DataFrame) -> DataFrame:
-    """The model: how many ``sessions`` show each of the commonest patterns of every ``aspect``."""
-    commonest = Window.partitionBy("aspect").orderBy(F.desc("sessions"), "pattern")
+    The surprise is the logarithm of how much rarer the value is than the commonest one in its context.
+    """
+    commonest = Window.partitionBy("aspect").orderBy(F.desc("sessions"), "context", "value")
+    usual = F.max("sessions").over(Window.partitionBy("aspect", "context"))
     return (
-        patterns.unpivot([], _aspects(patterns), "aspect", "pattern")
-        .groupBy("aspect", "pattern")
+        aspects.select(F.inline(F.array(*map(_pattern, CONTEXTS))))
+        .groupBy("aspect", "context", "value")
         .agg(F.count("*").alias("sessions"))
         .withColumn("place", F.row_number().over(commonest))
         .where(F.col("place") <= MAX_PATTERNS)
+        .select("aspect", "context", "value", "sessions", F.log(usual / F.col("sessions")).alias("surprise"))
     )
 
 
-def rank_anomalies(patterns: DataFrame, model: DataFrame, unusual_share: float = 0.01) -> DataFrame:
-    """Every session with its ``anomaly_score`` and ``anomaly_rank``, 1 for the strangest.
+def rank_anomalies(aspects: DataFrame, model: DataFrame, unusual_share: float = 0.01) -> DataFrame:
+    """Every session with its ``anomaly_score``, the sum of its surprises, and ``anomaly_rank``, 1 for the strangest.
 
-    The score adds up, over the aspects, the logarithm of how much rarer the session's pattern is than the usual
-    one. ``main_aspect`` and ``main_pattern`` name the largest part; ``is_unusual`` marks the top ``unusual_share``.
+    ``main_reason`` describes the most surprising aspect, and ``is_unusual`` marks the top ``unusual_share``.
     """
-    aspects = _aspects(patterns)
-    usual = dict(model.where(F.col("place") == 1).select("aspect", "sessions").collect())
-    parts = []
-    for aspect in aspects:
-        seen = model.where(F.col("aspect") == aspect).select("pattern", "sessions").toDF(aspect, f"{aspect}_seen")
-        patterns = patterns.join(F.broadcast(seen), aspect, "left")
-        surprise = F.log(usual.get(aspect, 1) / F.coalesce(f"{aspect}_seen", F.lit(0.5)))
-        parts.append(
-            F.struct(surprise.alias("surprise"), F.lit(aspect).alias("aspect"), F.col(aspect).alias("pattern"))
+    unseen = model.agg(F.log(2 * F.max("sessions"))).first()[0] or 0.0
+    known = F.broadcast(model.select(F.struct("aspect", "context", "value").alias("pattern"), "surprise"))
+    findings = []
+    for aspect, context in CONTEXTS.items():
+        aspects = (
+            aspects.join(known, _pattern(aspect) == F.col("pattern"), "left")
+            .withColumn(f"{aspect}_surprise", F.coalesce("surprise", F.lit(unseen)))
+            .drop("pattern", "surprise")
         )
-    main = F.greatest(*parts)
+        words = [F.lit(aspect), aspect, *([F.lit(f"with {context}"), context] if context else [])]
+        findings.append(F.struct(F.col(f"{aspect}_surprise").alias("size"), F.concat_ws(" ", *words).alias("reason")))
+
+    score, reason = sum(finding["size"] for finding in findings), F.greatest(*findings)["reason"]
     scored, sessions = materialize_measured(
-        patterns.select(
-            *_SESSION,
-            sum(part["surprise"] for part in parts).alias("anomaly_score"),
-            main["aspect"].alias("main_aspect"),
-            main["pattern"].alias("main_pattern"),
-        ),
-        F.count("*"),
+        aspects.select(*_SESSION, score.alias("anomaly_score"), reason.alias("main_reason")), F.count("*")
     )
     ordinary = scored.withColumn("ordinariness", -F.col("anomaly_score"))
     ranked = scan_groups(ordinary, [], ["ordinariness", "record_id"], stranger=rows_before())
@@ -80,18 +109,14 @@ def rank_anomalies(patterns: DataFrame, model: DataFrame, unusual_share: float =
     )
 
 
-def anomaly_scores(silver: DataFrame) -> DataFrame:
-    """Learn the patterns of ``silver`` and rank its own sessions by them."""
-    patterns = materialize(session_patterns(silver))
-    return rank_anomalies(patterns, materialize(learn_patterns(patterns)))
-
-
-def _aspects(patterns: DataFrame) -> list[str]:
-    return [name for name in patterns.columns if name not in _SESSION]
+def _pattern(aspect: str) -> Column:
+    context = F.col(CONTEXTS[aspect]) if CONTEXTS[aspect] else F.lit("")
+    return F.struct(F.lit(aspect).alias("aspect"), context.alias("context"), F.col(aspect).alias("value"))
 
 
-def _band(label: str, value: Column) -> Column:
-    """``label`` and the power of two at or below ``value``."""
-    power = F.pow(2, F.floor(F.log2(value + 0.5))).cast("bigint").cast("string")
+def _band(name: str) -> Column:
+    """The named count as the power of two at or below it."""
+    value = F.col(name)
+    power = F.pow(2, F.floor(F.log2(value + 0.5))).try_cast("bigint").cast("string")
     band = F.when(value > 0, F.concat(power, F.lit("+"))).when(value == 0, "0").when(value < 0, "below 0")
-    return F.concat(F.lit(f"{label} "), band.otherwise("missing"))
+    return F.coalesce(band, F.lit("missing")).alias(name)

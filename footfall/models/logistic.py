@@ -1,8 +1,7 @@
-"""Logistic regression on counts of examples.
+"""Logistic regression on coarse features.
 
-Features are coarse, so many examples are alike. They are counted in one pass, and the optimiser then iterates
-over the distinct ones with their counts as weights, which fits the same model from far fewer rows. The model is
-a small table of weights that people can read, and scoring with it is a plain column expression.
+Coarse features make many examples alike, so the optimiser iterates over few distinct ones however large the data
+is. The model is a small table of weights that people can read, and scoring with it is a plain column expression.
 """
 
 from collections.abc import Mapping
@@ -12,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.sources.scratch import materialize_measured
+from footfall.models.examples import distinct_examples
 from footfall.sources.tables import small_table
 
 Features = Mapping[str, Column]
@@ -38,14 +37,14 @@ def fit(examples: DataFrame, features: Features, outcome: Column) -> DataFrame:
     """
     spark = examples.sparkSession
     named = [feature.alias(name) for name, feature in features.items()]
-    counts = examples.groupBy(*named, outcome.cast("double").alias("label")).count()
-    counts, size = materialize_measured(counts.sortWithinPartitions(*features, "label"), F.sum("count"))
+    counts = distinct_examples(examples, [*named, outcome.cast("double").alias("label")])
+    size = counts.agg(F.sum("count")).first()[0] or 0
 
     texts = [name for name, data_type in counts.dtypes if data_type == "string"]
     terms = [(name, None) for name in features if name not in texts] + _common_levels(counts, texts)
     vector = array_to_vector(F.array(*(_term(F.col(name), level) for name, level in terms)))
     # One blank example of each outcome keeps the fit defined when the data has only one outcome, or none.
-    prior = small_table(spark, [(0.0, 1), (1.0, 1)], "label double, count bigint")
+    prior = small_table(spark, [(0.0, 1), (1.0, 1)], "label double, count bigint").coalesce(1)
     training = counts.unionByName(prior, allowMissingColumns=True).select(vector.alias("features"), "label", "count")
 
     model = LogisticRegression(weightCol="count", regParam=_PENALTY / (size + 2), tol=1e-4).fit(training)

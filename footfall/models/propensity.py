@@ -40,7 +40,7 @@ def _features() -> logistic.Features:
     depth = logistic.log_scale(pageviews, 200)
     return {
         "depth": depth,
-        "depth_squared": depth * depth,
+        "depth_curve": (depth - 2) ** 2,
         "extra_hits": logistic.log_scale(F.col("hits").cast("bigint") - pageviews, 50, steps=1),
         "engagement": F.when(F.col("bounces") == 1, "bounce").when(pageviews > 1, "browsed").otherwise("unknown"),
         "loyalty": logistic.log_scale(visit_number, 8, steps=2),

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import positive_part
+from footfall.models.examples import distinct_examples
 from footfall.operators.validation import clean_sessions
-from footfall.sources.scratch import materialize
 from footfall.sources.tables import small_table
 
 MODEL_SCHEMA = "segment int, centre array<double>, means array<double>, scales array<double>"
@@ -42,7 +42,7 @@ def fit_segments(profiles: DataFrame, segments: int = 5) -> DataFrame:
     their visitors. There are fewer segments only if there are too few distinct profiles.
     """
     spark = profiles.sparkSession
-    points = materialize(profiles.groupBy(*_PROFILE).count().sortWithinPartitions(*_PROFILE))
+    points = distinct_examples(profiles, _PROFILE)
     means, deviations = profiles.agg(
         F.array(*map(F.avg, _coordinates())), F.array(*map(F.stddev_pop, _coordinates()))
     ).first()

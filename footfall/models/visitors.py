@@ -46,7 +46,7 @@ def _predict(training: DataFrame, current: DataFrame, outcome: Column) -> DataFr
     recency = logistic.log_scale("recency_days", 120)
     features = {
         "recency": recency,
-        "recency_squared": recency * recency,
+        "recency_curve": (recency - 3) ** 2,
         "sessions": logistic.log_scale("sessions", 20),
         "came_back": F.col("first_date") < F.col("last_date"),
         "pageviews": logistic.log_scale("pageviews", 200, steps=2),
