@@ -47,7 +47,7 @@ def fit(examples: DataFrame, features: Features, outcome: Column) -> DataFrame:
     prior = small_table(spark, [(0.0, 1), (1.0, 1)], "label double, count bigint").coalesce(1)
     training = counts.unionByName(prior, allowMissingColumns=True).select(vector.alias("features"), "label", "count")
 
-    model = LogisticRegression(weightCol="count", regParam=_PENALTY / (size + 2), tol=1e-4).fit(training)
+    model = LogisticRegression(weightCol="count", regParam=_PENALTY / (size + 2), maxIter=30, tol=1e-4).fit(training)
     weights = [(*term, weight) for term, weight in zip(terms, model.coefficients.toArray(), strict=True)]
     return small_table(spark, [(None, None, model.intercept), *weights], MODEL_SCHEMA)
 

@@ -14,7 +14,7 @@ from footfall.sources.versions import KeyedTable, Version, VersionedTable
 # A replay builds on the version before the current one. The others give running readers time to finish.
 KEPT_VERSIONS = 10
 
-# Without a watermark the state grows with the keys, so it belongs on disk and not on the executors' heaps.
+# Without a watermark the state grows with the keys, so it goes to disk unless the session says otherwise.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,11 +28,13 @@ class Run:
     """Where a stream keeps its progress, and how often it looks for input.
 
     With ``every``, such as ``"5 minutes"``, the stream runs until it is stopped. Without, it works off what has
-    landed and ends.
+    landed and ends. ``partitions`` is the number of tasks that share the stream's state, by default the session's
+    shuffle partitions. The first start fixes it for the life of the checkpoint.
     """
 
     checkpoint: str
     every: str | None = None
+    partitions: int | None = None
 
     def append_to(self, rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Append the stream to a Parquet table, whose own log makes every batch count exactly once."""
@@ -50,7 +52,11 @@ class Run:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         timed = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        with _state_on_disk(spark):
+        settings = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        # A stream copies the session's settings as it starts, so the session can have its own back at once.
+        with _temporarily(spark, settings):
             return timed.option("checkpointLocation", self.checkpoint).start()
 
 
@@ -83,13 +89,15 @@ def _version_before(table: VersionedTable, batch_id: int) -> Version | None:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open while a stream starts and copies them."""
-    open_settings = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-    for key, value in open_settings.items():
+def _temporarily(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in open_settings:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

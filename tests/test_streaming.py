@@ -156,6 +156,17 @@ def test_sign_ins_match_whichever_stream_runs_ahead(spark, feed):
     assert rows_of(matches, "login_id", "record_id") == [(1, 10), (2, None), (3, 12), (4, None)]
 
 
+def test_a_stream_keeps_its_state_on_disk_and_leaves_the_sessions_settings_alone(spark, tmp_path):
+    table(spark, [session()]).write.parquet(str(tmp_path / "in"))
+    before, run = spark.conf.getAll, Run(str(tmp_path / "checkpoint"), partitions=3)
+    query = aggregates.visitor_summary_stream(stream_feed(spark, str(tmp_path / "in")), str(tmp_path / "table"), run)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 3
+    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+    assert spark.conf.getAll == before
+
+
 def test_a_table_refuses_a_stream_with_another_checkpoint(spark, feed, tmp_path):
     location = feed(aggregates.visitor_summary_stream, table(spark, [session()]), table(spark, [session()]))
     stream = stream_feed(spark, str(tmp_path / "in0"))
