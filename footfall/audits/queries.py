@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.audits import loads, profiles, reconciliation
-from footfall.sources.feeds import Feeds
+from footfall.feeds import Feeds
 
 
 def rule_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.evaluation import with_column_once
 from footfall.functions.json_text import parse_fields
 from footfall.functions.scalars import parse_integer
 from footfall.operators.changes import current_visits, table_diff
 from footfall.operators.marts import daily_kpis
 from footfall.operators.ordered import last_before, scan_groups
-from footfall.operators.validation import FAIL, WARN, clean_sessions, flatten, has_label, validate, with_column_once
+from footfall.operators.validation import FAIL, WARN, clean_sessions, flatten, has_label, validate
 from footfall.schemas import REQUIRED_COLUMNS, uniform_schema
 
 _REVENUE_KEY = "transactionRevenue"

@@ -29,6 +29,29 @@ def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [_totals(name, table) for name, table in tables.items()])
 
 
+def receipt_totals(bronze: DataFrame) -> DataFrame:
+    """One row that tells which loads a table holds: its rows, its distinct reports and their span of receipt."""
+    return bronze.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("record_id").alias("record_count"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+    )
+
+
+def label_totals(silver: DataFrame) -> DataFrame:
+    """Rows, distinct reports and revenue per label, which no rewrite of silver may change."""
+    return (
+        flatten(silver)
+        .groupBy("row_quality")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("record_id").alias("record_count"),
+            F.sum("transactionrevenue").alias("revenue"),
+        )
+    )
+
+
 def lake_consistency(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Compare the control totals of a lake's six tables with those of the table that each is built from.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
 
-from footfall.functions.scalars import let
+from footfall.functions.evaluation import let
 
 # Spark accepts single quotes and NaN unless told otherwise; neither is JSON.
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}

@@ -7,8 +7,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.feeds import Feeds
 from footfall.models import anomalies, forecast, propensity, segments, visitors
-from footfall.sources.feeds import Feeds
 from footfall.sources.scratch import materialize, new_folder
 from footfall.sources.tables import read_table, write_table
 

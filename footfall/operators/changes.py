@@ -75,10 +75,11 @@ def apply_changes(stored: DataFrame, corrections: DataFrame, policy: Policy = DE
     if "change_id" not in stored.columns:
         stored = stored.withColumn("change_id", F.lit(None).cast("bigint"))
     changes = materialize(last_changes(corrections))
-    untouched = join_lookup(stored, changes.select(*VISIT_KEY), VISIT_KEY, "left_anti")
+    marked = join_lookup(stored, changes.select(*VISIT_KEY, F.lit(True).alias("_changed")), VISIT_KEY, "left")
+    untouched = marked.where(F.col("_changed").isNull()).drop("_changed")
 
-    # Both sides hold each visit once, so this join has no heavy key.
-    receipts = stored.where(names_a_visit()).select(*VISIT_KEY, "record_id", "received_at")
+    # Both sides hold each changed visit at most once, so this join is small and has no heavy key.
+    receipts = marked.where("_changed").select(*VISIT_KEY, "record_id", "received_at")
     upserts = changes.where(F.col("change_type") == UPSERT).select("change_id", *EXPORT_COLUMNS)
     restated = validate(upserts.join(receipts, list(VISIT_KEY), "left"), policy)
     return untouched.unionByName(restated).select(*stored.columns)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.csv_text import field_value, has_open_quote, is_blank, raw_fields
+from footfall.functions.evaluation import with_column_once
 from footfall.operators.lookup import join_lookup
-from footfall.operators.validation import with_column_once
 from footfall.schemas import free_name
 
 _LINE_ORDER = ("line_no", "line_id")

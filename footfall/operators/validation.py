@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from footfall.functions.evaluation import let, with_column_once
 from footfall.functions.json_text import parse_fields
-from footfall.functions.scalars import COMPACT_DATE, DASHED_DATE, EPOCH_SECONDS, day_of, let, parse_integer, parse_time
+from footfall.functions.scalars import COMPACT_DATE, DASHED_DATE, EPOCH_SECONDS, day_of, parse_integer, parse_time
 from footfall.schemas import COUNTER_KEYS, DEVICE_KEYS, REQUIRED_COLUMNS, uniform_schema
 from footfall.sources.tables import require_columns
 
@@ -141,15 +142,6 @@ def parse_sessions(bronze: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
     return parsed.withColumn("device_parsed", parsers["device_parsed"])
 
 
-def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like ``withColumn`` for a costly value that later filters depend on.
-
-    Spark pushes a filter below a projection by copying the projected expression into every place that uses it.
-    It cannot do that to the output of a generator, so the value is computed once per row.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def rule_names(rules: Sequence[Rule], outcome: bool | None) -> Column:
     """The comma-separated names of the rules whose flag is ``outcome``."""
     return F.concat_ws(",", *(F.when(F.col(rule.flag).eqNullSafe(outcome), rule.name) for rule in rules))

@@ -1,5 +1,6 @@
 """Repair, purge and tidy tables that are already published."""
 
+from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 from typing import NamedTuple
@@ -7,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.audits.totals import label_totals
 from footfall.functions.scalars import day_of
 from footfall.operators.lookup import join_lookup
 from footfall.operators.marts import daily_kpis
@@ -15,7 +17,7 @@ from footfall.plans.gold import publish
 from footfall.plans.lake import Lake
 from footfall.plans.silver import refine
 from footfall.sources import files
-from footfall.sources.tables import TableAudit, rewrite_table
+from footfall.sources.tables import TableAudit, rewrite_table, small_table
 from footfall.sources.versions import Version, VersionedTable
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -79,6 +81,14 @@ def compact_silver(silver: VersionedTable, target_bytes: int = TARGET_FILE_BYTES
     return silver.write(reduce(DataFrame.unionByName, parts), loads=current.loads) if parts else current
 
 
+def compaction_report(silver: VersionedTable, before: Mapping[str, Usage]) -> DataFrame:
+    """The control totals of current silver per label, with its files ``before`` compaction and now."""
+    after = usage_by_label(silver, silver.latest())
+    file_counts = [(label, usage.files, after[label].files) for label, usage in before.items()]
+    per_label = small_table(silver.spark, file_counts, "row_quality string, files_before bigint, files_after bigint")
+    return label_totals(silver.read()).join(per_label, "row_quality")
+
+
 def usage_by_label(silver: VersionedTable, version: Version) -> dict[str, Usage]:
     """The number and size of the data files in one version of silver, for each label that has any."""
     usages = {}

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.audits.totals import lake_consistency, table_totals
+from footfall.feeds import Feeds
 from footfall.operators import marts
 from footfall.operators.changes import latest_reports, version_history, versions_at
 from footfall.operators.validation import (
@@ -31,7 +32,6 @@ from footfall.plans.lake import Lake, gold_locations, read_tables, run_together
 from footfall.schemas import COUNTER_COLUMNS, DEVICE_COLUMNS, EXPORT_COLUMNS, REQUIRED_COLUMNS
 from footfall.sources import files
 from footfall.sources.exports import read_exports
-from footfall.sources.feeds import Feeds
 from footfall.sources.scratch import materialize, new_folder
 from footfall.sources.tables import audit_table, read_table, write_table
 from footfall.sources.versions import VersionedTable

@@ -1,13 +1,14 @@
 """Answer questions about the past from versioned tables."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.changes import table_diff
 from footfall.operators.marts import daily_kpis
+from footfall.operators.validation import CLEAN, label_counts
 from footfall.sources.versions import VersionedTable
 
 _SUMMARY_COLUMNS = {
@@ -43,3 +44,24 @@ def kpis_as_of(silver: VersionedTable, load_ids: Sequence[int]) -> DataFrame:
 def summary_changes(summary: VersionedTable, old: int, new: int) -> DataFrame:
     """The visitors inserted, updated and deleted between two stored versions of the visitor summary."""
     return table_diff(summary.read(old), summary.read(new), "fullvisitorid", _SUMMARY_COLUMNS)
+
+
+def describe_versions(facts: VersionedTable, numbers: Sequence[int]) -> DataFrame:
+    """For each of ``numbers`` in versioned session facts: whether it is readable and current, and its totals.
+
+    This is what one looks at to find the load to go back to. An expired version has null totals.
+    """
+    kept = {version.number: version for version in facts.versions()}
+
+    def describe(number: int) -> DataFrame:
+        state = [
+            F.lit(number).cast("bigint").alias("version"),
+            F.lit(number in kept).alias("readable"),
+            F.lit(number == max(kept)).alias("is_current"),
+        ]
+        if number not in kept:
+            return facts.spark.range(1).select(*state)
+        totals = [F.count("*").alias("row_count"), *label_counts([CLEAN]), F.sum("transactionrevenue").alias("revenue")]
+        return facts.read(kept[number]).agg(*state, *totals)
+
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(describe, numbers))

@@ -103,7 +103,8 @@ def removal_effects(silver: DataFrame) -> DataFrame:
         )
     )
 
-    # Staying in a channel changes no journey's fate. Leaving those steps out keeps the chain well conditioned.
+    # Consecutive sessions in one channel count as one stay. That changes no journey's fate, and it keeps the
+    # chain well conditioned when a busy visitor repeats a channel millions of times.
     moves = ~F.col("source").eqNullSafe(F.col("target"))
     states = steps.groupBy("target").agg(
         *sums_of("sessions", "purchases"), F.sum(F.when(moves, F.col("sessions"))).alias("stays")
@@ -117,6 +118,12 @@ def removal_effects(silver: DataFrame) -> DataFrame:
 
 
 def _effects(states: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each channel's effect, from its ``stays`` and ``purchases`` and the expected visits between channels.
+
+    A channel's stays, divided by the stays that a journey makes there once it has reached it, are the journeys
+    that reach it. Times their chance of a purchase, those are the purchases ``lost`` without the channel.
+    """
+
     def own(column: str) -> Column:
         return F.sum(F.when(F.col("source") == F.col("target"), F.col(column)))
 

@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.feeds import Feeds
 from footfall.operators.marts import visitor_summary
 from footfall.reports import attribution, breakdowns, customers, estimates, identity, journeys, traffic
-from footfall.sources.feeds import Feeds
 from footfall.sources.scratch import new_folder
 from footfall.sources.tables import read_table, write_table
 

@@ -6,6 +6,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from footfall.functions.csv_text import is_blank
 from footfall.functions.json_text import STANDARD_JSON, parse_fields, parse_object
+from footfall.functions.scalars import parse_integer
 from footfall.schemas import free_name, quoted, uniform_schema
 from footfall.sources.tables import locate
 
@@ -33,6 +34,30 @@ def read_json_lines(spark: SparkSession, raw: str, file_name: str = "") -> DataF
     )
 
 
+def flat_visits(table: DataFrame) -> DataFrame:
+    """The commonly used keys of a table of ``read_json_lines`` as typed columns, named by their last key."""
+
+    def text(*keys: str) -> Column:
+        return json_value(table, *keys).alias(keys[-1].lower())
+
+    def number(*keys: str) -> Column:
+        return parse_integer(json_value(table, *keys)).alias(keys[-1].lower())
+
+    return table.select(
+        text("fullVisitorId"),
+        text("visitId"),
+        number("visitNumber"),
+        text("visitStartTime"),
+        text("device", "browser"),
+        text("device", "deviceCategory"),
+        number("totals", "pageviews"),
+        number("totals", "transactionRevenue"),
+        text("consentState"),
+        text("experiment"),
+        CORRUPT_LINE,
+    )
+
+
 def json_value(table: DataFrame, *keys: str) -> Column:
     """The text under a path of case-sensitive keys in a table of ``read_json_lines``; null if no line had it."""
     column, data_type = None, table.schema

@@ -22,6 +22,9 @@ from footfall.sources.tables import require_columns
 
 log = logging.getLogger(__name__)
 
+# A few superseded listings stay, for readers that have just found their names.
+_KEPT_LISTINGS = 8
+
 
 class ExpiredVersionError(LookupError):
     """The version existed, but is no longer kept."""
@@ -102,7 +105,11 @@ class VersionedTable:
         listing = self._listing()
         # Spark reads several partitioned folders as one table only if their names look like partitions too.
         folder = files.new_path(self._data, "write_id=w")
-        rows.write.parquet(folder, partitionBy=self.partition_by)
+        try:
+            rows.write.parquet(folder, partitionBy=self.partition_by)
+        except Exception:
+            files.remove_own(self.spark, folder)
+            raise
         base = on_top_of or Version(0, [], rows.schema.json(), [])
         version = Version(
             number=_next_number(listing) if number is None else number,
@@ -137,13 +144,7 @@ class VersionedTable:
         if not expired:
             return []
         oldest = min(n for n in (listing.oldest_expired, expired[0].number) if n is not None)
-        self._publish(_Listing(listing.sequence + 1, kept, oldest))
-        needed = {path for version in kept for path in self.paths(version)}
-        unused = sorted({path for version in expired for path in self.paths(version)} - needed)
-        left = [path for path in unused if not files.remove_own(self.spark, path)]
-        if left:
-            log.warning("no version needs these folders of earlier runs any more: %s", ", ".join(left))
-        return left
+        return self._advance(listing, kept, oldest)
 
     def _require(self, number: int | None) -> Version:
         version = self.latest() if number is None else self.as_of(number)
@@ -160,14 +161,21 @@ class VersionedTable:
 
     def _add(self, listing: _Listing, version: Version) -> Version:
         others = [other for other in listing.versions if other.number != version.number]
-        versions = sorted([*others, version], key=lambda each: each.number)
-        self._publish(replace(listing, sequence=listing.sequence + 1, versions=versions))
+        self._advance(listing, sorted([*others, version], key=lambda each: each.number), listing.oldest_expired)
         return version
 
-    def _publish(self, listing: _Listing) -> None:
-        files.create_text(self.spark, self._listing_path(listing.sequence), json.dumps(asdict(listing)))
-        # A few superseded listings stay, for readers that have just found their names.
-        files.remove_own(self.spark, self._listing_path(listing.sequence - 8))
+    def _advance(self, listing: _Listing, versions: list[Version], oldest_expired: int | None) -> list[str]:
+        """Put the listing after ``listing`` in force, and return the folders of earlier runs that it frees."""
+        following = _Listing(listing.sequence + 1, versions, oldest_expired)
+        files.create_text(self.spark, self._listing_path(following.sequence), json.dumps(asdict(following)))
+        files.remove_own(self.spark, self._listing_path(following.sequence - _KEPT_LISTINGS))
+
+        needed = {path for version in versions for path in self.paths(version)}
+        freed = {path for version in listing.versions for path in self.paths(version)} - needed
+        left = [path for path in sorted(freed) if not files.remove_own(self.spark, path)]
+        if left:
+            log.warning("no version needs these folders of earlier runs any more: %s", ", ".join(left))
+        return left
 
     def _listing_path(self, sequence: int) -> str:
         return files.join(self._listings, f"{sequence:012d}.json")

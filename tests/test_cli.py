@@ -6,10 +6,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from footfall.cli import main
+from footfall.feeds import Feeds
 from footfall.plans.gold import read_release
 from footfall.plans.incremental import loaded_kpis
 from footfall.reports.duckdb_sql import PERIOD_KPIS, VISITOR_RFM
-from footfall.sources.feeds import Feeds
 from footfall.sources.tables import read_table, write_table
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.samples import HEADER, csv_line, purchase, session, table, write_files

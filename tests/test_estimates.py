@@ -8,10 +8,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.feeds import Feeds
 from footfall.operators.duckdb_sql import FACT_LIST, SILVER
 from footfall.plans.duckdb_sql import DAILY_KPIS
 from footfall.reports import estimates, queries
-from footfall.sources.feeds import Feeds
 from tests.comparison import assert_same_rows, run_sql
 
 

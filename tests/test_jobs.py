@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.audits.loads import audit_files
+from footfall.feeds import Feeds
 from footfall.operators import marts
 from footfall.operators.changes import latest_reports
 from footfall.operators.validation import validate
 from footfall.plans import bronze, gold, incremental, maintenance, refresh, silver, snapshots
 from footfall.plans.lake import Lake, read_tables
 from footfall.sources.exports import read_lines
-from footfall.sources.feeds import Feeds
 from footfall.sources.tables import read_table, write_table
 from footfall.sources.versions import KeyedTable, VersionedTable
 from tests.comparison import assert_same_rows, rows_of

@@ -7,10 +7,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.feeds import Feeds
 from footfall.models import anomalies, forecast, propensity, queries, visitors
 from footfall.operators.duckdb_sql import SILVER
 from footfall.operators.validation import validate
-from footfall.sources.feeds import Feeds
 from footfall.sources.tables import read_table
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.samples import session, silver_of, table, totals

@@ -5,11 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.feeds import Feeds
 from footfall.operators import components, skew
 from footfall.operators.changes import latest_reports
 from footfall.operators.lookup import join_lookup
 from footfall.operators.ordered import first_after, last_before, rows_before, scan_groups, sum_before, whole_group
-from footfall.sources.feeds import Feeds
 from footfall.sources.tables import small_table
 from tests.comparison import assert_same_rows, rows_of
 

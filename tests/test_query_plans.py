@@ -4,12 +4,12 @@ import re
 
 import pytest
 
+from footfall.feeds import Feeds
 from footfall.operators import marts
 from footfall.plans.silver import write_silver
 from footfall.reports.customers import top_spenders
 from footfall.reports.estimates import sample_visitors
 from footfall.reports.traffic import active_users, kpis_by_period
-from footfall.sources.feeds import Feeds
 from footfall.sources.tables import read_table
 
 PARSES_TOTALS = "from_json(StructField(visits"

@@ -8,10 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from footfall.feeds import Feeds
 from footfall.operators import marts
 from footfall.operators.validation import validate
 from footfall.schemas import CORRECTION_SCHEMA, LOGIN_SCHEMA
-from footfall.sources.feeds import Feeds
 from footfall.sources.tables import read_table
 from footfall.sources.versions import VersionedTable
 from footfall.streaming import aggregates, layers, monitors
