@@ -22,6 +22,7 @@ def forecast_traffic(silver: DataFrame, start: date, days: int = 28) -> DataFram
     outages do not move. A small channel's own medians are noisy, so it leans on its share of the shop's.
     """
     offset = F.col("offset")
+    # Only these days are gathered per channel, which bounds its map of daily counts.
     in_view = offset.between(-7 * _HISTORY_WEEKS, days - 1)
     channels = materialize(
         clean_sessions(silver)

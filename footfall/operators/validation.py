@@ -170,9 +170,7 @@ def clean_sessions(silver: DataFrame) -> DataFrame:
 
 
 def _bare_counters(totals: Column) -> Column:
-    # A quoted number reads as null either way, but the parser gets there by raising an error, which is slow.
-    unquoted = F.when(totals.contains('":"'), F.regexp_replace(totals, '(?<=[a-z]":)"[0-9]++"', "null"))
-    return parse_fields(F.coalesce(unquoted, totals), uniform_schema(COUNTER_KEYS, IntegerType()))
+    return parse_fields(totals, uniform_schema(COUNTER_KEYS, IntegerType()))
 
 
 def _lenient_counters(totals: Column) -> Column:

@@ -9,13 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.audits.loads import audit_files
+from footfall.audits.totals import receipt_totals
 from footfall.feeds import Feeds
 from footfall.operators import marts
 from footfall.operators.changes import latest_reports
 from footfall.operators.validation import validate
-from footfall.plans import bronze, gold, incremental, maintenance, refresh, silver, snapshots
+from footfall.plans import bronze, delivery, gold, incremental, maintenance, refresh, silver, snapshots
 from footfall.plans.lake import Lake, read_tables
+from footfall.sources import files
 from footfall.sources.exports import read_lines
+from footfall.sources.json_lines import flat_visits
 from footfall.sources.tables import read_table, write_table
 from footfall.sources.versions import KeyedTable, VersionedTable
 from tests.comparison import assert_same_rows, rows_of
@@ -195,6 +198,29 @@ def test_kpis_as_of_earlier_loads(spark, lake):
     assert snapshots.kpis_as_of(history, [5]).count() == 0
 
 
+def test_versions_are_described_after_a_restore_and_expiry(spark, lake):
+    facts = VersionedTable(spark, lake.gold)
+    for revenue in (5, 7, 0):
+        facts.write(marts.session_facts(silver_of(spark, [session(totals=purchase(revenue))])))
+    facts.restore(2)
+    facts.expire(keep=2)
+    assert rows_of(snapshots.describe_versions(facts, [2, 3, 4])) == [
+        (2, False, False, None, None, None),
+        (3, True, False, 1, 0, 0),
+        (4, True, True, 1, 1, 7),
+    ]
+
+
+def test_a_crowded_day_is_written_by_several_tasks_and_a_quiet_one_by_one(spark, lake, settings):
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    day = F.when(F.col("id") % 1000 == 0, "20240102").otherwise("20240101")
+    columns = {name: F.lit(value) for name, value in session().items()}
+    sessions = spark.range(0, 40_000, 1, 8).withColumns(columns | {"visitid": F.hex("id"), "visitstarttime": day})
+    assert delivery.write_facts_by_day(validate(sessions), lake.gold).count() == 40_000
+    crowded, quiet = (files.usage(spark, f"{lake.gold}/visit_date=2024-01-0{number}")[0] for number in (1, 2))
+    assert crowded >= 4 and quiet == 1
+
+
 def test_merging_corrections_again_changes_nothing(spark, awkward_feeds, lake, tmp_path):
     feeds, visits, rejects = Feeds(spark, awkward_feeds), VersionedTable(spark, lake.silver), str(tmp_path / "rejects")
     visits.write(validate(latest_reports(feeds.sessions()).drop("copies")))
@@ -230,10 +256,26 @@ def test_compaction_keeps_rows_schema_and_loads(spark, loads, lake):
     stored = VersionedTable(spark, lake.silver, silver.SILVER_PARTITIONS)
     for load_id, load in enumerate(loads):
         fragmented = stored.append(validate(load.repartition(12)), load_id)
-    clean_bytes = maintenance.usage_by_label(stored, fragmented)["CLEAN"].bytes
-    for target_bytes, clean_files in [(clean_bytes // 8, 8), (maintenance.TARGET_FILE_BYTES, 1)]:
+    before = maintenance.usage_by_label(stored, fragmented)
+    for target_bytes, clean_files in [(before["CLEAN"].bytes // 8, 8), (maintenance.TARGET_FILE_BYTES, 1)]:
         compacted = maintenance.compact_silver(stored, target_bytes)
         assert maintenance.usage_by_label(stored, compacted)["CLEAN"].files == clean_files
         assert compacted.loads == [0, 1]
         assert stored.read(compacted).schema == stored.read(fragmented).schema
         assert_same_rows(stored.read(compacted), stored.read(fragmented))
+
+    report = maintenance.compaction_report(stored, before).collect()
+    assert all(label.files_before > label.files_after == 1 for label in report)
+    whole = receipt_totals(loads[0].union(loads[1])).first()
+    assert [sum(label[name] for label in report) for name in ("row_count", "record_count")] == list(whole[:2])
+
+
+def test_json_exports_are_loaded_whole_and_flattened_on_read(spark, tmp_path, lake):
+    lines = ['{"visitId":7,"visitNumber":"2","totals":{"pageviews":2.5},"experiment":"b"}', "made-up noise"]
+    report = bronze.ingest(spark, write_files(tmp_path / "raw", {"a.jsonl": lines}), lake.bronze, file_format="json")
+    assert (report.read.rows, report.read.columns) == (2, 5)
+    flat = flat_visits(read_table(spark, lake.bronze))
+    assert rows_of(flat, "visitid", "visitnumber", "pageviews", "browser", "experiment", "corrupt_line") == [
+        (None, None, None, None, None, "made-up noise"),
+        ("7", 2, None, None, "b", None),
+    ]
