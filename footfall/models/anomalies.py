@@ -65,23 +65,26 @@ def session_aspects(silver: DataFrame) -> DataFrame:
 def learn_patterns(aspects: DataFrame) -> DataFrame:
     """The model: for each ``aspect``, ``context`` and ``value``, its ``sessions`` and its ``surprise``.
 
-    The surprise is the logarithm of how much rarer the value is than the commonest one in its context.
+    The surprise is minus the logarithm of the share of the context's sessions with a value at least this rare. So
+    it means the same for an aspect with two usual values as for one with fifty.
     """
     commonest = Window.partitionBy("aspect").orderBy(F.desc("sessions"), "context", "value")
-    usual = F.max("sessions").over(Window.partitionBy("aspect", "context"))
+    context = Window.partitionBy("aspect", "context")
+    surprise = F.log(F.sum("sessions").over(context) / F.sum("sessions").over(context.orderBy("sessions")))
     return (
         aspects.select(F.inline(F.array(*map(_pattern, CONTEXTS))))
         .groupBy("aspect", "context", "value")
         .agg(F.count("*").alias("sessions"))
         .withColumn("place", F.row_number().over(commonest))
         .where(F.col("place") <= MAX_PATTERNS)
-        .select("aspect", "context", "value", "sessions", F.log(usual / F.col("sessions")).alias("surprise"))
+        .select("aspect", "context", "value", "sessions", surprise.alias("surprise"))
     )
 
 
 def rank_anomalies(aspects: DataFrame, model: DataFrame, unusual_share: float = 0.01) -> DataFrame:
-    """Every session with its ``anomaly_score``, the sum of its surprises, and ``anomaly_rank``, 1 for the strangest.
+    """Every session with its ``anomaly_score`` and ``anomaly_rank``, 1 for the strangest.
 
+    The score is the root of the sum of the squared surprises, so one extreme value outweighs many slightly odd ones.
     ``main_reason`` describes the most surprising aspect, and ``is_unusual`` marks the top ``unusual_share``.
     """
     unseen = model.agg(F.log(2 * F.max("sessions"))).first()[0] or 0.0
@@ -96,7 +99,8 @@ def rank_anomalies(aspects: DataFrame, model: DataFrame, unusual_share: float =
         words = [F.lit(aspect), aspect, *([F.lit(f"with {context}"), context] if context else [])]
         findings.append(F.struct(F.col(f"{aspect}_surprise").alias("size"), F.concat_ws(" ", *words).alias("reason")))
 
-    score, reason = sum(finding["size"] for finding in findings), F.greatest(*findings)["reason"]
+    score = F.sqrt(sum(finding["size"] ** 2 for finding in findings))
+    reason = F.greatest(*findings)["reason"]
     scored, sessions = materialize_measured(
         aspects.select(*_SESSION, score.alias("anomaly_score"), reason.alias("main_reason")), F.count("*")
     )
