@@ -4,7 +4,7 @@
 scratch space that lasts until the Spark application ends.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from footfall.audits.totals import lake_consistency, table_totals
 from footfall.feeds import Feeds
 from footfall.operators import marts
+from footfall.operators.arrival import received_before, split_by_arrival
 from footfall.operators.changes import latest_reports, version_history, versions_at
 from footfall.operators.validation import (
     CLEAN,
@@ -26,8 +27,7 @@ from footfall.operators.validation import (
     plausibility_rules,
     validate,
 )
-from footfall.plans import bronze, delivery, gold, maintenance, silver
-from footfall.plans.incremental import merge_corrections
+from footfall.plans import bronze, delivery, gold, incremental, maintenance, silver, snapshots
 from footfall.plans.lake import Lake, gold_locations, read_tables, run_together
 from footfall.schemas import COUNTER_COLUMNS, DEVICE_COLUMNS, EXPORT_COLUMNS, REQUIRED_COLUMNS
 from footfall.sources import files
@@ -36,6 +36,10 @@ from footfall.sources.scratch import materialize, new_folder
 from footfall.sources.tables import audit_table, read_table, write_table
 from footfall.sources.versions import VersionedTable
 
+# The days on which a new load begins, and for each id of a full load the day before which its rows arrived.
+LOAD_BOUNDARIES = (date(2024, 4, 1), date(2024, 4, 15), date(2024, 5, 1))
+FULL_LOADS = {10: date(2024, 1, 1), 20: date(2024, 3, 1), 30: None}
+
 
 def csv_quarantine_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the well-formed CSV lines into bronze and return the damaged ones, with position and reason."""
@@ -197,6 +201,43 @@ def single_file_report(spark: SparkSession, data_dir: str, output: str | None =
     return delivered.withColumn("data_files", F.lit(len(files.list_data_names(spark, folder))))
 
 
+def incremental_daily_kpis(
+    spark: SparkSession, data_dir: str, output: str | None = None, boundaries: Sequence[date] = LOAD_BOUNDARIES
+) -> DataFrame:
+    """Bring the daily KPIs up to date load by load and return them. Loads that ``output`` has are skipped."""
+    lake = _lake(spark, output)
+    kpis = lake.tables()["daily_kpis"]
+    for load_id, load in enumerate(split_by_arrival(Feeds(spark, data_dir).sessions(), boundaries), start=1):
+        incremental.add_load_to_kpis(load, load_id, lake.silver, kpis)
+    return incremental.loaded_kpis(spark, kpis).read()
+
+
+def snapshot_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    full_loads: Mapping[int, date | None] = FULL_LOADS,
+    as_of: Sequence[int] = (5, 10, 25, 99),
+) -> DataFrame:
+    """Store silver under each id of ``full_loads``, whole for ``None``, and return the KPIs ``as_of`` other ids."""
+    rows = Feeds(spark, data_dir).silver()
+    table = VersionedTable(spark, _lake(spark, output).silver, silver.SILVER_PARTITIONS)
+    for load_id, day in full_loads.items():
+        table.write(rows if day is None else received_before(rows, day), load_id)
+    return snapshots.kpis_as_of(table, as_of)
+
+
+def snapshot_diff(
+    spark: SparkSession, data_dir: str, output: str | None = None, since: date = date(2024, 4, 1)
+) -> DataFrame:
+    """Store the visitor summary as it stood when ``since`` began and as it is after erasures; return the changes."""
+    feeds, table = Feeds(spark, data_dir), VersionedTable(spark, output or new_folder(spark, "summary"))
+    rows = feeds.silver()
+    old = table.write(marts.visitor_summary(received_before(rows, since)))
+    new = table.write(maintenance.without_visitors(marts.visitor_summary(rows), feeds.read("erasure_requests")))
+    return snapshots.summary_changes(table, old.number, new.number)
+
+
 def session_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest report of each visit, with the number of delivered rows that it stands for."""
     return latest_reports(Feeds(spark, data_dir).sessions())
@@ -207,7 +248,7 @@ def corrections_merge(spark: SparkSession, data_dir: str, output: str | None = N
     feeds, root = Feeds(spark, data_dir), output or new_folder(spark, "merge")
     visits = VersionedTable(spark, files.join(root, "visits"))
     visits.write(validate(latest_reports(feeds.sessions()).drop("copies")))
-    merge_corrections(visits, feeds.read("session_corrections"), files.join(root, "rejected_changes"))
+    incremental.merge_corrections(visits, feeds.read("session_corrections"), files.join(root, "rejected_changes"))
     return visits.read().select("record_id", "change_id", *EXPORT_COLUMNS, "row_quality")
 
 
