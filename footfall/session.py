@@ -11,7 +11,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None, task_attempts: int = 1
+) -> SparkSession:
     """A session on this machine, sized so that inputs of a few megabytes still keep all ``cores`` busy."""
     small_input = {
         "spark.driver.memory": memory,
@@ -25,4 +27,5 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    return build_session(f"local[{cores}]", {**small_input, **(settings or {})})
+    master = f"local[{cores}]" if task_attempts == 1 else f"local[{cores},{task_attempts}]"
+    return build_session(master, {**small_input, **(settings or {})})

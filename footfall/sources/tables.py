@@ -22,6 +22,7 @@ SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 _CSV_OPTIONS = {"header": "true", **CSV_DIALECT}
 _WRITE_DEFAULTS = {"csv": _CSV_OPTIONS, "json": {"ignoreNullFields": "false"}}
 _SUCCESS_MARKER = "_SUCCESS"
+_OBSOLETE_MARKER = "_OBSOLETE"
 _STREAM_LOG = "_spark_metadata"
 
 
@@ -127,12 +128,15 @@ def rewrite_table(spark: SparkSession, location: str, change: Callable[[DataFram
     parent, name = files.split(spark, location)
     prefix = f"{name}.rewrite-"
     earlier = [files.join(parent, entry) for entry in files.list_names(spark, parent) if entry.startswith(prefix)]
-    source = max([location, *earlier], key=lambda folder: _completed_at(spark, folder))
+    pending = [folder for folder in earlier if not files.exists(spark, files.join(folder, _OBSOLETE_MARKER))]
+    source = max([location, *pending], key=lambda folder: _completed_at(spark, folder))
 
     draft = files.new_path(parent, prefix)
     changed = change(read_table(spark, source))
     write_table(changed, draft)
     audit = write_table(read_table(spark, draft, schema=changed.schema), location)
+    for folder in pending:
+        files.create_text(spark, files.join(folder, _OBSOLETE_MARKER), "")
     for folder in (*earlier, draft):
         if not files.remove_own(spark, folder):
             log.warning("%s is a copy left by a stopped run; it is no longer needed and should be removed", folder)

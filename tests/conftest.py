@@ -11,7 +11,7 @@ from tests.awkward_feeds import write_feeds
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(min(os.cpu_count(), 8), "6g", {"spark.sql.shuffle.partitions": "4"})
+    session = local_session(min(os.cpu_count(), 8), "6g", {"spark.sql.shuffle.partitions": "4"}, task_attempts=2)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,5 +1,6 @@
 """The streams equal their batch counterparts, however the input is cut, stopped and replayed."""
 
+import random
 import shutil
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from footfall.feeds import Feeds
 from footfall.operators import marts
 from footfall.operators.validation import validate
-from footfall.schemas import CORRECTION_SCHEMA, LOGIN_SCHEMA
+from footfall.schemas import CORRECTION_SCHEMA, LOGIN_SCHEMA, SESSION_SCHEMA
 from footfall.sources.tables import read_table
 from footfall.sources.versions import VersionedTable
 from footfall.streaming import aggregates, layers, monitors
@@ -156,6 +157,56 @@ def test_sign_ins_match_whichever_stream_runs_ahead(spark, feed):
     assert rows_of(matches, "login_id", "record_id") == [(1, 10), (2, None), (3, 12), (4, None)]
 
 
+def land_scattered(spark, folder, batches, make_row, schema=SESSION_SCHEMA):
+    """Land files that each cover a few random hours of three days; return their rows and a stream of one per batch."""
+    rng, rows = random.Random(batches), []
+    for _ in range(batches):
+        start = rng.randrange(0, 3 * 24 * 60, 10)
+        minutes = [start + rng.randrange(0, 500, 10) for _ in range(25)]
+        batch = [make_row(rng.choice(["visitor-1", "visitor-2"]), at(minute)) for minute in minutes]
+        table(spark, batch, schema).coalesce(1).write.parquet(str(folder), mode="append")
+        rows += batch
+    return rows, stream_feed(spark, str(folder), schema, files_per_batch=1)
+
+
+def report_of(visitor, time):
+    return session(fullvisitorid=visitor, received_at=time)
+
+
+def test_bursts_over_many_scattered_batches_equal_brute_force(spark, tmp_path):
+    rows, stream = land_scattered(spark, tmp_path / "in", 19, report_of)
+    monitors.visitor_bursts_stream(stream, str(tmp_path / "table"), Run(str(tmp_path / "run"))).awaitTermination()
+
+    chains = []
+    for visitor, time in sorted((row["fullvisitorid"], row["received_at"]) for row in rows):
+        if not chains or chains[-1][0] != visitor or time - chains[-1][-1] > timedelta(minutes=30):
+            chains.append([visitor])
+        chains[-1].append(time)
+    expected = [(who, times[0], times[-1], len(times), 2 * len(times)) for who, *times in chains if len(times) >= 5]
+    assert rows_of(monitors.current_bursts(spark, str(tmp_path / "table"))) == expected
+
+
+def test_matches_over_many_scattered_batches_equal_brute_force(spark, tmp_path):
+    def login_of(visitor, time):
+        row = session(fullvisitorid=visitor, login_at=time, account_id=1)
+        return row | {"login_id": row["record_id"]}
+
+    def match(login):
+        waits = [(report["received_at"] - login["login_at"], report) for report in reports]
+        in_time = [
+            (wait, report["record_id"])
+            for wait, report in waits
+            if report["fullvisitorid"] == login["fullvisitorid"] and timedelta() <= wait <= timedelta(hours=6)
+        ]
+        return login["login_id"], min(in_time, default=(None, None))[1]
+
+    logins, login_stream = land_scattered(spark, tmp_path / "logins", 6, login_of, LOGIN_SCHEMA)
+    reports, report_stream = land_scattered(spark, tmp_path / "reports", 8, report_of)
+    location = str(tmp_path / "table")
+    monitors.login_match_stream(login_stream, report_stream, location, Run(str(tmp_path / "run"))).awaitTermination()
+    assert rows_of(monitors.match_table(spark, location).read(), "login_id", "record_id") == list(map(match, logins))
+
+
 def test_a_stream_keeps_its_state_on_disk_and_leaves_the_sessions_settings_alone(spark, tmp_path):
     table(spark, [session()]).write.parquet(str(tmp_path / "in"))
     before, run = spark.conf.getAll, Run(str(tmp_path / "checkpoint"), partitions=3)

@@ -81,7 +81,8 @@ def test_a_refused_append_names_every_difference(spark, rows, location):
     assert rows_of(read_table(spark, location)) == [row for row in ROWS for _ in range(2)]
 
 
-def test_a_rewrite_recovers_from_a_stop_that_emptied_the_table(spark, rows, location, monkeypatch):
+@pytest.mark.parametrize("same_run", [True, False])
+def test_a_rewrite_recovers_from_a_stop_that_emptied_the_table(spark, rows, location, monkeypatch, same_run):
     def drop_first(table):
         return table.where("id > '007'")
 
@@ -95,9 +96,12 @@ def test_a_rewrite_recovers_from_a_stop_that_emptied_the_table(spark, rows, loca
         rewrite_table(spark, location, drop_first)
     assert files.list_data_names(spark, location) == []
 
+    if not same_run:
+        monkeypatch.setattr(files, "_own_paths", set())
     rewrite_table(spark, location, drop_first)
     assert rows_of(read_table(spark, location)) == ROWS[1:]
-    assert os.listdir(Path(location).parent) == ["table"]
+    copies = Path(location).parent.glob("table.*")
+    assert [(copy / "_OBSOLETE").exists() for copy in copies] == ([] if same_run else [True])
 
 
 def test_a_streams_table_is_not_rewritten(spark, location):
