@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.csv_text import field_value, has_open_quote, is_blank, raw_fields
+from footfall.functions.csv_text import field_value, has_open_quote, is_blank, parse_line, raw_fields
 from footfall.functions.evaluation import with_column_once
 from footfall.operators.lookup import join_lookup
 from footfall.schemas import free_name
@@ -39,7 +39,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def inspect_lines(lines: DataFrame, width: int) -> DataFrame:
-    """Each data line with its raw ``fields`` and the ``reason`` why it is damaged, null if it is well formed."""
+    """Each data line with its ``field_count`` and the ``reason`` why it is damaged, null if it is well formed."""
     field_count = F.size("fields")
     reason = (
         F.when(F.col("line_text") == F.col("header_text"), "repeated_header")
@@ -48,7 +48,8 @@ def inspect_lines(lines: DataFrame, width: int) -> DataFrame:
         .when(field_count > width, "too_many_fields")
     )
     headers = file_headers(lines).select("file_name", "header_id", "header_text")
-    return _data_lines(lines, headers).withColumns({"field_count": field_count, "reason": reason})
+    split = with_column_once(_data_lines(lines, headers), "fields", raw_fields(F.col("line_text")))
+    return split.withColumns({"field_count": field_count, "reason": reason}).drop("fields")
 
 
 def rows_by_header(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -58,12 +59,17 @@ def rows_by_header(lines: DataFrame, headers: DataFrame, columns: Sequence[str])
     """
     places = F.array(*(F.array_position("header_names", name).cast("int") - 1 for name in columns))
     placed = headers.select("file_name", "header_id", places.cast("array<int>").alias("places"))
-    values = [field_value(F.get("fields", F.col("places")[index])) for index in range(len(columns))]
-    names = [free_name(name, ["file_name", *columns]) if name == "file_name" else name for name in columns]
-    return _data_lines(lines, placed).select("file_name", *values).toDF("file_name", *names)
+    last_place = placed.agg(F.max(F.array_max("places"))).first()[0] or 0
+    positions = [f"field{place}" for place in range(max(last_place, 0) + 1)]
+    return (
+        _data_lines(lines, placed)
+        .withColumn("row", parse_line(F.col("line_text"), positions))
+        .select("file_name", "places", F.array("row.*").alias("fields"))
+        .select("file_name", *(F.get("fields", F.col("places")[index]) for index in range(len(columns))))
+        .toDF("file_name", *(free_name(name, columns) if name == "file_name" else name for name in columns))
+    )
 
 
 def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     filled = lines.where(~is_blank(F.col("line_text")))
-    data = join_lookup(filled, headers, ["file_name"]).where(F.col("line_id") != F.col("header_id"))
-    return with_column_once(data, "fields", raw_fields(F.col("line_text")))
+    return join_lookup(filled, headers, ["file_name"]).where(F.col("line_id") != F.col("header_id"))
