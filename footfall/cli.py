@@ -15,11 +15,12 @@ from footfall.operators.validation import DEFAULT, LENIENT, Policy, Rule, valida
 from footfall.plans import bronze, delivery, gold, incremental, maintenance, silver
 from footfall.plans.lake import Lake, read_tables
 from footfall.plans.refresh import refresh
-from footfall.reports import attribution, breakdowns, customers, estimates, journeys, traffic
+from footfall.reports import attribution, breakdowns, customers, estimates, identity, journeys, traffic
 from footfall.schemas import EXPORT_COLUMNS
 from footfall.session import build_session
 from footfall.sources.exports import read_lines
 from footfall.sources.tables import READ_FORMATS, SAVE_MODES, read_table, write_table
+from footfall.sources.versions import VersionedTable, read_current
 from footfall.streaming import aggregates, layers, monitors
 from footfall.streaming.readers import stream_feed
 from footfall.streaming.sinks import Run
@@ -129,7 +130,7 @@ def _gold(spark: SparkSession, args: Arguments) -> None:
     if args.release is None:
         gold.publish(spark, args.silver, args.gold)
     else:
-        gold.publish_release(read_table(spark, args.silver), args.gold, args.release)
+        gold.publish_release(read_current(spark, args.silver), args.gold, args.release)
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
@@ -145,6 +146,39 @@ def _add_load(spark: SparkSession, args: Arguments) -> None:
     incremental.add_load_to_summary(load, args.id, args.summary, policy)
 
 
+def _snapshot(spark: SparkSession, args: Arguments) -> None:
+    """Keep the present rows of a plain table as a numbered version."""
+    VersionedTable(spark, args.versions).write(read_table(spark, args.table), args.id)
+
+
+def _restore(spark: SparkSession, args: Arguments) -> None:
+    """Make an earlier version of a versioned table current again."""
+    VersionedTable(spark, args.versions).restore(args.id)
+
+
+def _expire(spark: SparkSession, args: Arguments) -> None:
+    """Give up all but the newest versions of a table, and print the folders that can now be removed."""
+    for folder in VersionedTable(spark, args.versions).expire(args.keep):
+        print(folder)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite versioned silver into few large files."""
+    maintenance.compact_silver(VersionedTable(spark, args.silver))
+
+
+def _correct(spark: SparkSession, args: Arguments) -> None:
+    """Merge a correction feed into a versioned table of visits, which starts as the latest reports in bronze."""
+    visits, policy = VersionedTable(spark, args.visits), _policy(args)
+    incremental.start_visits(visits, read_table(spark, args.bronze), policy)
+    incremental.merge_corrections(visits, read_table(spark, args.corrections), args.rejects, policy)
+
+
+def _persons(spark: SparkSession, args: Arguments) -> None:
+    """Group the visitor ids in a table of sign-ins into persons."""
+    write_table(identity.stitch_visitors(read_table(spark, args.logins), args.max_accounts), args.target)
+
+
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Recompute a range of days in the published daily KPIs."""
     maintenance.backfill_kpis(read_table(spark, args.bronze), args.kpis, args.first, args.last, _policy(args))
@@ -165,12 +199,12 @@ def _check(spark: SparkSession, args: Arguments) -> None:
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Hand silver on as CLEAN CSV files, an ORC archive or facts by day."""
-    EXPORTS[args.name](read_table(spark, args.silver), args.target)
+    EXPORTS[args.name](read_current(spark, args.silver), args.target)
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Compute an audit, report or prediction from stored silver."""
-    rows = read_table(spark, args.silver)
+    rows = read_current(spark, args.silver)
     result = DATED_REPORTS[args.name](rows, args.date) if args.name in DATED_REPORTS else REPORTS[args.name](rows)
     write_table(result, args.target, args.format, single_file=args.single_file)
 
@@ -233,6 +267,13 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--delay", type=float, default=300.0, help="seconds before it does")
 
     add(_add_load, "load silver kpis summary", validating).add_argument("--id", type=int, required=True)
+    add(_snapshot, "table versions").add_argument("--id", type=int, help="the next number if left out")
+    add(_restore, "versions").add_argument("--id", type=int, required=True)
+    add(_expire, "versions").add_argument("--keep", type=int, required=True)
+    add(_compact, "silver")
+    add(_correct, "bronze corrections visits rejects", validating)
+    add(_persons, "logins target").add_argument("--max-accounts", type=int, help="leave out visitors with more")
+
     command = add(_backfill, "bronze kpis", validating)
     command.add_argument("--first", type=date.fromisoformat, required=True)
     command.add_argument("--last", type=date.fromisoformat, required=True)

@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.scalars import day_of
-from footfall.operators.changes import apply_changes, rejected_changes
+from footfall.operators.changes import apply_changes, latest_reports, rejected_changes
 from footfall.operators.marts import combined_summaries, daily_kpis, visitor_summary
-from footfall.operators.validation import CLEAN, DEFAULT, Policy, has_label, validate
+from footfall.operators.validation import DEFAULT, Policy, validate
 from footfall.plans.lake import run_together
 from footfall.sources.tables import write_table
 from footfall.sources.versions import KeyedTable, VersionedTable
 
-_LOAD_PARTITIONS = ("row_quality", "visit_month", "load_id")
+_LOAD_PARTITIONS = ("row_quality", "visit_month")
 
 
 def loaded_silver(spark: SparkSession, location: str) -> VersionedTable:
-    """Silver as ``add_load_to_kpis`` keeps it, in folders that let it find one load or one month."""
+    """Silver as ``add_load_to_kpis`` keeps it, in one folder per label and month of visit."""
     return VersionedTable(spark, location, _LOAD_PARTITIONS)
 
 
@@ -39,17 +39,16 @@ def add_load_to_kpis(load: DataFrame, load_id: int, silver: str, kpis: str, poli
     if kpi_table.history.has_load(load_id):
         return
 
-    day = day_of("visitstarttime_ts")
     # Days are looked up by number: Spark's Parquet filters on dates miss some that wrong clocks can give.
-    validated = validate(load, policy).withColumns(
-        {"visit_day": F.unix_date(day), "visit_month": F.year(day) * 100 + F.month(day), "load_id": F.lit(load_id)}
+    day = day_of(policy.parsers["visitstarttime_ts"])
+    dated = load.withColumns(
+        {"load_id": F.lit(load_id), "visit_month": F.year(day) * 100 + F.month(day), "visit_day": F.unix_date(day)}
     )
     # Within a month's files, rows in day order let Parquet's statistics skip the days that are not wanted.
-    in_day_order = validated.sortWithinPartitions(*_LOAD_PARTITIONS, "visit_day")
+    in_day_order = validate(dated, policy).sortWithinPartitions(*_LOAD_PARTITIONS, "visit_day")
     stored = silver_table.read(silver_table.append(in_day_order, load_id))
 
-    new_rows = stored.where(has_label(CLEAN) & (F.col("load_id") == load_id))
-    months, days = new_rows.agg(F.collect_set("visit_month"), F.collect_set("visit_day")).first()
+    months, days = dated.agg(F.collect_set("visit_month"), F.collect_set("visit_day")).first()
     touched = stored.where(F.col("visit_month").isin(months) & F.col("visit_day").isin(days))
     kpi_table.upsert(daily_kpis(touched, last_load=F.max("load_id")), loads=[load_id])
 
@@ -78,6 +77,12 @@ def add_load_to_summary(load: DataFrame, load_id: int, summary: str, policy: Pol
     table.write(merged, loads=[*current.loads, load_id])
 
 
+def start_visits(visits: VersionedTable, bronze: DataFrame, policy: Policy = DEFAULT) -> None:
+    """Give a new table its first version: the validated latest report of each visit. An existing one is kept."""
+    if visits.latest() is None:
+        visits.write(validate(latest_reports(bronze).drop("copies"), policy))
+
+
 def merge_corrections(sessions: VersionedTable, corrections: DataFrame, rejects: str, policy: Policy = DEFAULT) -> None:
     """Apply a feed of upserts and deletes to silver that holds each visit once, as its next version.
 

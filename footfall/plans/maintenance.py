@@ -15,7 +15,7 @@ from footfall.operators.marts import daily_kpis
 from footfall.operators.validation import DEFAULT, LABELS, LENIENT, Policy, has_label, validate
 from footfall.plans.gold import publish
 from footfall.plans.lake import Lake
-from footfall.plans.silver import refine
+from footfall.plans.silver import SILVER_PARTITIONS, refine
 from footfall.sources import files
 from footfall.sources.tables import TableAudit, rewrite_table, small_table
 from footfall.sources.versions import Version, VersionedTable
@@ -70,15 +70,22 @@ def compact_silver(silver: VersionedTable, target_bytes: int = TARGET_FILE_BYTES
     """
     current = silver.latest()
     rows = silver.read(current)
-    cores = silver.spark.sparkContext.defaultParallelism
+    if current.partition_by[:1] != list(SILVER_PARTITIONS):
+        raise ValueError(f"{silver.location} is not stored in one folder per label")
 
     def packed(label: str, usage: Usage) -> DataFrame:
         labelled, count = rows.where(has_label(label)), max(1, round(usage.bytes / target_bytes))
+        if len(current.partition_by) > 1:
+            return _in_ranges(labelled, count, current.partition_by)
         # Joining neighbouring files needs no shuffle, but reads with only one task per new file.
-        return labelled.coalesce(count) if count >= cores else labelled.repartition(count)
+        keeps_cores_busy = count >= silver.spark.sparkContext.defaultParallelism
+        return labelled.coalesce(count) if keeps_cores_busy else labelled.repartition(count)
 
     parts = [packed(label, usage) for label, usage in usage_by_label(silver, current).items()]
-    return silver.write(reduce(DataFrame.unionByName, parts), loads=current.loads) if parts else current
+    if not parts:
+        return current
+    ordered = reduce(DataFrame.unionByName, parts).sortWithinPartitions(*current.partition_by, "visitstarttime_ts")
+    return silver.write(ordered, loads=current.loads)
 
 
 def compaction_report(silver: VersionedTable, before: Mapping[str, Usage]) -> DataFrame:
@@ -98,3 +105,9 @@ def usage_by_label(silver: VersionedTable, version: Version) -> dict[str, Usage]
         if any(counts):
             usages[label] = Usage(sum(counts), sum(sizes))
     return usages
+
+
+def _in_ranges(rows: DataFrame, count: int, partition_by: list[str]) -> DataFrame:
+    """``rows`` in ``count`` tasks that each cover few sub-folders and days. A crowded day is split among tasks."""
+    spread = rows.withColumn("_source", F.spark_partition_id())
+    return spread.repartitionByRange(count, *partition_by, "visitstarttime_ts", "_source").drop("_source")

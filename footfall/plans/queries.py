@@ -25,7 +25,6 @@ from footfall.operators.validation import (
     flatten,
     label_counts,
     plausibility_rules,
-    validate,
 )
 from footfall.plans import bronze, delivery, gold, incremental, maintenance, silver, snapshots
 from footfall.plans.lake import Lake, gold_locations, read_tables, run_together
@@ -247,7 +246,7 @@ def corrections_merge(spark: SparkSession, data_dir: str, output: str | None = N
     """Store each visit's latest report, merge the correction feed into that table and return the outcome."""
     feeds, root = Feeds(spark, data_dir), output or new_folder(spark, "merge")
     visits = VersionedTable(spark, files.join(root, "visits"))
-    visits.write(validate(latest_reports(feeds.sessions()).drop("copies")))
+    incremental.start_visits(visits, feeds.sessions())
     incremental.merge_corrections(visits, feeds.read("session_corrections"), files.join(root, "rejected_changes"))
     return visits.read().select("record_id", "change_id", *EXPORT_COLUMNS, "row_quality")
 

@@ -18,7 +18,7 @@ from footfall.operators.latest import latest_per_key
 from footfall.schemas import quoted
 from footfall.sources import files
 from footfall.sources.enforcement import enforce_schema
-from footfall.sources.tables import require_columns
+from footfall.sources.tables import read_table, require_columns
 
 log = logging.getLogger(__name__)
 
@@ -32,11 +32,12 @@ class ExpiredVersionError(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its folders, its schema as JSON and the ids of the loads that it includes."""
+    """One state of a table: its folders, their schema as JSON and partition columns, and the loads it includes."""
 
     number: int
     folders: list[str]
     schema: str
+    partition_by: list[str]
     loads: list[int]
 
 
@@ -50,12 +51,15 @@ class _Listing:
 
 
 class VersionedTable:
-    """A table whose states are numbered, with time travel, restore and expiry."""
+    """A table whose states are numbered, with time travel, restore and expiry.
+
+    Without ``partition_by``, new versions are partitioned as the current one is.
+    """
 
     def __init__(self, spark: SparkSession, location: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.location = location
-        self.partition_by = list(partition_by)
+        self._partition_by = list(partition_by)
         self._data = files.join(location, "data")
         self._listings = files.join(location, "_versions")
 
@@ -99,22 +103,23 @@ class VersionedTable:
 
         With ``on_top_of`` the new version also holds that version's rows and loads, without copying them.
         """
-        require_columns(rows, self.partition_by)
-        if on_top_of is not None:
-            rows = enforce_schema(rows, StructType.fromJson(json.loads(on_top_of.schema)))
         listing = self._listing()
+        usual_partitions = listing.versions[-1].partition_by if listing.versions else []
+        base = on_top_of or Version(0, [], rows.schema.json(), self._partition_by or usual_partitions, [])
+        rows = enforce_schema(rows, StructType.fromJson(json.loads(base.schema)))
+        require_columns(rows, base.partition_by)
+
         # Spark reads several partitioned folders as one table only if their names look like partitions too.
         folder = files.new_path(self._data, "write_id=w")
         try:
-            rows.write.parquet(folder, partitionBy=self.partition_by)
+            rows.write.parquet(folder, partitionBy=base.partition_by)
         except Exception:
             files.remove_own(self.spark, folder)
             raise
-        base = on_top_of or Version(0, [], rows.schema.json(), [])
-        version = Version(
+        version = replace(
+            base,
             number=_next_number(listing) if number is None else number,
             folders=[*base.folders, folder.rsplit("/", 1)[1]],
-            schema=base.schema,
             loads=sorted({*base.loads, *loads}),
         )
         return self._add(listing, version)
@@ -234,5 +239,12 @@ class KeyedTable:
         return self.history.write(folded, number, loads=[*base.loads, *loads])
 
 
+def read_current(spark: SparkSession, location: str) -> DataFrame:
+    """The current rows of a ``VersionedTable``, or the rows of a plain Parquet table."""
+    table = VersionedTable(spark, location)
+    latest = table.latest()
+    return read_table(spark, location) if latest is None else table.read(latest)
+
+
 def _next_number(listing: _Listing) -> int:
     return listing.versions[-1].number + 1 if listing.versions else 1

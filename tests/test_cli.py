@@ -7,10 +7,12 @@ from pyspark.errors import AnalysisException
 
 from footfall.cli import main
 from footfall.feeds import Feeds
+from footfall.plans.duckdb_sql import CORRECTIONS_MERGE
 from footfall.plans.gold import read_release
 from footfall.plans.incremental import loaded_kpis
-from footfall.reports.duckdb_sql import PERIOD_KPIS, VISITOR_RFM
+from footfall.reports.duckdb_sql import IDENTITY_STITCHING, PERIOD_KPIS, VISITOR_RFM
 from footfall.sources.tables import read_table, write_table
+from footfall.sources.versions import VersionedTable
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.samples import HEADER, csv_line, purchase, session, table, write_files
 
@@ -78,6 +80,28 @@ def test_loads_and_chained_streams(spark, run, stored, tmp_path):
     assert stored("silver", "row_quality") == [("CLEAN",), ("FAIL",)]
 
 
+def test_versioned_silver_is_compacted_restored_and_published(spark, run, stored, tmp_path):
+    for load_id in (1, 2):
+        run(f"add-load @load @silver @kpis @summary --id {load_id}")
+    run("compact @silver")
+    run("gold @silver @gold")
+    run("snapshot @gold/daily_kpis @kept --id 7")
+    run("restore @silver --id 1")
+    run("expire @silver --keep 1")
+    run("gold @silver @gold")
+    assert stored("gold/daily_kpis", "revenue") == [(40,)]
+    assert rows_of(VersionedTable(spark, str(tmp_path / "kept")).read(7), "revenue") == [(80,)]
+
+
+def test_corrections_and_persons(spark, run, small_feeds, tmp_path):
+    feed = Feeds(spark, small_feeds).location
+    run(f"correct {feed('raw_sessions')} {feed('session_corrections')} @visits @rejects")
+    expected = run_sql(CORRECTIONS_MERGE, small_feeds)
+    assert_same_rows(VersionedTable(spark, str(tmp_path / "visits")).read().select(*expected.column_names), expected)
+    run(f"persons {feed('visitor_logins')} @persons")
+    assert_same_rows(read_table(spark, str(tmp_path / "persons")), run_sql(IDENTITY_STITCHING, small_feeds))
+
+
 def test_reports_run_on_stored_silver(spark, run, small_feeds, tmp_path):
     run(f"silver {Feeds(spark, small_feeds).location('raw_sessions')} @silver")
     for name, statement in {"period_kpis": PERIOD_KPIS, "visitor_rfm": VISITOR_RFM}.items():

@@ -12,7 +12,6 @@ from footfall.audits.loads import audit_files
 from footfall.audits.totals import receipt_totals
 from footfall.feeds import Feeds
 from footfall.operators import marts
-from footfall.operators.changes import latest_reports
 from footfall.operators.validation import validate
 from footfall.plans import bronze, delivery, gold, incremental, maintenance, refresh, silver, snapshots
 from footfall.plans.lake import Lake, read_tables
@@ -223,7 +222,7 @@ def test_a_crowded_day_is_written_by_several_tasks_and_a_quiet_one_by_one(spark,
 
 def test_merging_corrections_again_changes_nothing(spark, awkward_feeds, lake, tmp_path):
     feeds, visits, rejects = Feeds(spark, awkward_feeds), VersionedTable(spark, lake.silver), str(tmp_path / "rejects")
-    visits.write(validate(latest_reports(feeds.sessions()).drop("copies")))
+    incremental.start_visits(visits, feeds.sessions())
     for _ in range(2):
         incremental.merge_corrections(visits, feeds.read("session_corrections"), rejects)
     assert_same_rows(visits.read(3), visits.read(2))
@@ -270,6 +269,19 @@ def test_compaction_keeps_rows_schema_and_loads(spark, loads, lake):
     assert [sum(label[name] for label in report) for name in ("row_count", "record_count")] == list(whole[:2])
 
 
+def test_loads_go_on_after_their_silver_is_compacted(spark, loads, lake):
+    incremental.add_load_to_kpis(loads[0].repartition(4), 1, lake.silver, lake.gold)
+    stored = VersionedTable(spark, lake.silver)
+    before = maintenance.usage_by_label(stored, stored.latest())["CLEAN"]
+    after = maintenance.usage_by_label(stored, maintenance.compact_silver(stored, before.bytes // 3))["CLEAN"]
+    assert after.files <= stored.read().where("row_quality = 'CLEAN'").select("visit_month").distinct().count() + 2
+    assert after.files < before.files
+
+    incremental.add_load_to_kpis(loads[1], 2, lake.silver, lake.gold)
+    kpis = incremental.loaded_kpis(spark, lake.gold).read()
+    assert_same_rows(kpis.drop("last_load"), marts.daily_kpis(validate(loads[0].union(loads[1]))))
+
+
 def test_json_exports_are_loaded_whole_and_flattened_on_read(spark, tmp_path, lake):
     lines = ['{"visitId":7,"visitNumber":"2","totals":{"pageviews":2.5},"experiment":"b"}', "made-up noise"]
     report = bronze.ingest(spark, write_files(tmp_path / "raw", {"a.jsonl": lines}), lake.bronze, file_format="json")
