@@ -50,17 +50,7 @@ def fit_segments(profiles: DataFrame, segments: int = 5) -> DataFrame:
         return small_table(spark, [], MODEL_SCHEMA)
 
     scales = [1 / deviation if deviation > 1e-12 else 0.0 for deviation in deviations]
-    point = _standardised(means, scales)
-    variance = points.agg(F.sum(F.col("count") * _squared_distance(point, [0.0] * len(point)))).first()[0]
-    vectors = points.select(array_to_vector(F.array(*point)).alias("features"), "count")
-
-    fits: list[KMeansModel] = []
-    for seed in range(_MAX_STARTS):
-        fits.append(KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=1e-3).fit(vectors))
-        if fits[-1].summary.trainingCost <= _GOOD_RESIDUAL * variance:
-            break
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    centres = sorted(centre.tolist() for centre in best.clusterCenters())
+    centres = sorted(_find_centres(points, _standardised(means, scales), segments))
     return small_table(spark, [(n, centre, means, scales) for n, centre in enumerate(centres)], MODEL_SCHEMA)
 
 
@@ -77,6 +67,25 @@ def assign_segments(profiles: DataFrame, model: DataFrame) -> DataFrame:
     return profiles.withColumn("segment", nearest)
 
 
+def _find_centres(points: DataFrame, point: list[Column], segments: int) -> list[list[float]]:
+    # Spark's k-means fails if its seeding finds fewer points than segments, so few points are their own centres,
+    # and the seeding gets a step for every segment.
+    few = points.select(F.array(*point)).take(segments + 1)
+    if len(few) <= segments:
+        return [centre for (centre,) in few]
+
+    variance = points.agg(F.sum(F.col("count") * _squared_distance(point, [0.0] * len(point)))).first()[0]
+    vectors = points.select(array_to_vector(F.array(*point)).alias("features"), "count")
+    k_means = KMeans(k=segments, weightCol="count", initSteps=segments, maxIter=100, tol=1e-3)
+    fits: list[KMeansModel] = []
+    for seed in range(_MAX_STARTS):
+        fits.append(k_means.setSeed(seed).fit(vectors))
+        if fits[-1].summary.trainingCost <= _GOOD_RESIDUAL * variance:
+            break
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
 def _coordinates() -> list[Column]:
     return [F.log1p("sessions"), F.log1p("pageviews"), F.log1p("transactions"), F.col("bounce_share")]
 

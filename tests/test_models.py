@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.feeds import Feeds
-from footfall.models import anomalies, forecast, propensity, queries, visitors
+from footfall.models import anomalies, forecast, propensity, queries, segments, visitors
 from footfall.operators.duckdb_sql import SILVER
 from footfall.operators.validation import validate
 from footfall.sources.tables import read_table
@@ -123,6 +123,15 @@ def test_segments_are_compact_and_stored(spark, data_dir, tmp_path):
     assert np.allclose(centres, means, atol=0.05)
 
 
+@pytest.mark.parametrize("profiles", [1, 2, 6])
+def test_few_distinct_profiles_get_as_many_segments_as_they_allow(spark, profiles):
+    rows = [session(fullvisitorid=f"visitor-{n}", totals=totals(pageviews=9 ** (n % profiles))) for n in range(12)]
+    known = segments.visitor_profiles(silver_of(spark, rows))
+    assigned = set(rows_of(segments.assign_segments(known, segments.fit_segments(known)), "pageviews", "segment"))
+    assert len(assigned) == profiles
+    assert {segment for _, segment in assigned} == set(range(min(profiles, 5)))
+
+
 def test_traffic_forecast_beats_the_recent_mean(spark, large_feeds):
     recent = "count(*) FILTER (date BETWEEN '2024-03-06' AND '2024-04-02') / 28 AS recent"
     means = frame(f"SELECT channelgrouping, {recent} FROM clean GROUP BY 1", large_feeds)
