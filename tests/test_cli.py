@@ -39,6 +39,11 @@ def test_each_layer_runs_alone_and_logs_what_it_read(run, stored, caplog):
     assert "read 2 rows and 9 columns" in caplog.text and "read 2 rows and 20 columns" in caplog.text
 
 
+def test_time_formats_replace_the_default(run, stored):
+    run("silver @load @silver --time-format epoch --time-format yyyy-MM-dd")
+    assert stored("silver", "fullvisitorid", "row_quality") == [("visitor-1", "FAIL"), ("visitor-2", "CLEAN")]
+
+
 def test_a_failure_is_raised(run):
     with pytest.raises(AnalysisException):
         run("silver @nowhere @silver")

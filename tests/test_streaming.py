@@ -74,6 +74,22 @@ def test_each_export_is_loaded_once(spark, tmp_path):
     assert rows_of(read_table(spark, bronze), "file_name", "visitid") == [("a b.csv", "007")] * 2 + [("c.csv", "007")]
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
+    bronze, raw = str(tmp_path / "bronze"), tmp_path / "raw"
+    raw.mkdir()
+    query = layers.ingest_stream(spark, str(raw), bronze, Run(str(tmp_path / "checkpoint"), every="100 milliseconds"))
+    try:
+        for landed, name in enumerate(("a.csv", "b.csv"), start=1):
+            write_files(tmp_path, {name: [HEADER, csv_line(session())]})
+            (tmp_path / name).rename(raw / name)
+            # The first wait may end on a look at the folder that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert read_table(spark, bronze).count() == landed
+    finally:
+        query.stop()
+
+
 def test_silver(spark, feed, sessions, halves):
     assert_same_rows(read_table(spark, feed(layers.refine_stream, *halves)), validate(sessions))
 
