@@ -1,11 +1,13 @@
-"""Connected components of a graph with integer nodes.
+"""Connected components of a graph with integer nodes, by repeated contraction.
 
-The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", ICDE 2020). In each pass every node merges into its neighbour with the least hash, so the number of
-passes grows with the logarithm of a chain's length, and finished components drop out.
+In each pass the edges are dealt evenly over the tasks, and every task contracts the components that it sees to
+one node each. A node that several tasks saw ties their contracted nodes together, and those ties are the next,
+smaller graph. Which node stands for a component is drawn anew in every pass, so chains shrink by a constant share
+however they are numbered, and a node with very many edges costs one row per task.
 """
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.lookup import join_lookup
-from footfall.sources.scratch import materialize, materialize_measured
+from footfall.sources.scratch import materialize_measured
 
-# Once the graph has been counted at no more than this many edges, one task is faster than further passes.
-FINISH_EDGES = 100_000
+# A pass takes as many tasks as it needs to give none more edges than this.
+EDGES_PER_TASK = 1_000_000
+
+# As in a tree aggregation, a task takes over what this many tasks of the pass before have left.
+_FAN_IN = 16
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,17 +29,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named by one of its nodes.
     """
+    proper = edges.where(F.col("source") != F.col("target")).select("source", "target")
+    edges, remaining = materialize_measured(proper, F.count("*"))
+    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     merges: list[DataFrame] = []
-    edges, remaining = materialize_measured(_simple_graph(edges), F.count("*"))
-    while remaining > FINISH_EDGES:
-        merged_into = materialize(_least_neighbours(edges, seed=len(merges)))
-        merges.append(merged_into)
-        for end in ("source", "target"):
-            renamed = join_lookup(edges, merged_into.withColumnRenamed("node", end), [end])
-            edges = renamed.withColumn(end, F.col("parent")).drop("parent")
-        edges, remaining = materialize_measured(_simple_graph(edges), F.count("*"))
-
-    labels = _label_small_graph(edges)
+    while remaining or not merges:
+        tasks = max(tasks, ceil(remaining / EDGES_PER_TASK))
+        seen = _contract_within_tasks(edges.repartition(tasks), seed=len(merges))
+        roots = seen.groupBy("node").agg(F.min("root").alias("parent"), F.collect_set("root").alias("roots"))
+        roots, remaining = materialize_measured(roots, F.sum(F.size("roots") - 1))
+        merges.append(roots.select("node", "parent"))
+        others = F.array_remove("roots", F.col("parent"))
+        edges = roots.select(F.col("parent").alias("source"), F.explode(others).alias("target"))
+        tasks = ceil(tasks / _FAN_IN)
+
+    labels = merges.pop().withColumnRenamed("parent", "component")
     for merged_into in reversed(merges):
         labels = join_lookup(merged_into, labels.withColumnRenamed("node", "parent"), ["parent"], "left").select(
             "node", F.coalesce("component", "parent").alias("component")
@@ -42,40 +51,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _simple_graph(edges: DataFrame) -> DataFrame:
-    return (
-        edges.where(F.col("source") != F.col("target"))
-        .select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
-        .distinct()
-    )
-
-
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the ``parent`` with the least hash among itself and its neighbours."""
-    source_wins = F.xxhash64(F.lit(seed), "source") < F.xxhash64(F.lit(seed), "target")
-    return (
-        edges.select(
-            F.explode(F.array("source", "target")).alias("node"),
-            F.when(source_wins, F.col("source")).otherwise(F.col("target")).alias("parent"),
-        )
-        .groupBy("node")
-        .agg(F.min_by("parent", F.xxhash64(F.lit(seed), "parent")).alias("parent"))
-    )
-
+def _contract_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
+    """For each task and each ``node`` in it, the ``root`` that stands for all that the task's edges join to it."""
 
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = [np.column_stack([batch["source"], batch["target"]]) for batch in batches]
         if not pairs:
             return
-        nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-        ends = ends.reshape(-1, 2)
+        nodes, ends = np.unique(np.concatenate(pairs).astype(np.int64), return_inverse=True)
+        lots = nodes
+        for factor in np.random.default_rng(seed).integers(1 << 62, size=2) * 2 + 1:
+            lots = (lots ^ (lots >> 31)) * factor + factor
+        drawn = np.argsort(lots)
+        nodes, ends = nodes[drawn], np.argsort(drawn)[ends.reshape(-1, 2)]
         root = np.arange(len(nodes))
         while len(ends := ends[ends[:, 0] != ends[:, 1]]):
             np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
             while not np.array_equal(root, root[root]):
                 root = root[root]
             ends = root[ends]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
+        yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
+    return edges.mapInArrow(contract, "node bigint, root bigint")

@@ -63,7 +63,7 @@ def as_if_large(monkeypatch, settings):
     """Lower the size limits, so that a few rows take the paths that are meant for billions."""
     monkeypatch.setattr(skew, "SAMPLE_EVERY", 3)
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(components, "FINISH_EDGES", 20)
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 20)
     monkeypatch.setattr(markov, "DENSE_STATES", 2)
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
