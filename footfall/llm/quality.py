@@ -1,9 +1,9 @@
 """Judge documents by plain rules and by how much their wording resembles a trusted part of the corpus.
 
-Words and word pairs are hashed into a fixed number of buckets. The trusted documents and the whole corpus each give
-a multinomial over the buckets, and a document's score is the mean log ratio of the two over its own words and pairs
-(Xie et al., "Data selection for language models via importance resampling", NeurIPS 2023). Everything runs in
-Spark's own functions, in two scans, and no word is shuffled.
+Tokens, which are words and runs of punctuation, and pairs of them are hashed into a fixed number of buckets. The
+trusted documents and the whole corpus each give a multinomial over the buckets, and a document's score is the mean log
+ratio of the two over its own tokens and pairs (Xie et al., "Data selection for language models via importance
+resampling", NeurIPS 2023). Everything runs in Spark's own functions, in two scans, and no token is shuffled.
 """
 
 from collections.abc import Callable
@@ -17,6 +17,7 @@ from footfall.llm.documents import text_string, words_of, wrapped
 from footfall.operators.lookup import join_lookup
 
 SYMBOLS = r"[#*$%&|<>]"
+_TOKEN = r"[^\p{Punct}\s]+|\p{Punct}+"
 
 # Log ratios are whole millionths, so that a score does not depend on the order of its sum.
 _UNIT = 1_000_000
@@ -29,16 +30,16 @@ class QualityRules:
     repeated three-word windows, or with a score below ``min_score``.
 
     A score of 0 means that both multinomials explain the text equally well. The default allows for the noise in
-    short texts.
+    short texts and small corpora.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_score: float = -0.05
+    min_score: float = -0.3
 
 
 def fit_log_ratios(
-    documents: DataFrame, trusted_ids: DataFrame, buckets: int = 1 << 16, prior_count: float = 2.0
+    documents: DataFrame, trusted_ids: DataFrame, buckets: int = 1 << 16, prior_count: float = 5.0
 ) -> list[int]:
     """Per bucket, the log of its share in the trusted documents over its share in all, in millionths.
 
@@ -49,9 +50,9 @@ def fit_log_ratios(
     marks = trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct()
     marked = join_lookup(documents.select("doc_id", "text"), marks, ["doc_id"], "left")
     counts = (
-        marked.select("trusted", words_of(text_string("text")).alias("words"))
-        .select("trusted", F.inline(_with_followers(F.col("words"))))
-        .select("trusted", F.explode(F.array(*_buckets(F.col("word"), F.col("follower"), buckets))).alias("bucket"))
+        marked.select("trusted", _tokens(text_string("text")).alias("tokens"))
+        .select("trusted", F.explode(_with_followers(F.col("tokens"))).alias("pair"))
+        .select("trusted", F.explode(F.array(*_buckets(F.col("pair"), buckets))).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("trusted").alias("trusted"), F.count("*").alias("raw"))
         .collect()
@@ -87,7 +88,7 @@ def judge_quality(documents: DataFrame, log_ratios: list[int], rules: QualityRul
             "n_repeat_words": _words_in_repeated_triples(words),
         }
         named = (count.cast("bigint").alias(name) for name, count in counts.items())
-        return F.struct(*named, _score(words, log_ratios).alias("score"))
+        return F.struct(*named, _let(_tokens(text), lambda tokens: _score(tokens, log_ratios)).alias("score"))
 
     # Behind a generator the measures are computed once, however often later filters mention them.
     measured = wrapped(documents).select("document", F.inline(F.transform(F.array(words_of(text)), measures)))
@@ -102,26 +103,29 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _with_followers(words: Column) -> Column:
-    followers = F.slice(words, 2, F.size(words))
-    return F.arrays_zip(words, followers).cast("array<struct<word: string, follower: string>>")
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
-def _buckets(word: Column, follower: Column, buckets: int) -> list[Column]:
-    """The buckets of a word, and of the pair that it forms with the next word or the end of the text."""
-    return [F.pmod(feature, F.lit(buckets)) for feature in (F.hash(word), F.hash(word, F.lit(0), follower))]
+def _with_followers(tokens: Column) -> Column:
+    return F.zip_with(tokens, F.slice(tokens, 2, F.size(tokens)), lambda token, follower: F.array(token, follower))
 
 
-def _score(words: Column, log_ratios: list[int]) -> Column:
+def _buckets(pair: Column, buckets: int) -> list[Column]:
+    """The buckets of a token, and of the pair that it forms with the next token or the end of the text."""
+    return [F.pmod(feature, F.lit(buckets)) for feature in (F.hash(pair[0]), F.hash(F.lit(0), pair))]
+
+
+def _score(tokens: Column, log_ratios: list[int]) -> Column:
     # One string makes one call to the JVM, where it is folded into a constant array.
-    table = F.split(F.lit(",".join(map(str, log_ratios))), ",").cast("array<int>")
+    table = F.split(F.lit(",".join(map(str, log_ratios))), ",").cast("array<bigint>")
 
     def add(total: Column, pair: Column) -> Column:
-        single, double = _buckets(pair.word, pair.follower, len(log_ratios))
+        single, double = _buckets(pair, len(log_ratios))
         return total + table[single] + table[double]
 
-    total = F.aggregate(_with_followers(words), F.lit(0).cast("bigint"), add)
-    return F.try_divide(total, F.size(words) * (2.0 * _UNIT))
+    total = F.aggregate(_with_followers(tokens), F.lit(0).cast("bigint"), add)
+    return F.try_divide(total, F.size(tokens) * (2.0 * _UNIT))
 
 
 def _words_in_repeated_triples(words: Column) -> Column:
