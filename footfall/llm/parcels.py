@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import starts_run
+from footfall.llm.arrays import starts_run, sum_last_column
 
 PARCELS = "shard bigint, records binary"
 
@@ -66,6 +66,11 @@ def as_table(*columns: np.ndarray) -> np.ndarray:
     return np.stack(columns, dtype=np.int64, casting="unsafe")
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of ``batches``, for tables whose rows are few and large."""
+    return (row for batch in batches for row in batch.to_pylist())
+
+
 def map_groups(
     rows: DataFrame,
     key: str,
@@ -76,7 +81,7 @@ def map_groups(
     """Run ``task`` over pairs of a key and its rows. The rows stream past, so a group need not fit in memory."""
 
     def over_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from task(groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(key)))
+        yield from task(groupby(rows_of(batches), itemgetter(key)))
 
     over_groups.__name__ = task.__name__
     return rows.repartition(key).sortWithinPartitions(key, *order).mapInArrow(over_groups, schema)
@@ -99,6 +104,13 @@ class Shard:
         """All records at once. Senders must have thinned out frequent keys."""
         return np.hstack([np.empty((self.columns, 0), np.int64), *map(unpack, self.parcels)])
 
+    def summed(self) -> np.ndarray:
+        """One record per distinct combination of the other columns, with the last column summed."""
+        sums = np.empty((self.columns, 0), np.int64)
+        for chunk in self.chunks():
+            sums = sum_last_column(np.hstack([sums, chunk]))
+        return sums
+
 
 @dataclass(frozen=True)
 class Exchange:

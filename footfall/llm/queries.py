@@ -8,15 +8,20 @@ digests in place of the texts that the operators give.
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.feeds import Feeds
 from footfall.llm.contamination import find_contamination
 from footfall.llm.documents import span_length
+from footfall.llm.language_model import score_documents, train_katz
 from footfall.llm.lines import remove_boilerplate
 from footfall.llm.mixing import cyclic_weights, plan_mix
+from footfall.llm.near_duplicates import group_near_duplicates
+from footfall.llm.pii import find_personal_data, train_tagger
+from footfall.llm.pii_patterns import PATTERNS
 from footfall.llm.quality import fit_log_ratios, judge_quality
+from footfall.llm.repeated_bytes import remove_repeated_bytes
 from footfall.llm.repeated_words import remove_repeated_passages
 from footfall.llm.token_counts import TokenizerFile, count_tokens
 
@@ -43,6 +48,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to strings of 400 bytes that occur more than once."""
+    return remove_repeated_bytes(_documents(spark, data_dir)).select(
+        "document.doc_id",
+        "n_bytes",
+        span_length("removed").alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether it is kept."""
     documents = _documents(spark, data_dir)
@@ -51,11 +67,49 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("document.doc_id", *measures, "base_failed", "kept", "score")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a trigram model of four fifths of the corpus, and under a baseline."""
+
+    def is_held_out(doc_id: str) -> Column:
+        return (F.crc32(F.col(doc_id).cast("string")) % 5).eqNullSafe(1)
+
+    documents = _documents(spark, data_dir)
+    model = train_katz(documents.where(~is_held_out("doc_id")))
+    return score_documents(documents, model).select(
+        "document.doc_id",
+        is_held_out("document.doc_id").alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens.total).cast("bigint").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a document and a benchmark item that it contains."""
     return find_contamination(_documents(spark, data_dir), Feeds(spark, data_dir).read("benchmark"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of the pattern matches, and all spans as text."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(matches, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    documents = _documents(spark, data_dir)
+    matches = F.filter("spans", lambda span: span.by_pattern)
+    return find_personal_data(documents, train_tagger(documents)).select(
+        "document.doc_id",
+        *map(count_of, PATTERNS),
+        F.sha2(listed(matches), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to passages of 50 words that an earlier document has."""
     single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
@@ -75,6 +129,11 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     )
 
 
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by five-word shingles and a similarity of 0.8."""
+    return group_near_duplicates(_documents(spark, data_dir)).select("document.doc_id", "n_shingles", "component_id")
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to lines that at least ten documents have."""
     return remove_boilerplate(_documents(spark, data_dir)).select(

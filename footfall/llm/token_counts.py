@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.arrays import owners, starts_run, sum_by
 from footfall.llm.documents import KEY, KEY_SCHEMA, key_columns, text_string, wrapped
+from footfall.llm.parcels import rows_of
 from footfall.llm.steps import stored, stored_measured, stores_result
 from footfall.llm.words import text_blocks
 
@@ -172,7 +173,7 @@ def _encode_chunks(texts: DataFrame, tokenizer: TokenizerFile, stride: int, over
     """Per chunk: its ``tokens``, and for its two overlaps a map from each trusted start to the tokens before it."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in rows_of(batches):
             starts = range(0, max(len(row["text"]) - overlap, 1), stride)
             chunks = [row["text"][start : start + stride + overlap] for start in starts]
             yield pa.RecordBatch.from_pylist([{**row, "text": text, "chunk": at} for at, text in enumerate(chunks)])
