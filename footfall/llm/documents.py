@@ -34,7 +34,12 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 
 def attach(documents: DataFrame, results: DataFrame) -> DataFrame:
     """Every row as ``document``, beside its columns of ``results``, which has at most one row per ``KEY``."""
-    return wrapped(documents).join(results, KEY, "left").drop(*KEY)
+    return wrapped(documents).join(growing(results), KEY, "left").drop(*KEY)
+
+
+def growing(table: DataFrame) -> DataFrame:
+    """Mark a join's side that grows with the corpus, so that it is not broadcast for looking small on disk."""
+    return table.hint("merge")
 
 
 def key_columns() -> list[Column]:

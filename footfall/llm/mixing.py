@@ -14,7 +14,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.documents import KEY, key_columns, text_string, words_of, wrapped
+from footfall.llm.documents import KEY, growing, key_columns, text_string, words_of, wrapped
 from footfall.llm.steps import stored, stored_measured, stores_result
 from footfall.operators.lookup import join_lookup
 from footfall.operators.ordered import rows_before, scan_groups, sum_before, whole_group
@@ -62,7 +62,7 @@ def plan_mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
     """
     plan = _plan(documents, weights, recipe)
     rows = wrapped(documents).withColumn("origin", _origin("document.source"))
-    return rows.join(plan, [*KEY, "origin"]).drop(*KEY, "origin")
+    return rows.join(growing(plan), [*KEY, "origin"]).drop(*KEY, "origin")
 
 
 def mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
@@ -154,7 +154,7 @@ def _plan(documents: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1))))
         .withColumns({"block": F.floor(middle / recipe.block_words), "is_taken": is_taken})
         .where(F.col("is_taken") | (F.col("epoch") == 0))
-        .join(blocks, ["origin", "block"], "left")
+        .join(growing(blocks), ["origin", "block"], "left")
         .groupBy(*KEY, "origin", "size", "source_size", "target")
         .agg(F.sort_array(F.collect_list(placement)).alias("placements"))
     )

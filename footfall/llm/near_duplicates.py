@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import group, mix, starts_run, sum_last_column
-from footfall.llm.documents import KEY, KEY_SCHEMA, attach, doc_id_of, keyed_texts, wrapped
+from footfall.llm.documents import KEY, KEY_SCHEMA, attach, doc_id_of, growing, keyed_texts, wrapped
 from footfall.llm.parcels import PARCELS, Addressed, Exchange, Shard, as_table, shards_for
 from footfall.llm.similar_sets import all_links, spanning_links
 from footfall.llm.steps import stored, stores_result
@@ -54,7 +54,7 @@ def group_near_duplicates(documents: DataFrame, rule: Similarity = Similarity())
 def drop_near_duplicates(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """One row of ``documents`` per component, unchanged: that with the least id, and one of them if several have it."""
     leading = _leaders(keyed_texts(documents), rule).where(F.col("leader") == F.struct(*KEY))
-    return wrapped(documents).join(leading, KEY, "left_semi").dropDuplicates(KEY).select("document.*")
+    return wrapped(documents).join(growing(leading), KEY, "left_semi").dropDuplicates(KEY).select("document.*")
 
 
 def similar_pairs(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -117,7 +117,7 @@ def _profiles(texts: DataFrame, rule: Similarity) -> DataFrame:
             profiles = block.select(KEY).append_column("n_shingles", sizes)
             yield profiles.append_column("elements", pa.array(joining, pa.binary()))
 
-    counted = texts.join(_shared_shingles(texts, rule), "doc_key", "left")
+    counted = texts.join(growing(_shared_shingles(texts, rule)), "doc_key", "left")
     profiles = counted.mapInArrow(profile, f"{KEY_SCHEMA}, n_shingles bigint, elements binary")
     return profiles.withColumn("digest", F.unhex(F.sha2("elements", 256)))
 

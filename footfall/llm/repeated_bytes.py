@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.arrays import GOLDEN, flat_fields, merge_spans, ranges, span_column, starts_run
 from footfall.llm.bwt import repeated_starts
-from footfall.llm.documents import KEY, KEY_SCHEMA, SPANS, attach, keyed_texts, text_bytes
+from footfall.llm.documents import KEY, KEY_SCHEMA, SPANS, attach, growing, keyed_texts, text_bytes
 from footfall.llm.parcels import map_groups
 from footfall.llm.steps import stored, stores_result
 from footfall.llm.words import anchored_pieces, raw_bytes, text_blocks
@@ -77,7 +77,7 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     span = F.struct(*((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
     by_document = (
         stretches.select(*_PLACE, F.unhex(F.sha2("text", 256)).alias("digest"))
-        .join(repeats, "digest")
+        .join(growing(repeats), "digest")
         .select(*_PLACE, F.inline("spans"))
         .groupBy(KEY)
         .agg(F.collect_set(span).alias("spans"))
@@ -106,7 +106,7 @@ def _route(excerpts: DataFrame, length: int, choices: int) -> DataFrame:
     anchors = pieces.groupBy("anchor").agg(F.sum("occurrences").alias("occurrences"), shard.alias("shard"))
     recurring = stored(anchors.where(F.col("occurrences") > 1).select("anchor", "shard"))
     in_order = F.sort_array(F.collect_set(F.struct("start", "end", "shard"))).alias("pieces")
-    wanted = stored(pieces.join(recurring, "anchor").groupBy(_PLACE).agg(in_order))
+    wanted = stored(pieces.join(growing(recurring), "anchor").groupBy(_PLACE).agg(in_order))
 
     def cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, 1 << 17):
@@ -119,7 +119,8 @@ def _route(excerpts: DataFrame, length: int, choices: int) -> DataFrame:
             place = [*block.select(KEY).take(rows).columns, block["offset"].to_numpy()[rows] + starts]
             yield pa.record_batch([*place, texts, shards[opens]], [*_PLACE, "text", "shard"])
 
-    return excerpts.join(wanted, _PLACE).mapInArrow(cut_stretches, f"{_PLACE_SCHEMA}, text binary, shard bigint")
+    schema = f"{_PLACE_SCHEMA}, text binary, shard bigint"
+    return excerpts.join(growing(wanted), _PLACE).mapInArrow(cut_stretches, schema)
 
 
 def _pieces(excerpts: DataFrame, length: int, choices: int) -> DataFrame:

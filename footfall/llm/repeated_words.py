@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import flat_fields, group, merge_spans, span_column, tuple_hashes
-from footfall.llm.documents import KEY, KEY_SCHEMA, SPANS, attach, keyed_texts, span_length, text_bytes, total
+from footfall.llm.documents import KEY, KEY_SCHEMA, SPANS, attach, growing, keyed_texts, span_length, text_bytes, total
 from footfall.llm.parcels import PARCELS, Addressed, Exchange, Shard, as_table, shards_for
 from footfall.llm.steps import stored, stored_measured, stores_result
 from footfall.llm.words import anchored_pieces, text_blocks, window_hashes, word_hashes
@@ -56,7 +56,7 @@ def _repeated_spans(texts: DataFrame, window: int, length: int) -> DataFrame:
         repeated, surviving = stored_measured(repeated, F.sum(span_length("spans")))
         if not surviving:
             return repeated
-        candidates = stored(candidates.drop("spans").join(repeated, KEY))
+        candidates = stored(candidates.drop("spans").join(growing(repeated), KEY))
         length = min(2 * length, window)
     return _search(candidates, window, window, surviving)
 

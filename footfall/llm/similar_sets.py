@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import find, find_sorted, group, owners, pick, ranges, starts_run, sum_last_column, tuple_hashes
-from footfall.llm.documents import total
+from footfall.llm.documents import growing, total
 from footfall.llm.parcels import PARCELS, SHARD_RECORDS, Addressed, Exchange, Shard, as_table, map_groups, shards_for
 from footfall.llm.segments import ListLengths, family, index_signatures, probe_signatures
 from footfall.llm.steps import stored, stored_measured, stores_result
@@ -60,7 +60,7 @@ def spanning_links(sets: DataFrame, percent: int) -> DataFrame:
         return links
 
     links = stored(links)
-    remaining = blocks.join(meetings.where(is_postponed), "block", "left_semi").drop("group", "block")
+    remaining = blocks.join(growing(meetings.where(is_postponed)), "block", "left_semi").drop("group", "block")
     members = stored(connected_components(links).toDF("set_id", "group").join(remaining["set_id", "size"], "set_id"))
     large = members.groupBy("group").agg(F.sum("size").alias("size")).where(F.col("size") >= BLOCK_ELEMENTS)
     groups = stored(members.join(stored(large), "group", "left_semi").select("set_id", "group"))
@@ -112,7 +112,7 @@ def _in_blocks(sets: DataFrame) -> DataFrame:
     parts = stored(sets.groupBy("family", "group").agg(F.ceil(F.sum("size") / BLOCK_ELEMENTS).alias("parts")))
     block = F.xxhash64("family", "group", F.pmod(F.xxhash64("set_id"), "parts")).alias("block")
     blocks = stored(sets.select("set_id", "family", "group").join(parts, ["family", "group"]).select("set_id", block))
-    return sets.join(blocks, "set_id").repartition("block").sortWithinPartitions("block")
+    return sets.join(growing(blocks), "set_id").repartition("block").sortWithinPartitions("block")
 
 
 def _meetings(blocks: DataFrame, percent: int, long_list: int | None) -> DataFrame:
@@ -168,7 +168,7 @@ def _match(entries: np.ndarray, long_list: int | None) -> Iterator[pa.RecordBatc
 def _compare(blocks: DataFrame, meetings: DataFrame, percent: int, spanning: bool) -> DataFrame:
     """Hold each block in a task while its own sets, and those of the blocks that it meets, stream past."""
     hosts = blocks.select("block", F.lit(False).alias("visits"), "set_id", "elements", "probes")
-    visitors = blocks.withColumnRenamed("block", "other").join(meetings, "other")
+    visitors = blocks.withColumnRenamed("block", "other").join(growing(meetings), "other")
     visitors = visitors.select("block", F.lit(True).alias("visits"), "set_id", "elements")
 
     def compare(groups: Iterator[tuple[int, Iterator[dict]]]) -> Iterator[pa.RecordBatch]:

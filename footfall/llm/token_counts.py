@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import owners, starts_run, sum_by
-from footfall.llm.documents import KEY, KEY_SCHEMA, key_columns, text_string, wrapped
+from footfall.llm.documents import KEY, KEY_SCHEMA, growing, key_columns, text_string, wrapped
 from footfall.llm.parcels import rows_of
 from footfall.llm.steps import stored, stored_measured, stores_result
 from footfall.llm.words import text_blocks
@@ -123,7 +123,7 @@ def count_tokens(
         raise ValueError("the overlap must be positive and no longer than a chunk")
     texts = documents.select(*key_columns(), F.make_valid_utf8(text_string("text")).alias("text"))
     sized = wrapped(documents).withColumn("n_bytes", F.octet_length(text_string("document.text")).cast("bigint"))
-    return sized.join(_counts(texts, tokenizer, chunk_chars, overlap_chars), KEY).drop(*KEY)
+    return sized.join(growing(_counts(texts, tokenizer, chunk_chars, overlap_chars)), KEY).drop(*KEY)
 
 
 @stores_result
