@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 from footfall.functions.json_text import parse_fields
 from footfall.functions.measures import positive_part
 from footfall.functions.scalars import day_of, parse_integer
+from footfall.operators.lookup import join_lookup
 from footfall.operators.ordered import rows_before, scan_groups
 from footfall.operators.validation import clean_sessions
 from footfall.schemas import uniform_schema
 from footfall.sources.scratch import materialize, materialize_measured
 
-# The model lists this many patterns per aspect, which bounds what is broadcast. Rarer ones score as unseen.
-MAX_PATTERNS = 10_000
-
 # Each aspect of a session, and the aspect within whose groups it is counted, if any.
 CONTEXTS = {
     "pageviews": None,
@@ -30,6 +28,9 @@ CONTEXTS = {
     "device": None,
 }
 
+# The other aspects are bands of a number, with fewer than 70 values each, so their patterns can be broadcast.
+_FREE_TEXT = "device"
+
 _SESSION = ("record_id", "fullvisitorid", "visit_date")
 
 
@@ -68,17 +69,17 @@ def learn_patterns(aspects: DataFrame) -> DataFrame:
     The surprise is minus the logarithm of the share of the context's sessions with a value at least this rare. So
     it means the same for an aspect with two usual values as for one with fifty.
     """
-    commonest = Window.partitionBy("aspect").orderBy(F.desc("sessions"), "context", "value")
-    context = Window.partitionBy("aspect", "context")
-    surprise = F.log(F.sum("sessions").over(context) / F.sum("sessions").over(context.orderBy("sessions")))
-    return (
+    patterns = materialize(
         aspects.select(F.inline(F.array(*map(_pattern, CONTEXTS))))
         .groupBy("aspect", "context", "value")
         .agg(F.count("*").alias("sessions"))
-        .withColumn("place", F.row_number().over(commonest))
-        .where(F.col("place") <= MAX_PATTERNS)
-        .select("aspect", "context", "value", "sessions", surprise.alias("surprise"))
     )
+    # Equally frequent values share a row here, so a context of n sessions has fewer than the root of 2n.
+    frequencies = patterns.groupBy("aspect", "context", "sessions").agg(F.sum("sessions").alias("mass"))
+    context = Window.partitionBy("aspect", "context")
+    surprise = F.log(F.sum("mass").over(context) / F.sum("mass").over(context.orderBy("sessions")))
+    surprises = frequencies.withColumn("surprise", surprise).drop("mass")
+    return patterns.join(F.broadcast(surprises), ["aspect", "context", "sessions"]).select(*patterns.columns, "surprise")
 
 
 def rank_anomalies(aspects: DataFrame, model: DataFrame, unusual_share: float = 0.01) -> DataFrame:
@@ -88,14 +89,16 @@ def rank_anomalies(aspects: DataFrame, model: DataFrame, unusual_share: float =
     ``main_reason`` describes the most surprising aspect, and ``is_unusual`` marks the top ``unusual_share``.
     """
     unseen = model.agg(F.log(2 * F.max("sessions"))).first()[0] or 0.0
-    known = F.broadcast(model.select(F.struct("aspect", "context", "value").alias("pattern"), "surprise"))
     findings = []
     for aspect, context in CONTEXTS.items():
-        aspects = (
-            aspects.join(known, _pattern(aspect) == F.col("pattern"), "left")
-            .withColumn(f"{aspect}_surprise", F.coalesce("surprise", F.lit(unseen)))
-            .drop("pattern", "surprise")
-        )
+        known = model.where(F.col("aspect") == aspect)
+        known = known.select(F.struct("aspect", "context", "value").alias("pattern"), "surprise")
+        aspects = aspects.withColumn("pattern", _pattern(aspect))
+        if aspect == _FREE_TEXT:
+            aspects = join_lookup(aspects, known, ["pattern"], "left")
+        else:
+            aspects = aspects.join(F.broadcast(known), "pattern", "left")
+        aspects = aspects.withColumn(f"{aspect}_surprise", F.coalesce("surprise", F.lit(unseen))).drop("surprise")
         words = [F.lit(aspect), aspect, *([F.lit(f"with {context}"), context] if context else [])]
         findings.append(F.struct(F.col(f"{aspect}_surprise").alias("size"), F.concat_ws(" ", *words).alias("reason")))
 

@@ -1,55 +1,70 @@
 """Forecast daily sessions per marketing channel."""
 
 from datetime import date
-from statistics import median
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.validation import clean_sessions
-from footfall.sources.scratch import materialize
-
-_HISTORY_WEEKS = 8
+from footfall.sources.scratch import materialize_measured
 
 # At this many sessions a day, a channel's own weekday pattern and the whole shop's weigh the same.
 _TRUSTED_SESSIONS = 400
 
 
-def forecast_traffic(silver: DataFrame, start: date, days: int = 28) -> DataFrame:
+def forecast_traffic(silver: DataFrame, start: date, days: int = 28, half_life_weeks: float = 4.0) -> DataFrame:
     """``forecast_sessions`` and ``actual_sessions`` for ``days`` days from ``start``, per channel seen before it.
 
-    A day is forecast by the median of its weekday over the eight weeks before ``start``, which campaigns and
-    outages do not move. A small channel's own medians are noisy, so it leans on its share of the shop's.
+    A day is forecast by the weighted median of its weekday over all weeks before ``start``, which campaigns and
+    outages do not move. A week's weight halves with every ``half_life_weeks`` of age, and a day without sessions
+    counts as 0. A small channel's own medians are noisy, so it leans on its share of the shop's.
     """
-    offset = F.col("offset")
-    # Only these days are gathered per channel, which bounds its map of daily counts.
-    in_view = offset.between(-7 * _HISTORY_WEEKS, days - 1)
-    channels = materialize(
-        clean_sessions(silver)
-        .groupBy("channelgrouping", F.datediff("date", F.lit(start)).alias("offset"))
-        .count()
-        .groupBy("channelgrouping")
-        .agg(
-            F.min(offset).alias("first_offset"),
-            F.sum(F.when(in_view & (offset < 0), F.col("count")).otherwise(0)).alias("recent"),
-            F.map_from_entries(F.collect_list(F.when(in_view, F.struct(offset, "count")))).alias("sessions"),
-        )
-        .where(F.col("first_offset") < 0)
+    offset, decay = F.col("offset"), 0.5 ** (1 / half_life_weeks)
+    # A struct makes the null channel a join key like any other.
+    keys = [F.struct("channelgrouping").alias("channel"), F.datediff("date", F.lit(start)).alias("offset")]
+    daily, first_offset = materialize_measured(clean_sessions(silver).groupBy(*keys).count(), F.min("offset"))
+    all_weeks = (1 - decay ** max(-(first_offset // 7), 0)) / (1 - decay)
+    past = daily.where(offset < 0).withColumns(
+        {"weekday": F.pmod(offset, F.lit(7)), "weight": F.pow(F.lit(decay), F.floor((-1 - offset) / 7))}
     )
-    shop = dict(channels.select(F.explode("sessions")).where("key < 0").groupBy("key").sum("value").collect())
-    weeks = range(1, _HISTORY_WEEKS + 1)
-    shop_medians = [float(median(shop.get(weekday - 7 * week, 0) for week in weeks)) for weekday in range(7)]
 
-    def sessions_on(day: Column) -> Column:
-        return F.coalesce(F.try_element_at("sessions", day), F.lit(0))
+    shop_days = past.groupBy("offset", "weekday", "weight").agg(F.sum("count").alias("count"))
+    shop = _weekday_medians(shop_days.withColumn("channel", F.lit("all")), all_weeks).first()
+    shop_medians = [float(shop.medians.get(weekday, 0)) if shop else 0.0 for weekday in range(7)]
+    share = F.coalesce(F.try_divide("recent", F.lit(shop.recent if shop else 0.0)), F.lit(0.0))
 
-    earlier = F.sort_array(F.array(*(sessions_on(offset % 7 - 7 * week) for week in weeks)))
-    own = (earlier[(_HISTORY_WEEKS - 1) // 2] + earlier[_HISTORY_WEEKS // 2]) / 2
-    pooled = F.lit(shop_medians)[offset % 7] * F.col("recent") / max(sum(shop.values()), 1)
+    pooled = F.lit(shop_medians)[offset % 7] * share
     trust = pooled / (pooled + _TRUSTED_SESSIONS)
-    return channels.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).select(
-        "channelgrouping",
+    ahead = _weekday_medians(past, all_weeks).withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    return ahead.join(daily, ["channel", "offset"], "left").select(
+        "channel.channelgrouping",
         F.date_add(F.lit(start), offset).alias("date"),
-        sessions_on(offset).alias("actual_sessions"),
-        (trust * own + (1 - trust) * pooled).alias("forecast_sessions"),
+        _or_zero(F.col("count")).alias("actual_sessions"),
+        (trust * _or_zero(F.try_element_at("medians", offset % 7)) + (1 - trust) * pooled).alias("forecast_sessions"),
+    )
+
+
+def _weekday_medians(days: DataFrame, all_weeks: float) -> DataFrame:
+    """Per channel: a map of weighted ``medians`` by weekday, and the weighted sum of its sessions as ``recent``.
+
+    The median is the greatest count that days with half the weight of ``all_weeks`` reach, so days without a row
+    need no row. The calendar bounds each window.
+    """
+    reached = F.sum("weight").over(Window.partitionBy("channel", "weekday").orderBy(F.desc("count")))
+    return (
+        days.withColumn("reached", reached)
+        .groupBy("channel", "weekday")
+        .agg(
+            _or_zero(F.max(F.when(F.col("reached") >= all_weeks / 2, F.col("count")))).alias("median"),
+            F.sum(F.col("weight") * F.col("count")).alias("recent"),
+        )
+        .groupBy("channel")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("weekday", "median"))).alias("medians"),
+            F.sum("recent").alias("recent"),
+        )
     )
+
+
+def _or_zero(count: Column) -> Column:
+    return F.coalesce(count, F.lit(0))

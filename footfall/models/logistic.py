@@ -1,82 +1,88 @@
 """Logistic regression on coarse features.
 
 Coarse features make many examples alike, so the optimiser iterates over few distinct ones however large the data
-is. The model is a small table of weights that people can read, and scoring with it is a plain column expression.
+is. A text feature enters as the smoothed log odds of its level, so it can have any number of levels. The model is a
+table of weights that people can read.
 """
 
 from collections.abc import Mapping
+from math import log
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.models.examples import distinct_examples
+from footfall.operators.lookup import join_lookup
+from footfall.sources.scratch import materialize
 from footfall.sources.tables import small_table
 
 Features = Mapping[str, Column]
 
 MODEL_SCHEMA = "feature string, level string, weight double"
 
-# A text feature gets a weight for this many of its commonest values. Rarer, unseen and null ones add nothing.
-MAX_LEVELS = 32
-
 _PENALTY = 2.0
 
+# A level's rate is taken as if it had this many more examples at the overall rate.
+_PRIOR_EXAMPLES = 20
+
 
-def log_scale(count: Column | str, ceiling: int, steps: int = 4) -> Column:
-    """ln(1 + count) in ``steps`` steps per unit. Missing and negative counts are 0; none exceeds ``ceiling``."""
-    bounded = F.least(F.greatest(count, F.lit(0)), F.lit(ceiling))
-    return F.rint(F.log1p(bounded) * steps) / steps
+def log_scale(count: Column | str, steps: int = 4) -> Column:
+    """ln(1 + count) in ``steps`` steps per unit. Missing and negative counts are 0."""
+    return F.rint(F.log1p(F.greatest(count, F.lit(0))) * steps) / steps
 
 
 def fit(examples: DataFrame, features: Features, outcome: Column) -> DataFrame:
     """Learn the chance of ``outcome``: one weight per numeric feature and per ``level`` of a text feature.
 
-    The row without a ``feature`` is the intercept.
+    The row without a ``feature`` is the intercept. Null and unseen levels add nothing.
     """
     spark = examples.sparkSession
     named = [feature.alias(name) for name, feature in features.items()]
     counts = distinct_examples(examples, [*named, outcome.cast("double").alias("label")])
-    size = counts.agg(F.sum("count")).first()[0] or 0
+    hits = F.sum(F.col("label") * F.col("count"))
+    size, all_hits = (value or 0 for value in counts.agg(F.sum("count"), hits).first())
 
     texts = [name for name, data_type in counts.dtypes if data_type == "string"]
-    terms = [(name, None) for name in features if name not in texts] + _common_levels(counts, texts)
-    vector = array_to_vector(F.array(*(_term(F.col(name), level) for name, level in terms)))
+    levels = small_table(spark, [], MODEL_SCHEMA)
+    if texts:
+        overall = (all_hits + 1) / (size + 2)
+        rate = (hits + _PRIOR_EXAMPLES * overall) / (F.sum("count") + _PRIOR_EXAMPLES)
+        shift = (F.log(rate / (1 - rate)) - log(overall / (1 - overall))).alias("weight")
+        by_level = counts.unpivot(["label", "count"], texts, "feature", "level").dropna().groupBy("feature", "level")
+        levels = materialize(by_level.agg(shift))
+        counts = materialize(_with_level_weights(counts, levels, {name: name for name in texts}))
+
+    vector = array_to_vector(F.array(*map(_number, features)))
     # One blank example of each outcome keeps the fit defined when the data has only one outcome, or none.
     prior = small_table(spark, [(0.0, 1), (1.0, 1)], "label double, count bigint").coalesce(1)
     training = counts.unionByName(prior, allowMissingColumns=True).select(vector.alias("features"), "label", "count")
-
     model = LogisticRegression(weightCol="count", regParam=_PENALTY / (size + 2), maxIter=30, tol=1e-4).fit(training)
-    weights = [(*term, weight) for term, weight in zip(terms, model.coefficients.toArray(), strict=True)]
-    return small_table(spark, [(None, None, model.intercept), *weights], MODEL_SCHEMA)
+
+    slopes = dict(zip(features, model.coefficients.toArray().tolist(), strict=True))
+    slope = F.create_map(*(F.lit(part) for pair in slopes.items() for part in pair))[F.col("feature")]
+    numeric = [(name, None, weight) for name, weight in slopes.items() if name not in texts]
+    weights = small_table(spark, [(None, None, model.intercept), *numeric], MODEL_SCHEMA)
+    return weights.unionByName(levels.withColumn("weight", F.col("weight") * slope))
 
 
 def with_probability(rows: DataFrame, model: DataFrame, features: Features) -> DataFrame:
     """``rows`` with the ``probability`` of the outcome under a model of ``fit``; never null."""
-    weights = sorted(model.collect(), key=lambda row: (row.feature or "", row.level or ""))
-    log_odds = sum(
-        row.weight * (F.lit(1.0) if row.feature is None else _term(F.col(f"_{row.feature}"), row.level))
-        for row in weights
-    )
+    slopes = dict(model.where(F.col("level").isNull()).select("feature", "weight").collect())
     described = rows.withColumns({f"_{name}": feature for name, feature in features.items()})
+    described = _with_level_weights(described, model, {name: f"_{name}" for name in features if name not in slopes})
+    log_odds = slopes[None] + sum(slopes.get(name, 1.0) * _number(f"_{name}") for name in features)
     return described.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
 
-def _term(feature: Column, level: str | None) -> Column:
-    return F.coalesce((feature if level is None else feature == level).cast("double"), F.lit(0.0))
+def _number(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("double"), F.lit(0.0))
 
 
-def _common_levels(counts: DataFrame, texts: list[str]) -> list[tuple[str, str]]:
-    if not texts:
-        return []
-    commonest = Window.partitionBy("feature").orderBy(F.desc("examples"), "level")
-    levels = (
-        counts.unpivot("count", texts, "feature", "level")
-        .dropna()
-        .groupBy("feature", "level")
-        .agg(F.sum("count").alias("examples"))
-        .withColumn("place", F.row_number().over(commonest))
-        .where(F.col("place") <= MAX_LEVELS)
-    )
-    return sorted((row.feature, row.level) for row in levels.collect())
+def _with_level_weights(rows: DataFrame, weights: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Replace the level in each text feature's column by its weight."""
+    for feature, column in columns.items():
+        known = weights.where(F.col("feature") == feature).select("level", "weight").toDF(column, "_weight")
+        rows = join_lookup(rows, known, [column], "left").withColumn(column, F.col("_weight")).drop("_weight")
+    return rows

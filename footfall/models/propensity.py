@@ -18,7 +18,7 @@ _MAX_PERSONAL_VISITS = 100
 def train_propensity(silver: DataFrame, before: date, model_location: str) -> None:
     """Fit the purchase model on the sessions dated before ``before`` and store it, replacing an earlier one."""
     model = logistic.fit(_examples(silver, F.col("date") < before), _features(), F.col("purchased"))
-    write_table(model, model_location, single_file=True)
+    write_table(model, model_location)
 
 
 def score_propensity(silver: DataFrame, since: date, model_location: str) -> DataFrame:
@@ -37,13 +37,14 @@ def _examples(silver: DataFrame, period: Column) -> DataFrame:
 def _features() -> logistic.Features:
     """How the visitor came and browsed. Nothing here derives from transactions or revenue."""
     pageviews, visit_number = F.col("pageviews"), parse_integer(F.col("visitnumber"))
-    depth = logistic.log_scale(pageviews, 200)
+    depth, loyalty = logistic.log_scale(pageviews), logistic.log_scale(visit_number, steps=2)
     return {
         "depth": depth,
         "depth_curve": (depth - 2) ** 2,
-        "extra_hits": logistic.log_scale(F.col("hits").cast("bigint") - pageviews, 50, steps=1),
+        "extra_hits": logistic.log_scale(F.col("hits").cast("bigint") - pageviews, steps=1),
         "engagement": F.when(F.col("bounces") == 1, "bounce").when(pageviews > 1, "browsed").otherwise("unknown"),
-        "loyalty": logistic.log_scale(visit_number, 8, steps=2),
+        "loyalty": loyalty,
+        "loyalty_curve": (loyalty - 2) ** 2,
         "is_shared": visit_number > _MAX_PERSONAL_VISITS,
         "channel": F.col("channelgrouping"),
         "device": F.col("devicecategory"),

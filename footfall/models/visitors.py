@@ -2,6 +2,9 @@
 
 The models learn from earlier cut-offs, whose outcomes were all known by the real one. So nothing dated from the
 cut-off on reaches a prediction; such sessions only supply the actual outcome that is returned beside it.
+
+``training_cutoffs`` says how many earlier cut-offs, a horizon apart, are used. It bounds the labelled examples at that
+many per visitor. Every example describes the visitor's whole history up to its cut-off.
 """
 
 from datetime import date, timedelta
@@ -14,24 +17,22 @@ from footfall.models import logistic
 from footfall.operators.validation import clean_sessions
 from footfall.sources.scratch import materialize
 
-_TRAINING_CUTOFFS = 2
-
 
-def predict_returns(silver: DataFrame, cutoff: date, horizon_days: int = 30) -> DataFrame:
+def predict_returns(silver: DataFrame, cutoff: date, horizon_days: int = 30, training_cutoffs: int = 2) -> DataFrame:
     """Each known visitor's ``probability`` of a session within the horizon, and whether they ``returned``."""
-    training, current = _visitor_states(silver, cutoff, horizon_days)
+    training, current = _visitor_states(silver, cutoff, horizon_days, training_cutoffs)
     return _predict(training, current, F.col("returned")).select(
         "fullvisitorid", "recency_days", "returned", "probability"
     )
 
 
-def predict_revenue(silver: DataFrame, cutoff: date, horizon_days: int = 30) -> DataFrame:
+def predict_revenue(silver: DataFrame, cutoff: date, horizon_days: int = 30, training_cutoffs: int = 2) -> DataFrame:
     """Each known visitor's expected ln(1 + revenue) within the horizon, beside past and actual revenue.
 
     On that scale buyers differ little from one another and vastly from everyone else, so the prediction is the
     chance of buying times the buyers' mean.
     """
-    training, current = _visitor_states(silver, cutoff, horizon_days)
+    training, current = _visitor_states(silver, cutoff, horizon_days, training_cutoffs)
     buys = F.col("actual_revenue") > 0
     buyers_mean = training.where(buys).agg(F.avg(F.log1p("actual_revenue"))).first()[0] or 0.0
     return _predict(training, current, buys).select(
@@ -43,21 +44,23 @@ def predict_revenue(silver: DataFrame, cutoff: date, horizon_days: int = 30) ->
 
 
 def _predict(training: DataFrame, current: DataFrame, outcome: Column) -> DataFrame:
-    recency = logistic.log_scale("recency_days", 120)
+    recency = logistic.log_scale("recency_days")
     features = {
         "recency": recency,
         "recency_curve": (recency - 3) ** 2,
-        "sessions": logistic.log_scale("sessions", 20),
+        "sessions": logistic.log_scale("sessions"),
         "came_back": F.col("first_date") < F.col("last_date"),
-        "pageviews": logistic.log_scale("pageviews", 200, steps=2),
-        "purchases": logistic.log_scale("purchases", 10),
+        "pageviews": logistic.log_scale("pageviews", steps=2),
+        "purchases": logistic.log_scale("purchases"),
     }
     return logistic.with_probability(current, logistic.fit(training, features, outcome), features)
 
 
-def _visitor_states(silver: DataFrame, cutoff: date, horizon_days: int) -> tuple[DataFrame, DataFrame]:
+def _visitor_states(
+    silver: DataFrame, cutoff: date, horizon_days: int, training_cutoffs: int
+) -> tuple[DataFrame, DataFrame]:
     """The history and the outcome of every visitor known at the training cut-offs, and at the real one."""
-    cutoffs = [cutoff - timedelta(days=horizon_days * back) for back in range(_TRAINING_CUTOFFS + 1)]
+    cutoffs = [cutoff - timedelta(days=horizon_days * back) for back in range(training_cutoffs + 1)]
     is_past, revenue = F.col("date") < F.col("cutoff"), F.col("revenue")
     states = materialize(
         clean_sessions(silver)

@@ -6,7 +6,7 @@ file is.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.csv_text import field_value, has_open_quote, is_blank, parse_line, raw_fields
@@ -24,7 +24,6 @@ def file_headers(lines: DataFrame) -> DataFrame:
     """
     filled = ~is_blank(F.col("line_text"))
     first = F.min(F.when(filled, F.struct(*_LINE_ORDER, "line_text")))
-    names = F.transform(raw_fields(F.col("header.line_text")), lambda field: F.lower(field_value(field)))
     return (
         lines.groupBy("file_name")
         .agg(first.alias("header"), F.count_if(filled).alias("filled_lines"))
@@ -32,12 +31,26 @@ def file_headers(lines: DataFrame) -> DataFrame:
             "file_name",
             F.col("header.line_id").alias("header_id"),
             F.col("header.line_text").alias("header_text"),
-            F.coalesce(names, F.array()).alias("header_names"),
+            header_names(F.col("header.line_text")).alias("header_names"),
             F.greatest(F.col("filled_lines") - 1, F.lit(0)).alias("data_lines"),
         )
     )
 
 
+def header_names(line: Column) -> Column:
+    """The fields of a header in lower case, with null for an empty one."""
+    return F.coalesce(F.transform(raw_fields(line), lambda field: F.lower(field_value(field))), F.array())
+
+
+def named_columns(headers: DataFrame, at_most: int | None = None) -> list[str]:
+    """Every name in ``header_names``, in the order of the first place that it has. More than ``at_most`` raise."""
+    names = headers.select(F.posexplode("header_names")).dropna().groupBy("col").min("pos")
+    found = names.collect() if at_most is None else names.take(at_most + 1)
+    if at_most is not None and len(found) > at_most:
+        raise ValueError(f"the files' first lines name more than {at_most} columns; are they headers?")
+    return [name for name, _ in sorted(found, key=lambda row: row[::-1])]
+
+
 def inspect_lines(lines: DataFrame, width: int) -> DataFrame:
     """Each data line with its ``field_count`` and the ``reason`` why it is damaged, null if it is well formed."""
     field_count = F.size("fields")

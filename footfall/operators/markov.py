@@ -1,14 +1,9 @@
 """Solve an absorbing Markov chain that is given as a sparse matrix of ``source``, ``target`` and ``weight``."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.sources.scratch import materialize, materialize_measured
-from footfall.sources.tables import small_table
-
-# A chain of up to this many states is a matrix of a few megabytes, and is solved in memory.
-DENSE_STATES = 500
+from footfall.sources.scratch import materialize_measured
 
 _NEGLIGIBLE = 1e-18
 
@@ -17,36 +12,18 @@ def expected_visits(chances: DataFrame, states: DataFrame) -> DataFrame:
     """How often a walk from ``source`` is in ``target`` before it is absorbed, the start included.
 
     ``chances`` holds the steps between the transient ``states``. The result is the series I + T + T² + ...,
-    whose length is doubled until further terms vanish. No term is negative, so a state that cannot be reached
-    has no row at all, where inverting the matrix would leave it a tiny error.
+    whose length is doubled by one join until further terms vanish. No term is negative, so a state that cannot be
+    reached has no row at all, where inverting the matrix would leave it a tiny error.
     """
-    known = [row.state for row in states.take(DENSE_STATES + 1)]
-    if len(known) > DENSE_STATES:
-        return _sum_by_joins(chances, states)
-
-    index = {state: position for position, state in enumerate(known)}
-    power, total = np.zeros((len(known), len(known))), np.identity(len(known))
-    for step in chances.collect():
-        power[index[step.source], index[step.target]] = step.weight
-    while power.sum() > _NEGLIGIBLE:
-        total, power = total + total @ power, power @ power
-    cells = [(known[row], known[column], total[row, column]) for row, column in np.argwhere(total)]
-    return small_table(chances.sparkSession, cells, chances.schema.toNullable().toDDL())
-
-
-def _sum_by_joins(chances: DataFrame, states: DataFrame) -> DataFrame:
-    total = states.select(F.col("state").alias("source"), F.col("state").alias("target"), F.lit(1.0).alias("weight"))
-    power, remaining = materialize_measured(chances, F.sum("weight"))
-    while remaining > _NEGLIGIBLE:
-        total = materialize(_added_up(total.unionByName(_products(total, power))))
-        power, remaining = materialize_measured(_added_up(_products(power, power)), F.sum("weight"))
-    return total
-
-
-def _products(left: DataFrame, right: DataFrame) -> DataFrame:
-    paths = left.toDF("source", "via", "first").join(right.toDF("via", "target", "second"), "via")
-    return paths.select("source", "target", (F.col("first") * F.col("second")).alias("weight"))
-
-
-def _added_up(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    # A cell holds the ``total`` of the terms so far, and the ``power`` of T that comes next.
+    identity = states.select("state", "state", F.lit(1.0), F.lit(0.0))
+    cells = chances.select("source", "target", F.lit(0.0).alias("total"), F.col("weight").alias("power")).union(identity)
+    while True:
+        added_up = cells.groupBy("source", "target").agg(F.sum("total").alias("total"), F.sum("power").alias("power"))
+        cells, remaining = materialize_measured(added_up, F.sum("power"))
+        if remaining <= _NEGLIGIBLE:
+            return cells.select("source", "target", (F.col("total") + F.col("power")).alias("weight"))
+        steps = cells.select("source", "target", "power").toDF("via", "target", "step")
+        paths = cells.withColumnRenamed("target", "via").join(steps, "via")
+        products = paths.select("source", "target", F.col("total") * F.col("step"), F.col("power") * F.col("step"))
+        cells = cells.withColumn("power", F.lit(0.0)).union(products)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 SAMPLE_EVERY = 20_000
 MIN_DRAWS = 5
 
-# Any key beyond this many of the heaviest has at most about a thousandth of the rows.
-MAX_HEAVY_KEYS = 1024
+# A key that is not among this many of the heaviest per shuffle partition has under a quarter of a task's usual rows.
+_HEAVY_KEYS_PER_PARTITION = 4
 
 
 def heavy_key_test(rows: DataFrame, keys: Sequence[str], identity: Sequence[str] = ()) -> Column | None:
@@ -25,5 +25,7 @@ def heavy_key_test(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]
         drawn = rows.sample(1 / SAMPLE_EVERY, seed=0)
     key_hash = F.xxhash64(*keys)
     counts = drawn.groupBy(key_hash.alias("key_hash")).count()
-    heavy = counts.where(F.col("count") >= MIN_DRAWS).orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    heavy = counts.where(F.col("count") >= MIN_DRAWS).orderBy(F.desc("count"))
+    heavy = heavy.take(_HEAVY_KEYS_PER_PARTITION * partitions)
     return key_hash.isin([row.key_hash for row in heavy]) if heavy else None

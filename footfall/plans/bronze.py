@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.csv_text import parse_line
-from footfall.operators.csv_lines import file_headers, inspect_lines, rows_by_header
+from footfall.operators.csv_lines import file_headers, inspect_lines, named_columns, rows_by_header
 from footfall.plans.lake import JobReport, run_together
 from footfall.schemas import EXPORT_COLUMNS
 from footfall.sources.exports import read_exports
@@ -14,9 +14,6 @@ from footfall.sources.json_lines import read_json_lines
 from footfall.sources.scratch import materialize
 from footfall.sources.tables import TableAudit, read_table, report_read, write_table
 
-# More distinct header names than this mean that files lack their header, not that the table is so wide.
-MAX_COLUMNS = 10_000
-
 
 def ingest(
     spark: SparkSession,
@@ -80,10 +77,10 @@ def ingest_matching(lines: DataFrame, bronze: str, columns: Sequence[str] = EXPO
     )
 
 
-def ingest_widening(lines: DataFrame, bronze: str) -> TableAudit:
-    """Load files with differing headers into one table with ``file_name`` and every column that any of them has."""
+def ingest_widening(lines: DataFrame, bronze: str, max_columns: int | None = None) -> TableAudit:
+    """Load files with differing headers into one table with ``file_name`` and every column that any of them has.
+
+    Files that lack a header would add a column for every value. With ``max_columns`` such a load is refused.
+    """
     headers = materialize(file_headers(lines))
-    names = headers.select(F.explode("header_names").alias("name")).dropna().distinct().take(MAX_COLUMNS + 1)
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"the files' first lines name more than {MAX_COLUMNS} columns; are they headers?")
-    return write_table(rows_by_header(lines, headers, sorted(row.name for row in names)), bronze)
+    return write_table(rows_by_header(lines, headers, sorted(named_columns(headers, max_columns))), bronze)

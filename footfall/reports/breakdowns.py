@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.json_text import parse_fields
 from footfall.functions.measures import TALLIES, is_purchase, performance_columns, sums_of, tallies
 from footfall.functions.scalars import period_start
+from footfall.operators.lookup import join_lookup
 from footfall.operators.marts import distinct_counts
 from footfall.operators.ordered import scan_groups, sum_before, whole_group
 from footfall.operators.validation import clean_sessions
@@ -24,17 +25,18 @@ def device_subtotals(silver: DataFrame) -> DataFrame:
     browser and 1 for the operating system.
     """
     keys = ("device_category", "browser", "operating_system")
-    per_visitor = (
+    per_visitor = materialize(
         clean_sessions(silver)
         .withColumnsRenamed({"devicecategory": "device_category", "operatingsystem": "operating_system"})
         .groupBy("fullvisitorid", *keys)
         .agg(*tallies())
     )
     # Most visitors have one device and count once in each of its subtotals, so only the others' ids need to go
-    # through all eight groupings. A visitor has at most one row per device, which bounds the window.
-    has_several = F.count("*").over(Window.partitionBy("fullvisitorid")) > 1
+    # through all eight groupings.
+    switchers = per_visitor.groupBy("fullvisitorid").agg(F.count("*").alias("devices")).where(F.col("devices") > 1)
     condensed = (
-        per_visitor.withColumn("switcher", F.when(has_several, F.col("fullvisitorid")))
+        join_lookup(per_visitor, switchers, ["fullvisitorid"], "left")
+        .withColumn("switcher", F.when(F.col("devices") > 1, F.col("fullvisitorid")))
         .groupBy("switcher", *keys)
         .agg(F.count_if(F.col("switcher").isNull()).alias("loyal_users"), *sums_of(*TALLIES))
     )

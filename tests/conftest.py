@@ -4,31 +4,35 @@ import os
 
 import pytest
 
-from footfall.operators import components, lookup, markov, skew
+from footfall.operators import components, lookup, skew
 from footfall.session import local_session
 from tests.awkward_feeds import write_feeds
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(min(os.cpu_count(), 8), "6g", {"spark.sql.shuffle.partitions": "4"}, task_attempts=2)
+    session = local_session(min(os.cpu_count(), 4), "6g", {"spark.sql.shuffle.partitions": "4"}, task_attempts=2)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+def shared_feeds(scale):
+    return os.path.join(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set"), scale)
+
+
 @pytest.fixture(scope="session")
 def small_feeds():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return shared_feeds("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_feeds():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return shared_feeds("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_feeds():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return shared_feeds("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -64,7 +68,6 @@ def as_if_large(monkeypatch, settings):
     monkeypatch.setattr(skew, "SAMPLE_EVERY", 3)
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(components, "EDGES_PER_TASK", 20)
-    monkeypatch.setattr(markov, "DENSE_STATES", 2)
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 

@@ -1,6 +1,6 @@
 """The models beat simple rules on held-out days, never peek at those days, and cope with any input."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -13,7 +13,7 @@ from footfall.operators.duckdb_sql import SILVER
 from footfall.operators.validation import validate
 from footfall.sources.tables import read_table
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tests.samples import session, silver_of, table, totals
+from tests.samples import device, purchase, session, silver_of, table, totals
 
 CUTOFF = date(2024, 4, 1)
 REPORTS = f"WITH {SILVER}, reports AS (SELECT DISTINCT * FROM clean)"
@@ -179,3 +179,29 @@ def test_strange_sessions_that_pass_every_rule_rank_as_unusual(spark, medium_fee
     assert ranked.anomaly_score.is_monotonic_decreasing
     assert {-1, -2} <= set(ranked[ranked.is_unusual].record_id)
     assert anomalies.anomaly_scores(silver_of(spark, [])).count() == 0
+
+
+def test_equally_rare_patterns_score_alike_however_many_there_are(spark):
+    rows = [session(device=device(browser=f"browser {number}")) for number in range(12_000)]
+    assert anomalies.anomaly_scores(silver_of(spark, rows)).select("anomaly_score").distinct().count() == 1
+
+
+def test_the_rarest_of_many_channels_moves_the_probability(spark, tmp_path):
+    def visits(channel, buying, browsing, day="20240101"):
+        endings = [purchase(5)] * buying + [totals(pageviews=3)] * browsing
+        return [session(channelgrouping=channel, totals=ending, visitstarttime=day) for ending in endings]
+
+    usual = [row for number in range(38) for row in visits(f"channel {number}", 4, 26)]
+    later = [row for channel in ("never", "unseen", "always") for row in visits(channel, 0, 1, "20240402")]
+    silver = silver_of(spark, [*usual, *visits("always", 20, 0), *visits("never", 0, 20), *later])
+    propensity.train_propensity(silver, CUTOFF, str(tmp_path))
+    never, unseen, always = (row[-1] for row in rows_of(propensity.score_propensity(silver, CUTOFF, str(tmp_path))))
+    assert 2 * never < unseen < always / 2
+
+
+def test_the_forecast_learns_from_old_weeks_as_far_as_they_still_weigh(spark):
+    mondays = [CUTOFF - timedelta(weeks=age) for age in range(1, 31) for _ in range(1 if age <= 10 else 5)]
+    silver = silver_of(spark, [session(visitstarttime=f"{day:%Y%m%d}") for day in mondays])
+    for half_life, expected in [(4, 1), (100, 5)]:
+        days = rows_of(forecast.forecast_traffic(silver, CUTOFF, 2, half_life), "date", "forecast_sessions")
+        assert [sessions for _, sessions in days] == pytest.approx([expected, 0])

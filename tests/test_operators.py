@@ -80,9 +80,9 @@ def test_a_salted_lookup_equals_a_plain_join(spark, how):
     assert_same_rows(join_lookup(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
-@pytest.mark.parametrize("finish_edges", [0, 10**6])
-def test_components_of_a_long_chain_a_star_and_pairs(spark, monkeypatch, finish_edges):
-    monkeypatch.setattr(components, "FINISH_EDGES", finish_edges)
+@pytest.mark.parametrize("edges_per_task", [25, 10**6])
+def test_components_of_a_long_chain_a_star_and_pairs(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
     chain = random.Random(3).sample(range(-60, 60), 120)
     groups = [chain, list(range(1000, 1100)), *([n, n + 1] for n in range(2000, 2020, 2))]
     edges = [*zip(chain, chain[1:]), *((group[-1], node) for group in groups[1:] for node in group), (7777, 7777)]

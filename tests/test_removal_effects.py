@@ -58,7 +58,7 @@ def test_on_the_shops_feeds(spark, medium_feeds):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_on_awkward_feeds_with_the_chain_solved_by_joins(spark, awkward_feeds):
+def test_on_awkward_feeds(spark, awkward_feeds):
     assert_effects_match(spark, awkward_feeds)
 
 
