@@ -9,7 +9,7 @@ from footfall.functions.scalars import day_of
 from footfall.operators.validation import DEFAULT, LABELS, Policy, clean_sessions, label_counts, validate
 from footfall.schemas import EXPORT_COLUMNS
 from footfall.sources import files
-from footfall.sources.exports import export_name, scan_text
+from footfall.sources.exports import export_name, own_name, scan_text, warn_of_hidden_files
 from footfall.sources.tables import small_table
 
 
@@ -17,7 +17,8 @@ def audit_files(spark: SparkSession, raw: str, policy: Policy = DEFAULT) -> Data
     """For every export in the raw folder: its rows, the fields of its header and its rows by label.
 
     The folder is read once. Headers are labelled like any other line and taken out of the counts afterwards,
-    which needs no shuffle of the lines to find each file's first.
+    which needs no shuffle of the lines to find each file's first. A file that Spark skips because of its name has
+    null counts.
     """
     lines = scan_text(spark, raw).where(~is_blank(F.col("line_text")))
     rows = lines.withColumn("fields", parse_line(F.col("line_text"), EXPORT_COLUMNS)).select("*", "fields.*")
@@ -34,10 +35,13 @@ def audit_files(spark: SparkSession, raw: str, policy: Policy = DEFAULT) -> Data
     )
     # Only the listing knows of files that have no line to read.
     listed = small_table(spark, [(name,) for name in files.list_data_names(spark, raw)], "file_name string")
+    hidden = small_table(spark, [(name,) for name in warn_of_hidden_files(spark, raw)], "file_name string")
     return (
-        listed.join(per_export, "file_name", "left")
+        listed.select(own_name(F.col("file_name")).alias("file_name"))
+        .join(per_export, "file_name", "left")
         .fillna(0)
         .select("file_name", sum(F.col(name) for name in counts).alias("row_count"), "column_count", *counts)
+        .unionByName(hidden, allowMissingColumns=True)
     )
 
 

@@ -28,10 +28,20 @@ _SAFE_LINE_BYTES = 20_000
 
 
 def is_blank(line: Column) -> Column:
-    """True for a line of nothing but white space, which Spark's CSV reader skips as well."""
+    """True for a line of nothing but white space."""
+    return ~line.rlike(r"\S")
+
+
+def is_unprintable(line: Column) -> Column:
+    """True for a line of only spaces and control characters, all of which Spark's CSV reader takes for blank."""
     return ~line.rlike(r"[^\x00-\x20]")
 
 
+def without_carriage_return(line: Column) -> Column:
+    """A line that was cut at a line feed, without the carriage return that may have stood before that."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def parse_line(line: Column, columns: Sequence[str]) -> Column:
     """A struct of text ``columns`` filled by position. Missing and empty fields are null, surplus ones dropped."""
     # Spark's parser is the fastest way, but it reads a quote that opens at the very end of a line as a value.

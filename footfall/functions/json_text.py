@@ -26,9 +26,11 @@ def parse_fields(text: Column, schema: StructType) -> Column:
 
 def parse_object(text: Column, data_type: DataType) -> Column:
     """``text`` as ``data_type`` if it is one JSON object that fits the type in full, else null."""
+    # The text is parsed inside an envelope, which only a text with a closing bracket could break out of.
+    is_contained = text.rlike(r"^\s*\{") & (~text.contains("]") | _is_one_value(text))
     envelope = StructType().add("values", ArrayType(data_type)).add("closed", BooleanType()).add("error", "string")
     parsed = F.from_json(
-        F.concat(F.lit('{"values":['), F.when(text.rlike(r"^\s*\{"), text), F.lit('],"closed":true}')),
+        F.concat(F.lit('{"values":['), F.when(is_contained, text), F.lit('],"closed":true}')),
         envelope,
         {**STANDARD_JSON, "columnNameOfCorruptRecord": "error"},
     )
@@ -56,6 +58,13 @@ def key_types(text: Column) -> Column:
     return let(marked, describe)
 
 
+def _is_one_value(text: Column) -> Column:
+    """Whether a list of ``text`` and its own hash, which it cannot contain, has just those two elements."""
+    seal = F.xxhash64(text).cast("string")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", STANDARD_JSON)
+    return F.slice(listed, 2, 2) == F.array(seal)
+
+
 def _marked_type(value: Column) -> Column:
     return (
         F.when(value.isNull(), "null")

@@ -125,7 +125,7 @@ def with_csv_lines(source: str) -> str:
                     if(field LIKE '"%', replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"'), field), ''
                 )) AS fields
             FROM {source}
-            WHERE regexp_matches(line_text, '[^\x00-\x20]')
+            WHERE regexp_matches(line_text, '[^\x09-\x0D ]')
         ),
         headers AS (
             SELECT file_name, line_text AS header_text, list_transform(fields, lambda name: lower(name)) AS names

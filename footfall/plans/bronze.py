@@ -23,15 +23,16 @@ def ingest(
     file_name: str = "",
     file_format: str = "csv",
     columns: Sequence[str] | None = EXPORT_COLUMNS,
+    by_header: bool = False,
     mode: str = "overwrite",
 ) -> JobReport:
     """Copy the folder ``raw``, or only ``file_name`` in it, to bronze. Nothing is trimmed, typed or dropped.
 
-    CSV fields fill ``columns`` by position, or are named by the header if that is ``None``. JSON Lines, Parquet
+    ``columns`` and ``by_header`` say how CSV fields are named, as for ``read_exports``. JSON Lines, Parquet
     and ORC bring their own columns. A missing file or another format is refused before anything is written.
     """
     if file_format == "csv":
-        rows = read_exports(spark, raw, file_name, columns)
+        rows = read_exports(spark, raw, file_name, columns, by_header)
     elif file_format == "json":
         rows = read_json_lines(spark, raw, file_name)
     else:

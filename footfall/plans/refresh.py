@@ -23,6 +23,7 @@ def refresh(
     *,
     file_name: str = "",
     columns: Sequence[str] | None = EXPORT_COLUMNS,
+    by_header: bool = False,
     policy: Policy = DEFAULT,
     retries: int = 0,
     retry_delay: float = 300.0,
@@ -36,7 +37,7 @@ def refresh(
     it. Its last failure is raised, and no later job starts.
     """
     jobs = {
-        "bronze": lambda: ingest(spark, raw, lake.bronze, file_name=file_name, columns=columns),
+        "bronze": lambda: ingest(spark, raw, lake.bronze, file_name=file_name, columns=columns, by_header=by_header),
         "silver": lambda: refine(spark, lake.bronze, lake.silver, policy),
         "gold": lambda: publish(spark, lake.silver, lake.gold, parallel=parallel, on_written=on_gold_written),
     }

@@ -2,58 +2,124 @@
 
 An export is a file directly in the folder, or a sub-folder of parts that each start with a header, which is
 how very large exports are delivered. Spark splits large files among tasks either way.
+
+Spark cannot read a file whose name begins with ``_`` or ``.`` or has a colon. Deliver such an export under its
+``stored_name``; it is reported under its own.
 """
 
+import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.csv_text import parse_line
+from footfall.functions.csv_text import is_blank, is_unprintable, parse_line, without_carriage_return
+from footfall.operators.csv_lines import header_names, named_columns, rows_by_header
 from footfall.operators.lookup import join_lookup
-from footfall.schemas import EXPORT_COLUMNS, uniform_schema
+from footfall.schemas import EXPORT_COLUMNS, free_name, uniform_schema
 from footfall.sources import files
 from footfall.sources.scratch import materialize
-from footfall.sources.tables import read_table
+from footfall.sources.tables import locate
+
+log = logging.getLogger(__name__)
+
+# Only a line feed ends a line.
+TEXT_LINES = {"lineSep": "\n", "recursiveFileLookup": "true"}
+
+# With a separator that no line can contain, Spark's CSV reader yields whole lines and still skips the unprintable
+# ones and each file's first other line.
+LINE_SCHEMA = uniform_schema(["value"])
+DATA_LINES = {**TEXT_LINES, "header": "true", "sep": "\n\n", "quote": "\n"}
 
-# With a separator that no line can contain, Spark's CSV reader yields whole lines and still skips the blank
-# ones and each file's header.
-LINE_SCHEMA = uniform_schema(["line"])
-DATA_LINES = {"header": "true", "sep": "\r", "quote": "\n", "recursiveFileLookup": "true"}
+_UNREADABLE_IN_NAME = r"^[_.]|[%:/]"
+_NOT_AN_ESCAPE = "%(?!25|2E|2F|3A|5F)"
 
 
 def read_exports(
-    spark: SparkSession, raw: str, file_name: str = "", columns: Sequence[str] | None = EXPORT_COLUMNS
+    spark: SparkSession,
+    raw: str,
+    file_name: str = "",
+    columns: Sequence[str] | None = EXPORT_COLUMNS,
+    by_header: bool = False,
 ) -> DataFrame:
-    """Every non-blank line after a file's header as one row of text.
+    """Every non-blank line after a file's header as one row of text. Missing and empty fields are null.
 
-    Fields fill ``columns`` by position; with ``None`` the header names them. Missing and empty fields are null
-    and surplus ones are dropped.
+    Fields fill ``columns`` by position, or ``by_header`` the column that their own file's header names, in any case.
+    Other fields are dropped. Without ``columns`` there is one for every name in any header. A header that is not
+    ``columns`` is logged.
     """
+    if not file_name:
+        warn_of_hidden_files(spark, raw)
+    return scan_exports(spark, [locate(spark, raw, file_name)], columns, by_header).drop("file_name")
+
+
+def scan_exports(
+    spark: SparkSession, paths: Sequence[str], columns: Sequence[str] | None, by_header: bool
+) -> DataFrame:
+    """The rows of ``read_exports`` for the files at ``paths``, after each one's URI as ``file_name``."""
+    skipped = _skipped_by_csv_reader(spark, paths)
+    headers = skipped.where("is_header").select("file_name", header_names(F.col("line_text")).alias("header_names"))
+    copies = F.array_repeat(F.lit(True), (F.col("copies") - F.col("is_header").cast("int")).cast("int"))
+    lines = (
+        spark.read.load(list(paths), "csv", LINE_SCHEMA, **DATA_LINES)
+        .select("_metadata.file_path", without_carriage_return(F.col("value")))
+        .union(skipped.select("file_name", "line_text", F.explode(copies)).drop("col"))
+        .toDF("file_name", "line_text")
+    )
     if columns is None:
-        return read_table(spark, raw, "csv", file_name=file_name, recursiveFileLookup="true")
-    lines = read_table(spark, raw, "csv", file_name=file_name, schema=LINE_SCHEMA, **DATA_LINES)
-    return lines.select(parse_line(F.col("line"), columns).alias("fields")).select("fields.*")
+        columns, by_header = named_columns(headers) or EXPORT_COLUMNS, True
+    else:
+        _log_differences(headers, columns)
+    if by_header:
+        return rows_by_header(lines.withColumn("line_id", F.lit(1)), headers.withColumn("header_id", F.lit(0)), columns)
+    names = [free_name(name, ["file_name"]) for name in columns]
+    return lines.withColumn("fields", parse_line(F.col("line_text"), names)).select("file_name", "fields.*")
+
+
+def list_exports(spark: SparkSession, raw: str) -> DataFrame:
+    """The ``stored_name`` of every export that is not empty, and a ``fingerprint`` of its files' sizes and times."""
+    listed = spark.read.load(raw, "binaryFile", recursiveFileLookup="true")
+    part = relative_path(spark, raw, F.col("_metadata.file_path"))
+    fingerprint = F.bit_xor(F.xxhash64(part, "length", "modificationTime")).alias("fingerprint")
+    return listed.groupBy(F.substring_index(part, "/", 1).alias("stored_name")).agg(fingerprint)
+
+
+def stored_name(export: str) -> str:
+    """The name under which Spark can read the export called ``export``."""
+    return re.sub(_UNREADABLE_IN_NAME, lambda found: f"%{ord(found[0]):02X}", export)
+
+
+def own_name(stored: Column) -> Column:
+    """The reverse of ``stored_name``."""
+    return _decoded(F.regexp_replace(stored, _NOT_AN_ESCAPE, "%25"))
+
+
+def warn_of_hidden_files(spark: SparkSession, raw: str) -> list[str]:
+    """Log and return the files in ``raw`` that no reader will see."""
+    hidden = files.list_hidden_names(spark, raw)
+    for name in hidden:
+        log.warning("%s in %s is not read; rename it to %s if it is an export", name, raw, stored_name(name))
+    return hidden
 
 
 def relative_path(spark: SparkSession, raw: str, uri: Column) -> Column:
     """The part of a file's URI that lies below the folder ``raw``, with its escapes decoded."""
-    below = F.regexp_replace(uri, rf"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{files.depth_of(spark, raw)}}}/", "")
-    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+    return _decoded(F.regexp_replace(uri, rf"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{files.depth_of(spark, raw)}}}/", ""))
 
 
 def export_name(spark: SparkSession, raw: str, uri: Column) -> Column:
     """The name of the export in ``raw`` to which the file at ``uri`` belongs."""
-    return F.substring_index(relative_path(spark, raw, uri), "/", 1)
+    return own_name(F.substring_index(relative_path(spark, raw, uri), "/", 1))
 
 
-def scan_text(spark: SparkSession, raw: str) -> DataFrame:
-    """Every line in the folder. Within one ``file_uri``, ``(block_start, line_id)`` is the order of the lines."""
-    return spark.read.text(raw, recursiveFileLookup=True).select(
+def scan_text(spark: SparkSession, *paths: str) -> DataFrame:
+    """Every line at ``paths``. Within one ``file_uri``, ``(block_start, line_id)`` is the order of the lines."""
+    return spark.read.load(list(paths), "text", **TEXT_LINES).select(
         F.col("_metadata.file_path").alias("file_uri"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line_text"),
+        without_carriage_return(F.col("value")).alias("line_text"),
     )
 
 
@@ -71,10 +137,41 @@ def read_lines(spark: SparkSession, raw: str) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.min("line_id").alias("first_id"))
         .select(
             *block,
-            relative_path(spark, raw, F.col("file_uri")).alias("file_name"),
+            own_name(relative_path(spark, raw, F.col("file_uri"))).alias("file_name"),
             (F.coalesce(F.sum("lines").over(earlier_blocks), F.lit(0)) + 1 - F.col("first_id")).alias("shift"),
         )
     )
     return join_lookup(lines, blocks, block).select(
         "line_id", "file_name", (F.col("line_id") + F.col("shift")).alias("line_no"), "line_text"
     )
+
+
+def _skipped_by_csv_reader(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The non-blank lines that ``DATA_LINES`` leaves out, with their ``copies``. The first of a file ``is_header``.
+
+    Those are each file's first printable line and its lines of control characters, so this is a small table.
+    """
+    control = F.when(is_unprintable(F.col("line_text")), F.col("line_text"))
+    # With a collected column among the aggregates, Spark hashes the lines instead of sorting them.
+    copies = F.when(F.size(F.collect_set("control")) > 0, F.count("*")).otherwise(1)
+    return materialize(
+        scan_text(spark, *paths)
+        .where(~is_blank(F.col("line_text")))
+        .withColumn("control", control)
+        .groupBy(F.col("file_uri").alias("file_name"), "control")
+        .agg(F.min(F.struct("block_start", "line_id", "line_text")).alias("first"), copies.alias("copies"))
+        .withColumn("is_header", F.row_number().over(Window.partitionBy("file_name").orderBy("first")) == 1)
+        .select("file_name", "first.line_text", "copies", "is_header")
+    )
+
+
+def _log_differences(headers: DataFrame, columns: Sequence[str]) -> None:
+    expected = [column.lower() for column in columns]
+    for uri, names in headers.where(F.col("header_names") != F.lit(expected)).toLocalIterator():
+        missing, others = [name for name in expected if name not in names], [n for n in names if n not in expected]
+        difference = f"lacks {missing} and adds {others}" if missing or others else f"has the order {names}"
+        log.warning("the header of %s %s", uri, difference)
+
+
+def _decoded(text: Column) -> Column:
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_MARKER = re.compile(r"_SUCCESS|_temporary|_(spark_|common_)?metadata|_(started|committed)_.*|\..*\.crc")
+
 _own_paths: set[str] = set()
 
 
@@ -44,6 +46,13 @@ def list_data_names(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in list_names(spark, folder) if not name.startswith(("_", "."))]
 
 
+def list_hidden_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in ``folder`` that Spark's readers skip, apart from the markers and checksums that writers leave."""
+    fs, path = _resolve(spark, join(escape_glob(folder), "[_.]*"))
+    names = (status.getPath().getName() for status in fs.globStatus(path) or ())
+    return sorted(name for name in names if not _MARKER.fullmatch(name))
+
+
 def usage(spark: SparkSession, location: str) -> tuple[int, int]:
     """The number of files at or below ``location``, and their bytes; zeros if it does not exist."""
     fs, path = _resolve(spark, location)

@@ -4,34 +4,43 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from footfall.functions.csv_text import is_blank
+from footfall.functions.csv_text import is_blank, without_carriage_return
 from footfall.functions.json_text import STANDARD_JSON, parse_fields, parse_object
 from footfall.functions.scalars import parse_integer
 from footfall.schemas import free_name, quoted, uniform_schema
+from footfall.sources.exports import TEXT_LINES, warn_of_hidden_files
+from footfall.sources.json_schema import discover_schema
 from footfall.sources.tables import locate
 
 CORRUPT_LINE = "corrupt_line"
+STRAY_VALUES = "stray_values"
 
 _SOURCE_KEY = "json_key"
-_UNREADABLE = "\0unreadable"
 
 
 def read_json_lines(spark: SparkSession, raw: str, file_name: str = "") -> DataFrame:
     """One row per non-blank line, with a column for every key found in any line and nesting kept.
 
-    Plain values are kept as text, so a key that is a number here and a string there loses nothing. A line that
-    is not one JSON object comes whole in ``corrupt_line``. Keys that differ only in case get separate columns,
-    told apart by trailing underscores; ``json_value`` finds a column by the key's exact spelling.
+    Plain values are kept as text, so a key that is a number here and a string there loses nothing. A key that is an
+    object in any line is a struct; what other lines have in its place is kept in the map ``stray_values``, which
+    exists only then. A key that an object repeats takes its last value. A line that is not one JSON object comes
+    whole in ``corrupt_line``. Keys that differ only in case get separate columns, told apart by trailing
+    underscores; ``json_value`` finds a column by the key's exact spelling.
     """
-    path = locate(spark, raw, file_name)
-    lines = spark.read.text(path, recursiveFileLookup=True).where(~is_blank(F.col("value")))
-    discovered = StructType() if lines.isEmpty() else _discover_schema(spark, path)
-    stored = _with_distinct_names(discovered, reserved=(CORRUPT_LINE,))
-    parsed = lines.withColumn("record", _parse_record(F.col("value"), discovered).cast(stored))
-    return parsed.select(
-        *(F.col("record")[field.name].alias(field.name, metadata=field.metadata) for field in stored),
-        F.when(F.col("record").isNull(), F.col("value")).alias(CORRUPT_LINE),
-    )
+    if not file_name:
+        warn_of_hidden_files(spark, raw)
+    line = F.col("value")
+    lines = spark.read.load(locate(spark, raw, file_name), "text", **TEXT_LINES)
+    lines = lines.where(~is_blank(line)).select(without_carriage_return(line).alias("value"))
+    discovered, mixed_keys = discover_schema(lines)
+    stored = _with_distinct_names(discovered, reserved=(CORRUPT_LINE, STRAY_VALUES))
+
+    columns = [F.col("record")[field.name].alias(field.name, metadata=field.metadata) for field in stored]
+    columns.append(F.when(F.col("record").isNull(), line).alias(CORRUPT_LINE))
+    if mixed_keys:
+        values = F.create_map(*(part for keys in mixed_keys for part in (F.lit(".".join(keys)), _stray(line, keys))))
+        columns.append(F.map_filter(values, lambda _, value: value.isNotNull()).alias(STRAY_VALUES))
+    return lines.withColumn("record", _parse_record(line, discovered).cast(stored)).select(*columns)
 
 
 def flat_visits(table: DataFrame) -> DataFrame:
@@ -62,10 +71,6 @@ def json_value(table: DataFrame, *keys: str) -> Column:
     """The text under a path of case-sensitive keys in a table of ``read_json_lines``; null if no line had it."""
     column, data_type = None, table.schema
     for key in keys:
-        if isinstance(data_type, StringType):
-            # A key that holds an object in some lines and a plain value in others is stored as JSON text.
-            column = parse_fields(column, uniform_schema([key]))[key]
-            continue
         fields = data_type.fields if isinstance(data_type, StructType) else []
         field = next((field for field in fields if field.metadata.get(_SOURCE_KEY, field.name) == key), None)
         if field is None:
@@ -76,19 +81,19 @@ def json_value(table: DataFrame, *keys: str) -> Column:
 
 
 def _parse_record(line: Column, schema: StructType) -> Column:
-    # Inference passes over empty text in the place of an object, so such a line is sound and yet does not fit.
+    # A line with a stray value is sound and yet does not fit in full.
     is_sound = parse_object(line, StringType()).isNotNull()
     return F.coalesce(parse_object(line, schema), F.from_json(F.when(is_sound, line), schema, STANDARD_JSON))
 
 
-def _discover_schema(spark: SparkSession, path: str) -> StructType:
-    # JSON keys are case-sensitive. A session of its own lets inference honour that and leaves the caller's alone.
-    exact = spark.newSession()
-    exact.conf.set("spark.sql.caseSensitive", "true")
-    reader = exact.read.options(
-        primitivesAsString="true", recursiveFileLookup="true", columnNameOfCorruptRecord=_UNREADABLE, **STANDARD_JSON
+def _stray(line: Column, keys: tuple[str, ...]) -> Column:
+    """The text under a path of keys, unless an object stands there."""
+    for key in keys[:-1]:
+        line = parse_fields(line, uniform_schema([key]))[key]
+    as_text, as_object = (
+        parse_fields(line, uniform_schema(keys[-1:], data_type))[keys[-1]] for data_type in (StringType(), StructType())
     )
-    return StructType([field for field in reader.json(path).schema if field.name != _UNREADABLE])
+    return F.when(as_object.isNull(), as_text)
 
 
 def _with_distinct_names(data_type: DataType, reserved: tuple[str, ...] = ()) -> DataType:

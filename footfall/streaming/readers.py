@@ -5,18 +5,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from footfall.functions.csv_text import parse_line
+from footfall.functions.csv_text import is_blank, is_unprintable, parse_line, without_carriage_return
 from footfall.schemas import EXPORT_COLUMNS, SESSION_SCHEMA
-from footfall.sources.exports import DATA_LINES, LINE_SCHEMA, export_name
+from footfall.sources.exports import DATA_LINES, LINE_SCHEMA, TEXT_LINES, export_name, warn_of_hidden_files
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def stream_exports(spark: SparkSession, raw: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the CSV exports that land in ``raw``, as ``file_name`` and the nine text columns."""
-    lines = _reader(spark, LINE_SCHEMA, files_per_batch).options(**DATA_LINES).csv(raw)
-    return lines.select(
-        export_name(spark, raw, F.col("_metadata.file_path")).alias("file_name"),
-        parse_line(F.col("line"), EXPORT_COLUMNS).alias("fields"),
-    ).select("file_name", "fields.*")
+    """The rows of the CSV exports that land in ``raw``, as ``file_name`` and the nine text columns by position.
+
+    A file's header is its first line with a printable character.
+    """
+    warn_of_hidden_files(spark, raw)
+    line, name = F.col("value"), export_name(spark, raw, F.col("_metadata.file_path")).alias("file_name")
+    printable = _reader(spark, LINE_SCHEMA, files_per_batch).load(raw, "csv", **DATA_LINES).select(name, line)
+    every_line = _reader(spark, LINE_SCHEMA, files_per_batch).load(raw, "text", **TEXT_LINES).select(name, line)
+    lines = printable.union(every_line.where(is_unprintable(line) & ~is_blank(line)))
+    fields = parse_line(without_carriage_return(line), EXPORT_COLUMNS)
+    return lines.withColumn("fields", fields).select("file_name", "fields.*")
+
+
+def stream_paths(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The ``path`` of each file that lands in ``folder``, for jobs that read a batch's files themselves."""
+    warn_of_hidden_files(spark, folder)
+    return _reader(spark, _FILE_SCHEMA, files_per_batch).load(folder, "binaryFile").select("path")
 
 
 def stream_feed(
@@ -26,7 +39,7 @@ def stream_feed(
     return _reader(spark, schema, files_per_batch).parquet(folder)
 
 
-def _reader(spark: SparkSession, schema: StructType, files_per_batch: int | None) -> DataStreamReader:
+def _reader(spark: SparkSession, schema: StructType | str, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark ignores a file whose modification time lies a week before the newest that it has seen.
     reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", maxFileAge="36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
