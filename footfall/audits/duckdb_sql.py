@@ -121,9 +121,11 @@ KPI_RESTATEMENT_IMPACT = f"""
         a.total_sessions AS old_sessions, b.total_sessions AS new_sessions,
         a.total_users AS old_users, b.total_users AS new_users,
         a.total_pageviews AS old_pageviews, b.total_pageviews AS new_pageviews,
+        a.bounce_rate AS old_bounce_rate, b.bounce_rate AS new_bounce_rate,
         a.transactions AS old_transactions, b.transactions AS new_transactions,
         a.revenue AS old_revenue, b.revenue AS new_revenue
     FROM a FULL JOIN b USING (date)
     WHERE [old_sessions, old_users, old_pageviews, old_transactions, old_revenue]
         IS DISTINCT FROM [new_sessions, new_users, new_pageviews, new_transactions, new_revenue]
+        OR old_bounce_rate IS DISTINCT FROM new_bounce_rate
 """

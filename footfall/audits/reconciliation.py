@@ -17,6 +17,7 @@ _RESTATED_MEASURES = {
     "total_sessions": "sessions",
     "total_users": "users",
     "total_pageviews": "pageviews",
+    "bounce_rate": "bounce_rate",
     "transactions": "transactions",
     "revenue": "revenue",
 }

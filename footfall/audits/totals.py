@@ -1,32 +1,72 @@
 """Control totals, by which layers and runs can be compared."""
 
+import logging
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.validation import CLEAN, flatten, has_label
-from footfall.sources.scratch import materialize
+from footfall.operators.validation import CLEAN, clean_sessions, flatten
+from footfall.plans.lake import Lake, run_together
+from footfall.sources.keyed import read_stored
 from footfall.sources.tables import small_table
 
+log = logging.getLogger(__name__)
+
 _TRANSACTION_COLUMNS = ("transactions", "total_transactions")
 _REVENUE_COLUMNS = ("revenue", "total_revenue", "transactionrevenue")
 
-# Each table's source, and the totals that the two must share.
-_SALES = ("transactions", "revenue")
-_BUILT_FROM = {
-    "silver": ("bronze", ("row_count",)),
-    "session_facts": ("silver", ("row_count", *_SALES)),
-    "daily_kpis": ("clean_silver", _SALES),
-    "visitor_summary": ("clean_silver", _SALES),
-    "device_performance": ("clean_silver", _SALES),
+# For each table: what it is built from, and each control total as an aggregate over that source and over itself.
+_CONTROLS = {
+    "silver": ("bronze", {"row_count": ("count(*)",) * 2, "visits": ("count(visitid)",) * 2}),
+    "session_facts": (
+        "silver",
+        {
+            "row_count": ("count(*)",) * 2,
+            "clean_rows": (f"count_if(row_quality = '{CLEAN}')",) * 2,
+            "pageviews": ("sum(pageviews)",) * 2,
+            "transactions": ("sum(transactions)",) * 2,
+            "revenue": ("sum(transactionrevenue)",) * 2,
+        },
+    ),
+    "daily_kpis": (
+        "clean_silver",
+        {
+            "row_count": ("count(DISTINCT date)", "count(*)"),
+            "visits": ("count(DISTINCT date, visitid)", "coalesce(sum(total_sessions), 0)"),
+            "pageviews": ("sum(pageviews)", "sum(total_pageviews)"),
+            "transactions": ("sum(transactions)",) * 2,
+            "revenue": ("sum(transactionrevenue)", "sum(revenue)"),
+        },
+    ),
+    "visitor_summary": (
+        "clean_silver",
+        {
+            "row_count": ("count(DISTINCT fullvisitorid)", "count(*)"),
+            "visits": ("count(visitid)", "coalesce(sum(totals_visits), 0)"),
+            "transactions": ("sum(transactions)", "sum(total_transactions)"),
+            "revenue": ("sum(transactionrevenue)", "sum(total_revenue)"),
+        },
+    ),
+    "device_performance": (
+        "clean_silver",
+        {
+            "row_count": ("count(DISTINCT struct(devicecategory, browser))", "count(*)"),
+            "visits": ("count(visitid)", "coalesce(sum(total_sessions), 0)"),
+            "transactions": ("sum(transactions)",) * 2,
+            "revenue": ("sum(transactionrevenue)", "sum(revenue)"),
+        },
+    ),
 }
 
 
-def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+def table_totals(tables: Mapping[str, DataFrame], with_users: bool = False) -> DataFrame:
     """One row per table with its size, transactions and revenue; the sums are null where it has no such values."""
-    return reduce(DataFrame.unionByName, [_totals(name, table) for name, table in tables.items()])
+    totals = reduce(DataFrame.unionByName, [_totals(name, table) for name, table in tables.items()])
+    return totals if with_users else totals.drop("users")
 
 
 def receipt_totals(bronze: DataFrame) -> DataFrame:
@@ -52,23 +92,35 @@ def label_totals(silver: DataFrame) -> DataFrame:
     )
 
 
-def lake_consistency(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Compare the control totals of a lake's six tables with those of the table that each is built from.
+def lake_consistency(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Compare the rows, visits, pageviews and sales of each stored table with what its source says they should be.
 
-    One row per table and ``measure``. A row that does not agree shows a layer that is stale or half written.
+    One row per table and ``measure``; one that does not agree shows a layer that is stale or half written. The
+    measure ``readable`` is found to be 0 for a table that is missing or torn, and nothing agrees with such a table.
     """
-    totals = materialize(table_totals({**tables, "clean_silver": tables["silver"].where(has_label(CLEAN))}))
-    values = totals.unpivot("table_name", ["row_count", *_SALES], "measure", "value")
-    checks = small_table(
-        totals.sparkSession,
-        [(name, measure, source) for name, (source, measures) in _BUILT_FROM.items() for measure in measures],
-        "table_name string, measure string, built_from string",
-    )
-    return (
-        checks.join(values.toDF("table_name", "measure", "found"), ["table_name", "measure"])
-        .join(values.toDF("built_from", "measure", "expected"), ["built_from", "measure"])
-        .select(*checks.columns, "expected", "found", F.col("found").eqNullSafe(F.col("expected")).alias("agrees"))
-    )
+    wanted: dict[str, set[str]] = {}
+    for name, (source, measures) in _CONTROLS.items():
+        for side, aggregates in zip((source, name), zip(*measures.values(), strict=True), strict=True):
+            wanted.setdefault(side, set()).update(aggregates)
+
+    def measure(name: str) -> dict[str, int | None]:
+        try:
+            rows = read_stored(spark, lake.tables()[name.removeprefix("clean_")])
+            rows = {"silver": flatten, "clean_silver": clean_sessions}.get(name, lambda same: same)(rows)
+            return dict(zip(wanted[name], rows.selectExpr(*wanted[name]).first(), strict=True))
+        except (PySparkException, Py4JJavaError) as error:
+            log.warning("%s cannot be read: %s", name, str(error).partition("\n")[0])
+            return {}
+
+    totals = dict(zip(wanted, run_together(spark, [partial(measure, name) for name in wanted]), strict=True))
+    checks = [(name, "readable", None, 1, int(bool(totals[name])), bool(totals[name])) for name in lake.tables()]
+    for name, (source, measures) in _CONTROLS.items():
+        for label, (over_source, over_table) in measures.items():
+            expected, found = totals[source].get(over_source), totals[name].get(over_table)
+            agrees = bool(totals[source] and totals[name]) and expected == found
+            checks.append((name, label, source, expected, found, agrees))
+    schema = "table_name string, measure string, built_from string, expected bigint, found bigint, agrees boolean"
+    return small_table(spark, checks, schema)
 
 
 def _totals(name: str, table: DataFrame) -> DataFrame:
@@ -82,6 +134,7 @@ def _totals(name: str, table: DataFrame) -> DataFrame:
         F.lit(name).alias("table_name"),
         F.count("*").alias("row_count"),
         F.lit(len(table.columns)).alias("column_count"),
+        sum_of(("total_users",)).alias("users"),
         sum_of(_TRANSACTION_COLUMNS).alias("transactions"),
         sum_of(_REVENUE_COLUMNS).alias("revenue"),
     )

@@ -10,17 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.audits import loads, profiles, reconciliation, totals
 from footfall.models import anomalies, forecast, visitors
-from footfall.operators.marts import visitor_summary
+from footfall.operators.marts import device_performance, visitor_summary
 from footfall.operators.validation import DEFAULT, LENIENT, Policy, Rule, validate
-from footfall.plans import bronze, delivery, gold, incremental, maintenance, silver
-from footfall.plans.lake import Lake, read_tables
+from footfall.plans import bronze, corrections, delivery, erasure, gold, incremental, maintenance, silver
+from footfall.plans.clustering import cluster_table
+from footfall.plans.following import refresh_changes
+from footfall.plans.lake import Lake
 from footfall.plans.refresh import refresh
+from footfall.plans.star import add_load_to_star
 from footfall.reports import attribution, breakdowns, customers, estimates, identity, journeys, traffic
 from footfall.schemas import EXPORT_COLUMNS
 from footfall.session import build_session
 from footfall.sources.exports import read_lines
+from footfall.sources.keyed import read_stored
 from footfall.sources.tables import READ_FORMATS, SAVE_MODES, read_table, write_table
-from footfall.sources.versions import VersionedTable, read_current
+from footfall.sources.versions import VersionedTable
 from footfall.streaming import aggregates, layers, monitors
 from footfall.streaming.readers import stream_feed
 from footfall.streaming.sinks import Run
@@ -36,8 +40,10 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "cohort_retention": traffic.weekly_cohorts,
     "column_profile": profiles.profile_columns,
     "conversion_funnel": journeys.funnel_by_first_channel,
+    "conversion_paths": attribution.purchase_paths,
     "device_cube": breakdowns.device_subtotals,
     "device_mix_drift": breakdowns.monthly_drift,
+    "device_performance": device_performance,
     "device_switches": journeys.device_transitions,
     "engagement_percentiles": breakdowns.exact_percentiles,
     "first_purchase_lag": journeys.path_to_first_purchase,
@@ -46,6 +52,7 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "markov_attribution": attribution.removal_effects,
     "new_vs_returning": traffic.kpis_by_visitor_type,
     "period_kpis": traffic.kpis_by_period,
+    "revenue_bridge": breakdowns.monthly_revenue_bridge,
     "revenue_concentration": lambda rows: customers.revenue_ranking(visitor_summary(rows)),
     "revenue_reconciliation": reconciliation.reconcile_revenue,
     "robot_visitors": customers.suspected_robots,
@@ -90,8 +97,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _bronze(spark: SparkSession, args: Arguments) -> None:
     """Copy raw exports to bronze."""
-    options = {"file_name": args.file, "file_format": args.format, "columns": args.columns, "mode": args.mode}
-    bronze.ingest(spark, args.raw, args.bronze, **options)
+    bronze.ingest(spark, args.raw, args.bronze, file_format=args.format, mode=args.mode, **_reading(args))
 
 
 def _bronze_well_formed(spark: SparkSession, args: Arguments) -> None:
@@ -106,7 +112,7 @@ def _bronze_matching(spark: SparkSession, args: Arguments) -> None:
 
 def _bronze_widening(spark: SparkSession, args: Arguments) -> None:
     """Load CSV exports with differing headers into one wide table."""
-    bronze.ingest_widening(read_lines(spark, args.raw), args.bronze)
+    bronze.ingest_widening(read_lines(spark, args.raw), args.bronze, args.max_columns)
 
 
 def _audit_files(spark: SparkSession, args: Arguments) -> None:
@@ -128,15 +134,21 @@ def _gate(spark: SparkSession, args: Arguments) -> None:
 def _gold(spark: SparkSession, args: Arguments) -> None:
     """Publish the four gold tables from silver."""
     if args.release is None:
-        gold.publish(spark, args.silver, args.gold)
+        gold.publish(spark, args.silver, args.gold, as_of=args.as_of)
     else:
-        gold.publish_release(read_current(spark, args.silver), args.gold, args.release)
+        gold.publish_release(read_stored(spark, args.silver, args.as_of), args.gold, args.release)
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Rebuild bronze, silver and gold from the raw exports."""
     lake, retrying = Lake(args.bronze, args.silver, args.gold), {"retries": args.retries, "retry_delay": args.delay}
-    refresh(spark, args.raw, lake, file_name=args.file, columns=args.columns, policy=_policy(args), **retrying)
+    refresh(spark, args.raw, lake, policy=_policy(args), **_reading(args), **retrying)
+
+
+def _refresh_changes(spark: SparkSession, args: Arguments) -> None:
+    """Bring a versioned lake in step with the exports that were added, replaced or withdrawn since the last run."""
+    lake = Lake(args.bronze, args.silver, args.gold)
+    refresh_changes(spark, args.raw, lake, by_header=args.by_header, policy=_policy(args))
 
 
 def _add_load(spark: SparkSession, args: Arguments) -> None:
@@ -144,6 +156,13 @@ def _add_load(spark: SparkSession, args: Arguments) -> None:
     load, policy = read_table(spark, args.load), _policy(args)
     incremental.add_load_to_kpis(load, args.id, args.silver, args.kpis, policy)
     incremental.add_load_to_summary(load, args.id, args.summary, policy)
+    if args.devices:
+        incremental.add_load_to_devices(load, args.id, args.devices, policy)
+
+
+def _star(spark: SparkSession, args: Arguments) -> None:
+    """Add one load of bronze rows to a fact table and its dimensions."""
+    add_load_to_star(read_table(spark, args.load), args.id, args.star, _policy(args))
 
 
 def _snapshot(spark: SparkSession, args: Arguments) -> None:
@@ -167,11 +186,18 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     maintenance.compact_silver(VersionedTable(spark, args.silver))
 
 
+def _cluster(spark: SparkSession, args: Arguments) -> None:
+    """Lay a versioned table out so that lookups by either of two columns skip most files."""
+    cluster_table(VersionedTable(spark, args.versions), *args.by, args.files)
+
+
 def _correct(spark: SparkSession, args: Arguments) -> None:
     """Merge a correction feed into a versioned table of visits, which starts as the latest reports in bronze."""
-    visits, policy = VersionedTable(spark, args.visits), _policy(args)
-    incremental.start_visits(visits, read_table(spark, args.bronze), policy)
-    incremental.merge_corrections(visits, read_table(spark, args.corrections), args.rejects, policy)
+    visits, policy = corrections.visit_table(spark, args.visits), _policy(args)
+    corrections.start_visits(visits, read_table(spark, args.bronze), policy)
+    corrections.merge_corrections(visits, read_table(spark, args.corrections), args.rejects, policy)
+    if args.gold:
+        corrections.publish_changes(visits, args.gold)
 
 
 def _persons(spark: SparkSession, args: Arguments) -> None:
@@ -187,24 +213,29 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 def _erase(spark: SparkSession, args: Arguments) -> None:
     """Remove the visitors in a table of requests from all layers."""
     lake = Lake(args.bronze, args.silver, args.gold)
-    maintenance.erase_visitors(spark, lake, read_table(spark, args.requests), _policy(args))
+    erasure.erase_visitors(spark, lake, read_table(spark, args.requests))
+
+
+def _erase_versions(spark: SparkSession, args: Arguments) -> None:
+    """Remove the visitors in a table of requests from every version of a table."""
+    erasure.erase_from_versions(VersionedTable(spark, args.versions), read_table(spark, args.requests))
 
 
 def _check(spark: SparkSession, args: Arguments) -> None:
     """Fail unless every layer's control totals agree with those of the layer before."""
-    checks = totals.lake_consistency(read_tables(spark, Lake(args.bronze, args.silver, args.gold).tables()))
+    checks = totals.lake_consistency(spark, Lake(args.bronze, args.silver, args.gold))
     if differences := checks.where("NOT agrees").collect():
         raise SystemExit("\n".join(f"{d.table_name}: {d.measure} is {d.found}, not {d.expected}" for d in differences))
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Hand silver on as CLEAN CSV files, an ORC archive or facts by day."""
-    EXPORTS[args.name](read_current(spark, args.silver), args.target)
+    EXPORTS[args.name](read_stored(spark, args.silver, args.as_of), args.target)
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Compute an audit, report or prediction from stored silver."""
-    rows = read_current(spark, args.silver)
+    rows = read_stored(spark, args.silver, args.as_of)
     result = DATED_REPORTS[args.name](rows, args.date) if args.name in DATED_REPORTS else REPORTS[args.name](rows)
     write_table(result, args.target, args.format, single_file=args.single_file)
 
@@ -220,6 +251,16 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     query.awaitTermination()
 
 
+def _stream_lake(spark: SparkSession, args: Arguments) -> None:
+    """Carry CSV exports through all layers as they land, matching columns by each file's header."""
+    lake, run = Lake(args.bronze, args.silver, args.gold), Run(args.checkpoint, args.every)
+    layers.lake_stream(spark, args.raw, lake, run, args.files_per_batch, _policy(args)).awaitTermination()
+
+
+def _reading(args: Arguments) -> dict[str, object]:
+    return {"file_name": args.file, "columns": args.columns, "by_header": args.by_header}
+
+
 def _policy(args: Arguments) -> Policy:
     base = LENIENT if args.lenient else DEFAULT
     rules = [Rule(*rule) for rule in args.rule]
@@ -237,7 +278,17 @@ def _parser() -> argparse.ArgumentParser:
     validating.add_argument("--time-format", action="append", help="pattern of the start time, or 'epoch'")
     validating.add_argument("--rule", action="append", default=[], nargs=3, metavar=("NAME", "SEVERITY", "SQL"))
 
-    reading = argparse.ArgumentParser(add_help=False)
+    looking_back = argparse.ArgumentParser(add_help=False)
+    looking_back.add_argument("--as-of", type=int, help="read the version of silver at or below this id")
+
+    streaming = argparse.ArgumentParser(add_help=False)
+    streaming.add_argument("--every", help="keep running and look for files this often, such as '5 minutes'")
+    streaming.add_argument("--files-per-batch", type=int)
+
+    matching = argparse.ArgumentParser(add_help=False)
+    matching.add_argument("--by-header", action="store_true", help="find the export columns by each file's header")
+
+    reading = argparse.ArgumentParser(add_help=False, parents=[matching])
     reading.add_argument("--file", default="", help="read only this file of the raw folder")
     reading.add_argument("--names-from-header", dest="columns", action="store_const", default=EXPORT_COLUMNS)
 
@@ -256,37 +307,49 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--mode", choices=SAVE_MODES, default="overwrite")
     add(_bronze_well_formed, "raw bronze quarantine")
     add(_bronze_matching, "raw bronze verdicts")
-    add(_bronze_widening, "raw bronze")
+    add(_bronze_widening, "raw bronze").add_argument("--max-columns", type=int, help="refuse a wider load")
     add(_audit_files, "raw target", validating)
     add(_silver, "bronze silver", validating)
     add(_gate, "bronze silver held verdicts", validating)
-    add(_gold, "silver gold").add_argument("--release", type=int, help="publish all tables at once under this id")
+    command = add(_gold, "silver gold", looking_back)
+    command.add_argument("--release", type=int, help="publish all tables at once under this id")
 
     command = add(_refresh, "raw bronze silver gold", reading, validating)
     command.add_argument("--retries", type=int, default=1, help="how often a failed layer runs again")
     command.add_argument("--delay", type=float, default=300.0, help="seconds before it does")
 
-    add(_add_load, "load silver kpis summary", validating).add_argument("--id", type=int, required=True)
+    add(_refresh_changes, "raw bronze silver gold", matching, validating)
+
+    command = add(_add_load, "load silver kpis summary", validating)
+    command.add_argument("--id", type=int, required=True)
+    command.add_argument("--devices", help="also keep device performance at this location")
+    add(_star, "load star", validating).add_argument("--id", type=int, required=True)
     add(_snapshot, "table versions").add_argument("--id", type=int, help="the next number if left out")
     add(_restore, "versions").add_argument("--id", type=int, required=True)
     add(_expire, "versions").add_argument("--keep", type=int, required=True)
     add(_compact, "silver")
-    add(_correct, "bronze corrections visits rejects", validating)
+
+    command = add(_cluster, "versions")
+    command.add_argument("--by", nargs=2, required=True, metavar="COLUMN")
+    command.add_argument("--files", type=int, required=True)
+
+    command = add(_correct, "bronze corrections visits rejects", validating)
+    command.add_argument("--gold", help="also carry the changes through to versioned gold tables in this folder")
     add(_persons, "logins target").add_argument("--max-accounts", type=int, help="leave out visitors with more")
 
     command = add(_backfill, "bronze kpis", validating)
     command.add_argument("--first", type=date.fromisoformat, required=True)
     command.add_argument("--last", type=date.fromisoformat, required=True)
-    add(_erase, "bronze silver gold requests", validating)
+    add(_erase, "bronze silver gold requests")
+    add(_erase_versions, "versions requests")
     add(_check, "bronze silver gold")
-    add(_export, "silver target", names=list(EXPORTS))
+    add(_export, "silver target", looking_back, names=list(EXPORTS))
 
-    command = add(_report, "silver target", names=[*REPORTS, *DATED_REPORTS])
+    command = add(_report, "silver target", looking_back, names=[*REPORTS, *DATED_REPORTS])
     command.add_argument("--date", type=date.fromisoformat, default=date.today(), help="report date or cut-off")
     command.add_argument("--format", default="parquet")
     command.add_argument("--single-file", action="store_true")
 
-    command = add(_stream, "landing target checkpoint", names=["bronze", *SESSION_STREAMS])
-    command.add_argument("--every", help="keep running and look for files this often, such as '5 minutes'")
-    command.add_argument("--files-per-batch", type=int)
+    add(_stream, "landing target checkpoint", streaming, names=["bronze", *SESSION_STREAMS])
+    add(_stream_lake, "raw bronze silver gold checkpoint", streaming, validating)
     return parser

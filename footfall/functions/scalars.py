@@ -51,3 +51,8 @@ def periods_of(day: Column, grains: Sequence[str]) -> Column:
     """A generator of one ``(grain, period_start)`` row for each of ``grains``."""
     periods = [F.struct(F.lit(g).alias("grain"), period_start(day, g).alias("period_start")) for g in grains]
     return F.inline(F.array(*periods))
+
+
+def visitor_shelf(name: str) -> Column:
+    """One of 4,096 hash buckets for the named visitor id, by which stored rows can be sorted and skipped."""
+    return F.pmod(F.xxhash64(name), F.lit(4096)).cast("int")

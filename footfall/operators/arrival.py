@@ -12,11 +12,11 @@ def received_before(rows: DataFrame, day: date) -> DataFrame:
     return split_by_arrival(rows, [day])[0]
 
 
-def split_by_arrival(rows: DataFrame, days: Sequence[date]) -> list[DataFrame]:
+def split_by_arrival(rows: DataFrame, days: Sequence[date], time: str = "received_at") -> list[DataFrame]:
     """Cut ``rows`` into consecutive loads at the start of each of ``days``. Together they hold every row."""
     loads = []
     for day in days:
-        is_early = F.col("received_at") < F.lit(day).cast("timestamp_ntz")
+        is_early = F.col(time) < F.lit(day).cast("timestamp_ntz")
         loads.append(rows.where(is_early))
         rows = rows.where(~is_early)
     return [*loads, rows]

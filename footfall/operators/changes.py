@@ -7,11 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.latest import latest_per_key
-from footfall.operators.lookup import join_lookup
 from footfall.operators.ordered import first_after, scan_groups, sum_before
-from footfall.operators.validation import DEFAULT, Policy, validate
 from footfall.schemas import EXPORT_COLUMNS, VISIT_KEY
-from footfall.sources.scratch import materialize
 
 UPSERT = "upsert"
 DELETE = "delete"
@@ -52,7 +49,7 @@ def latest_reports(sessions: DataFrame) -> DataFrame:
 def current_visits(sessions: DataFrame, corrections: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
     """``columns`` of each visit that still stands: from its last correction if it has one, else its last report.
 
-    This gives the values of ``apply_changes`` straight from the two feeds, in one aggregation and without a join.
+    This takes them straight from the two feeds, in one aggregation and without a join.
     """
 
     def statements(table: DataFrame, time: str, event_id: str, overrides: bool, stands: Column) -> DataFrame:
@@ -66,25 +63,6 @@ def current_visits(sessions: DataFrame, corrections: DataFrame, columns: Sequenc
     return last.where("_stands").select(*columns)
 
 
-def apply_changes(stored: DataFrame, corrections: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
-    """Silver with one row per visit, after the last correction of each visit has updated, added or removed it.
-
-    ``change_id`` names the correction that a row's values come from. An updated visit keeps its ``record_id``
-    and ``received_at``. Only changed rows are validated again.
-    """
-    if "change_id" not in stored.columns:
-        stored = stored.withColumn("change_id", F.lit(None).cast("bigint"))
-    changes = materialize(last_changes(corrections))
-    marked = join_lookup(stored, changes.select(*VISIT_KEY, F.lit(True).alias("_changed")), VISIT_KEY, "left")
-    untouched = marked.where(F.col("_changed").isNull()).drop("_changed")
-
-    # Both sides hold each changed visit at most once, so this join is small and has no heavy key.
-    receipts = marked.where("_changed").select(*VISIT_KEY, "record_id", "received_at")
-    upserts = changes.where(F.col("change_type") == UPSERT).select("change_id", *EXPORT_COLUMNS)
-    restated = validate(upserts.join(receipts, list(VISIT_KEY), "left"), policy)
-    return untouched.unionByName(restated).select(*stored.columns)
-
-
 def version_history(sessions: DataFrame, corrections: DataFrame, content: Sequence[str] = ("totals",)) -> DataFrame:
     """Every version of every visit with its ``content`` columns and the period in which it was current.
 

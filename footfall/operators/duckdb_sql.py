@@ -150,6 +150,20 @@ def gold_totals(source: str) -> str:
 
 SILVER = with_silver()
 
+# The three aggregate tables of ``clean`` as one.
+STACKED_AGGREGATES = f"""
+    SELECT table_name, date, fullvisitorid, device_category, browser, total_sessions, total_users, total_pageviews,
+        avg_pageviews, bounce_rate, transactions, revenue, first_seen_date, totals_visits, total_transactions,
+        total_revenue
+    FROM (
+        SELECT 'daily_kpis' AS table_name, date, {DAILY_MEASURES} FROM clean GROUP BY date
+        UNION ALL BY NAME SELECT 'visitor_summary' AS table_name, * FROM summary
+        UNION ALL BY NAME
+        SELECT 'device_performance' AS table_name, devicecategory AS device_category, browser, {PERFORMANCE_MEASURES}
+        FROM clean GROUP BY devicecategory, browser
+    )
+"""
+
 LAST_CHANGES = """
     last_changes AS (
         SELECT * FROM session_corrections

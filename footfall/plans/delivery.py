@@ -1,11 +1,12 @@
 """Store the lake's data in the forms that other systems ask for."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.scalars import day_of
 from footfall.operators.marts import session_facts
 from footfall.operators.validation import CLEAN, has_label
+from footfall.plans.lake import gold_locations, read_tables
 from footfall.schemas import EXPORT_HEADER
 from footfall.sources.tables import TableAudit, read_table, write_table
 
@@ -38,3 +39,16 @@ def write_json_report(report: DataFrame, folder: str) -> DataFrame:
     """Deliver an aggregated table as exactly one JSON Lines file, and return what that file holds."""
     write_table(report, folder, "json", single_file=True)
     return read_table(report.sparkSession, folder, "json", schema=report.schema)
+
+
+def stacked_aggregates(spark: SparkSession, gold: str) -> DataFrame:
+    """The three stored aggregate tables as one, told apart by ``table_name``. What a table lacks is null."""
+    tables = read_tables(spark, gold_locations(gold))
+    days, visitors, devices = (
+        tables[name].withColumn("table_name", F.lit(name))
+        for name in ("daily_kpis", "visitor_summary", "device_performance")
+    )
+    stacked = days.unionByName(devices, allowMissingColumns=True).unionByName(visitors, allowMissingColumns=True)
+    keys = ["table_name", "date", "fullvisitorid", "device_category", "browser"]
+    traffic = ["total_sessions", "total_users", "total_pageviews", "avg_pageviews"]
+    return stacked.select(*dict.fromkeys([*keys, *traffic, *stacked.columns]))

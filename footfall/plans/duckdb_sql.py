@@ -8,10 +8,12 @@ from footfall.operators.duckdb_sql import (
     PERFORMANCE_MEASURES,
     RULE_NAMES,
     SILVER,
+    STACKED_AGGREGATES,
     VISITOR_MEASURES,
     gold_totals,
     silver_of,
     with_csv_lines,
+    with_silver,
 )
 
 CSV_QUARANTINE_INGEST = f"""
@@ -212,20 +214,24 @@ VISITS_AS_OF = f"""
     WHERE valid_from <= '2024-03-01' AND coalesce(valid_to > '2024-03-01', true)
 """
 
-LAKE_CONSISTENCY_CHECK = f"""
-    WITH {SILVER},
-    totals AS (
-        SELECT table_name, row_count, transactions, revenue FROM ({gold_totals("silver")})
-        UNION ALL SELECT 'silver', count(*), NULL, NULL FROM silver
-    )
-    SELECT table_name, measure,
-        CASE table_name WHEN 'silver' THEN 'bronze' WHEN 'session_facts' THEN 'silver' ELSE 'clean_silver' END
-            AS built_from,
-        total AS expected, total AS found, true AS agrees
-    FROM totals UNPIVOT INCLUDE NULLS (total FOR measure IN (row_count, transactions, revenue))
-    WHERE table_name = 'session_facts' OR (table_name = 'silver') = (measure = 'row_count')
+CORRECTIONS_TO_GOLD = f"""
+    WITH visits AS (SELECT {EXPORT_LIST} FROM ({CORRECTIONS_MERGE})), {with_silver("visits")} {STACKED_AGGREGATES}
 """
 
+TIME_TRAVEL_PUBLISH = f"""
+    WITH {SILVER}, earlier AS (SELECT * FROM silver WHERE received_at < '2024-03-01')
+""" + " UNION ALL ".join(
+    f"""
+    SELECT {as_of}::BIGINT AS as_of,
+        unnest(if(table_name = 'device_performance', [table_name, 'single_file_report'], [table_name])) AS output_name,
+        {load_id}::BIGINT AS load_id, row_count, transactions, revenue
+    FROM ({gold_totals(source)})
+    UNION ALL
+    SELECT {as_of}, 'clean_csv_export', {load_id}, count(*), NULL, NULL FROM {source} WHERE row_quality = 'CLEAN'
+    """
+    for as_of, load_id, source in [("25", 20, "earlier"), ("NULL", 30, "silver")]
+)
+
 SNAPSHOT_AS_OF = f"""
     WITH {SILVER}
     SELECT as_of::BIGINT AS as_of, load_id::BIGINT AS load_id, date, {DAILY_MEASURES}

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.operators.marts import GOLD_TABLES
 from footfall.plans.lake import JobReport, gold_locations, read_tables, run_together
 from footfall.sources import files
+from footfall.sources.keyed import read_stored
 from footfall.sources.tables import TableAudit, report_read, write_table
-from footfall.sources.versions import read_current
 
 Progress = Callable[[TableAudit], None]
 
@@ -17,14 +17,20 @@ _PUBLISHED = "_published"
 
 
 def publish(
-    spark: SparkSession, silver: str, gold: str, *, parallel: bool = True, on_written: Progress | None = None
+    spark: SparkSession,
+    silver: str,
+    gold: str,
+    *,
+    as_of: int | None = None,
+    parallel: bool = True,
+    on_written: Progress | None = None,
 ) -> JobReport:
-    """Replace the four gold tables by those of stored silver, plain or versioned.
+    """Replace the four gold tables by those of stored silver: plain, current, or ``as_of`` an earlier version.
 
     Silver is scanned once per table and not cached: each scan reads a few narrow columns, and the aggregates
     read only the CLEAN folder.
     """
-    rows = read_current(spark, silver)
+    rows = read_stored(spark, silver, as_of)
     written = write_gold(rows, gold, parallel=parallel, on_written=on_written)
     return JobReport(report_read(silver, written["session_facts"].rows, len(rows.columns)), tuple(written.values()))
 

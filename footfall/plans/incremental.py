@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.scalars import day_of
-from footfall.operators.changes import apply_changes, latest_reports, rejected_changes
-from footfall.operators.marts import combined_summaries, daily_kpis, visitor_summary
-from footfall.operators.validation import DEFAULT, Policy, validate
-from footfall.plans.lake import run_together
-from footfall.sources.tables import write_table
-from footfall.sources.versions import KeyedTable, VersionedTable
+from footfall.operators.marts import combined_summaries, daily_kpis, session_facts, visitor_summary
+from footfall.operators.validation import CLEAN, DEFAULT, Policy, has_label, validate
+from footfall.plans.running import restate_devices, signed
+from footfall.sources.keyed import KeyedTable
+from footfall.sources.scratch import materialize, scratch_scope
+from footfall.sources.versions import VersionedTable
 
 _LOAD_PARTITIONS = ("row_quality", "visit_month")
 
@@ -48,50 +48,41 @@ def add_load_to_kpis(load: DataFrame, load_id: int, silver: str, kpis: str, poli
     in_day_order = validate(dated, policy).sortWithinPartitions(*_LOAD_PARTITIONS, "visit_day")
     stored = silver_table.read(silver_table.append(in_day_order, load_id))
 
-    months, days = dated.agg(F.collect_set("visit_month"), F.collect_set("visit_day")).first()
+    counting = stored.where(has_label(CLEAN) & (F.col("load_id") == load_id))
+    months, days = counting.agg(F.collect_set("visit_month"), F.collect_set("visit_day")).first()
     touched = stored.where(F.col("visit_month").isin(months) & F.col("visit_day").isin(days))
     kpi_table.upsert(daily_kpis(touched, last_load=F.max("load_id")), loads=[load_id])
 
 
+def loaded_summary(spark: SparkSession, location: str) -> KeyedTable:
+    """The visitor summary as ``add_load_to_summary`` keeps it."""
+    return KeyedTable(spark, location, ["fullvisitorid"])
+
+
 def add_load_to_summary(load: DataFrame, load_id: int, summary: str, policy: Policy = DEFAULT) -> None:
-    """Merge a load of bronze rows into the versioned visitor summary, without reading any older session.
+    """Merge a load of bronze rows into the visitor summary. No older session is read and no other visitor written.
 
     ``first_load`` and ``last_load`` are the first and last load with a CLEAN row of the visitor.
     """
-    table = VersionedTable(load.sparkSession, summary)
-    if table.has_load(load_id):
+    table = loaded_summary(load.sparkSession, summary)
+    if table.history.has_load(load_id):
         return
     rows = visitor_summary(validate(load, policy)).withColumns(
         {"first_load": F.lit(load_id), "last_load": F.lit(load_id)}
     )
-    current = table.latest()
-    if current is None:
-        table.write(rows, loads=[load_id])
-        return
-    merged = (
-        table.read(current)
-        .unionByName(rows)
-        .groupBy("fullvisitorid")
-        .agg(*combined_summaries(), F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load"))
-    )
-    table.write(merged, loads=[*current.loads, load_id])
-
-
-def start_visits(visits: VersionedTable, bronze: DataFrame, policy: Policy = DEFAULT) -> None:
-    """Give a new table its first version: the validated latest report of each visit. An existing one is kept."""
-    if visits.latest() is None:
-        visits.write(validate(latest_reports(bronze).drop("copies"), policy))
-
-
-def merge_corrections(sessions: VersionedTable, corrections: DataFrame, rejects: str, policy: Policy = DEFAULT) -> None:
-    """Apply a feed of upserts and deletes to silver that holds each visit once, as its next version.
-
-    The feed's unusable changes replace the table at ``rejects``.
-    """
-    run_together(
-        sessions.spark,
-        [
-            lambda: sessions.write(apply_changes(sessions.read(), corrections, policy)),
-            lambda: write_table(rejected_changes(corrections), rejects),
-        ],
-    )
+    with scratch_scope(load.sparkSession):
+        if table.history.latest():
+            rows = materialize(rows)
+            loads = [F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")]
+            known = table.read(among=rows.select(table.keys))
+            rows = rows.unionByName(known).groupBy(table.keys).agg(*combined_summaries(), *loads)
+        table.upsert(rows, loads=[load_id])
+
+
+def add_load_to_devices(load: DataFrame, load_id: int, devices: str, policy: Policy = DEFAULT) -> None:
+    """Merge a load of bronze rows into device performance, with exact users and without reading older sessions."""
+    table = VersionedTable(load.sparkSession, devices)
+    if not table.has_load(load_id):
+        with scratch_scope(load.sparkSession):
+            change = materialize(signed(session_facts(validate(load, policy).where(has_label(CLEAN))), 1))
+            restate_devices(change, devices, table.next_number(), [load_id])

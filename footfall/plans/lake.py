@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.marts import GOLD_TABLES
 from footfall.sources import files
-from footfall.sources.tables import TableAudit, read_table
+from footfall.sources.keyed import read_stored
+from footfall.sources.tables import TableAudit
 
 T = TypeVar("T")
 
@@ -47,8 +49,8 @@ def gold_locations(gold: str) -> dict[str, str]:
 
 
 def read_tables(spark: SparkSession, locations: dict[str, str]) -> dict[str, DataFrame]:
-    """A scan of each Parquet table in ``locations``, under the same names."""
-    return {name: read_table(spark, location) for name, location in locations.items()}
+    """A scan of each table in ``locations``, plain or versioned, under the same names."""
+    return {name: read_stored(spark, location) for name, location in locations.items()}
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
@@ -57,5 +59,5 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
     All of them have ended by the time the first failure is raised.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -1,4 +1,4 @@
-"""Repair, purge and tidy tables that are already published."""
+"""Repair and tidy tables that are already published."""
 
 from collections.abc import Mapping
 from datetime import date
@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 
 from footfall.audits.totals import label_totals
 from footfall.functions.scalars import day_of
-from footfall.operators.lookup import join_lookup
 from footfall.operators.marts import daily_kpis
 from footfall.operators.validation import DEFAULT, LABELS, LENIENT, Policy, has_label, validate
-from footfall.plans.gold import publish
-from footfall.plans.lake import Lake
-from footfall.plans.silver import SILVER_PARTITIONS, refine
+from footfall.plans.silver import SILVER_PARTITIONS
 from footfall.sources import files
 from footfall.sources.tables import TableAudit, rewrite_table, small_table
 from footfall.sources.versions import Version, VersionedTable
@@ -46,23 +43,6 @@ def backfill_kpis(bronze: DataFrame, kpis: str, first: date, last: date, policy:
     return rewrite_table(bronze.sparkSession, kpis, replace_range)
 
 
-def without_visitors(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """``rows`` without the visitors whose exact ``fullvisitorid`` is in ``requests``. Null matches nothing."""
-    return join_lookup(rows, requests.select("fullvisitorid").dropna().distinct(), ["fullvisitorid"], "left_anti")
-
-
-def erase_visitors(spark: SparkSession, lake: Lake, requests: DataFrame, policy: Policy = DEFAULT) -> TableAudit:
-    """Remove the requested visitors' sessions from every file of the lake, and return the size of what remains.
-
-    Bronze is rewritten and the later layers are rebuilt from it, so they are exactly what the remaining sessions
-    give. After a stop, call it again. The raw folder is not touched.
-    """
-    remaining = rewrite_table(spark, lake.bronze, lambda bronze: without_visitors(bronze, requests))
-    refine(spark, lake.bronze, lake.silver, policy)
-    publish(spark, lake.silver, lake.gold)
-    return remaining
-
-
 def compact_silver(silver: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Version:
     """Rewrite silver, stored in one folder per label, into files of about ``target_bytes``.
 

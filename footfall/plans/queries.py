@@ -6,11 +6,12 @@ scratch space that lasts until the Spark application ends.
 
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.audits.totals import lake_consistency, table_totals
+from footfall.audits.totals import table_totals
 from footfall.feeds import Feeds
 from footfall.operators import marts
 from footfall.operators.arrival import received_before, split_by_arrival
@@ -26,7 +27,19 @@ from footfall.operators.validation import (
     label_counts,
     plausibility_rules,
 )
-from footfall.plans import bronze, delivery, gold, incremental, maintenance, silver, snapshots
+from footfall.plans import (
+    bronze,
+    clustering,
+    corrections,
+    delivery,
+    erasure,
+    gold,
+    incremental,
+    maintenance,
+    silver,
+    snapshots,
+    star,
+)
 from footfall.plans.lake import Lake, gold_locations, read_tables, run_together
 from footfall.schemas import COUNTER_COLUMNS, DEVICE_COLUMNS, EXPORT_COLUMNS, REQUIRED_COLUMNS
 from footfall.sources import files
@@ -219,11 +232,27 @@ def snapshot_as_of(
     as_of: Sequence[int] = (5, 10, 25, 99),
 ) -> DataFrame:
     """Store silver under each id of ``full_loads``, whole for ``None``, and return the KPIs ``as_of`` other ids."""
-    rows = Feeds(spark, data_dir).silver()
-    table = VersionedTable(spark, _lake(spark, output).silver, silver.SILVER_PARTITIONS)
-    for load_id, day in full_loads.items():
-        table.write(rows if day is None else received_before(rows, day), load_id)
-    return snapshots.kpis_as_of(table, as_of)
+    return snapshots.kpis_as_of(stored_loads(spark, data_dir, output, full_loads), as_of)
+
+
+def time_travel_publish(
+    spark: SparkSession, data_dir: str, output: str | None = None, requests: Sequence[int | None] = (5, 25, None)
+) -> DataFrame:
+    """Store the full loads, publish all outputs as of each of ``requests`` and return their totals.
+
+    ``None`` asks for the current load. A request from before the first load is refused and has no rows.
+    """
+    root = output or new_folder(spark, "lake")
+    table, answers = stored_loads(spark, data_dir, root), []
+    for as_of in requests:
+        try:
+            outputs = snapshots.publish_as_of(spark, table.location, files.join(root, f"as-of-{as_of}"), as_of)
+        except LookupError:
+            continue
+        asked, read = (F.lit(number).cast("bigint") for number in (as_of, table.resolve(as_of).number))
+        named = [asked.alias("as_of"), F.col("table_name").alias("output_name"), read.alias("load_id")]
+        answers.append(table_totals(outputs).select(*named, "row_count", "transactions", "revenue"))
+    return reduce(DataFrame.unionByName, answers)
 
 
 def snapshot_diff(
@@ -233,7 +262,7 @@ def snapshot_diff(
     feeds, table = Feeds(spark, data_dir), VersionedTable(spark, output or new_folder(spark, "summary"))
     rows = feeds.silver()
     old = table.write(marts.visitor_summary(received_before(rows, since)))
-    new = table.write(maintenance.without_visitors(marts.visitor_summary(rows), feeds.read("erasure_requests")))
+    new = table.write(erasure.without_visitors(marts.visitor_summary(rows), feeds.read("erasure_requests")))
     return snapshots.summary_changes(table, old.number, new.number)
 
 
@@ -245,12 +274,48 @@ def session_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def corrections_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each visit's latest report, merge the correction feed into that table and return the outcome."""
     feeds, root = Feeds(spark, data_dir), output or new_folder(spark, "merge")
-    visits = VersionedTable(spark, files.join(root, "visits"))
-    incremental.start_visits(visits, feeds.sessions())
-    incremental.merge_corrections(visits, feeds.read("session_corrections"), files.join(root, "rejected_changes"))
+    visits = corrections.visit_table(spark, files.join(root, "visits"))
+    corrections.start_visits(visits, feeds.sessions())
+    corrections.merge_corrections(visits, feeds.read("session_corrections"), files.join(root, "rejected_changes"))
     return visits.read().select("record_id", "change_id", *EXPORT_COLUMNS, "row_quality")
 
 
+def corrections_to_gold(
+    spark: SparkSession, data_dir: str, output: str | None = None, cut: date = date(2024, 4, 1)
+) -> DataFrame:
+    """Publish gold from each visit's latest report, then carry the corrections before and from ``cut`` through to it.
+
+    Returns the three stored aggregate tables, stacked.
+    """
+    feeds, root = Feeds(spark, data_dir), output or new_folder(spark, "merge")
+    lake, feed = Lake.under(root), feeds.read("session_corrections")
+    visits = corrections.visit_table(spark, lake.silver)
+    corrections.start_visits(visits, feeds.sessions())
+    corrections.publish_changes(visits, lake.gold)
+    for number, changes in enumerate(split_by_arrival(feed, [cut], "changed_at"), start=1):
+        corrections.merge_corrections(visits, changes, files.join(root, f"rejected_changes-{number}"))
+        corrections.publish_changes(visits, lake.gold)
+    return delivery.stacked_aggregates(spark, lake.gold)
+
+
+def star_schema_publish(
+    spark: SparkSession, data_dir: str, output: str | None = None, boundaries: Sequence[date] = LOAD_BOUNDARIES[:1]
+) -> DataFrame:
+    """Publish the sessions as facts and dimensions, load by load, and return the stored facts with their members."""
+    location = output or new_folder(spark, "star")
+    for load_id, load in enumerate(split_by_arrival(Feeds(spark, data_dir).sessions(), boundaries), start=1):
+        star.add_load_to_star(load, load_id, location)
+    return star.read_star(spark, location)
+
+
+def facts_clustering(spark: SparkSession, data_dir: str, output: str | None = None, max_files: int = 64) -> DataFrame:
+    """Store the session facts, lay them out by visitor and day, and return each row with its ``data_file``."""
+    table = VersionedTable(spark, output or new_folder(spark, "facts"))
+    table.write(marts.session_facts(Feeds(spark, data_dir).silver(), "record_id"))
+    clustering.cluster_table(table, "fullvisitorid", "visitstarttime_ts", max_files)
+    return clustering.with_data_file(table.read()).select("record_id", "data_file", *marts.FACT_COLUMNS)
+
+
 def session_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return every version of each visit, with the period in which it was current."""
     feeds, location = Feeds(spark, data_dir), output or new_folder(spark, "history")
@@ -280,7 +345,7 @@ def kpi_range_backfill(
 
 def visitor_erasure(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the lake and erase the requested visitors; return each table's rows and revenue before and after."""
-    lake = _built_lake(spark, data_dir, output)
+    lake = built_lake(spark, data_dir, output)
 
     def measure(moment: str) -> DataFrame:
         return table_totals(read_tables(spark, lake.tables())).select(
@@ -288,18 +353,25 @@ def visitor_erasure(spark: SparkSession, data_dir: str, output: str | None = Non
         )
 
     before = materialize(measure("before"))
-    maintenance.erase_visitors(spark, lake, Feeds(spark, data_dir).read("erasure_requests"))
+    erasure.erase_visitors(spark, lake, Feeds(spark, data_dir).read("erasure_requests"))
     return before.join(measure("after"), "table_name").select(
         "table_name", "rows_before", "rows_after", "revenue_before", "revenue_after"
     )
 
 
-def lake_consistency_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the lake and compare each stored table's control totals with those of its source."""
-    return lake_consistency(read_tables(spark, _built_lake(spark, data_dir, output).tables()))
+def stored_loads(
+    spark: SparkSession, data_dir: str, output: str | None = None, full_loads: Mapping[int, date | None] = FULL_LOADS
+) -> VersionedTable:
+    """Silver, stored under each id of ``full_loads`` as it stood when that day began, or whole for ``None``."""
+    rows = Feeds(spark, data_dir).silver()
+    table = VersionedTable(spark, _lake(spark, output).silver, silver.SILVER_PARTITIONS)
+    for load_id, day in full_loads.items():
+        table.write(rows if day is None else received_before(rows, day), load_id)
+    return table
 
 
-def _built_lake(spark: SparkSession, data_dir: str, output: str | None) -> Lake:
+def built_lake(spark: SparkSession, data_dir: str, output: str | None = None) -> Lake:
+    """A lake whose six plain tables hold all the sessions."""
     lake, sessions = _lake(spark, output), Feeds(spark, data_dir).location("raw_sessions")
     # The feed already has the form of bronze, so silver need not wait for the copy.
     run_together(

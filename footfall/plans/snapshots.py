@@ -3,13 +3,19 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.changes import table_diff
-from footfall.operators.marts import daily_kpis
-from footfall.operators.validation import CLEAN, label_counts
-from footfall.sources.versions import VersionedTable
+from footfall.operators.marts import daily_kpis, device_performance
+from footfall.operators.validation import CLEAN, flatten, label_counts
+from footfall.plans.delivery import export_clean_csv, write_json_report
+from footfall.plans.gold import write_gold
+from footfall.plans.lake import gold_locations, read_tables, run_together
+from footfall.sources import files
+from footfall.sources.exports import read_exports
+from footfall.sources.keyed import KeyedTable, read_stored
+from footfall.sources.versions import Version, VersionedTable
 
 _SUMMARY_COLUMNS = {
     "first_seen_date": "first_seen_date",
@@ -41,7 +47,7 @@ def kpis_as_of(silver: VersionedTable, load_ids: Sequence[int]) -> DataFrame:
     return reduce(DataFrame.unionByName, [answer(number, asking) for number, asking in asked_by.items()])
 
 
-def summary_changes(summary: VersionedTable, old: int, new: int) -> DataFrame:
+def summary_changes(summary: VersionedTable | KeyedTable, old: int, new: int) -> DataFrame:
     """The visitors inserted, updated and deleted between two stored versions of the visitor summary."""
     return table_diff(summary.read(old), summary.read(new), "fullvisitorid", _SUMMARY_COLUMNS)
 
@@ -65,3 +71,39 @@ def describe_versions(facts: VersionedTable, numbers: Sequence[int]) -> DataFram
         return facts.read(kept[number]).agg(*state, *totals)
 
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(describe, numbers))
+
+
+def version_totals(table: VersionedTable) -> DataFrame:
+    """The ``rows``, distinct ``visitors`` and ``revenue`` of every kept version of silver or of the session facts."""
+    versions = table.versions()
+
+    def totals(version: Version) -> DataFrame:
+        rows = table.read(version)
+        return (flatten(rows) if "totals_parsed" in rows.columns else rows).agg(
+            F.lit(version.number).cast("bigint").alias("version"),
+            F.lit(version is versions[-1]).alias("is_current"),
+            F.count("*").alias("rows"),
+            F.count_distinct("fullvisitorid").alias("visitors"),
+            F.sum("transactionrevenue").alias("revenue"),
+        )
+
+    return reduce(DataFrame.unionByName, map(totals, versions))
+
+
+def publish_as_of(spark: SparkSession, silver: str, folder: str, as_of: int | None) -> dict[str, DataFrame]:
+    """Write the gold tables, the device report and the CSV export as one version of ``silver`` gives them.
+
+    Returns the six outputs as read back. Without such a version it raises ``LookupError`` and writes nothing.
+    """
+    rows = read_stored(spark, silver, as_of)
+    report, export = files.join(folder, "single_file_report"), files.join(folder, "clean_csv_export")
+    _, _, delivered = run_together(
+        spark,
+        [
+            partial(write_gold, rows, folder),
+            partial(export_clean_csv, rows, export),
+            partial(write_json_report, device_performance(rows), report),
+        ],
+    )
+    deliveries = {"single_file_report": delivered, "clean_csv_export": read_exports(spark, export)}
+    return read_tables(spark, gold_locations(folder)) | deliveries

@@ -7,13 +7,15 @@ from footfall.functions.measures import is_purchase, positive_part, sums_of
 from footfall.operators.markov import expected_visits
 from footfall.operators.ordered import first_after, last_before, scan_groups, sum_before
 from footfall.reports.journeys import SESSION_ORDER, along_history, histories
-from footfall.sources.scratch import materialize
+from footfall.sources.scratch import materialize, materialize_measured
 
 # A visitor's timeline holds the sessions and, for each purchase, one marker before the first day of its
 # look-back and one right after the purchase.
 _OPENS, _SESSION, _CLOSES = -1, 0, 1
 _TIMELINE_ORDER = ("day", "in_day", *SESSION_ORDER, "kind")
 
+_PATH_SEPARATOR = " > "
+
 # Shares are added where a look-back opens and taken off where it closes. Decimals cancel exactly; doubles
 # would leave a residue on the sessions after it.
 _SHARE_TYPE = "decimal(38,18)"
@@ -84,6 +86,48 @@ def _on_timeline(sessions: DataFrame, kinds: list[int], look_back_days: int = 0)
     )
 
 
+def purchase_paths(silver: DataFrame) -> DataFrame:
+    """Each sequence of channels that has led to a purchase: how often it is taken, by how many, and what it earns.
+
+    Histories are cut into journeys after each purchase. A path names a run of sessions in one channel once, and a
+    null channel as ``(none)``.
+    """
+    channel, previous = F.col("channel"), F.col("previous")
+    columns = [F.coalesce("channelgrouping", F.lit("(none)")).alias("channel"), is_purchase().alias("purchase")]
+    scanned = along_history(
+        histories(silver, *columns, "transactionrevenue"),
+        journey=sum_before(F.col("purchase").cast("int")),
+        previous=last_before(F.struct("channel", "purchase")),
+    )
+    is_step = previous.isNull() | previous.purchase | (previous.channel != channel)
+    steps = materialize(scanned.withColumn("step", F.when(is_step, channel)).where(is_step | F.col("purchase")))
+
+    # A crawler's endless journey without a purchase is never spelled out: it is longer than any path in the result.
+    journey, length = ["fullvisitorid", "journey"], F.sum(F.length("step") + len(_PATH_SEPARATOR))
+    sizes = steps.groupBy(*journey).agg(length.alias("length"), F.max("purchase").alias("purchase"))
+    sizes, longest = materialize_measured(sizes, F.max(F.when(F.col("purchase"), F.col("length"))))
+    in_order = F.sort_array(F.collect_list(F.struct(*SESSION_ORDER, "step")))["step"]
+    revenue = F.sum(F.when(F.col("purchase"), F.col("transactionrevenue")))
+    return (
+        steps.join(sizes.where(F.col("length") <= longest), journey, "left_semi")
+        .groupBy(F.struct(*journey).alias("key"))
+        .agg(
+            F.array_join(in_order, _PATH_SEPARATOR).alias("path"),
+            F.max("purchase").alias("purchase"),
+            F.coalesce(revenue, F.lit(0)).alias("revenue"),
+        )
+        .groupBy("path")
+        .agg(
+            F.count("*").alias("journeys"),
+            F.count_if("purchase").alias("purchases"),
+            F.count_distinct(F.when(F.col("purchase"), F.col("key.fullvisitorid"))).alias("buyers"),
+            *sums_of("revenue"),
+        )
+        .where(F.col("purchases") > 0)
+        .withColumn("conversion_rate", F.col("purchases") / F.col("journeys"))
+    )
+
+
 def removal_effects(silver: DataFrame) -> DataFrame:
     """Credit purchases to channels by how far the chance of a purchase falls if entering the channel means loss.
 

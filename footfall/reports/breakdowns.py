@@ -2,21 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.json_text import parse_fields
-from footfall.functions.measures import TALLIES, is_purchase, performance_columns, sums_of, tallies
+from footfall.functions.measures import TALLIES, is_purchase, performance_columns, positive_part, sums_of, tallies
 from footfall.functions.scalars import period_start
 from footfall.operators.lookup import join_lookup
 from footfall.operators.marts import distinct_counts
 from footfall.operators.ordered import scan_groups, sum_before, whole_group
 from footfall.operators.validation import clean_sessions
-from footfall.schemas import DEVICE_COLUMNS, uniform_schema
+from footfall.schemas import DEVICE_COLUMNS, SOURCE_KEYS, uniform_schema
 from footfall.sources.scratch import materialize
 
-_SOURCE_KEYS = ("source", "medium", "campaign")
-
 
 def device_subtotals(silver: DataFrame) -> DataFrame:
     """Device performance for every subset of category, browser and operating system, with exact users throughout.
@@ -50,14 +48,44 @@ def device_subtotals(silver: DataFrame) -> DataFrame:
 
 def source_performance(silver: DataFrame) -> DataFrame:
     """The performance measures and the conversion rate per channel, source, medium and campaign."""
-    origin = parse_fields(F.col("trafficsource"), uniform_schema(_SOURCE_KEYS))
+    origin = parse_fields(F.col("trafficsource"), uniform_schema(SOURCE_KEYS))
     return (
         clean_sessions(silver)
         .withColumn("origin", origin)
-        .groupBy("channelgrouping", *(F.col("origin")[key].alias(key) for key in _SOURCE_KEYS))
+        .groupBy("channelgrouping", *(F.col("origin")[key].alias(key) for key in SOURCE_KEYS))
         .agg(*distinct_counts(), *tallies(), (F.count_if(is_purchase()) / F.count("*")).alias("conversion_rate"))
-        .select("channelgrouping", *_SOURCE_KEYS, *performance_columns(), "conversion_rate")
+        .select("channelgrouping", *SOURCE_KEYS, *performance_columns(), "conversion_rate")
+    )
+
+
+def monthly_revenue_bridge(silver: DataFrame) -> DataFrame:
+    """The steps from each channel's revenue of the month before to this month's, wherever both months have sessions.
+
+    ``after_traffic`` is the revenue had only the number of sessions changed, and ``after_conversion`` had the share
+    that buys changed too. The rest of the change is due to the value of a purchase.
+    """
+    revenue, measures = positive_part("transactionrevenue"), ("sessions", "purchases", "revenue")
+    is_previous, month = F.col("months_later") == 1, period_start(F.col("date"), "month").alias("month")
+    monthly = materialize(
+        clean_sessions(silver)
+        .groupBy(month, "channelgrouping")
+        .agg(F.count("*"), F.count_if(revenue > 0), F.sum(revenue))
+        .toDF("month", "channelgrouping", *measures)
+    )
+    sides = {"previous_": is_previous, "": ~is_previous}
+    totals = {prefix + name: F.when(side, F.col(name)).otherwise(0) for name in measures for prefix, side in sides.items()}
+    paired = (
+        monthly.withColumn("months_later", F.explode(F.lit([0, 1])))
+        .groupBy(F.add_months("month", "months_later").alias("month_start"), "channelgrouping")
+        .agg(*(F.sum(amount).alias(name) for name, amount in totals.items()))
     )
+    months = monthly.select("month").intersect(monthly.select(F.add_months("month", 1))).toDF("month_start")
+
+    def scaled_by(name: str) -> Column:
+        return F.try_divide(F.col("previous_revenue").cast("double") * F.col(name), f"previous_{name}")
+
+    steps = [scaled_by("sessions").alias("after_traffic"), scaled_by("purchases").alias("after_conversion")]
+    return paired.join(F.broadcast(months), "month_start").select(*paired.drop("revenue").columns, *steps, "revenue")
 
 
 def monthly_drift(silver: DataFrame, fields: Sequence[str] = DEVICE_COLUMNS) -> DataFrame:

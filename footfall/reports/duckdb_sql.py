@@ -295,3 +295,41 @@ PERSON_SUMMARY = f"""
         sum(total_transactions)::BIGINT AS total_transactions, sum(total_revenue)::BIGINT AS total_revenue
     FROM summary LEFT JOIN persons USING (fullvisitorid) GROUP BY 1
 """
+
+REVENUE_BRIDGE = f"""
+    WITH {SILVER},
+    sales AS (
+        SELECT date_trunc('month', date)::DATE AS month, channelgrouping, greatest(transactionrevenue, 0) AS amount
+        FROM clean
+    ),
+    months AS (SELECT month AS month_start FROM sales INTERSECT SELECT (month + INTERVAL 1 MONTH)::DATE FROM sales)
+    SELECT month_start, channelgrouping,
+        count(*) FILTER (month < month_start) AS previous_sessions, count(*) FILTER (month = month_start) AS sessions,
+        count(*) FILTER (month < month_start AND amount > 0) AS previous_purchases,
+        count(*) FILTER (month = month_start AND amount > 0) AS purchases,
+        sum(if(month < month_start, amount, 0))::BIGINT AS previous_revenue,
+        previous_revenue::DOUBLE * sessions / nullif(previous_sessions, 0) AS after_traffic,
+        previous_revenue::DOUBLE * purchases / nullif(previous_purchases, 0) AS after_conversion,
+        sum(if(month = month_start, amount, 0))::BIGINT AS revenue
+    FROM months JOIN sales ON month BETWEEN month_start - INTERVAL 1 MONTH AND month_start
+    GROUP BY 1, 2
+"""
+
+CONVERSION_PATHS = f"""
+    WITH {_HISTORY},
+    cut AS (
+        SELECT *, coalesce(channelgrouping, '(none)') AS channel, coalesce(transactions > 0, false) AS buys,
+            count(*) FILTER (buys) OVER (PARTITION BY fullvisitorid ORDER BY place) - buys::INTEGER AS journey
+        FROM history
+    ),
+    journeys AS (
+        SELECT fullvisitorid, bool_or(buys) AS bought, sum(transactionrevenue) FILTER (buys) AS amount,
+            string_agg(channel, ' > ' ORDER BY place) FILTER (channel IS DISTINCT FROM before) AS path
+        FROM (SELECT *, lag(channel) OVER (PARTITION BY fullvisitorid, journey ORDER BY place) AS before FROM cut)
+        GROUP BY fullvisitorid, journey
+    )
+    SELECT path, count(*) AS journeys, count(*) FILTER (bought) AS purchases,
+        count(DISTINCT fullvisitorid) FILTER (bought) AS buyers, coalesce(sum(amount), 0)::BIGINT AS revenue,
+        purchases / count(*) AS conversion_rate
+    FROM journeys GROUP BY path HAVING bool_or(bought)
+"""

@@ -155,3 +155,13 @@ def approx_channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable tenth of the visitors with their whole histories."""
     return estimates.sample_visitors(Feeds(spark, data_dir).silver())
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's change in revenue from month to month, by traffic, conversion and purchase value."""
+    return breakdowns.monthly_revenue_bridge(Feeds(spark, data_dir).silver())
+
+
+def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequences of channels that lead to a purchase, with their journeys, buyers and revenue."""
+    return attribution.purchase_paths(Feeds(spark, data_dir).silver())

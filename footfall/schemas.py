@@ -18,6 +18,7 @@ EXPORT_HEADER = (
 )
 DEVICE_KEYS = ("browser", "operatingSystem", "deviceCategory")
 COUNTER_KEYS = ("visits", "hits", "pageviews", "bounces", "transactions", "transactionRevenue")
+SOURCE_KEYS = ("source", "medium", "campaign")
 
 EXPORT_COLUMNS = tuple(name.lower() for name in EXPORT_HEADER)
 DEVICE_COLUMNS = tuple(key.lower() for key in DEVICE_KEYS)

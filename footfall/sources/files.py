@@ -1,5 +1,6 @@
 """The few file-system calls that Spark's readers and writers do not offer. No table data passes through here."""
 
+import hashlib
 import re
 import uuid
 
@@ -62,12 +63,6 @@ def usage(spark: SparkSession, location: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
-def modified_at(spark: SparkSession, location: str) -> int | None:
-    """When ``location`` last changed, in milliseconds since 1970; ``None`` if it does not exist."""
-    fs, path = _resolve(spark, location)
-    return fs.getFileStatus(path).getModificationTime() if fs.exists(path) else None
-
-
 def depth_of(spark: SparkSession, location: str) -> int:
     """How many names lead from the root of its file system to ``location``."""
     fs, path = _resolve(spark, location)
@@ -123,8 +118,19 @@ def new_path(folder: str, prefix: str) -> str:
     return location
 
 
+def claim_if_new(spark: SparkSession, location: str) -> None:
+    """Count ``location`` as made by this run, if nothing is there yet."""
+    if not exists(spark, location):
+        _own_paths.add(location)
+
+
+def digest(*parts: str) -> str:
+    """A name that stands for ``parts`` and is safe on any file system."""
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()
+
+
 def remove_own(spark: SparkSession, location: str, *, on_exit: bool = False) -> bool:
-    """Remove ``location`` if this run made it with ``new_path`` or ``create_text``, and say whether it did.
+    """Remove ``location`` if this run made it, and say whether it did.
 
     This is the library's only way to delete, so a wrong argument or setting cannot cost anyone data.
     With ``on_exit`` the removal waits until the Spark application ends.

@@ -17,12 +17,12 @@ log = logging.getLogger(__name__)
 
 READ_FORMATS = ("csv", "parquet", "orc", "json")
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
+DRAFT_SUFFIX = ".rewrite"
 
 # Reader and writer share these options, so that a table written as CSV reads back the same.
 _CSV_OPTIONS = {"header": "true", **CSV_DIALECT}
 _WRITE_DEFAULTS = {"csv": _CSV_OPTIONS, "json": {"ignoreNullFields": "false"}}
 _SUCCESS_MARKER = "_SUCCESS"
-_OBSOLETE_MARKER = "_OBSOLETE"
 _STREAM_LOG = "_spark_metadata"
 
 
@@ -117,32 +117,40 @@ def write_table(
     return TableAudit(location, written, len(rows.columns))
 
 
-def rewrite_table(spark: SparkSession, location: str, change: Callable[[DataFrame], DataFrame]) -> TableAudit:
-    """Replace an unpartitioned Parquet table by ``change`` of itself, without losing rows to a stop.
+def rewrite_table(
+    spark: SparkSession, location: str, change: Callable[[DataFrame], DataFrame], partition_by: Sequence[str] = ()
+) -> TableAudit:
+    """Replace a Parquet table by ``change`` of itself, without losing rows to a stop.
 
-    The new content is completed in a folder beside the table before the table is touched. If a run stops while
-    it overwrites the table, the next call starts from that folder, so ``change`` must be safe to apply twice.
+    The new content is completed in a draft beside the table before the table is touched. There is only ever one
+    draft, and each rewrite replaces it, so no older copy of a row can linger. After a stop the next call may start
+    from the draft, so ``change`` must be safe to apply twice.
     """
     if files.exists(spark, files.join(location, _STREAM_LOG)):
         raise ValueError(f"{location} is written by a stream, whose log a rewrite would destroy")
-    parent, name = files.split(spark, location)
-    prefix = f"{name}.rewrite-"
-    earlier = [files.join(parent, entry) for entry in files.list_names(spark, parent) if entry.startswith(prefix)]
-    pending = [folder for folder in earlier if not files.exists(spark, files.join(folder, _OBSOLETE_MARKER))]
-    source = max([location, *pending], key=lambda folder: _completed_at(spark, folder))
-
-    draft = files.new_path(parent, prefix)
-    changed = change(read_table(spark, source))
+    recover_table(spark, location, partition_by)
+    draft = location.rstrip("/") + DRAFT_SUFFIX
+    files.claim_if_new(spark, draft)
+    changed = change(read_table(spark, location))
     write_table(changed, draft)
-    audit = write_table(read_table(spark, draft, schema=changed.schema), location)
-    for folder in pending:
-        files.create_text(spark, files.join(folder, _OBSOLETE_MARKER), "")
-    for folder in (*earlier, draft):
-        if not files.remove_own(spark, folder):
-            log.warning("%s is a copy left by a stopped run; it is no longer needed and should be removed", folder)
+    audit = write_table(read_table(spark, draft, schema=changed.schema), location, partition_by=partition_by)
+    if not files.remove_own(spark, draft):
+        log.warning("%s was begun by a stopped run; it now equals the table and can be removed", draft)
     return audit
 
 
+def recover_table(spark: SparkSession, location: str, partition_by: Sequence[str] = ()) -> None:
+    """Finish a ``rewrite_table`` that stopped while it was overwriting the table, if there was one."""
+    draft = location.rstrip("/") + DRAFT_SUFFIX
+    if is_complete(spark, draft) and not is_complete(spark, location):
+        write_table(read_table(spark, draft), location, partition_by=partition_by)
+
+
+def is_complete(spark: SparkSession, location: str) -> bool:
+    """Whether the last write to ``location`` came to its end."""
+    return files.exists(spark, files.join(location, _SUCCESS_MARKER))
+
+
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Raise ``ValueError`` unless ``rows`` has all the named columns, in any case."""
     present = {column.lower() for column in rows.columns}
@@ -156,7 +164,3 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def _completed_at(spark: SparkSession, folder: str) -> int:
-    return files.modified_at(spark, files.join(folder, _SUCCESS_MARKER)) or 0

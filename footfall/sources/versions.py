@@ -7,24 +7,25 @@ without losing or doubling rows. A table takes one writer at a time.
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from footfall.operators.latest import latest_per_key
 from footfall.schemas import quoted
 from footfall.sources import files
 from footfall.sources.enforcement import enforce_schema
-from footfall.sources.tables import read_table, require_columns
+from footfall.sources.tables import require_columns
 
 log = logging.getLogger(__name__)
 
 # A few superseded listings stay, for readers that have just found their names.
 _KEPT_LISTINGS = 8
 
+# Spark reads several partitioned folders as one table only if their names look like partitions too.
+_WRITE_PREFIX = "write_id=w"
+
 
 class ExpiredVersionError(LookupError):
     """The version existed, but is no longer kept."""
@@ -79,6 +80,18 @@ class VersionedTable:
             raise ExpiredVersionError(f"version {number} of {self.location} has expired")
         return earlier[-1] if earlier else None
 
+    def resolve(self, version: Version | int | None) -> Version:
+        """``version`` itself, the version as of that number, or the current one. Raises ``LookupError`` for none."""
+        if isinstance(version, Version):
+            return version
+        if found := self.latest() if version is None else self.as_of(version):
+            return found
+        raise LookupError(f"{self.location} has no version" + ("" if version is None else f" as of {version}"))
+
+    def next_number(self) -> int:
+        """The number that the next write takes by default."""
+        return _next_number(self._listing())
+
     def has_load(self, load_id: int) -> bool:
         """Whether the current version includes the load ``load_id``."""
         latest = self.latest()
@@ -86,8 +99,7 @@ class VersionedTable:
 
     def read(self, version: Version | int | None = None) -> DataFrame:
         """The rows of a version, of the table as of a number, or of the current version."""
-        if not isinstance(version, Version):
-            version = self._require(version)
+        version = self.resolve(version)
         schema = StructType.fromJson(json.loads(version.schema))
         reader = self.spark.read.schema(schema).option("basePath", self._data)
         return reader.parquet(*self.paths(version)).select(*map(quoted, schema.names))
@@ -108,18 +120,10 @@ class VersionedTable:
         base = on_top_of or Version(0, [], rows.schema.json(), self._partition_by or usual_partitions, [])
         rows = enforce_schema(rows, StructType.fromJson(json.loads(base.schema)))
         require_columns(rows, base.partition_by)
-
-        # Spark reads several partitioned folders as one table only if their names look like partitions too.
-        folder = files.new_path(self._data, "write_id=w")
-        try:
-            rows.write.parquet(folder, partitionBy=base.partition_by)
-        except Exception:
-            files.remove_own(self.spark, folder)
-            raise
         version = replace(
             base,
             number=_next_number(listing) if number is None else number,
-            folders=[*base.folders, folder.rsplit("/", 1)[1]],
+            folders=[*base.folders, self._store(rows, base.partition_by)],
             loads=sorted({*base.loads, *loads}),
         )
         return self._add(listing, version)
@@ -134,7 +138,7 @@ class VersionedTable:
     def restore(self, number: int) -> Version:
         """Make the rows as of ``number`` current again, as a new version. History stays and no data is copied."""
         listing = self._listing()
-        return self._add(listing, replace(self._require(number), number=_next_number(listing)))
+        return self._add(listing, replace(self.resolve(number), number=_next_number(listing)))
 
     def expire(self, keep: int) -> list[str]:
         """Keep only the ``keep`` newest versions readable, and drop the folders that none of those needs.
@@ -151,11 +155,35 @@ class VersionedTable:
         oldest = min(n for n in (listing.oldest_expired, expired[0].number) if n is not None)
         return self._advance(listing, kept, oldest)
 
-    def _require(self, number: int | None) -> Version:
-        version = self.latest() if number is None else self.as_of(number)
-        if version is None:
-            raise LookupError(f"{self.location} has no version" + ("" if number is None else f" as of {number}"))
-        return version
+    def replace_folders(self, change: Callable[[DataFrame], DataFrame | None]) -> None:
+        """Put ``change`` of each folder's rows in its place, in all versions at once. ``None`` leaves a folder be."""
+        listing, substitutes = self._listing(), {}
+        for folder, version in {folder: each for each in listing.versions for folder in each.folders}.items():
+            if (changed := change(self.read(replace(version, folders=[folder])))) is not None:
+                substitutes[folder] = self._store(changed, version.partition_by)
+        if substitutes:
+            versions = [replace(each, folders=[substitutes.get(f, f) for f in each.folders]) for each in listing.versions]
+            self._advance(listing, versions, listing.oldest_expired)
+
+    def unlisted_folders(self) -> list[str]:
+        """The data folders that no version needs: those of expired versions, and of writes that never counted."""
+        listed = {folder for version in self.versions() for folder in version.folders}
+        divided = {folder.partition("/")[0] for folder in listed} - listed
+        found = {f"{top}/{name}" for top in divided for name in self._names_in(top)} | set(self._names_in())
+        unlisted = (folder for folder in found - listed - divided if folder.startswith(_WRITE_PREFIX))
+        return [files.join(self._data, folder) for folder in sorted(unlisted)]
+
+    def _names_in(self, *folder: str) -> list[str]:
+        return files.list_data_names(self.spark, files.join(self._data, *folder))
+
+    def _store(self, rows: DataFrame, partition_by: list[str]) -> str:
+        folder = files.new_path(self._data, _WRITE_PREFIX)
+        try:
+            rows.write.parquet(folder, partitionBy=partition_by)
+        except Exception:
+            files.remove_own(self.spark, folder)
+            raise
+        return folder.rsplit("/", 1)[1]
 
     def _listing(self) -> _Listing:
         names = files.list_data_names(self.spark, self._listings)
@@ -175,8 +203,9 @@ class VersionedTable:
         files.create_text(self.spark, self._listing_path(following.sequence), json.dumps(asdict(following)))
         files.remove_own(self.spark, self._listing_path(following.sequence - _KEPT_LISTINGS))
 
-        needed = {path for version in versions for path in self.paths(version)}
-        freed = {path for version in listing.versions for path in self.paths(version)} - needed
+        # A version may list only some sub-folders of a write, which is needed as long as any of them is.
+        needed, had = ({f.partition("/")[0] for each in some for f in each.folders} for some in (versions, listing.versions))
+        freed = [files.join(self._data, folder) for folder in had - needed]
         left = [path for path in sorted(freed) if not files.remove_own(self.spark, path)]
         if left:
             log.warning("no version needs these folders of earlier runs any more: %s", ", ".join(left))
@@ -186,65 +215,5 @@ class VersionedTable:
         return files.join(self._listings, f"{sequence:012d}.json")
 
 
-class KeyedTable:
-    """A versioned table with one current row per key, whose updates write only the rows that change.
-
-    Readers get the newest stored row of each key. Newest means written last, unless ``newest_by`` names columns
-    that decide it. Once ``max_folders`` updates have piled up, the next one folds them into a single folder.
-    """
-
-    _WRITTEN_IN = "written_in_version"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        keys: Sequence[str],
-        newest_by: Sequence[str] = (),
-        max_folders: int = 16,
-    ):
-        self.history = VersionedTable(spark, location)
-        self._keys = keys
-        self._newest_by = [*newest_by, self._WRITTEN_IN]
-        self._max_folders = max_folders
-
-    def read(self, version: Version | None = None, among: Column | None = None) -> DataFrame:
-        """The row of every key in ``version``, by default the current one.
-
-        ``among`` filters the stored rows before the newest is picked, so it reaches the files. It must be a
-        condition that a key goes on meeting through all its updates once it has met it.
-        """
-        version = version or self.history.latest()
-        rows = self.history.read(version)
-        if among is not None:
-            rows = rows.where(among)
-        if len(version.folders) > 1:
-            rows = latest_per_key(rows, self._keys, self._newest_by)
-        return rows.drop(self._WRITTEN_IN)
-
-    def upsert(self, rows: DataFrame, number: int | None = None, loads: Sequence[int] = ()) -> Version:
-        """Insert or update ``rows``, which hold each key at most once, as version ``number`` (by default the next).
-
-        Repeating the latest number redoes that update on the version before it, so a retry counts once.
-        """
-        if number is None:
-            base = self.history.latest()
-            number = base.number + 1 if base else 1
-        else:
-            base = self.history.as_of(number - 1)
-        rows = rows.withColumn(self._WRITTEN_IN, F.lit(number).cast("bigint"))
-        if base is None or len(base.folders) < self._max_folders:
-            return self.history.write(rows, number, on_top_of=base, loads=loads)
-        folded = latest_per_key(self.history.read(base).unionByName(rows), self._keys, self._newest_by)
-        return self.history.write(folded, number, loads=[*base.loads, *loads])
-
-
-def read_current(spark: SparkSession, location: str) -> DataFrame:
-    """The current rows of a ``VersionedTable``, or the rows of a plain Parquet table."""
-    table = VersionedTable(spark, location)
-    latest = table.latest()
-    return read_table(spark, location) if latest is None else table.read(latest)
-
-
 def _next_number(listing: _Listing) -> int:
     return listing.versions[-1].number + 1 if listing.versions else 1

@@ -10,46 +10,36 @@ from footfall.functions.measures import TALLIES, kpi_columns, sums_of, tallies
 from footfall.functions.scalars import day_of
 from footfall.operators.marts import visitor_summary
 from footfall.operators.validation import DEFAULT, Policy, clean_sessions, validate
-from footfall.sources.versions import KeyedTable, VersionedTable
+from footfall.sources.keyed import STATE, KeyedTable
+from footfall.sources.versions import VersionedTable
 from footfall.streaming.sinks import Run, append_batch, fold_batch, upsert_batch
 
 _DISTINCT_IDS = {"total_sessions": "visitid", "total_users": "fullvisitorid"}
-_DAY_TOTALS = "totals"
 
 
 def daily_kpis_stream(sessions: DataFrame, location: str, run: Run, policy: Policy = DEFAULT) -> StreamingQuery:
-    """Keep the daily KPIs in a ``VersionedTable``, with exact distinct counts and late rows restating their day.
+    """Keep the daily KPIs, with exact distinct counts and late rows restating their day. Read with ``read_stored``.
 
-    The state has one entry per day and id, and one per day for its totals. A batch adds the ids that it is the
-    first to bring to the stored counts, so its cost does not depend on what came before.
+    The state is only the set of each day's ids. A batch adds its totals, and the ids that it is the first to bring,
+    to the stored days, so its cost does not depend on what came before.
     """
-    table = VersionedTable(sessions.sparkSession, location)
-    ids = {**{count: F.col(column) for count, column in _DISTINCT_IDS.items()}, _DAY_TOTALS: F.lit("")}
-    entries = F.inline(F.array(*(F.struct(F.lit(n).alias("counted"), value.alias("id")) for n, value in ids.items())))
-    # In a stream the current time is that of the batch, so an entry is new while it has seen only one such time.
-    state = (
-        clean_sessions(validate(sessions, policy))
-        .withColumn("batch_time", F.current_timestamp())
-        .select("*", entries)
-        .where(F.col("id").isNotNull())
-        .groupBy("date", "counted", "id")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"), *tallies())
-    )
-
-    def restate(days: DataFrame) -> DataFrame:
-        totals = [name for name in days.columns if name not in ("date", "restated", *_DISTINCT_IDS)]
-        newest = [F.max_by(name, F.isnotnull("restated")).alias(name) for name in totals]
-        return days.groupBy("date").agg(*sums_of(*_DISTINCT_IDS), *newest)
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        counted = F.col("counted")
-        days = changed.groupBy("date").agg(
-            *(F.count_if((counted == count) & F.col("is_new")).alias(count) for count in _DISTINCT_IDS),
-            *(F.max(F.when(counted == _DAY_TOTALS, F.col(name))).alias(name) for name in TALLIES),
-        )
-        fold_batch(table, days.select("date", *kpi_columns(), F.lit(True).alias("restated")), batch_id, restate)
-
-    return run.for_each_batch(state, store)
+    table, clean = VersionedTable(sessions.sparkSession, location), clean_sessions(validate(sessions, policy))
+    ids = [F.struct(F.lit(count).alias("counted"), F.col(name).alias("id")) for count, name in _DISTINCT_IDS.items()]
+    first_seen = clean.select("date", F.inline(F.array(*ids))).dropna().dropDuplicates(["date", "counted", "id"])
+    counters = clean.select("date", "visitid", "bounces", "pageviews", "transactions", "transactionrevenue")
+    additive = [*_DISTINCT_IDS, *TALLIES]
+
+    def published(days: DataFrame) -> DataFrame:
+        return days.select("date", *kpi_columns(), F.struct(*additive).alias(STATE))
+
+    def added_up(days: DataFrame) -> DataFrame:
+        return published(days.select("date", f"{STATE}.*").groupBy("date").agg(*sums_of(*additive)))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        new_ids = [F.count_if(F.col("counted") == count).alias(count) for count in _DISTINCT_IDS]
+        fold_batch(table, published(batch.groupBy("date").agg(*new_ids, *tallies())), batch_id, added_up)
+
+    return run.for_each_batch(counters.unionByName(first_seen, allowMissingColumns=True), store)
 
 
 def closed_day_kpis_stream(

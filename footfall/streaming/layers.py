@@ -1,20 +1,19 @@
-"""Fill bronze and silver continuously."""
+"""Fill the layers continuously."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.operators.changes import CHANGE_ORDER, UPSERT, last_changes, rejected_changes
 from footfall.operators.validation import DEFAULT, Policy, validate
+from footfall.plans.following import apply_exports
+from footfall.plans.lake import Lake
 from footfall.plans.silver import SILVER_PARTITIONS
 from footfall.schemas import VISIT_KEY
-from footfall.sources.versions import KeyedTable
-from footfall.streaming.readers import stream_exports
-from footfall.streaming.sinks import Run, append_batch, upsert_batch
+from footfall.sources.keyed import KeyedTable
+from footfall.sources.versions import VersionedTable
+from footfall.streaming.readers import stream_exports, stream_paths
+from footfall.streaming.sinks import Run, append_batch, upsert_batch, version_before
 
 
 def ingest_stream(
@@ -31,16 +30,24 @@ def refine_stream(sessions: DataFrame, silver: str, run: Run, policy: Policy = D
 
 def deduplicate_stream(sessions: DataFrame, bronze: str, run: Run) -> StreamingQuery:
     """Append each ``record_id`` of an at-least-once feed the first time that it is seen, and never again."""
+    return run.append_to(sessions.dropDuplicates(["record_id"]), bronze)
+
+
+def lake_stream(
+    spark: SparkSession, raw: str, lake: Lake, run: Run, files_per_batch: int | None = None, policy: Policy = DEFAULT
+) -> StreamingQuery:
+    """Carry each CSV export that lands in ``raw`` through bronze and silver into all four gold tables.
+
+    Columns are matched by each file's own header, and one that differs from the nine export columns is logged. A
+    batch writes its own rows and the groups that they touch. Read the tables with ``read_stored``.
+    """
 
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first = np.unique(batch["record_id"].to_numpy(), return_index=True)
-            yield batch.take(np.sort(first))
+    def store(landed: DataFrame, batch_id: int) -> None:
+        version_before(VersionedTable(spark, lake.bronze), batch_id)
+        paths = [row.path for row in landed.collect()]
+        apply_exports(spark, raw, lake, batch_id, paths, gone=(), by_header=True, policy=policy)
 
-    # A stream's dropDuplicates shuffles every copy. Thinning them out first keeps a flood of one report
-    # from landing on one task.
-    thinned = sessions.mapInArrow(first_copies, sessions.schema)
-    return run.append_to(thinned.dropDuplicates(["record_id"]), bronze)
+    return run.for_each_batch(stream_paths(spark, raw, files_per_batch), store)
 
 
 def merge_corrections_stream(

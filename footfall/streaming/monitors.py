@@ -12,9 +12,13 @@ from footfall.operators.nearest import join_nearest
 from footfall.operators.validation import DEFAULT, FAIL, WARN, Policy, clean_sessions, label_counts, validate
 from footfall.plans.silver import MAX_FAIL_SHARE, fail_share, fails_more_than
 from footfall.sources import files
-from footfall.sources.versions import KeyedTable
+from footfall.sources.keyed import KeyedTable
+from footfall.sources.scratch import materialize
 from footfall.streaming.sinks import Run, upsert_batch
-from footfall.streaming.timeline import Timeline, slot_of
+from footfall.streaming.timeline import Timeline
+
+# The columns of a span of arrivals, and how each is merged.
+_SPAN = {"burst_start": F.min, "burst_end": F.max, "row_count": F.sum, "pageviews": F.sum, "batch_id": F.max}
 
 
 def quality_alerts_stream(
@@ -54,21 +58,21 @@ def visitor_bursts_stream(
     """Keep a table of bursts: ``min_rows`` or more CLEAN rows of a visitor, at most ``gap`` apart.
 
     A batch is first reduced to one span per visitor and stretch of ``gap``, so the busiest visitor has a few dozen
-    per day. Those spans, with the earlier ones near them, then start, extend or join the bursts of their hours.
+    per day. Those spans, with their visitors' earlier ones near them, then start, extend or join bursts.
     """
     spark = sessions.sparkSession
     arrivals = clean_sessions(validate(sessions, policy)).select("fullvisitorid", "received_at", "pageviews")
     table = _burst_table(spark, location)
-    spans = Timeline(spark, files.join(location, "spans"), _spans(arrivals, gap).schema, "burst_start")
+    timeline = Timeline(spark, files.join(location, "spans"), "burst_start", partial(_spans, gap=gap))
     # Earlier rows that a new one chains up with are part of a stored burst, or too few to reach further than this.
     reach = gap * (min_rows - 1)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        slots = spans.add(_spans(batch, gap), batch_id)
-        rows = spans.around(slots, reach, reach)
-        if slots and (previous := table.history.as_of(batch_id - 1)):
-            ends_late_enough = slot_of(F.col("burst_end") + F.lit(gap)) >= min(slots)
-            bursts = table.read(previous, among=ends_late_enough).where(F.col("row_count") > 0)
+        single = batch.select("fullvisitorid", "received_at", "received_at", F.lit(1), "pageviews", F.lit(batch_id))
+        new, nearby = timeline.add(_spans(single.toDF("fullvisitorid", *_SPAN), gap), batch_id, reach)
+        rows = new.unionByName(nearby)
+        if previous := table.history.as_of(batch_id - 1):
+            bursts = table.read(previous, among=new.select("fullvisitorid").distinct()).where(F.col("row_count") > 0)
             rows = rows.unionByName(bursts, allowMissingColumns=True)
         upsert_batch(table, _changed_bursts(rows, batch_id, gap, min_rows), batch_id)
 
@@ -85,8 +89,9 @@ def login_match_stream(
 ) -> StreamingQuery:
     """Keep every sign-in with the first session report of its visitor received ``within`` after it, if any.
 
-    Either stream may run ahead. Each batch matches again the sign-ins around its own times, by sorting and not by
-    a stream-stream join, which would pair all sign-ins and sessions of a busy visitor.
+    Either stream may run ahead. A batch reads back only its own visitors' events around its own times, and writes
+    only the matches that it changes. They are found by sorting and not by a stream-stream join, which would pair all
+    sign-ins and sessions of a busy visitor.
     """
     spark = logins.sparkSession
 
@@ -97,18 +102,17 @@ def login_match_stream(
     login_events = as_events(logins, "login_id", "login_at", is_login=True)
     events = login_events.union(as_events(sessions, "record_id", "received_at", is_login=False))
     table = match_table(spark, location)
-    timeline = Timeline(spark, files.join(location, "events"), events.schema, "time")
-
-    def stored(slots: set[int], after: timedelta, is_login: bool, *names: str) -> DataFrame:
-        nearby = timeline.around(slots, within, after).where(F.col("is_login") == is_login)
-        return nearby.select("event_id", "fullvisitorid", "time").distinct().toDF(*names)
+    timeline = Timeline(spark, files.join(location, "events"), "time", DataFrame.distinct)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        slots = timeline.add(batch.distinct(), batch_id)
-        sign_ins = stored(slots, timedelta(), True, "login_id", "fullvisitorid", "login_at")
-        reports = stored(slots, within, False, "record_id", "fullvisitorid", "received_at")
+        new, nearby = timeline.add(batch.distinct(), batch_id, within)
+        seen = new.withColumn("is_new", F.lit(True)).union(nearby.withColumn("is_new", F.lit(False)))
+        seen = materialize(seen.groupBy(*events.columns).agg(F.min("is_new").alias("is_new")))
+        sign_ins = seen.where("is_login").drop("is_login").toDF("login_id", "fullvisitorid", "login_at", "is_new")
+        reports = seen.where("NOT is_login").drop("is_login").toDF("record_id", "fullvisitorid", "received_at", "new_match")
         orders = ("login_at", "login_id"), ("received_at", "record_id")
-        upsert_batch(table, join_nearest(sign_ins, reports, "fullvisitorid", *orders, within, forward=True), batch_id)
+        matches = join_nearest(sign_ins, reports, "fullvisitorid", *orders, within, forward=True)
+        upsert_batch(table, matches.where("is_new OR new_match").drop("is_new", "new_match"), batch_id)
 
     return run.for_each_batch(events, store)
 
@@ -122,17 +126,11 @@ def _burst_table(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, location, ["fullvisitorid", "burst_start"])
 
 
-def _spans(arrivals: DataFrame, gap: timedelta) -> DataFrame:
-    return (
-        arrivals.groupBy("fullvisitorid", F.window("received_at", f"{int(gap.total_seconds())} seconds"))
-        .agg(
-            F.min("received_at").alias("burst_start"),
-            F.max("received_at").alias("burst_end"),
-            F.count("*").alias("row_count"),
-            F.coalesce(F.sum("pageviews"), F.lit(0)).alias("pageviews"),
-        )
-        .drop("window")
-    )
+def _spans(spans: DataFrame, gap: timedelta) -> DataFrame:
+    """Merge the spans of a visitor that begin in one stretch of ``gap``, which always belong to one chain."""
+    stretch = F.window("burst_start", f"{int(gap.total_seconds())} seconds")
+    merged = [aggregate(name).alias(name) for name, aggregate in _SPAN.items()]
+    return spans.groupBy(*spans.drop(*_SPAN).columns, stretch).agg(*merged).drop("window").fillna(0, "pageviews")
 
 
 def _changed_bursts(rows: DataFrame, batch_id: int, gap: timedelta, min_rows: int) -> DataFrame:

@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.sources import files
+from footfall.sources.keyed import KEPT_VERSIONS, KeyedTable
 from footfall.sources.scratch import scratch_scope
-from footfall.sources.versions import KeyedTable, Version, VersionedTable
-
-# A replay builds on the version before the current one. The others give running readers time to finish.
-KEPT_VERSIONS = 10
+from footfall.sources.versions import Version, VersionedTable
 
 # Without a watermark the state grows with the keys, so it goes to disk unless the session says otherwise.
 _STATE_SETTINGS = {
@@ -69,20 +67,21 @@ def append_batch(location: str, rows: DataFrame, batch_id: int) -> None:
 
 def upsert_batch(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
     """Insert or update ``rows``, writing nothing else."""
-    _version_before(table.history, batch_id)
+    version_before(table.history, batch_id)
     table.upsert(rows, batch_id)
     table.history.expire(KEPT_VERSIONS)
 
 
 def fold_batch(table: VersionedTable, rows: DataFrame, batch_id: int, fold: Callable[[DataFrame], DataFrame]) -> None:
     """Replace a small table by ``fold`` of its rows and ``rows`` together. Columns that one side lacks are null."""
-    if previous := _version_before(table, batch_id):
+    if previous := version_before(table, batch_id):
         rows = rows.unionByName(table.read(previous), allowMissingColumns=True)
     table.write(fold(rows), batch_id)
     table.expire(KEPT_VERSIONS)
 
 
-def _version_before(table: VersionedTable, batch_id: int) -> Version | None:
+def version_before(table: VersionedTable, batch_id: int) -> Version | None:
+    """The version that a batch builds on. A table that another checkpoint has written is refused."""
     latest = table.latest()
     stored_through = -1 if latest is None else latest.number
     if stored_through not in (batch_id - 1, batch_id):

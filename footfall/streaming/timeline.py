@@ -1,57 +1,35 @@
-"""Stored events from which a batch reads back only the hours around its own."""
+"""Stored events of visitors, from which a batch reads back only what lies around its own."""
 
 import math
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from footfall.sources import files
-from footfall.sources.tables import small_table
+from footfall.functions.scalars import visitor_shelf
+from footfall.sources.keyed import Entries, Ledger
 
 _SLOT = timedelta(hours=6)
-_SLOTS_PER_FOLDER = 128
-
-
-def slot_of(time: Column) -> Column:
-    """The number of the six-hour slot in which a zone-less timestamp falls."""
-    seconds = F.timestamp_diff("SECOND", F.lit("0001-01-01").cast("timestamp_ntz"), time)
-    return F.floor(seconds / _SLOT.total_seconds())
 
 
 class Timeline:
-    """An append-only table of events, indexed by the six-hour slot of their timestamp ``time``.
+    """A ledger of events by ``fullvisitorid`` and the six-hour ``slot`` of their timestamp ``time``.
 
-    A late row can change results of any age, so nothing may be forgotten. Reading by slot keeps the cost of a
-    batch from growing with the history.
+    A late row can change results of any age, so nothing may be forgotten. ``fold`` merges events as the ledger is
+    compacted.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, time: str):
-        self._spark = spark
-        self._location = location
-        self._ddl = f"{schema.toNullable().toDDL()}, slot bigint, batch_id bigint"
+    def __init__(self, spark: SparkSession, location: str, time: str, fold: Callable[[DataFrame], DataFrame]):
+        self._ledger = Ledger(spark, location, fold)
         self._time = time
 
-    def add(self, events: DataFrame, batch_id: int) -> set[int]:
-        """Store a batch's events, replacing those of an earlier attempt, and return the slots that they fall in."""
-        slot = slot_of(F.col(self._time))
-        placed = events.withColumns(
-            {"slot": slot, "period": F.floor(slot / _SLOTS_PER_FOLDER), "batch_id": F.lit(batch_id)}
-        )
-        touched = Observation()
-        writer = placed.observe(touched, F.collect_set("slot").alias("slots")).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._location, "overwrite", ["period", "batch_id"])
-        return set(touched.get.get("slots", ()))
-
-    def around(self, slots: set[int], before: timedelta, after: timedelta) -> DataFrame:
-        """The events, with their ``batch_id``, of all slots from ``before`` one of ``slots`` to ``after`` it."""
-        steps = range(-math.ceil(before / _SLOT), math.ceil(after / _SLOT) + 1)
-        wanted = sorted({slot + step for slot in slots for step in steps})
-        periods = {f"period={slot // _SLOTS_PER_FOLDER}" for slot in wanted}
-        folders = [name for name in files.list_names(self._spark, self._location) if name in periods]
-        if not folders:
-            return small_table(self._spark, [], self._ddl).drop("slot")
-        reader = self._spark.read.schema(self._ddl).option("basePath", self._location)
-        events = reader.parquet(*(files.join(self._location, name) for name in folders))
-        return events.where(f"slot IN ({', '.join(map(str, wanted))})").drop("slot", "period")
+    def add(self, events: DataFrame, batch_id: int, reach: timedelta) -> Entries:
+        """Store a batch's events; return them, and the same visitors' earlier events in the slots within ``reach``."""
+        seconds = F.timestamp_diff("SECOND", F.lit("0001-01-01").cast("timestamp_ntz"), F.col(self._time))
+        places = {"shelf": visitor_shelf("fullvisitorid"), "slot": F.floor(seconds / _SLOT.total_seconds())}
+        new, earlier = self._ledger.add(events.withColumns(places), batch_id)
+        steps = math.ceil(reach / _SLOT)
+        slots = F.explode(F.sequence(F.col("slot") - steps, F.col("slot") + steps)).alias("slot")
+        nearby = earlier.join(new.select("fullvisitorid", slots).distinct(), ["fullvisitorid", "slot"], "left_semi")
+        return Entries(new.drop(*places), nearby.select(events.columns))

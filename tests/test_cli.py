@@ -11,6 +11,7 @@ from footfall.plans.duckdb_sql import CORRECTIONS_MERGE
 from footfall.plans.gold import read_release
 from footfall.plans.incremental import loaded_kpis
 from footfall.reports.duckdb_sql import IDENTITY_STITCHING, PERIOD_KPIS, VISITOR_RFM
+from footfall.sources.keyed import read_stored
 from footfall.sources.tables import read_table, write_table
 from footfall.sources.versions import VersionedTable
 from tests.comparison import assert_same_rows, rows_of, run_sql
@@ -102,7 +103,7 @@ def test_corrections_and_persons(spark, run, small_feeds, tmp_path):
     feed = Feeds(spark, small_feeds).location
     run(f"correct {feed('raw_sessions')} {feed('session_corrections')} @visits @rejects")
     expected = run_sql(CORRECTIONS_MERGE, small_feeds)
-    assert_same_rows(VersionedTable(spark, str(tmp_path / "visits")).read().select(*expected.column_names), expected)
+    assert_same_rows(read_stored(spark, str(tmp_path / "visits")).select(*expected.column_names), expected)
     run(f"persons {feed('visitor_logins')} @persons")
     assert_same_rows(read_table(spark, str(tmp_path / "persons")), run_sql(IDENTITY_STITCHING, small_feeds))
 

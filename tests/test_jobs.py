@@ -4,7 +4,6 @@ import os
 from datetime import date, datetime
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,13 +12,14 @@ from footfall.audits.totals import receipt_totals
 from footfall.feeds import Feeds
 from footfall.operators import marts
 from footfall.operators.validation import validate
-from footfall.plans import bronze, delivery, gold, incremental, maintenance, refresh, silver, snapshots
+from footfall.plans import bronze, corrections, delivery, gold, incremental, maintenance, refresh, silver, snapshots
 from footfall.plans.lake import Lake, read_tables
 from footfall.sources import files
 from footfall.sources.exports import read_lines
 from footfall.sources.json_lines import flat_visits
+from footfall.sources.keyed import KeyedTable
 from footfall.sources.tables import read_table, write_table
-from footfall.sources.versions import KeyedTable, VersionedTable
+from footfall.sources.versions import VersionedTable
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import HEADER, csv_line, purchase, session, silver_of, table, write_files
 
@@ -182,7 +182,7 @@ def test_incremental_kpis_survive_a_stop_and_write_only_touched_days(spark, load
 def test_the_summary_takes_loads_in_any_order_and_each_once(spark, loads, lake):
     for load_id in (1, 0, 1):
         incremental.add_load_to_summary(loads[load_id], load_id, lake.gold)
-    summary = VersionedTable(spark, lake.gold)
+    summary = incremental.loaded_summary(spark, lake.gold)
     expected = marts.visitor_summary(validate(loads[0].union(loads[1])))
     assert_same_rows(summary.read().drop("first_load", "last_load"), expected)
     assert {row.change_type for row in snapshots.summary_changes(summary, 2, 1).collect()} == {"update", "delete"}
@@ -221,10 +221,11 @@ def test_a_crowded_day_is_written_by_several_tasks_and_a_quiet_one_by_one(spark,
 
 
 def test_merging_corrections_again_changes_nothing(spark, awkward_feeds, lake, tmp_path):
-    feeds, visits, rejects = Feeds(spark, awkward_feeds), VersionedTable(spark, lake.silver), str(tmp_path / "rejects")
-    incremental.start_visits(visits, feeds.sessions())
+    feeds, rejects = Feeds(spark, awkward_feeds), str(tmp_path / "rejects")
+    visits = corrections.visit_table(spark, lake.silver)
+    corrections.start_visits(visits, feeds.sessions())
     for _ in range(2):
-        incremental.merge_corrections(visits, feeds.read("session_corrections"), rejects)
+        corrections.merge_corrections(visits, feeds.read("session_corrections"), rejects)
     assert_same_rows(visits.read(3), visits.read(2))
     assert {row.reject_reason for row in read_table(spark, rejects).collect()} == {"missing_id", "unknown_change_type"}
 
@@ -240,17 +241,6 @@ def test_a_backfill_adds_and_drops_days_only_in_its_range(spark, lake):
         assert stored == [(date(2024, 1, 1), 1, False), (date(2024, 1, 2), 1, True)]
 
 
-def test_no_file_holds_an_erased_visitor(spark, lake, tmp_path):
-    visitors = ["forget-me", "forget-me ", None]
-    write_table(table(spark, [session(fullvisitorid=who, visitid=n) for who in visitors for n in "01"]), lake.bronze)
-    silver.refine(spark, lake.bronze, lake.silver)
-    gold.publish(spark, lake.silver, lake.gold)
-    requests = table(spark, [session(fullvisitorid=who) for who in ("forget-me", "forget-me", None)])
-    assert [maintenance.erase_visitors(spark, lake, requests).rows for _ in range(2)] == [4, 4]
-    stored = [row for file in tmp_path.rglob("*.parquet") for row in pq.ParquetFile(file).read().to_pylist()]
-    assert {row.get("fullvisitorid") for row in stored} == {"forget-me ", None}
-
-
 def test_compaction_keeps_rows_schema_and_loads(spark, loads, lake):
     stored = VersionedTable(spark, lake.silver, silver.SILVER_PARTITIONS)
     for load_id, load in enumerate(loads):

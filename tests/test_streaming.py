@@ -13,6 +13,7 @@ from footfall.feeds import Feeds
 from footfall.operators import marts
 from footfall.operators.validation import validate
 from footfall.schemas import CORRECTION_SCHEMA, LOGIN_SCHEMA, SESSION_SCHEMA
+from footfall.sources.keyed import read_stored
 from footfall.sources.tables import read_table
 from footfall.sources.versions import VersionedTable
 from footfall.streaming import aggregates, layers, monitors
@@ -99,9 +100,9 @@ def test_deduplication(spark, feed, sessions, halves):
 
 
 def test_daily_kpis(spark, feed, sessions, halves):
-    stored = VersionedTable(spark, feed(aggregates.daily_kpis_stream, *halves))
-    assert_same_rows(stored.read(0), marts.daily_kpis(validate(halves[0])))
-    assert_same_rows(stored.read(), marts.daily_kpis(validate(sessions)))
+    location = feed(aggregates.daily_kpis_stream, *halves)
+    assert_same_rows(read_stored(spark, location, 0), marts.daily_kpis(validate(halves[0])))
+    assert_same_rows(read_stored(spark, location), marts.daily_kpis(validate(sessions)))
 
 
 def test_visitor_summary(spark, feed, sessions, halves):

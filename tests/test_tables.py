@@ -86,9 +86,9 @@ def test_a_rewrite_recovers_from_a_stop_that_emptied_the_table(spark, rows, loca
     def drop_first(table):
         return table.where("id > '007'")
 
-    def stop_while_overwriting(table, target):
+    def stop_while_overwriting(table, target, **options):
         failing = table.withColumn("id", F.raise_error("stop").cast("string"))
-        return write_table(failing if target == location else table, target)
+        return write_table(failing if target == location else table, target, **options)
 
     write_table(rows, location)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stop"):
@@ -101,7 +101,7 @@ def test_a_rewrite_recovers_from_a_stop_that_emptied_the_table(spark, rows, loca
     rewrite_table(spark, location, drop_first)
     assert rows_of(read_table(spark, location)) == ROWS[1:]
     copies = Path(location).parent.glob("table.*")
-    assert [(copy / "_OBSOLETE").exists() for copy in copies] == ([] if same_run else [True])
+    assert [rows_of(read_table(spark, str(copy))) for copy in copies] == ([] if same_run else [ROWS[1:]])
 
 
 def test_a_streams_table_is_not_rewritten(spark, location):

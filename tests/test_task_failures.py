@@ -5,7 +5,7 @@ from pyspark import TaskContext
 
 from footfall.feeds import Feeds
 from footfall.operators.validation import validate
-from footfall.plans.maintenance import without_visitors
+from footfall.plans.erasure import without_visitors
 from footfall.plans.silver import write_silver
 from footfall.reports.duckdb_sql import SESSION_RUNNING_TOTALS
 from footfall.reports.journeys import running_totals

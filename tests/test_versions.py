@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from footfall.sources import files
 from footfall.sources.enforcement import SchemaMismatchError
+from footfall.sources.keyed import KeyedTable
 from footfall.sources.tables import small_table
-from footfall.sources.versions import ExpiredVersionError, KeyedTable, VersionedTable
+from footfall.sources.versions import ExpiredVersionError, VersionedTable
 from tests.comparison import rows_of
 
 
