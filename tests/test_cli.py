@@ -99,6 +99,31 @@ def test_versioned_silver_is_compacted_restored_and_published(spark, run, stored
     assert rows_of(VersionedTable(spark, str(tmp_path / "kept")).read(7), "revenue") == [(80,)]
 
 
+def test_gold_reports_and_exports_can_look_back(spark, run, stored, tmp_path):
+    for load_id, option in ((10, ""), (20, "--lenient")):
+        run(f"silver @load @plain {option}")
+        run(f"snapshot @plain @silver --id {load_id}")
+    run("gold @silver @gold --as-of 15")
+    run("report device_performance @silver @report --as-of 15")
+    run("export by-day @silver @export --as-of 15")
+    assert stored("gold/visitor_summary", "fullvisitorid") == [("visitor-1",)]
+    assert stored("report", "total_users") == [(1,)]
+    assert stored("export", "row_quality") == [("CLEAN",), ("FAIL",)]
+    with pytest.raises(LookupError):
+        run("gold @silver @refused --as-of 5")
+    assert not (tmp_path / "refused").exists()
+    assert [version.number for version in VersionedTable(spark, str(tmp_path / "silver")).versions()] == [10, 20]
+
+
+def test_a_followed_lake_passes_the_check_and_versions_are_clustered_and_erased(spark, run, tmp_path):
+    run("refresh-changes @raw @bronze @silver @gold --by-header")
+    run("check @bronze @silver @gold")
+    run("star @load @star --id 1")
+    run("cluster @star/visitor --by fullvisitorid visitor_key --files 4")
+    run("erase-versions @star/visitor @load")
+    assert read_stored(spark, str(tmp_path / "star/visitor"), as_of=1).count() == 0
+
+
 def test_corrections_and_persons(spark, run, small_feeds, tmp_path):
     feed = Feeds(spark, small_feeds).location
     run(f"correct {feed('raw_sessions')} {feed('session_corrections')} @visits @rejects")

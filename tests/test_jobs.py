@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.audits.loads import audit_files
-from footfall.audits.totals import receipt_totals
+from footfall.audits.reconciliation import restatement_impact
+from footfall.audits.totals import lake_consistency, receipt_totals
 from footfall.feeds import Feeds
 from footfall.operators import marts
 from footfall.operators.validation import validate
 from footfall.plans import bronze, corrections, delivery, gold, incremental, maintenance, refresh, silver, snapshots
 from footfall.plans.lake import Lake, read_tables
+from footfall.schemas import CORRECTION_SCHEMA
 from footfall.sources import files
 from footfall.sources.exports import read_lines
 from footfall.sources.json_lines import flat_visits
@@ -21,25 +23,8 @@ from footfall.sources.keyed import KeyedTable
 from footfall.sources.tables import read_table, write_table
 from footfall.sources.versions import VersionedTable
 from tests.comparison import assert_same_rows, rows_of
-from tests.samples import HEADER, csv_line, purchase, session, silver_of, table, write_files
-
-
-class Stop(Exception):
-    """Stands in for a crash."""
-
-
-def failing(times, then=lambda *args, **options: None):
-    """A function that raises ``Stop`` on the calls numbered ``times`` and otherwise does ``then``."""
-    calls = []
-
-    def call(*args, **options):
-        calls.append(args)
-        if len(calls) in times:
-            raise Stop
-        return then(*args, **options)
-
-    call.calls = calls
-    return call
+from tests.samples import HEADER, csv_line, purchase, session, silver_of, table, totals, write_files
+from tests.stops import Stop, failing
 
 
 def sizes(spark, lake):
@@ -281,3 +266,30 @@ def test_json_exports_are_loaded_whole_and_flattened_on_read(spark, tmp_path, la
         (None, None, None, None, None, "made-up noise"),
         ("7", 2, None, None, "b", None),
     ]
+
+
+def test_the_check_finds_missing_rows_without_sales_and_unreadable_tables(spark, lake):
+    def disagreements():
+        return rows_of(lake_consistency(spark, lake).where("NOT agrees"), "table_name", "measure", "expected", "found")
+
+    rows = [session(totals=purchase(5)), session(fullvisitorid="visitor-2", visitstarttime="20240102", totals=None)]
+    write_table(table(spark, rows), lake.bronze)
+    silver.refine(spark, lake.bronze, lake.silver)
+    gold.write_gold_table(read_table(spark, lake.silver), lake.gold, "session_facts")
+    for name in ("daily_kpis", "device_performance"):
+        gold.write_gold_table(silver_of(spark, rows[:1]), lake.gold, name)
+    files.make_folder(spark, lake.tables()["visitor_summary"])
+    assert disagreements()[:5] == [
+        ("daily_kpis", "row_count", 2, 1),
+        ("daily_kpis", "visits", 2, 1),
+        ("device_performance", "visits", 2, 1),
+        ("visitor_summary", "readable", 1, 0),
+        ("visitor_summary", "revenue", 5, None),
+    ]
+
+
+def test_a_correction_of_a_bounce_alone_shows_in_the_restatement(spark):
+    report = session(totals=totals(pageviews=1, bounces=1))
+    change = report | {"change_id": 1, "changed_at": datetime(2024, 2, 1), "change_type": "upsert"}
+    feed = table(spark, [change | {"totals": totals(pageviews=1)}], CORRECTION_SCHEMA)
+    assert rows_of(restatement_impact(table(spark, [report]), feed), "old_bounce_rate", "new_bounce_rate") == [(1.0, 0.0)]

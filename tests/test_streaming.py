@@ -1,9 +1,7 @@
 """The streams equal their batch counterparts, however the input is cut, stopped and replayed."""
 
 import random
-import shutil
 from datetime import date, datetime, timedelta
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,8 +17,10 @@ from footfall.sources.versions import VersionedTable
 from footfall.streaming import aggregates, layers, monitors
 from footfall.streaming.readers import stream_feed
 from footfall.streaming.sinks import Run
+from footfall.streaming.timeline import Timeline
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import HEADER, csv_line, purchase, session, table, write_files
+from tests.stops import without_last_commit
 
 NOON = datetime(2024, 1, 1, 12)
 
@@ -29,14 +29,6 @@ def at(minutes):
     return NOON + timedelta(minutes=minutes)
 
 
-def without_last_commit(checkpoint: Path, copy: Path) -> Run:
-    """A copy of a checkpoint as a crash leaves it that comes between storing a batch and recording it."""
-    last = str(max(int(file.name) for file in (checkpoint / "commits").glob("[0-9]*")))
-    lost = {last, f"{last}.crc", f".{last}.crc", f".{last}.crc.crc"}
-    shutil.copytree(checkpoint, copy, ignore=lambda folder, names: lost if folder.endswith("commits") else ())
-    return Run(str(copy))
-
-
 @pytest.fixture
 def feed(spark, tmp_path):
     """A function that lands waves of tables, restarts the stream for each, replays the last and gives its table."""
@@ -174,6 +166,23 @@ def test_sign_ins_match_whichever_stream_runs_ahead(spark, feed):
     assert rows_of(matches, "login_id", "record_id") == [(1, 10), (2, None), (3, 12), (4, None)]
 
 
+def test_a_batch_from_an_unrelated_visitor_rewrites_no_match(spark, feed):
+    sign_ins = table(spark, [session(login_id=n, login_at=at(n), account_id=1) for n in range(50)], LOGIN_SCHEMA)
+    first = sign_ins, table(spark, [session(received_at=at(60))])
+    second = sign_ins, table(spark, [session(fullvisitorid="visitor-2", received_at=at(30)), session(received_at=at(90))])
+    matches = monitors.match_table(spark, feed(monitors.login_match_stream, first, second))
+    assert [matches.written_in(version).count() for version in matches.history.versions()] == [50, 0]
+
+
+def test_a_timeline_reads_back_only_the_batchs_visitors_and_hours(spark, tmp_path):
+    def events(*places):
+        return table(spark, [report_of(who, at(minute)) for who, minute in places]).select("fullvisitorid", "received_at")
+
+    timeline = Timeline(spark, str(tmp_path), "received_at", fold=lambda rows: rows)
+    timeline.add(events(("a", -300), ("a", 5000), ("b", 0)), 0, timedelta(hours=6))
+    assert rows_of(timeline.add(events(("a", 0), ("b", 5000)), 1, timedelta(hours=6)).earlier) == [("a", at(-300))]
+
+
 def land_scattered(spark, folder, batches, make_row, schema=SESSION_SCHEMA):
     """Land files that each cover a few random hours of three days; return their rows and a stream of one per batch."""
     rng, rows = random.Random(batches), []
