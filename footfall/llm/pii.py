@@ -104,7 +104,8 @@ def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
         return pa.array([_masked(text.as_py().decode(errors="replace"), found) for text, found in pairs], pa.string())
 
     text = text_bytes("document.text")
-    return wrapped(documents).select("document", find_spans(text).alias("spans")).withColumn("text", mask(text, "spans"))
+    tagged = wrapped(documents).select("document", find_spans(text).alias("spans"))
+    return tagged.withColumn("text", mask(text, "spans"))
 
 
 def _around_clues(text: str) -> Iterator[tuple[int, int, range]]:

@@ -35,7 +35,9 @@ _FORMS = {
         "###-###-####",
         "###.###.####",
     ],
-    "secret": ["#" + "&" * 39, "#" + "&" * 31, "#" + "*" * 23, "sk-#" + "*" * 31, "key_#" + "*" * 19, "^^^^#" + "^" * 15],
+    "secret": [
+        "#" + "&" * 39, "#" + "&" * 31, "#" + "*" * 23, "sk-#" + "*" * 31, "key_#" + "*" * 19, "^^^^#" + "^" * 15
+    ],
     "ssn": ["###-##-####"],
     "iban": ["{iban}", "{spaced_iban}"],
 }

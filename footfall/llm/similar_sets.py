@@ -16,7 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import find, find_sorted, group, owners, pick, ranges, starts_run, sum_last_column, tuple_hashes
+from footfall.llm.arrays import (
+    find,
+    find_sorted,
+    group,
+    owners,
+    pick,
+    ranges,
+    starts_run,
+    sum_last_column,
+    tuple_hashes,
+)
 from footfall.llm.documents import growing, total
 from footfall.llm.parcels import PARCELS, SHARD_RECORDS, Addressed, Exchange, Shard, as_table, map_groups, shards_for
 from footfall.llm.segments import ListLengths, family, index_signatures, probe_signatures

@@ -39,7 +39,10 @@ def tangled_rows(seed: int = 0) -> list[tuple[int | None, str | None]]:
         *chance.choices(originals, k=12),
         *(edited(chance, text, chance.randint(1, 4)) for text in chance.choices(originals, k=40)),
         *(edited(chance, template, chance.randint(0, 9)) for _ in range(70)),
-        *(f"{prose(chance, chance.randint(0, 30))} {passage} {prose(chance, chance.randint(0, 30))}" for _ in range(50)),
+        *(
+            f"{prose(chance, chance.randint(0, 30))} {passage} {prose(chance, chance.randint(0, 30))}"
+            for _ in range(50)
+        ),
         *(text.upper() for text in originals[:4]),
         "a" * 401,
         "b" * 400,

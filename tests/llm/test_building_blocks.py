@@ -29,7 +29,9 @@ def test_tables_survive_packing(records, ascending):
 
 
 @examples
-@given(st.lists(st.lists(st.sampled_from([*"aAZ[@é\0\x08\x0e \t\n\x0b\r", "b" * 7, "c" * 63])).map("".join)), st.booleans())
+@given(
+    st.lists(st.lists(st.sampled_from([*"aAZ[@é\0\x08\x0e \t\n\x0b\r", "b" * 7, "c" * 63])).map("".join)), st.booleans()
+)
 def test_words_have_equal_hashes_only_if_they_are_equal(texts, lower_case):
     found = word_hashes(pa.array([b"skipped", *(text.encode() for text in texts)])[1:], lower_case)
     expected = [(text.encode().lower() if lower_case else text.encode()).split() for text in texts]
@@ -43,7 +45,9 @@ def test_words_have_equal_hashes_only_if_they_are_equal(texts, lower_case):
 def test_pieces_cover_the_wanted_windows_with_their_least_hash(values, choices):
     hashes, last = mix(np.array(values)), len(values) - choices + 1
     pieces = anchored_pieces(hashes, choices, np.array([1, 3, 6]), np.array([3, 5, last]))
-    anchors = [(at, hashes[anchor]) for _, start, end, anchor, _ in zip(*pieces, strict=True) for at in range(start, end)]
+    anchors = [
+        (at, hashes[anchor]) for _, start, end, anchor, _ in zip(*pieces, strict=True) for at in range(start, end)
+    ]
     assert anchors == [(at, hashes[at : at + choices].min()) for at in [1, 2, 3, 4, *range(6, last)]]
 
 

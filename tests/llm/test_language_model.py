@@ -2,49 +2,12 @@
 
 import math
 import random
-from collections import Counter, defaultdict
-from functools import cache
 
 import pytest
 
 from footfall.llm.language_model import score_documents, train_katz
-from tests.llm.corpora import ODD_TEXTS, corpus, in_order, prose, results, windows, words
-
-
-def grams_of(text, order):
-    return windows([None] * (order - 1) + words(text, lower_case=True) + [None], order)
-
-
-def plain_katz(texts, min_counts):
-    """The probability of an n-gram's last token, and the token counts. ``None`` is the end of a text."""
-    counts = {n: Counter(gram for text in texts for gram in grams_of(text, n)) for n in range(1, len(min_counts) + 2)}
-    kept, totals = defaultdict(dict), Counter()
-    for grams, min_count in zip(counts.values(), [1, *min_counts], strict=True):
-        having = Counter(grams.values())
-        for gram, count in grams.items():
-            factor = 1
-            if count <= 5 and having[1] not in (0, 6 * having[6]):
-                beyond = 6 * having[6] / having[1]
-                factor = ((count + 1) * having[count + 1] / (count * having[count]) - beyond) / (1 - beyond)
-            totals[gram[:-1]] += count
-            if count >= min_count:
-                kept[gram[:-1]][gram[-1]] = count * (factor if 0 < factor < 1 else 1)
-
-    @cache
-    def denominator(context):
-        return totals[context] + math.isclose(totals[context], sum(kept[context].values()))
-
-    @cache
-    def backoff(context):
-        lower = sum(probability((*context[1:], word)) for word in kept[context]) if context else 0
-        return (1 - sum(kept[context].values()) / denominator(context)) / (1 - lower)
-
-    def probability(gram):
-        if gram[-1] in kept[gram[:-1]]:
-            return kept[gram[:-1]][gram[-1]] / denominator(gram[:-1])
-        return backoff(gram[:-1]) * (probability(gram[1:]) if gram[1:] else 1)
-
-    return probability, counts[1]
+from tests.llm.brute_force import grams_of, plain_katz
+from tests.llm.corpora import ODD_TEXTS, corpus, in_order, prose, results
 
 
 def training_texts():
@@ -56,20 +19,23 @@ def training_texts():
 def test_every_context_of_the_plain_model_adds_up_to_one():
     probability, counts = plain_katz(training_texts(), (1, 2))
     tokens = [*(token for (token,) in counts), b"never seen"]
-    for context in [(None, None), (b"on", b"and"), (b"a", b"a"), (b"unknown", b"a"), *grams_of(training_texts()[0], 2)[:9]]:
+    seen = grams_of(training_texts()[0], 2)[:9]
+    for context in [*seen, (None, None), (b"on", b"and"), (b"a", b"a"), (b"unknown", b"a")]:
         assert sum(probability((*context, token)) for token in tokens) == pytest.approx(1, abs=1e-12)
 
 
 def check_scores(spark, training, rows, min_counts, passes):
     model = train_katz(corpus(spark, list(enumerate(training))), min_counts)
-    found = results(score_documents(corpus(spark, rows), model, passes), "n_tokens", "n_known", "unigram_score", "score")
+    found = results(
+        score_documents(corpus(spark, rows), model, passes), "n_tokens", "n_known", "unigram_score", "score"
+    )
 
     probability, counts = plain_katz(training, min_counts)
     assert model.tokens.total == counts.total()
     assert [row[:2] for row in found] == in_order(rows)
     for _, text, *values in found:
         own = [counts[gram] for gram in grams_of(text, 1)]
-        baseline = sum(math.log10(count + 0.5) for count in own) - len(own) * math.log10(counts.total() + 0.5 * (len(counts) + 1))
+        baseline = sum(math.log10((count + 0.5) / (counts.total() + 0.5 * (len(counts) + 1))) for count in own)
         score = sum(math.log10(probability(gram)) for gram in grams_of(text, len(min_counts) + 1))
         assert values == pytest.approx([len(own), sum(map(bool, own)), baseline, score], abs=1e-4)
 

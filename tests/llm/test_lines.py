@@ -1,29 +1,17 @@
 """Line removal against plain Python, through insertions, deletions and a round trip to storage."""
 
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
 
 from footfall.llm.lines import LineIndex, remove_boilerplate
-from tests.llm.corpora import ODD_TEXTS, corpus, in_order, results
+from tests.llm.brute_force import boilerplate, cleaned
+from tests.llm.corpora import ODD_TEXTS, corpus, results
 
 COLUMNS = ["n_lines", "dropped_lines", "text"]
 
 
-def boilerplate(members, min_documents):
-    keys = ({line.strip() for line in (text or "").encode().lower().split(b"\n")} for _, text in set(members))
-    return {key for key, count in Counter(key for own in keys for key in own).items() if key and count >= min_documents}
-
-
-def cleaned(rows, common):
-    for doc_id, text in in_order(rows):
-        lines = (text or "").split("\n")
-        dropped = [at for at, line in enumerate(lines) if line.encode().lower().strip() in common]
-        yield doc_id, text, len(lines), dropped, "\n".join(line for at, line in enumerate(lines) if at not in dropped)
-
-
 def made_up_rows():
     chance = random.Random(0)
 
@@ -44,7 +32,8 @@ def test_insertions_and_deletions_give_what_a_fresh_index_would(spark, tmp_path)
     def check(index, members):
         common = boilerplate(members, 3)
         assert results(index.clean(corpus(spark, rows)), *COLUMNS) == list(cleaned(rows, common))
-        assert sum(np.count_nonzero(np.frombuffer(row.slots, np.uint16)) for row in index.filters.collect()) == len(common)
+        slots = b"".join(row.slots for row in index.filters.collect())
+        assert np.count_nonzero(np.frombuffer(slots, np.uint16)) == len(common)
 
     rows = made_up_rows()[:150]
     small = LineIndex.empty(spark, min_documents=3, shards=2).insert(corpus(spark, rows[:10]))

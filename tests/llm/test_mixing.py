@@ -58,7 +58,9 @@ def test_sources_meet_their_targets(spark, limits):
 
 def test_the_mix_is_shuffled_and_the_same_for_any_layout_of_the_input(spark):
     rows = made_up_rows()
-    weights = small_table(spark, [("big", 1.0), ("z", 1.0), ("é", 0.0), ("absent", 9.0)], "source string, weight double")
+    weights = small_table(
+        spark, [("big", 1.0), ("z", 1.0), ("é", 0.0), ("absent", 9.0)], "source string, weight double"
+    )
     first, second = (
         [(row.shard, row.document.doc_id, row.document.source) for row in mix(table, weights, RECIPE).collect()]
         for table in (corpus(spark, rows, "source"), corpus(spark, rows[::-1], "source").repartition(7))

@@ -1,38 +1,20 @@
 """The Jaccard join against comparing all pairs."""
 
 import random
-from itertools import combinations
 
 import pytest
 
 from footfall.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates, similar_pairs
 from tests.comparison import rows_of
-from tests.llm.corpora import corpus, edited, in_order, prose, results, tangled_rows, windows, words
-
-
-def shingles(text, length):
-    own = words(text, lower_case=True)
-    return frozenset(windows(own, min(length, len(own))) if own else ())
-
-
-def links(sets, percent):
-    pairs = combinations(enumerate(sets), 2)
-    return [(i, j, len(a & b) / len(a | b)) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b)]
-
-
-def components(rows, rule):
-    sets = [shingles(text, rule.shingle_words) for _, text in rows]
-    least = list(range(len(rows)))
-    for first, second, _ in links(sets, rule.percent):
-        kept, given_up = sorted([least[first], least[second]])
-        least = [kept if each == given_up else each for each in least]
-    return [(*row, len(own), rows[leader][0]) for row, own, leader in zip(rows, sets, least, strict=True)]
+from tests.llm.brute_force import components, links, shingles
+from tests.llm.corpora import corpus, edited, in_order, prose, results, tangled_rows
 
 
 @pytest.mark.parametrize("rule", [Similarity(), Similarity(shingle_words=1, percent=60)])
 def test_groups_against_brute_force(spark, limits, rule):
     rows = in_order(tangled_rows(rule.percent))
-    assert results(group_near_duplicates(corpus(spark, rows), rule), "n_shingles", "component_id") == components(rows, rule)
+    found = results(group_near_duplicates(corpus(spark, rows), rule), "n_shingles", "component_id")
+    assert found == components(rows, rule)
 
 
 def test_pairs_have_every_link_between_different_sets_and_tie_copies_to_the_first(spark, tight_limits):

@@ -4,32 +4,18 @@ All addresses, numbers and keys here are made up for the test.
 """
 
 import random
-import re
 
 import pytest
 
 from footfall.llm.pii import find_personal_data, train_tagger
 from footfall.llm.pii_examples import made_up_examples
 from footfall.llm.pii_patterns import pattern_spans
+from tests.llm.brute_force import pattern_matches
 from tests.llm.corpora import ODD_TEXTS, corpus, in_order, prose, results
 
 HEX = "0123456789abcdef" * 2 + "01234567"
 
 
-def passes_luhn(text):
-    digits = re.sub(r"\D", "", text)[::-1]
-    doubled = "".join(str(int(digit) * (1 + at % 2)) for at, digit in enumerate(digits))
-    return 12 <= len(digits) <= 19 and sum(map(int, doubled)) % 10 == 0
-
-
-PLAIN_PATTERNS = {
-    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda text: max(map(int, text.split("."))) <= 255),
-    "card": (r"[0-9]([\x20-]?[0-9])+", passes_luhn),
-    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda text: 9 <= len(re.findall(r"\d", text)) <= 15),
-}
-
-
 @pytest.fixture(scope="module")
 def tagger(spark):
     chance = random.Random(0)
@@ -41,13 +27,7 @@ def test_patterns_equal_their_plain_definitions():
     parts = [*"a_@@...+- ()é\n", "1", "0", "25", "256", "0001", "1.1", "b.c", "4111111111111111", "+1 555 010"]
     for _ in range(4000):
         text = "".join(chance.choices(parts, k=20))
-        expected = [
-            (kind, *match.span())
-            for kind, (pattern, check) in PLAIN_PATTERNS.items()
-            for match in re.finditer(pattern, text)
-            if check(match[0])
-        ]
-        assert pattern_spans(text) == expected
+        assert pattern_spans(text) == pattern_matches(text)
 
 
 def test_held_out_accuracy(tagger):

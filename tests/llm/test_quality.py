@@ -1,27 +1,18 @@
 """Quality measures against plain Python, and the verdict on documents that the model has no label for."""
 
 import random
-from collections import Counter
 
 from pyspark.sql import functions as F
 
 from footfall.feeds import Feeds
 from footfall.llm.quality import QualityRules, fit_log_ratios, judge_quality
 from footfall.sources.tables import small_table
-from tests.llm.corpora import corpus, in_order, prose, results, tangled_rows, windows, words
+from tests.llm.brute_force import measured
+from tests.llm.corpora import corpus, in_order, prose, results, tangled_rows
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
 
 
-def measured(text):
-    own, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
-    seen = Counter(windows(own, 3))
-    repeated = len({at + step for at, run in enumerate(windows(own, 3)) if seen[run] > 1 for step in range(3)})
-    symbols = sum(character in "#*$%&|<>" for character in text or "")
-    failed = len(own) < 50 or 2 * repeated > len(own)
-    return len(own), len(b"".join(own).decode()), symbols, len(lines) - len(set(lines)), repeated, failed, not failed
-
-
 def ids(spark, values):
     return small_table(spark, [(value,) for value in values], "doc_id bigint")
 
@@ -30,9 +21,12 @@ def test_measures_against_brute_force(spark):
     def counting(start, end):
         return " ".join(map(str, range(start, end)))
 
-    edges = [counting(0, 49), counting(0, 50), f"{counting(0, 45)} {counting(0, 15)}", f"{counting(0, 44)} {counting(0, 15)}"]
+    edges = [
+        counting(0, 49), counting(0, 50), f"{counting(0, 45)} {counting(0, 15)}", f"{counting(0, 44)} {counting(0, 15)}"
+    ]
     rows = [*tangled_rows(), *enumerate([*edges, "a a a", "a a a a", "<#>\n \n<#>\n \n<#> \n$*%&|"])]
-    assert results(judge_quality(corpus(spark, rows), [0]), *MEASURES) == in_order((*row, *measured(row[1])) for row in rows)
+    found = results(judge_quality(corpus(spark, rows), [0]), *MEASURES)
+    assert found == in_order((*row, *measured(row[1])) for row in rows)
 
 
 def test_text_unlike_the_trusted_is_rejected(spark, limits):
@@ -40,7 +34,8 @@ def test_text_unlike_the_trusted_is_rejected(spark, limits):
     texts = [prose(chance, 200) for _ in range(60)]
     rows = list(enumerate([*texts[:50], *(text.replace(" ", " >> ") for text in texts[50:])]))
     ratios = fit_log_ratios(corpus(spark, rows), ids(spark, [*range(20), 3, None, 999]))
-    assert [row[-1] for row in results(judge_quality(corpus(spark, rows), ratios), "kept")] == [True] * 50 + [False] * 10
+    found = results(judge_quality(corpus(spark, rows), ratios), "kept")
+    assert [row[-1] for row in found] == [True] * 50 + [False] * 10
 
 
 def test_the_score_is_a_mean_and_the_threshold_itself_passes(spark):

@@ -1,30 +1,11 @@
 """Removal of repeated bytes and repeated words, against brute force."""
 
-from collections import Counter
-
 import pytest
 
 from footfall.llm.repeated_bytes import remove_repeated_bytes
 from footfall.llm.repeated_words import remove_repeated_passages
-from tests.llm.corpora import ODD_TEXTS, corpus, in_order, rank, results, spans_of, tangled_rows, windows, words
-
-
-def without_repeated_bytes(rows, length):
-    texts = [(text or "").encode() for _, text in rows]
-    seen = Counter(data[at : at + length] for data in texts for at in range(len(data) - length + 1))
-    for row, data in zip(rows, texts, strict=True):
-        starts = spans_of({at for at in range(len(data)) if seen[data[at : at + length]] > 1})
-        gone = {at for span in starts for at in range(span["start"], span["end"] + length - 1)}
-        yield *row, len(data), spans_of(gone), bytes(byte for at, byte in enumerate(data) if at not in gone)
-
-
-def without_repeated_words(rows, length):
-    first = {}
-    for doc_id, text in in_order(rows):
-        own = words(text)
-        late = [at for at, run in enumerate(windows(own, length)) if first.setdefault(run, rank(doc_id)) < rank(doc_id)]
-        gone = {start + step for start in late for step in range(length)}
-        yield doc_id, text, len(own), spans_of(gone), [word for at, word in enumerate(own) if at not in gone]
+from tests.llm.brute_force import without_repeated_bytes, without_repeated_words
+from tests.llm.corpora import ODD_TEXTS, corpus, in_order, results, tangled_rows, words
 
 
 @pytest.mark.parametrize("length", [400, 23])

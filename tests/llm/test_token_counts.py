@@ -39,7 +39,9 @@ def test_counts_equal_those_of_whole_texts(spark, folder, name):
     tokenizer = TokenizerFile.read(folder / name, splits_at_spaces=name.startswith("word"))
     found = results(count_tokens(corpus(spark, rows), tokenizer, 300, 150), "n_bytes", "n_tokens", "n_chunks")
     counts = whole_counts(folder / name, [text or "" for _, text in rows])
-    assert [row[:-1] for row in found] == [(*row, len((row[1] or "").encode()), n) for row, n in zip(rows, counts, strict=True)]
+    assert [row[:-1] for row in found] == [
+        (*row, len((row[1] or "").encode()), n) for row, n in zip(rows, counts, strict=True)
+    ]
     assert max(row[-1] for row in found) > 50
 
 
