@@ -79,7 +79,7 @@ def learn_patterns(aspects: DataFrame) -> DataFrame:
     context = Window.partitionBy("aspect", "context")
     surprise = F.log(F.sum("mass").over(context) / F.sum("mass").over(context.orderBy("sessions")))
     surprises = frequencies.withColumn("surprise", surprise).drop("mass")
-    return patterns.join(F.broadcast(surprises), ["aspect", "context", "sessions"]).select(*patterns.columns, "surprise")
+    return patterns.join(F.broadcast(surprises), ["aspect", "context", "sessions"])
 
 
 def rank_anomalies(aspects: DataFrame, model: DataFrame, unusual_share: float = 0.01) -> DataFrame:

@@ -17,7 +17,8 @@ def expected_visits(chances: DataFrame, states: DataFrame) -> DataFrame:
     """
     # A cell holds the ``total`` of the terms so far, and the ``power`` of T that comes next.
     identity = states.select("state", "state", F.lit(1.0), F.lit(0.0))
-    cells = chances.select("source", "target", F.lit(0.0).alias("total"), F.col("weight").alias("power")).union(identity)
+    cells = chances.select("source", "target", F.lit(0.0).alias("total"), F.col("weight").alias("power"))
+    cells = cells.union(identity)
     while True:
         added_up = cells.groupBy("source", "target").agg(F.sum("total").alias("total"), F.sum("power").alias("power"))
         cells, remaining = materialize_measured(added_up, F.sum("power"))

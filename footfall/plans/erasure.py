@@ -89,7 +89,9 @@ def erase_from_versions(table: VersionedTable, requests: DataFrame) -> None:
             elif files.list_names(spark, folder):
                 unchecked.append(folder)
     if unchecked:
-        raise IncompleteErasureError(f"no version needs these half-written folders; remove them: {', '.join(unchecked)}")
+        raise IncompleteErasureError(
+            f"no version needs these half-written folders; remove them: {', '.join(unchecked)}"
+        )
 
 
 def _erase_in_place(spark: SparkSession, location: str, requests: DataFrame, partition_by: tuple = ()) -> None:

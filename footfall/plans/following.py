@@ -51,7 +51,9 @@ def refresh_changes(
 def read_lake(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     """The six tables, as the last complete ``refresh_changes`` left them if that is what keeps the lake."""
     complete = _loaded_exports(spark, lake).latest()
-    return {name: read_stored(spark, location, complete and complete.number) for name, location in lake.tables().items()}
+    return {
+        name: read_stored(spark, location, complete and complete.number) for name, location in lake.tables().items()
+    }
 
 
 def apply_exports(

@@ -5,13 +5,13 @@ from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.audits.totals import label_totals
 from footfall.functions.scalars import day_of
 from footfall.operators.marts import daily_kpis
-from footfall.operators.validation import DEFAULT, LABELS, LENIENT, Policy, has_label, validate
+from footfall.operators.validation import LABELS, LENIENT, Policy, has_label, validate
 from footfall.plans.silver import SILVER_PARTITIONS
 from footfall.sources import files
 from footfall.sources.tables import TableAudit, rewrite_table, small_table

@@ -38,7 +38,8 @@ def signed(facts: DataFrame, sign: int) -> DataFrame:
 def restate_aggregates(change: DataFrame, gold: str, step: int) -> None:
     """Apply a change to all three aggregate tables in the folder ``gold``. Read them with ``read_stored``."""
     jobs = {"daily_kpis": restate_days, "visitor_summary": restate_visitors, "device_performance": restate_devices}
-    run_together(change.sparkSession, [partial(job, change, gold_locations(gold)[name], step) for name, job in jobs.items()])
+    locations = gold_locations(gold)
+    run_together(change.sparkSession, [partial(job, change, locations[name], step) for name, job in jobs.items()])
 
 
 def restate_days(change: DataFrame, location: str, step: int) -> None:
@@ -71,7 +72,9 @@ def _counted(change: DataFrame, table: KeyedTable, ids: Mapping[str, str], shelf
     """The new tallies of the groups that ``change`` touches, and their counts of the distinct ``ids``."""
     keys, rows = table.keys, _clean(change)
     member = ["shelf", *keys, "counted", "id"]
-    named = F.array(*(F.struct(F.lit(name).alias("counted"), F.col(column).alias("id")) for name, column in ids.items()))
+    named = F.array(
+        *(F.struct(F.lit(name).alias("counted"), F.col(column).alias("id")) for name, column in ids.items())
+    )
     entries = rows.select(*keys, F.col("sign").alias("rows"), F.inline(named)).dropna(subset="id")
     new, earlier = _ledger(table, member).add(_added_up(entries.withColumn("shelf", shelf), member), step)
 
@@ -112,7 +115,9 @@ def _tallies() -> list[Column]:
         **{values: F.isnotnull(fact) for fact, values in _SUMS.values()},
         **{name: F.col(fact) for name, (fact, _) in _SUMS.items()},
     }
-    return [F.sum(F.coalesce(F.col("sign") * value.cast("int"), F.lit(0))).alias(name) for name, value in amounts.items()]
+    return [
+        F.sum(F.coalesce(F.col("sign") * value.cast("int"), F.lit(0))).alias(name) for name, value in amounts.items()
+    ]
 
 
 def _added_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.json_text import parse_fields
@@ -73,7 +73,9 @@ def monthly_revenue_bridge(silver: DataFrame) -> DataFrame:
         .toDF("month", "channelgrouping", *measures)
     )
     sides = {"previous_": is_previous, "": ~is_previous}
-    totals = {prefix + name: F.when(side, F.col(name)).otherwise(0) for name in measures for prefix, side in sides.items()}
+    totals = {
+        prefix + name: F.when(side, F.col(name)).otherwise(0) for name in measures for prefix, side in sides.items()
+    }
     paired = (
         monthly.withColumn("months_later", F.explode(F.lit([0, 1])))
         .groupBy(F.add_months("month", "months_later").alias("month_start"), "channelgrouping")

@@ -162,7 +162,9 @@ class VersionedTable:
             if (changed := change(self.read(replace(version, folders=[folder])))) is not None:
                 substitutes[folder] = self._store(changed, version.partition_by)
         if substitutes:
-            versions = [replace(each, folders=[substitutes.get(f, f) for f in each.folders]) for each in listing.versions]
+            versions = [
+                replace(each, folders=[substitutes.get(f, f) for f in each.folders]) for each in listing.versions
+            ]
             self._advance(listing, versions, listing.oldest_expired)
 
     def unlisted_folders(self) -> list[str]:
@@ -204,8 +206,7 @@ class VersionedTable:
         files.remove_own(self.spark, self._listing_path(following.sequence - _KEPT_LISTINGS))
 
         # A version may list only some sub-folders of a write, which is needed as long as any of them is.
-        needed, had = ({f.partition("/")[0] for each in some for f in each.folders} for some in (versions, listing.versions))
-        freed = [files.join(self._data, folder) for folder in had - needed]
+        freed = [files.join(self._data, folder) for folder in _writes_of(listing.versions) - _writes_of(versions)]
         left = [path for path in sorted(freed) if not files.remove_own(self.spark, path)]
         if left:
             log.warning("no version needs these folders of earlier runs any more: %s", ", ".join(left))
@@ -215,5 +216,9 @@ class VersionedTable:
         return files.join(self._listings, f"{sequence:012d}.json")
 
 
+def _writes_of(versions: list[Version]) -> set[str]:
+    return {folder.partition("/")[0] for version in versions for folder in version.folders}
+
+
 def _next_number(listing: _Listing) -> int:
     return listing.versions[-1].number + 1 if listing.versions else 1

@@ -109,7 +109,8 @@ def login_match_stream(
         seen = new.withColumn("is_new", F.lit(True)).union(nearby.withColumn("is_new", F.lit(False)))
         seen = materialize(seen.groupBy(*events.columns).agg(F.min("is_new").alias("is_new")))
         sign_ins = seen.where("is_login").drop("is_login").toDF("login_id", "fullvisitorid", "login_at", "is_new")
-        reports = seen.where("NOT is_login").drop("is_login").toDF("record_id", "fullvisitorid", "received_at", "new_match")
+        reports = seen.where("NOT is_login").drop("is_login")
+        reports = reports.toDF("record_id", "fullvisitorid", "received_at", "new_match")
         orders = ("login_at", "login_id"), ("received_at", "record_id")
         matches = join_nearest(sign_ins, reports, "fullvisitorid", *orders, within, forward=True)
         upsert_batch(table, matches.where("is_new OR new_match").drop("is_new", "new_match"), batch_id)

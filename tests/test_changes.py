@@ -35,7 +35,10 @@ def last_written(spark, location):
 
 
 def changes(spark, *rows):
-    stamped = [{"change_id": row["record_id"], "changed_at": datetime(2024, 2, 1), "change_type": "upsert"} | row for row in rows]
+    stamped = [
+        {"change_id": row["record_id"], "changed_at": datetime(2024, 2, 1), "change_type": "upsert"} | row
+        for row in rows
+    ]
     return table(spark, stamped, CORRECTION_SCHEMA)
 
 
@@ -58,7 +61,9 @@ def test_a_load_of_one_row_writes_one_row_and_gives_the_batch_tables(spark, awkw
 def test_corrections_take_back_what_a_visit_had_added(spark, lake, tmp_path, monkeypatch):
     first = session(visitid="1", visitstarttime="20240101", totals=purchase(50), device=device("tablet"))
     second = session(visitid="2", visitstarttime="20240102", totals=totals())
-    bystanders = [session(fullvisitorid="visitor-2", visitid=visit, visitstarttime="20240103") for visit in (None, None, "3")]
+    bystanders = [
+        session(fullvisitorid="visitor-2", visitid=visit, visitstarttime="20240103") for visit in (None, None, "3")
+    ]
     visits, rejects = corrections.visit_table(spark, lake.silver), str(tmp_path / "rejects")
     corrections.start_visits(visits, table(spark, [first, second, *bystanders]))
     feed = changes(spark, first | {"change_type": "delete"}, second | {"visitstarttime": "20240103"})
@@ -74,7 +79,8 @@ def test_corrections_take_back_what_a_visit_had_added(spark, lake, tmp_path, mon
     assert rows_of(gold["visitor_summary"])[0] == ("visitor-1", date(2024, 1, 3), 1, None, None)
     assert rows_of(gold["device_performance"]) == [("desktop", "Lumen", 2, 2, 2.0, 0.0, None, None)]
     assert_same_rows(gold["session_facts"], marts.session_facts(visits.read()))
-    assert [last_written(spark, lake.tables()[name]) for name in ("silver", "session_facts", "visitor_summary")] == [2, 2, 1]
+    written = [last_written(spark, lake.tables()[name]) for name in ("silver", "session_facts", "visitor_summary")]
+    assert written == [2, 2, 1]
 
 
 def assert_equals_full_refresh(spark, raw, lake, folder):

@@ -61,7 +61,9 @@ def test_a_stopped_erasure_leaves_no_copy_that_a_later_one_misses(spark, tmp_pat
 
 def test_backfilled_days_stay_repaired(spark, tmp_path):
     times = ("20240101", "2024-01-02")
-    rows = [session(fullvisitorid=f"visitor-{n}", visitstarttime=time, totals=purchase(n)) for n in (1, 2) for time in times]
+    rows = [
+        session(fullvisitorid=f"visitor-{n}", visitstarttime=time, totals=purchase(n)) for n in (1, 2) for time in times
+    ]
     lake = lake_of(spark, tmp_path, rows)
     kpis = lake.tables()["daily_kpis"]
     maintenance.backfill_kpis(read_table(spark, lake.bronze), kpis, date(2024, 1, 2), date(2024, 1, 2))

@@ -292,4 +292,6 @@ def test_a_correction_of_a_bounce_alone_shows_in_the_restatement(spark):
     report = session(totals=totals(pageviews=1, bounces=1))
     change = report | {"change_id": 1, "changed_at": datetime(2024, 2, 1), "change_type": "upsert"}
     feed = table(spark, [change | {"totals": totals(pageviews=1)}], CORRECTION_SCHEMA)
-    assert rows_of(restatement_impact(table(spark, [report]), feed), "old_bounce_rate", "new_bounce_rate") == [(1.0, 0.0)]
+    assert rows_of(restatement_impact(table(spark, [report]), feed), "old_bounce_rate", "new_bounce_rate") == [
+        (1.0, 0.0)
+    ]

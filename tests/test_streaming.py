@@ -169,14 +169,17 @@ def test_sign_ins_match_whichever_stream_runs_ahead(spark, feed):
 def test_a_batch_from_an_unrelated_visitor_rewrites_no_match(spark, feed):
     sign_ins = table(spark, [session(login_id=n, login_at=at(n), account_id=1) for n in range(50)], LOGIN_SCHEMA)
     first = sign_ins, table(spark, [session(received_at=at(60))])
-    second = sign_ins, table(spark, [session(fullvisitorid="visitor-2", received_at=at(30)), session(received_at=at(90))])
+    second = sign_ins, table(
+        spark, [session(fullvisitorid="visitor-2", received_at=at(30)), session(received_at=at(90))]
+    )
     matches = monitors.match_table(spark, feed(monitors.login_match_stream, first, second))
     assert [matches.written_in(version).count() for version in matches.history.versions()] == [50, 0]
 
 
 def test_a_timeline_reads_back_only_the_batchs_visitors_and_hours(spark, tmp_path):
     def events(*places):
-        return table(spark, [report_of(who, at(minute)) for who, minute in places]).select("fullvisitorid", "received_at")
+        reports = [report_of(who, at(minute)) for who, minute in places]
+        return table(spark, reports).select("fullvisitorid", "received_at")
 
     timeline = Timeline(spark, str(tmp_path), "received_at", fold=lambda rows: rows)
     timeline.add(events(("a", -300), ("a", 5000), ("b", 0)), 0, timedelta(hours=6))

@@ -30,7 +30,9 @@ def noon(number, seconds=0):
 
 def visit(visitor=ANN, number=0, **changes):
     """A visit of two pageviews on day ``number``, received that noon."""
-    return session(**{"fullvisitorid": visitor, "visitstarttime": f"{day(number):%Y%m%d}", "received_at": noon(number)} | changes)
+    return session(
+        **{"fullvisitorid": visitor, "visitstarttime": f"{day(number):%Y%m%d}", "received_at": noon(number)} | changes
+    )
 
 
 def login(login_id, visitor, account, time=noon(0)):
@@ -69,7 +71,9 @@ def test_the_column_profile_counts_code_points_and_breaks_ties_by_them(answer):
 
 def test_the_key_profile_separates_case_type_and_broken_text(answer):
     texts = ['{"a":1}', '{"a":2,"A":null}', '{"a":"1"}', '{"a":', "", None]
-    rows = [visit(number=n, totals=text, device=None, geonetwork=None, trafficsource=None) for n, text in enumerate(texts)]
+    rows = [
+        visit(number=n, totals=text, device=None, geonetwork=None, trafficsource=None) for n, text in enumerate(texts)
+    ]
     assert answer(audits.json_key_profile, rows) == [
         ("totals", None, "broken", 2, day(3), day(4)),
         ("totals", "A", "null", 1, day(1), day(1)),
@@ -79,7 +83,10 @@ def test_the_key_profile_separates_case_type_and_broken_text(answer):
 
 
 def test_revenue_is_too_large_from_two_to_the_31st(answer):
-    rows = [*(visit(totals=purchase(amount)) for amount in (2**31 - 1, 2**31, "7", -3)), visit(visitid="0", totals=purchase(5))]
+    rows = [
+        *(visit(totals=purchase(amount)) for amount in (2**31 - 1, 2**31, "7", -3)),
+        visit(visitid="0", totals=purchase(5)),
+    ]
     assert answer(audits.revenue_reconciliation, [*rows, visit()], "outcome", "revenue") == [
         ("fail", 5),
         ("published", 2**31 - 1),
@@ -90,13 +97,17 @@ def test_revenue_is_too_large_from_two_to_the_31st(answer):
 
 
 def test_session_counts_separate_missing_repeated_and_shared_ids(answer):
-    rows = [visit(who, visitid=visit_id) for who, visit_id in [(ANN, "1"), (ANN, "1"), (BOB, "1"), (BOB, "01"), (BOB, None)]]
+    rows = [
+        visit(who, visitid=visit_id) for who, visit_id in [(ANN, "1"), (ANN, "1"), (BOB, "1"), (BOB, "01"), (BOB, None)]
+    ]
     assert answer(audits.session_count_reconciliation, rows) == [(day(0), 5, 1, 3, 1, 2, 1)]
 
 
 def test_lateness_is_counted_in_calendar_days(answer):
     rows = [visit(received_at=time) for time in (noon(-1), noon(0), noon(0, 43_199), noon(0, 43_200))]
-    assert answer(audits.late_arrival_report, rows) == [(day(0), -1, 1, 1, 0.25), (day(0), 0, 2, 3, 0.75), (day(0), 1, 1, 4, 1.0)]
+    assert answer(audits.late_arrival_report, rows) == [
+        (day(0), -1, 1, 1, 0.25), (day(0), 0, 2, 3, 0.75), (day(0), 1, 1, 4, 1.0)
+    ]
 
 
 def test_gaps_lie_between_present_visit_numbers(answer):
@@ -106,7 +117,8 @@ def test_gaps_lie_between_present_visit_numbers(answer):
 
 def test_periods_begin_on_monday_and_count_users_once(answer):
     rows = [visit(ANN, 0), visit(ANN, 6), visit(BOB, 7), visit(ANN, 91)]
-    assert answer(reports.period_kpis, rows, "grain", "period_start", "active_days", "total_users", "total_pageviews") == [
+    columns = ("grain", "period_start", "active_days", "total_users", "total_pageviews")
+    assert answer(reports.period_kpis, rows, *columns) == [
         ("all", None, 4, 2, 8),
         ("month", day(0), 3, 2, 6),
         ("month", day(91), 1, 1, 2),
@@ -129,7 +141,9 @@ def test_the_cube_counts_a_visitor_with_two_devices_once_per_subtotal(answer):
 
 
 def test_sources_that_cannot_be_read_form_one_group(answer):
-    rows = [visit(totals=purchase(8)), visit(BOB), visit(trafficsource='{"Source":"x"}'), visit(trafficsource='{"source":')]
+    rows = [
+        visit(totals=purchase(8)), visit(BOB), visit(trafficsource='{"Source":"x"}'), visit(trafficsource='{"source":')
+    ]
     assert answer(reports.traffic_source_performance, rows, "source", "total_users", "revenue", "conversion_rate") == [
         (None, 1, None, 0.0),
         ("(direct)", 2, 8, 0.5),
@@ -204,7 +218,9 @@ def test_a_purchase_before_browsing_does_not_count_in_the_funnel(answer):
 
 
 def test_a_touch_counts_at_30_days_and_not_at_31(answer):
-    rows = [visit(ANN, 0, channelgrouping="Old"), visit(ANN, 1, channelgrouping=None), visit(ANN, 31, totals=purchase(10))]
+    rows = [
+        visit(ANN, 0, channelgrouping="Old"), visit(ANN, 1, channelgrouping=None), visit(ANN, 31, totals=purchase(10))
+    ]
     assert answer(reports.channel_attribution, [*rows, rows[1]]) == [(None, 10, 0, 5.0), ("Direct", 0, 10, 5.0)]
 
 
@@ -218,7 +234,9 @@ def test_running_totals_follow_day_then_receipt(answer):
 
 
 def test_the_way_to_the_first_purchase(answer):
-    rows = [visit(ANN, 0), visit(ANN, 1, totals=None), visit(ANN, 4, totals=purchase(7)), visit(ANN, 5, totals=purchase(9))]
+    rows = [
+        visit(ANN, 0), visit(ANN, 1, totals=None), visit(ANN, 4, totals=purchase(7)), visit(ANN, 5, totals=purchase(9))
+    ]
     assert answer(reports.first_purchase_lag, [*rows, visit(BOB, 2, totals=totals(transactions=1)), visit(EVE)]) == [
         (ANN, day(0), day(4), 4, 2, 2, 7),
         (BOB, day(2), day(2), 0, 0, 0, None),
@@ -227,7 +245,8 @@ def test_the_way_to_the_first_purchase(answer):
 
 def test_equal_buyers_score_alike_up_to_the_report_date(answer):
     bought = [(ANN, 120, 5), (ANN, 121, 99), (BOB, 110, 5), (EVE, 100, 4), (EVE, 110, 4)]
-    assert answer(reports.visitor_rfm, [visit(who, number, totals=purchase(amount)) for who, number, amount in bought]) == [
+    rows = [visit(who, number, totals=purchase(amount)) for who, number, amount in bought]
+    assert answer(reports.visitor_rfm, rows) == [
         (ANN, 0, 1, 5, 4, 1, 1),
         (BOB, 10, 1, 5, 1, 1, 1),
         (EVE, 10, 2, 8, 1, 4, 4),
@@ -279,7 +298,9 @@ def test_a_machine_is_public_from_its_sixth_account(answer):
 def corrected_visit():
     report = visit(record_id=9)
     kinds = [(1, noon(0), "upsert"), (2, noon(1), "review"), (3, noon(2), "delete")]
-    return [report, report], [report | {"change_id": n, "changed_at": time, "change_type": kind} for n, time, kind in kinds]
+    return [report, report], [
+        report | {"change_id": n, "changed_at": time, "change_type": kind} for n, time, kind in kinds
+    ]
 
 
 def test_a_correction_at_the_time_of_the_report_comes_after_it(answer, corrected_visit):
@@ -291,7 +312,9 @@ def test_a_correction_at_the_time_of_the_report_comes_after_it(answer, corrected
     ]
 
 
-@pytest.mark.parametrize(("moment", "versions"), [(noon(0, -1), []), (noon(0), [(2,)]), (noon(2, -1), [(2,)]), (noon(2), [])])
+@pytest.mark.parametrize(
+    ("moment", "versions"), [(noon(0, -1), []), (noon(0), [(2,)]), (noon(2, -1), [(2,)]), (noon(2), [])]
+)
 def test_a_version_holds_from_its_start_until_before_its_end(answer, corrected_visit, moment, versions):
     sessions, corrections = corrected_visit
     assert answer(plans.visits_as_of, sessions, "version", corrections=corrections, moment=moment) == versions
@@ -319,5 +342,9 @@ def test_paths_merge_runs_and_start_again_after_a_purchase(answer):
         BOB: [(None, None), ("Email", None)],
         EVE: [("Direct", None), ("Email", None), ("Direct", None)],
     }
-    rows = [visit(who, n, channelgrouping=channel, totals=end) for who, own in steps.items() for n, (channel, end) in enumerate(own)]
+    rows = [
+        visit(who, n, channelgrouping=channel, totals=end)
+        for who, own in steps.items()
+        for n, (channel, end) in enumerate(own)
+    ]
     assert answer(reports.conversion_paths, rows) == [("(none) > Email", 2, 1, 1, 5, 0.5), ("Email", 1, 1, 1, 7, 1.0)]
