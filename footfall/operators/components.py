@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         tasks = max(tasks, ceil(remaining / EDGES_PER_TASK))
         seen = _contract_within_tasks(edges.repartition(tasks), seed=len(merges))
         roots = seen.groupBy("node").agg(F.min("root").alias("parent"), F.collect_set("root").alias("roots"))
-        roots, remaining = materialize_measured(roots, F.sum(F.size("roots") - 1))
+        roots, remaining = materialize_measured(roots.coalesce(tasks), F.sum(F.size("roots") - 1))
         merges.append(roots.select("node", "parent"))
         others = F.array_remove("roots", F.col("parent"))
         edges = roots.select(F.col("parent").alias("source"), F.explode(others).alias("target"))

@@ -57,9 +57,10 @@ def compact_silver(silver: VersionedTable, target_bytes: int = TARGET_FILE_BYTES
         labelled, count = rows.where(has_label(label)), max(1, round(usage.bytes / target_bytes))
         if len(current.partition_by) > 1:
             return _in_ranges(labelled, count, current.partition_by)
-        # Joining neighbouring files needs no shuffle, but reads with only one task per new file.
-        keeps_cores_busy = count >= silver.spark.sparkContext.defaultParallelism
-        return labelled.coalesce(count) if keeps_cores_busy else labelled.repartition(count)
+        # Joining neighbouring files needs no shuffle, but reads with only one task per new file, and cannot make
+        # files smaller than the pieces in which Spark reads.
+        can_join = count >= silver.spark.sparkContext.defaultParallelism and target_bytes >= TARGET_FILE_BYTES
+        return labelled.coalesce(count) if can_join else labelled.repartition(count)
 
     parts = [packed(label, usage) for label, usage in usage_by_label(silver, current).items()]
     if not parts:
