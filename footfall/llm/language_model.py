@@ -6,13 +6,15 @@ token travels to the shard of its longest n-gram. If that has it, the token is s
 back-off weight and travels on to the next lower order. Apart from a few numbers per shard, nothing is broadcast.
 """
 
+import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import find, find_sorted, group, mix, pick, ranges, sum_by, sum_last_column, tuple_hashes
@@ -29,6 +31,7 @@ from footfall.llm.katz import (
 from footfall.llm.parcels import PARCELS, Exchange, Shard, as_table, pack, rows_of, shards_for, unpack
 from footfall.llm.steps import stored, stores_result
 from footfall.llm.vocabulary import END, TokenCounts, build_vocabulary, encode, ngrams, split_into_words, token_counts
+from footfall.sources import files
 from footfall.sources.scratch import new_folder, scratch_scope
 
 # A request is the words of an n-gram, an owner and a logarithm. With this for its words, it is a finished part sum.
@@ -80,6 +83,25 @@ class KatzModel:
     levels: tuple[Level, ...] = ()
     tables: tuple[DataFrame, ...] = ()
 
+    def save(self, location: str) -> None:
+        """Write the model to a new ``location``, where it outlasts the application. It loads only once complete."""
+        stored(self.vocabulary, files.join(location, "vocabulary"))
+        for order, table in enumerate(self.tables, start=2):
+            stored(table, files.join(location, f"order-{order}"))
+        numbers = [asdict(part) for part in (self.tokens, *self.levels)]
+        text = json.dumps(numbers, default=lambda array: {"object": array.tolist(), "dtype": array.dtype.name})
+        files.create_text(self.vocabulary.sparkSession, files.join(location, "model.json"), text)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> Self:
+        """The model that ``save`` wrote to ``location``."""
+        text = files.read_text(spark, files.join(location, "model.json"))
+        tokens, *levels = json.loads(text, object_hook=lambda part: np.array(**part) if "dtype" in part else part)
+        levels = tuple(Level(**level | {"layout": Layout(**level["layout"])}) for level in levels)
+        names = ["vocabulary", *(f"order-{level.layout.order}" for level in levels)]
+        vocabulary, *tables = (spark.read.parquet(files.join(location, name)) for name in names)
+        return cls(vocabulary, TokenCounts(**tokens), levels, tuple(tables))
+
 
 def train_katz(documents: DataFrame, min_counts: Sequence[int] = (1, 2)) -> KatzModel:
     """A model of all ``documents``, with one order above the first for each of ``min_counts``.
@@ -303,20 +325,19 @@ def _back_off(parcels: DataFrame, level: Level, table: DataFrame, send_on: _Send
 
 
 def _answer(requests: np.ndarray, level: Level, shard: Shard) -> np.ndarray:
-    is_open = requests[0] != _SETTLED
+    """The requests for the next lower order, and the part sums of what this one contributes."""
+    grams = contexts = np.empty((level.layout.order + 1, 0), np.int64)
     if shard.residents:
         grams, contexts = (unpack(shard.residents[0][name]) for name in ("grams", "contexts"))
-        asked = requests[:-2].compress(is_open, axis=1)
-        keys = tuple_hashes(asked[:-1])
-        context_at, split_at = find(tuple_hashes(contexts[:-2]), keys), find_sorted(level.layout.split, keys)
-        denominators = pick(level.split_denominators, split_at, pick(contexts[-2], context_at, 1))
-        logs = pick(level.split_backoffs, split_at, pick(contexts[-1], context_at, 0))
-        gram_at = find(tuple_hashes(grams[:-1]), tuple_hashes(asked))
-        is_known = gram_at >= 0
-        logs[is_known] = log_units(discounted(grams[-1, gram_at[is_known]], level.discounts) / denominators[is_known])
-    else:
-        keys = tuple_hashes(requests[:-3].compress(is_open, axis=1))
-        logs, is_known = pick(level.split_backoffs, find_sorted(level.layout.split, keys), 0), np.False_
+    is_open = requests[0] != _SETTLED
+    asked = requests[:-2].compress(is_open, axis=1)
+    keys = tuple_hashes(asked[:-1])
+    context_at, split_at = find(tuple_hashes(contexts[:-2]), keys), find_sorted(level.layout.split, keys)
+    denominators = pick(level.split_denominators, split_at, pick(contexts[-2], context_at, 1))
+    logs = pick(level.split_backoffs, split_at, pick(contexts[-1], context_at, 0))
+    gram_at = find(tuple_hashes(grams[:-1]), tuple_hashes(asked))
+    is_known = gram_at >= 0
+    logs[is_known] = log_units(discounted(grams[-1, gram_at[is_known]], level.discounts) / denominators[is_known])
 
     goes_on = is_open.copy()
     goes_on[is_open] = ~is_known

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from footfall.llm.language_model import score_documents, train_katz
+from footfall.llm.language_model import KatzModel, score_documents, train_katz
 from tests.llm.brute_force import grams_of, plain_katz
 from tests.llm.corpora import ODD_TEXTS, corpus, in_order, prose, results
 
@@ -24,8 +24,11 @@ def test_every_context_of_the_plain_model_adds_up_to_one():
         assert sum(probability((*context, token)) for token in tokens) == pytest.approx(1, abs=1e-12)
 
 
-def check_scores(spark, training, rows, min_counts, passes):
+def check_scores(spark, training, rows, min_counts, passes, location=None):
     model = train_katz(corpus(spark, list(enumerate(training))), min_counts)
+    if location:
+        model.save(location)
+        model = KatzModel.load(spark, location)
     found = results(
         score_documents(corpus(spark, rows), model, passes), "n_tokens", "n_known", "unigram_score", "score"
     )
@@ -46,8 +49,8 @@ def scored_rows():
     return [*enumerate(texts), (0, texts[0]), (0, "a a"), (None, "A b")]
 
 
-def test_trigram_scores_against_the_plain_model(spark, limits):
-    check_scores(spark, training_texts(), scored_rows(), (1, 2), passes=2)
+def test_a_saved_trigram_model_against_the_plain_one(spark, limits, tmp_path):
+    check_scores(spark, training_texts(), scored_rows(), (1, 2), passes=2, location=str(tmp_path))
 
 
 @pytest.mark.parametrize("min_counts", [(), (2, 1, 1)])
