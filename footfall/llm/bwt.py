@@ -9,14 +9,16 @@ import numpy as np
 from footfall.llm.arrays import ranges, starts_run
 
 
-def repeated_starts(data: np.ndarray, weights: np.ndarray, length: int) -> np.ndarray:
-    """The positions whose ``length`` bytes occur more than once, if position ``i`` counts ``weights[i]`` times."""
+def equal_windows(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """For the window of ``length`` bytes at each of ``starts``, the number of the first of them that equals it."""
     alphabet = np.cumsum(np.bincount(data, minlength=256) > 0).astype(np.uint16)
     symbols = np.append(alphabet[data], np.uint16(0))
     suffixes = suffix_array(symbols, length)
-    interval = np.cumsum(common_prefixes(symbols[suffixes - 1], length) < length)
-    weights = np.append(weights, 0)[suffixes]
-    return suffixes[(weights > 0) & (np.bincount(interval, weights)[interval] > 1)]
+    interval = np.empty_like(suffixes)
+    interval[suffixes] = np.cumsum(common_prefixes(symbols[suffixes - 1], length) < length)
+    first = np.full(len(symbols) + 1, len(starts))
+    np.minimum.at(first, interval[starts], np.arange(len(starts)))
+    return first[interval[starts]]
 
 
 def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:

@@ -2,9 +2,10 @@
 
 No suffix array could hold the corpus, and none needs to: it is enough that equal windows meet in one shard. Every
 window has an anchor, an inner string chosen by its content alone. Windows whose anchor occurs once cannot repeat and
-go nowhere. The others go to their anchor's shard, where ``bwt`` decides byte by byte which of them repeat. An anchor
-that stands in too many different surroundings for one shard is split by anchoring its windows again with a longer
-string, in the end with the whole window.
+go nowhere. The others go to their anchor's shard, where ``bwt`` decides byte by byte which of them repeat.
+
+An anchor too frequent for one shard is split over several. Each settles what it can and passes on only one copy of
+each distinct window. Those are anchored again with a longer string, in the end with the whole window.
 """
 
 import hashlib
@@ -17,19 +18,19 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import GOLDEN, flat_fields, merge_spans, ranges, span_column, starts_run
-from footfall.llm.bwt import repeated_starts
+from footfall.llm.arrays import GOLDEN, flat_fields, list_column, merge_spans, owners, ranges, span_column, starts_run
+from footfall.llm.bwt import equal_windows
 from footfall.llm.documents import KEY, KEY_SCHEMA, SPANS, attach, growing, keyed_texts, text_bytes
 from footfall.llm.parcels import map_groups
-from footfall.llm.steps import stored, stores_result
+from footfall.llm.steps import stored, stored_measured, stores_result
 from footfall.llm.words import anchored_pieces, raw_bytes, text_blocks
 
-# Texts are cut into excerpts of this many windows. A shard holds at most about MAX_VARIANTS excerpts.
+# Texts are cut into excerpts of this many windows. An anchor is rare in up to RARE_PIECES places, so the shard of
+# an excerpt's rare anchors holds about that many excerpts at most. Other anchors get a shard per SHARD_BYTES.
 EXCERPT_WINDOWS = 1 << 14
-MAX_VARIANTS = 32
+RARE_PIECES = 32
+SHARD_BYTES = 1 << 17
 
-_INDEX_BYTES = 1 << 17
-_CROWDED = 0
 _PLACE = [*KEY, "offset"]
 _PLACE_SCHEMA = f"{KEY_SCHEMA}, offset bigint"
 
@@ -63,17 +64,16 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         .withColumn("offset", F.explode(offsets))
         .select(*_PLACE, F.substring("text", F.col("offset") + 1, EXCERPT_WINDOWS + length - 1).alias("text"))
     )
-    placed = []
+    routed, searched = [], []
     for choices in (length // 2 + 1, length // 20 + 1, 1):
-        is_crowded = F.col("shard") == _CROWDED
-        routed = _route(excerpts, length, choices)
-        placed.append(routed.where(~is_crowded))
-        excerpts = routed.where(is_crowded).drop("shard")
-        if excerpts.isEmpty():
+        routed.append(_route(excerpts, length, choices))
+        found, passed_on = stored_measured(_search_shards(routed[-1], length), F.sum(F.size("passed_on")))
+        searched.append(found.select("digest", "spans").where(F.size("spans") > 0))
+        excerpts = found.select(*KEY, F.inline("passed_on"))
+        if not passed_on:
             break
 
-    stretches = reduce(DataFrame.unionByName, placed)
-    repeats = stored(_search_shards(stretches.groupBy("shard", "text").count(), length))
+    stretches, repeats = (reduce(DataFrame.unionByName, tables) for tables in (routed, searched))
     span = F.struct(*((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
     by_document = (
         stretches.select(*_PLACE, F.unhex(F.sha2("text", 256)).alias("digest"))
@@ -95,17 +95,18 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 def _route(excerpts: DataFrame, length: int, choices: int) -> DataFrame:
     """The stretches of ``excerpts`` whose anchors recur, each with its ``shard``."""
     pieces = stored(_pieces(excerpts, length, choices))
-    # Rare anchors go to the shard of an excerpt that has them, so a copied passage stays in one stretch. Frequent
-    # ones get a shard each, in which equal pieces count once.
-    variants = F.bit_count(F.expr("bit_or(shiftleft(1L, variant))"))
-    shard = (
-        F.when(F.count("*") <= MAX_VARIANTS, F.min(F.xxhash64(*_PLACE)).bitwiseOR(1))
-        .when((variants <= MAX_VARIANTS) | F.lit(choices == 1), F.col("anchor").bitwiseOR(1))
-        .otherwise(_CROWDED)
+    size = F.sum(F.col("end") - F.col("start") + length)
+    # Rare anchors go to the shard of an excerpt that has them, so that a copied passage stays in one stretch.
+    is_rare = F.count("*") <= RARE_PIECES
+    anchors = pieces.groupBy("anchor").agg(
+        F.sum("occurrences").alias("occurrences"),
+        F.when(is_rare, F.min(F.xxhash64(*_PLACE))).otherwise(F.col("anchor")).alias("home"),
+        F.when(is_rare | F.lit(choices == 1), 1).otherwise(F.ceil(size / SHARD_BYTES)).alias("parts"),
     )
-    anchors = pieces.groupBy("anchor").agg(F.sum("occurrences").alias("occurrences"), shard.alias("shard"))
-    recurring = stored(anchors.where(F.col("occurrences") > 1).select("anchor", "shard"))
-    in_order = F.sort_array(F.collect_set(F.struct("start", "end", "shard"))).alias("pieces")
+    recurring = stored(anchors.where(F.col("occurrences") > 1).drop("occurrences"))
+    # An odd number marks a shard that has only a part of its anchor's windows.
+    shard = F.shiftleft(F.xxhash64("home", F.col("lot") % F.col("parts")), 1) + (F.col("parts") > 1).cast("int")
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end", shard.alias("shard")))).alias("pieces")
     wanted = stored(pieces.join(growing(recurring), "anchor").groupBy(_PLACE).agg(in_order))
 
     def cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +125,7 @@ def _route(excerpts: DataFrame, length: int, choices: int) -> DataFrame:
 
 
 def _pieces(excerpts: DataFrame, length: int, choices: int) -> DataFrame:
-    """Runs of windows with one ``anchor``. ``variant`` is a six-bit hash of all their bytes."""
+    """Runs of windows with one ``anchor``. ``lot`` is a hash of all their bytes, so equal ones stay together."""
 
     def find_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, 1 << 17):
@@ -137,12 +138,12 @@ def _pieces(excerpts: DataFrame, length: int, choices: int) -> DataFrame:
                 "end": found.end - offsets[found.span],
                 "anchor": hashes[found.anchor_at].view(np.int64),
                 "occurrences": found.occurrences,
-                "variant": np.array([xxhash.xxh3_64_intdigest(data[start:end]) % 64 for start, end in bounds], np.int8),
+                "lot": [xxhash.xxh3_64_intdigest(data[start:end]) >> 36 for start, end in bounds],
             }
             place = block.select(_PLACE).take(found.span).columns
             yield pa.record_batch([*place, *columns.values()], [*_PLACE, *columns])
 
-    schema = f"{_PLACE_SCHEMA}, start bigint, end bigint, anchor bigint, occurrences bigint, variant tinyint"
+    schema = f"{_PLACE_SCHEMA}, start bigint, end bigint, anchor bigint, occurrences bigint, lot bigint"
     return excerpts.mapInArrow(find_pieces, schema)
 
 
@@ -155,7 +156,10 @@ def _rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def _search_shards(stretches: DataFrame, length: int) -> DataFrame:
-    """For each distinct stretch, named by its ``digest``, the ``spans`` that repeat within its shard."""
+    """For each distinct stretch, named by its ``digest``, the ``spans`` that repeat within its shard.
+
+    In a partial shard, ``passed_on`` has the excerpts with the first copy of each window, at one place that has them.
+    """
 
     def search(shards: Iterator[tuple[int, Iterator[dict]]]) -> Iterator[pa.RecordBatch]:
         together, size = [], 0
@@ -163,29 +167,39 @@ def _search_shards(stretches: DataFrame, length: int) -> DataFrame:
             for row in rows:
                 together.append(row)
                 size += len(row["text"])
-            if size >= _INDEX_BYTES:
+            if size >= SHARD_BYTES:
                 yield _search_together(together, length)
                 together, size = [], 0
         if together:
             yield _search_together(together, length)
 
-    return map_groups(stretches, "shard", search, f"digest binary, spans {SPANS}")
-
-
-def _search_together(stretches: list[dict], length: int) -> pa.RecordBatch:
-    texts = [stretch["text"] for stretch in stretches]
-    sizes = np.array([len(text) for text in texts])
-    offsets, windows = np.cumsum(sizes) - sizes, sizes - length + 1
-    # A window that reaches into the next stretch weighs nothing.
-    weights = np.zeros(sizes.sum(), np.int8)
-    weights[ranges(offsets, windows)] = np.repeat([min(stretch["count"], 2) for stretch in stretches], windows)
-
-    positions = repeated_starts(np.frombuffer(b"".join(texts), np.uint8), weights, length)
-    is_repeated = np.zeros(len(weights), bool)
-    is_repeated[positions] = True
-    positions = np.flatnonzero(is_repeated)
-    rows = np.searchsorted(offsets, positions, "right") - 1
-    starts = positions - offsets[rows]
-    opens = starts_run(rows) | (starts > np.roll(starts, 1) + length)
-    spans = span_column(len(texts), rows[opens], starts[opens], starts[np.roll(opens, -1)] + length)
-    return pa.record_batch({"digest": [hashlib.sha256(text).digest() for text in texts], "spans": spans})
+    one_place = (F.first(name).alias(name) for name in _PLACE)
+    distinct = stretches.groupBy("shard", "text").agg(F.count("*").alias("copies"), *one_place)
+    schema = f"{KEY_SCHEMA}, digest binary, spans {SPANS}, passed_on array<struct<offset: bigint, text: binary>>"
+    return map_groups(distinct, "shard", search, schema)
+
+
+def _search_together(rows: list[dict], length: int) -> pa.RecordBatch:
+    stretches = pa.RecordBatch.from_pylist(rows)
+    copies, shard, offset = (stretches[name].to_numpy() for name in ("copies", "shard", "offset"))
+    data, bounds = raw_bytes(stretches["text"])
+    counts = np.diff(bounds) - length + 1
+    windows, row_of = ranges(bounds[:-1], counts), owners(counts)
+    first_copy = equal_windows(data, windows, length)
+
+    def byte_spans(is_chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        chosen, row = windows[is_chosen], row_of[is_chosen]
+        opens = starts_run(row, chosen - np.arange(len(chosen)))
+        starts = chosen - bounds[row]
+        return row[opens], starts[opens], starts[np.roll(opens, -1)] + length
+
+    repeats = byte_spans(np.bincount(first_copy, copies[row_of])[first_copy] > 1)
+    row, starts, ends = byte_spans((first_copy == np.arange(len(windows))) & (shard % 2 == 1)[row_of])
+    texts = [rows[at]["text"][start:end] for at, start, end in zip(row, starts, ends, strict=True)]
+    excerpts = pa.StructArray.from_arrays([offset[row] + starts, pa.array(texts, pa.binary())], ["offset", "text"])
+    columns = {
+        "digest": pa.array([hashlib.sha256(each["text"]).digest() for each in rows]),
+        "spans": span_column(len(rows), *repeats),
+        "passed_on": list_column(np.bincount(row, minlength=len(rows)), excerpts),
+    }
+    return pa.record_batch([*stretches.select(KEY).columns, *columns.values()], [*KEY, *columns])

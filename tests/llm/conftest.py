@@ -12,7 +12,8 @@ def tight_limits(monkeypatch, as_if_large):
     monkeypatch.setattr(lines, "BROADCAST_BYTES", 24)
     monkeypatch.setattr(mixing, "SOURCES_PER_TREE", 3)
     monkeypatch.setattr(repeated_bytes, "EXCERPT_WINDOWS", 700)
-    monkeypatch.setattr(repeated_bytes, "MAX_VARIANTS", 3)
+    monkeypatch.setattr(repeated_bytes, "RARE_PIECES", 3)
+    monkeypatch.setattr(repeated_bytes, "SHARD_BYTES", 2000)
     monkeypatch.setattr(similar_sets, "BLOCK_ELEMENTS", 400)
     monkeypatch.setattr(similar_sets, "LONG_LIST", 2)
 
