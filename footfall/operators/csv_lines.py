@@ -70,7 +70,7 @@ def rows_by_header(lines: DataFrame, headers: DataFrame, columns: Sequence[str])
 
     A column is null where the file lacks it. A name that a header repeats takes its first field.
     """
-    places = F.array(*(F.array_position("header_names", name).cast("int") - 1 for name in columns))
+    places = F.array(*(F.array_position("header_names", name.lower()).cast("int") - 1 for name in columns))
     placed = headers.select("file_name", "header_id", places.cast("array<int>").alias("places"))
     last_place = placed.agg(F.max(F.array_max("places"))).first()[0] or 0
     positions = [f"field{place}" for place in range(max(last_place, 0) + 1)]

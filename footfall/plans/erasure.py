@@ -18,9 +18,11 @@ from footfall.plans.silver import SILVER_PARTITIONS
 from footfall.sources import files
 from footfall.sources.keyed import matching
 from footfall.sources.scratch import materialize
-from footfall.sources.tables import DRAFT_SUFFIX, is_complete, read_table, recover_table, rewrite_table
+from footfall.sources.tables import DRAFT_SUFFIX, read_table, recover_table, rewrite_table
 from footfall.sources.versions import VersionedTable
 
+_UNFINISHED_WRITE = "_temporary"
+
 
 class IncompleteErasureError(RuntimeError):
     """Every version is clean, but writes that an earlier run left half done can be neither read nor checked."""
@@ -84,10 +86,10 @@ def erase_from_versions(table: VersionedTable, requests: DataFrame) -> None:
     for folder in table.unlisted_folders():
         if not folder.endswith(DRAFT_SUFFIX) and not files.remove_own(spark, folder):
             recover_table(spark, folder)
-            if is_complete(spark, folder) or is_complete(spark, files.split(spark, folder)[0]):
-                _erase_in_place(spark, folder, requests)
-            elif files.list_names(spark, folder):
+            if files.exists(spark, files.join(folder, _UNFINISHED_WRITE)):
                 unchecked.append(folder)
+            else:
+                _erase_in_place(spark, folder, requests)
     if unchecked:
         raise IncompleteErasureError(
             f"no version needs these half-written folders; remove them: {', '.join(unchecked)}"

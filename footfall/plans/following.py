@@ -67,11 +67,11 @@ def apply_exports(
     policy: Policy,
 ) -> None:
     """One step for all six tables: load the paths that ``arrived`` in ``raw``, and drop the exports named ``gone``."""
-    rows = small_table(spark, [], f"file_name string, {EXPORT_SCHEMA.toDDL()}")
+    rows = small_table(spark, [], f"file_uri string, fields {EXPORT_SCHEMA.simpleString()}")
     if arrived:
         rows = scan_exports(spark, [files.escape_glob(path) for path in arrived], EXPORT_COLUMNS, by_header)
-    export = F.substring_index(relative_path(spark, raw, F.col("file_name")), "/", 1)
-    rows = rows.withColumn(STATE, F.concat(F.lit("export-"), F.sha1(export))).drop("file_name")
+    export = F.substring_index(relative_path(spark, raw, F.col("file_uri")), "/", 1)
+    rows = rows.select("fields.*", F.concat(F.lit("export-"), F.sha1(export)).alias(STATE))
     leaving = {f"{STATE}=export-{files.digest(name)}" for name in gone}
 
     bronze, _ = _exchange(VersionedTable(spark, lake.bronze, [STATE]), rows, leaving, step)

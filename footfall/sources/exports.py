@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from footfall.functions.csv_text import is_blank, is_unprintable, parse_line, without_carriage_return
 from footfall.operators.csv_lines import header_names, named_columns, rows_by_header
 from footfall.operators.lookup import join_lookup
-from footfall.schemas import EXPORT_COLUMNS, free_name, uniform_schema
+from footfall.schemas import EXPORT_COLUMNS, quoted, uniform_schema
 from footfall.sources import files
 from footfall.sources.scratch import materialize
 from footfall.sources.tables import locate
@@ -51,13 +51,13 @@ def read_exports(
     """
     if not file_name:
         warn_of_hidden_files(spark, raw)
-    return scan_exports(spark, [locate(spark, raw, file_name)], columns, by_header).drop("file_name")
+    return scan_exports(spark, [locate(spark, raw, file_name)], columns, by_header).select("fields.*")
 
 
 def scan_exports(
     spark: SparkSession, paths: Sequence[str], columns: Sequence[str] | None, by_header: bool
 ) -> DataFrame:
-    """The rows of ``read_exports`` for the files at ``paths``, after each one's URI as ``file_name``."""
+    """For the files at ``paths``, each row of ``read_exports`` as the struct ``fields``, beside its ``file_uri``."""
     skipped = _skipped_by_csv_reader(spark, paths)
     headers = skipped.where("is_header").select("file_name", header_names(F.col("line_text")).alias("header_names"))
     copies = F.array_repeat(F.lit(True), (F.col("copies") - F.col("is_header").cast("int")).cast("int"))
@@ -71,10 +71,11 @@ def scan_exports(
         columns, by_header = named_columns(headers) or EXPORT_COLUMNS, True
     else:
         _log_differences(headers, columns)
-    if by_header:
-        return rows_by_header(lines.withColumn("line_id", F.lit(1)), headers.withColumn("header_id", F.lit(0)), columns)
-    names = [free_name(name, ["file_name"]) for name in columns]
-    return lines.withColumn("fields", parse_line(F.col("line_text"), names)).select("file_name", "fields.*")
+    if not by_header:
+        return lines.select("file_name", parse_line(F.col("line_text"), columns)).toDF("file_uri", "fields")
+    named = rows_by_header(lines.withColumn("line_id", F.lit(1)), headers.withColumn("header_id", F.lit(0)), columns)
+    fields = (F.col(quoted(found)).alias(name) for found, name in zip(named.columns[1:], columns, strict=True))
+    return named.select("file_name", F.struct(*fields)).toDF("file_uri", "fields")
 
 
 def list_exports(spark: SparkSession, raw: str) -> DataFrame:

@@ -39,7 +39,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     fs, path = _resolve(spark, folder)
     if not fs.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(path))
+    return _names(spark, fs.listStatus(path))
 
 
 def list_data_names(spark: SparkSession, folder: str) -> list[str]:
@@ -50,8 +50,7 @@ def list_data_names(spark: SparkSession, folder: str) -> list[str]:
 def list_hidden_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in ``folder`` that Spark's readers skip, apart from the markers and checksums that writers leave."""
     fs, path = _resolve(spark, join(escape_glob(folder), "[_.]*"))
-    names = (status.getPath().getName() for status in fs.globStatus(path) or ())
-    return sorted(name for name in names if not _MARKER.fullmatch(name))
+    return [name for name in _names(spark, fs.globStatus(path)) if not _MARKER.fullmatch(name)]
 
 
 def usage(spark: SparkSession, location: str) -> tuple[int, int]:
@@ -146,6 +145,16 @@ def remove_own(spark: SparkSession, location: str, *, on_exit: bool = False) ->
     return True
 
 
+def _names(spark: SparkSession, statuses) -> list[str]:
+    """The sorted names in a Hadoop listing, fetched from the JVM in one piece however many there are."""
+    if not statuses:
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    in_braces = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    # No name has a slash, so a comma followed by the folder can only stand between two paths.
+    return sorted(f",{in_braces[1:-1]}".split(f",{paths[0].toString().rpartition('/')[0]}/")[1:])
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -44,13 +44,13 @@ def test_each_file_is_read_by_its_own_header_and_differences_are_logged(spark, t
 
 
 def test_names_that_spark_skips_are_encoded_or_reported(spark, tmp_path, caplog):
-    names = [".x.csv", "100%5F.csv", "12:30.csv", "_x.csv"]
+    names = [".x.csv", "100%5F.csv", "12:30.csv", "_x.csv", "a,{b}.csv"]
     raw = write_files(tmp_path, {name: [HEADER, "x"] for name in [*map(stored_name, names), "_lost.csv", "_SUCCESS"]})
     assert dict(rows_of(audit_files(spark, raw), "file_name", "row_count")) == {
         **dict.fromkeys(names, 1), "_lost.csv": None
     }
     caplog.clear()
-    assert read_exports(spark, raw).count() == 4
+    assert read_exports(spark, raw).count() == len(names)
     assert "_lost.csv" in caplog.text
 
 
