@@ -13,6 +13,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.evaluation import let
 from footfall.llm.documents import text_string, words_of, wrapped
 from footfall.operators.lookup import join_lookup
 
@@ -51,8 +52,8 @@ def fit_log_ratios(
     marked = join_lookup(documents.select("doc_id", "text"), marks, ["doc_id"], "left")
     counts = (
         marked.select("trusted", _tokens(text_string("text")).alias("tokens"))
-        .select("trusted", F.explode(_with_followers(F.col("tokens"))).alias("pair"))
-        .select("trusted", F.explode(F.array(*_buckets(F.col("pair"), buckets))).alias("bucket"))
+        .select("trusted", F.inline(F.arrays_zip("tokens", _from(F.col("tokens"), 1))).alias("token", "follower"))
+        .select("trusted", F.stack(F.lit(2), *_buckets(F.hash("token"), F.hash("follower"), buckets)).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("trusted").alias("trusted"), F.count("*").alias("raw"))
         .collect()
@@ -84,11 +85,11 @@ def judge_quality(documents: DataFrame, log_ratios: list[int], rules: QualityRul
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
-            "n_dup_lines": _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+            "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
             "n_repeat_words": _words_in_repeated_triples(words),
         }
         named = (count.cast("bigint").alias(name) for name, count in counts.items())
-        return F.struct(*named, _let(_tokens(text), lambda tokens: _score(tokens, log_ratios)).alias("score"))
+        return F.struct(*named, _score(_tokens(text), log_ratios).alias("score"))
 
     # Behind a generator the measures are computed once, however often later filters mention them.
     measured = wrapped(documents).select("document", F.inline(F.transform(F.array(words_of(text)), measures)))
@@ -98,62 +99,67 @@ def judge_quality(documents: DataFrame, log_ratios: list[int], rules: QualityRul
     return measured.withColumns({"base_failed": base_failed, "kept": ~base_failed & resembles_trusted})
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, computing ``value`` once even if ``body`` uses it inside a loop."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
-def _with_followers(tokens: Column) -> Column:
-    return F.zip_with(tokens, F.slice(tokens, 2, F.size(tokens)), lambda token, follower: F.array(token, follower))
+def _from(items: Column, start: int) -> Column:
+    return F.slice(items, start + 1, F.size(items))
 
 
-def _buckets(pair: Column, buckets: int) -> list[Column]:
-    """The buckets of a token, and of the pair that it forms with the next token or the end of the text."""
-    return [F.pmod(feature, F.lit(buckets)) for feature in (F.hash(pair[0]), F.hash(F.lit(0), pair))]
+def _buckets(token: Column, follower: Column, buckets: int) -> list[Column]:
+    """From their hashes: the bucket of a token, and that of its pair with the next token or the end of the text."""
+    if buckets & (buckets - 1):
+        raise ValueError("the number of buckets must be a power of two")
+    return [feature.bitwiseAND(buckets - 1) for feature in (token, F.shiftright(token, 12).bitwiseXOR(follower))]
 
 
 def _score(tokens: Column, log_ratios: list[int]) -> Column:
     # One string makes one call to the JVM, where it is folded into a constant array.
     table = F.split(F.lit(",".join(map(str, log_ratios))), ",").cast("array<bigint>")
 
-    def add(total: Column, pair: Column) -> Column:
-        single, double = _buckets(pair, len(log_ratios))
-        return total + table[single] + table[double]
+    def ratios(token: Column, follower: Column) -> Column:
+        single, double = _buckets(token, follower, len(log_ratios))
+        return F.get(table, single) + F.get(table, double)
 
-    total = F.aggregate(_with_followers(tokens), F.lit(0).cast("bigint"), add)
-    return F.try_divide(total, F.size(tokens) * (2.0 * _UNIT))
+    def mean(hashes: Column) -> Column:
+        followers = F.concat(_from(hashes, 1), F.array(F.hash(F.lit(None))))
+        total = F.aggregate(F.zip_with(hashes, followers, ratios), F.lit(0).cast("bigint"), lambda a, b: a + b)
+        return F.try_divide(total, F.size(hashes) * (2.0 * _UNIT))
+
+    return let(F.transform(tokens, lambda token: F.hash(token)), mean)
 
 
 def _words_in_repeated_triples(words: Column) -> Column:
     """Sorting integers of a hash and a position finds the few suspects; sorting their words then decides."""
 
-    def triple(position: Column) -> list[Column]:
-        return [words[position], words[position + 1], words[position + 2]]
+    def hashed(triple: Column, position: Column) -> Column:
+        return F.shiftleft(F.xxhash64(triple), 32).bitwiseOR(position)
 
     def spelled(entry: Column) -> Column:
         position = entry.bitwiseAND(_POSITION_MASK).cast("int")
-        return F.struct(F.concat_ws(" ", *triple(position)).alias("triple"), position.alias("position"))
+        return F.struct(F.concat_ws(" ", F.slice(words, position + 1, 3)).alias("triple"), position.alias("position"))
 
-    hashed = F.transform(
-        F.sequence(F.lit(0), F.size(words) - 3),
-        lambda position: F.shiftleft(F.xxhash64(*triple(position)), 32).bitwiseOR(position),
+    # The last two entries are shorter than a triple, and so equal no other.
+    entries = F.transform(F.arrays_zip(words, _from(words, 1), _from(words, 2)), hashed)
+    suspects = _for_equal_neighbours(
+        entries, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0, lambda entry: [entry]
+    )
+    covered = _for_equal_neighbours(
+        F.transform(suspects, spelled),
+        lambda one, other: one.triple == other.triple,
+        lambda entry: [entry.position, entry.position + 1, entry.position + 2],
     )
-    suspects = _sharing_a_key(hashed, lambda entry: F.shiftright(entry, 32))
-    repeats = _sharing_a_key(F.transform(suspects, spelled), lambda entry: entry.triple)
-    covered = F.flatten(F.transform(repeats, lambda entry: F.sequence(entry.position, entry.position + 2)))
-    return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
+    return F.size(covered)
 
 
-def _sharing_a_key(entries: Column, key: Callable[[Column], Column]) -> Column:
-    """The entries whose ``key`` another entry has too. Entries must sort by that key first."""
+def _for_equal_neighbours(
+    entries: Column, are_equal: Callable[[Column, Column], Column], values: Callable[[Column], list[Column]]
+) -> Column:
+    """The distinct ``values`` of the entries that, once sorted, stand next to an equal one."""
 
-    def beside_an_equal(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda entry, at: key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
-        )
+    def of_pair(one: Column, other: Column) -> Column:
+        return F.when(are_equal(one, other), F.array(*values(one), *values(other)))
 
-    return _let(F.sort_array(entries), beside_an_equal)
+    pairs = let(F.sort_array(entries), lambda ordered: F.zip_with(ordered, _from(ordered, 1), of_pair))
+    return F.array_distinct(F.flatten(F.array_compact(pairs)))
