@@ -1,5 +1,7 @@
 """Small vectorised building blocks for the work inside a task."""
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,9 +24,10 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def tuple_hashes(columns: np.ndarray) -> np.ndarray:
     """One hash per position of equally long integer ``columns``."""
-    hashes = np.zeros(columns.shape[1], np.uint64)
-    for column in columns:
-        hashes = mix(hashes + column.view(np.uint64) + GOLDEN)
+    hashes = mix(columns[0].view(np.uint64) + GOLDEN)
+    for column in columns[1:]:
+        hashes += column.view(np.uint64)
+        hashes = mix(hashes)
     return hashes
 
 
@@ -50,11 +53,16 @@ def starts_run(*columns: np.ndarray) -> np.ndarray:
 
 def group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A position of each distinct key, and for every position the number of its key among those."""
-    encoded = pc.dictionary_encode(pa.array(keys))
-    numbers = encoded.indices.to_numpy().astype(np.int64)
-    positions = np.empty(len(encoded.dictionary), np.int64)
-    positions[numbers] = np.arange(len(keys))
-    return positions, numbers
+    leaders, waiting = np.empty(len(keys), np.int32), np.arange(len(keys), dtype=np.int32)
+    # Keys compete for the slots of a table. Those that lose theirs to a different key try again with another hash.
+    for attempt in count():
+        contenders = keys.take(waiting)
+        table, slots = _fill_table(contenders, waiting, attempt)
+        leaders[waiting] = winners = table.take(slots)
+        if not len(waiting := waiting[keys.take(winners) != contenders]):
+            break
+    leads = leaders == np.arange(len(keys))
+    return np.flatnonzero(leads), (np.cumsum(leads) - 1).take(leaders)
 
 
 def sum_by(numbers: np.ndarray, values: np.ndarray, groups: int) -> np.ndarray:
@@ -74,13 +82,28 @@ def sum_last_column(table: np.ndarray) -> np.ndarray:
 
 def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each ``wanted`` value among ``keys``, or -1."""
-    return pc.index_in(pa.array(wanted), pa.array(keys)).fill_null(-1).to_numpy()
+    found, waiting, asking = np.full(len(wanted), -1), np.arange(len(keys), dtype=np.int32), np.arange(len(wanted))
+    for attempt in count():
+        if not (len(waiting) and len(asking)):
+            break
+        contenders = keys.take(waiting)
+        table, slots = _fill_table(contenders, waiting, attempt)
+        probes = _slots(wanted, len(table), attempt)
+        held = table.take(probes)
+        is_hit = keys.take(held) == wanted
+        found[asking] = np.where(is_hit, held, -1)
+
+        has_lost, is_contested = keys.take(table.take(slots)) != contenders, np.zeros(len(table), bool)
+        is_contested[slots[has_lost]] = True
+        again = np.flatnonzero(is_contested.take(probes) & ~is_hit)
+        waiting, asking, wanted = waiting[has_lost], asking[again], wanted[again]
+    return found
 
 
 def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Like ``find`` for ascending ``keys``, without building a table of them."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
+    """Like ``find`` for ascending ``keys``, which builds a table of them only if there are many more questions."""
+    if not len(keys) or len(wanted) > len(keys) + 10_000:
+        return find(keys, wanted)
     positions = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return np.where(keys[positions] == wanted, positions, -1)
 
@@ -113,3 +136,15 @@ def flat_fields(lists: pa.ListArray) -> tuple[np.ndarray, ...]:
     """For lists of integer structs: the row of each struct, and then one array per field."""
     fields = [field.to_numpy().astype(np.int64) for field in lists.flatten().flatten()]
     return owners(pc.list_value_length(lists).fill_null(0).to_numpy()), *fields
+
+
+def _fill_table(keys: np.ndarray, positions: np.ndarray, attempt: int) -> tuple[np.ndarray, np.ndarray]:
+    """A table with the position of one of the keys that hash to each slot, and each key's slot."""
+    table = np.zeros(2 << len(keys).bit_length(), np.int32)
+    slots = _slots(keys, len(table), attempt)
+    table[slots[::-1]] = positions[::-1]
+    return table, slots
+
+
+def _slots(keys: np.ndarray, size: int, attempt: int) -> np.ndarray:
+    return (keys.view(np.uint64) * pow(GOLDEN, attempt + 1, 1 << 64) >> 65 - size.bit_length()).view(np.int64)

@@ -7,7 +7,7 @@ is a two-dimensional ``int64`` array with one row per column.
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby, pairwise
+from itertools import chain, groupby
 from math import ceil
 from operator import itemgetter
 
@@ -161,8 +161,8 @@ class Exchange:
 
 
 def shards_for(spark: SparkSession, records: float) -> int:
-    """How many shards keep every task busy and hold about ``records`` records in shards of bounded size."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(records / SHARD_RECORDS))
+    """How many shards keep every core busy and hold about ``records`` records in shards of bounded size."""
+    return max(2 * spark.sparkContext.defaultParallelism, ceil(records / SHARD_RECORDS))
 
 
 def _relay(parcels: DataFrame, stride: int) -> DataFrame:
@@ -179,19 +179,20 @@ def _parcels(labelled: Iterable[np.ndarray], stride: int) -> Iterator[pa.RecordB
     for table in _in_chunks(labelled):
         address = table[0] // stride
         order = np.argsort(address.astype(np.min_scalar_type(address.max())), kind="stable")
-        address, table = address[order], (table if stride > 1 else table[1:]).take(order, axis=1)
+        address, table = address[order], table if stride > 1 else table[1:]
         firsts = np.flatnonzero(starts_run(address))
-        packed = [pack(table[:, start:end]) for start, end in pairwise([*firsts, len(address)])]
+        packed = [pack(table.take(records, axis=1)) for records in np.split(order, firsts[1:])]
         yield pa.record_batch({"shard": address[firsts], "records": pa.array(packed, pa.binary())})
 
 
 def _in_chunks(tables: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Join small tables until another of the last one's size would take them past ``SHARD_RECORDS``."""
     waiting, records = [], 0
     for table in tables:
         waiting.append(table)
         records += table.shape[1]
-        if records >= SHARD_RECORDS:
-            chunk, waiting, records = np.hstack(waiting), [], 0
-            yield chunk
+        if records + table.shape[1] > SHARD_RECORDS:
+            table, waiting, records = np.hstack(waiting) if waiting[1:] else table, [], 0
+            yield table
     if records:
         yield np.hstack(waiting)
