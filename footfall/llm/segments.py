@@ -49,8 +49,10 @@ def probe_signatures(elements: np.ndarray, percent: int, lists: ListLengths) ->
     for top in _BAND_TOPS[bisect_left(_BAND_TOPS, smallest) : bisect_left(_BAND_TOPS, size) + 1]:
         segment, subsets = _split(elements, top, percent)
         shortened = subsets[segment] - elements
-        first_unit = lists.of(subsets)
-        second_unit = lists.of(subsets ^ _DELETED) + sum_by(segment, lists.of(shortened), len(subsets))
+        # Unrelated sets share an empty subset by chance, so probing one is never free, however short its list.
+        held = np.bincount(segment, minlength=len(subsets))
+        first_unit = lists.of(subsets) + (held == 0)
+        second_unit = lists.of(subsets ^ _DELETED) + sum_by(segment, lists.of(shortened), len(subsets)) + (held == 1)
         units = (size + min(top, size)) * (100 - percent) // (100 + percent) + 1
         # A segment's second unit can only follow its first, so it never ranks before it.
         cheapest = np.argsort(np.concatenate([first_unit, np.maximum(first_unit, second_unit)]), kind="stable")[:units]

@@ -13,7 +13,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import (
@@ -34,6 +34,7 @@ from footfall.llm.steps import stored, stored_measured, stores_result
 from footfall.operators.components import connected_components
 
 BLOCK_ELEMENTS = 1 << 15
+_BLOCKS_PER_ROOM = 2
 
 # A list with more blocks than this is at first only compared with one of them.
 LONG_LIST = 8
@@ -111,7 +112,11 @@ def _list_lengths(sets: DataFrame, percent: int) -> ListLengths:
 
     parcels = sets.select("elements").mapInArrow(send_counts, PARCELS)
     lengths = stored(exchange.receive(parcels, add_up, "signature bigint, length bigint"))
-    longest = lengths.orderBy(F.desc("length"), "signature").limit(_KNOWN_LISTS).toArrow().sort_by("signature")
+    # Lengths that add up to n have fewer than the root of 2n distinct values.
+    histogram = sorted(lengths.groupBy("length").count().collect(), reverse=True)
+    fitting = np.searchsorted(np.cumsum([lists for _, lists in histogram]), _KNOWN_LISTS, "right")
+    too_short = histogram[fitting].length if fitting < len(histogram) else 0
+    longest = lengths.where(F.col("length") > too_short).toArrow().sort_by("signature")
     return ListLengths(longest["signature"].to_numpy(), longest["length"].to_numpy())
 
 
@@ -120,9 +125,9 @@ def _in_blocks(sets: DataFrame) -> DataFrame:
     """Add a ``block`` that sets of one family and group share up to about ``BLOCK_ELEMENTS``, and store by it."""
     sets = stored(sets.withColumn("group", F.col("group").cast("bigint")))
     parts = stored(sets.groupBy("family", "group").agg(F.ceil(F.sum("size") / BLOCK_ELEMENTS).alias("parts")))
-    block = F.xxhash64("family", "group", F.pmod(F.xxhash64("set_id"), "parts")).alias("block")
-    blocks = stored(sets.select("set_id", "family", "group").join(parts, ["family", "group"]).select("set_id", block))
-    return sets.join(growing(blocks), "set_id").repartition("block").sortWithinPartitions("block")
+    block = F.xxhash64("family", "group", F.pmod(F.xxhash64("set_id"), "parts"))
+    blocks = sets.join(growing(parts), ["family", "group"]).withColumn("block", block).drop("parts")
+    return blocks.repartition("block").sortWithinPartitions("block")
 
 
 def _meetings(blocks: DataFrame, percent: int, long_list: int | None) -> DataFrame:
@@ -176,10 +181,22 @@ def _match(entries: np.ndarray, long_list: int | None) -> Iterator[pa.RecordBatc
 
 
 def _compare(blocks: DataFrame, meetings: DataFrame, percent: int, spanning: bool) -> DataFrame:
-    """Hold each block in a task while its own sets, and those of the blocks that it meets, stream past."""
-    hosts = blocks.select("block", F.lit(False).alias("visits"), "set_id", "elements", "probes")
+    """Hold each block in a task while its own sets, and those of the blocks that it meets, stream past.
+
+    A block with more visitors than would fill a few blocks receives them in several ``rooms``.
+    """
     visitors = blocks.withColumnRenamed("block", "other").join(growing(meetings), "other")
-    visitors = visitors.select("block", F.lit(True).alias("visits"), "set_id", "elements")
+    rooms = F.ceil(F.sum("size") / (_BLOCKS_PER_ROOM * BLOCK_ELEMENTS)).alias("rooms")
+    crowded = stored(visitors.groupBy("block").agg(rooms).where(F.col("rooms") > 1))
+
+    def placed(sets: DataFrame, room: Column, visits: bool) -> DataFrame:
+        seated = sets.join(crowded, "block", "left").fillna(1, "rooms").withColumn("room", room)
+        place = F.xxhash64("block", "room").alias("place")
+        probes = F.when(F.lit(not visits), F.col("probes")).alias("probes")
+        return seated.select(place, "room", F.lit(visits).alias("visits"), "set_id", "elements", probes)
+
+    hosts = placed(blocks, F.explode(F.sequence(F.lit(0), F.col("rooms") - 1)), visits=False)
+    everyone = hosts.unionByName(placed(visitors, F.pmod(F.hash("set_id"), "rooms"), visits=True))
 
     def compare(groups: Iterator[tuple[int, Iterator[dict]]]) -> Iterator[pa.RecordBatch]:
         links = []
@@ -187,7 +204,7 @@ def _compare(blocks: DataFrame, meetings: DataFrame, percent: int, spanning: boo
             for visits, members in groupby(rows, itemgetter("visits")):
                 if not visits:
                     block = _Block(members := list(members), percent, spanning)
-                    if len(members) == 1:
+                    if len(members) == 1 or members[0]["room"]:
                         continue
                 for member in members:
                     links += block.links_to(member)
@@ -197,7 +214,7 @@ def _compare(blocks: DataFrame, meetings: DataFrame, percent: int, spanning: boo
         if links:
             yield pa.RecordBatch.from_pylist(links)
 
-    return map_groups(hosts.unionByName(visitors, allowMissingColumns=True), "block", compare, _LINKS, ("visits",))
+    return map_groups(everyone, "place", compare, _LINKS, ("visits",))
 
 
 class _Block:
