@@ -67,7 +67,9 @@ def train_tagger(
     ``documents`` by their hash, to stand around the made-up values. Without documents the values stand alone.
     """
     stretch = F.regexp_extract(text_string("text"), r"[^0-9@]{1,120}", 0).alias("prose")
-    prose = documents.select(stretch).orderBy(F.xxhash64("prose"), "prose").limit(examples).collect()
+    # Drawing about twice as many as needed first keeps what the tasks send from growing with their number.
+    is_drawn = F.pmod(F.xxhash64("prose"), F.lit(documents.count() // (2 * examples) + 1)) == 0
+    prose = documents.select(stretch).where(is_drawn).distinct().orderBy(F.xxhash64("prose")).take(examples)
 
     numbers: dict[str, int] = defaultdict(count(1).__next__)
     passages, truths = [], []
