@@ -5,11 +5,8 @@ the values are cut out of every line, which leaves few distinct outlines, and th
 """
 
 import json
-import re
-from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
@@ -21,7 +18,10 @@ MAX_DEPTH = 24
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _KEY = rf"{_STRING}\s*+:"
 _KEY_NULL_OR_VALUE = rf'({_KEY}|null)|{_STRING}|[^\s,\[\]{{}}"]++'
-_KEY_OR_GAP = rf"({_KEY})|(?<=[:,\[])\s*+(?=[,\]}}])"
+
+# In an outline a dot follows every key and null, and a dot by itself stands for a plain value.
+_OUTLINE_TOKEN = rf"{_STRING}|null|[\[\]{{}}]|(?<![:l])\."
+_FORMS = {"{": "object", "[": "list", ".": "plain", "null": "null"}
 
 # The keys that lead to a value; ``None`` steps into a list.
 Path = tuple[str | None, ...]
@@ -35,8 +35,8 @@ def discover_schema(lines: DataFrame) -> tuple[StructType, list[tuple[str, ...]]
     forms: dict[Path, set[str]] = {}
     children: dict[Path, set[str]] = {}
     for (entry,) in _forms(lines).collect():
-        *keys, form = json.loads(entry)
-        forms.setdefault(tuple(keys), set()).add(form)
+        *keys, token = json.loads(entry)
+        forms.setdefault(tuple(keys), set()).add(_FORMS[token])
         if keys and keys[-1] is not None:
             children.setdefault(tuple(keys[:-1]), set()).add(keys[-1])
     mixed = []
@@ -54,20 +54,25 @@ def discover_schema(lines: DataFrame) -> tuple[StructType, list[tuple[str, ...]]
 
 def _forms(lines: DataFrame) -> DataFrame:
     """Each path with each form that it has anywhere, as one JSON list."""
-
-    def walk(value: object, path: Path) -> Iterator[str]:
-        form = {tuple: "object", list: "list", int: "plain"}.get(type(value), "null")
-        yield json.dumps([*path, form])
-        if len(path) < MAX_DEPTH and form in ("object", "list"):
-            for key, child in value if form == "object" else ((None, element) for element in value):
-                yield from walk(child, (*path, key))
-
-    def paths_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            filled = (re.sub(_KEY_OR_GAP, lambda found: found[1] or "0", each) for each in batch[0].to_pylist())
-            entries = {entry for text in filled for entry in walk(json.loads(text, object_pairs_hook=tuple), ())}
-            yield pa.record_batch({"entry": pa.array(entries, pa.string())})
-
     objects = lines.where(parse_object(F.col("value"), StructType()).isNotNull())
-    outlines = objects.select(F.regexp_replace("value", _KEY_NULL_OR_VALUE, "$1").alias("outline")).distinct()
-    return outlines.mapInArrow(paths_of, "entry string").distinct()
+    outlines = objects.select(F.regexp_replace("value", _KEY_NULL_OR_VALUE, "$1.").alias("outline")).distinct()
+    tokens = F.regexp_extract_all("outline", F.lit(_OUTLINE_TOKEN), 0)
+    empty = F.array().cast("array<string>")
+    walked = F.aggregate(tokens, F.struct(empty.alias("path"), empty.alias("entries")), _walk)
+    return outlines.select(F.explode(walked["entries"])).distinct()
+
+
+def _walk(state: Column, token: Column) -> Column:
+    """Move the ``path`` past one token of an outline, and add the value that it begins to the ``entries``."""
+    path, entries = state["path"], state["entries"]
+    parent = F.slice(path, 1, F.size(path) - 1)
+    moved = (
+        F.when(token.isin("{", "["), F.array_append(path, "null"))
+        .when(token.isin("}", "]"), parent)
+        .when(token.startswith('"'), F.array_append(parent, token))
+        .otherwise(path)
+    )
+    entry = F.format_string("[%s]", F.concat_ws(",", path, F.format_string('"%s"', token)))
+    is_new = token.isin(*_FORMS) & (F.size(path) <= MAX_DEPTH) & ~F.array_contains(entries, entry)
+    noted = F.when(is_new, F.array_append(entries, entry)).otherwise(entries)
+    return F.struct(moved.alias("path"), noted.alias("entries"))

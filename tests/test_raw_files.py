@@ -7,6 +7,7 @@ from footfall.audits.loads import audit_files
 from footfall.plans import bronze
 from footfall.sources.exports import read_exports, read_lines, stored_name
 from footfall.sources.json_lines import json_value, read_json_lines
+from footfall.sources.json_schema import MAX_DEPTH
 from footfall.sources.tables import read_table
 from footfall.streaming.layers import ingest_stream
 from footfall.streaming.sinks import Run
@@ -88,6 +89,27 @@ def test_json_lines_with_repeated_keys_stray_values_and_false_endings(spark, tmp
     ]
 
 
+def test_json_keys_are_found_past_empty_lists_escapes_and_deep_nesting(spark, tmp_path):
+    depth = MAX_DEPTH + 2
+    lines = [
+        '{"items":[],"null":null,"a.\\"l":1.5}',
+        '{"it\\u0065ms":[{"sku":"null"},{"sku":"}.","price":-2e3}]}',
+        '{"d":' * depth + "true" + "}" * depth,
+    ]
+    loaded = read_json_lines(spark, write_files(tmp_path, {"a.jsonl": lines}))
+    assert dict(loaded.drop("corrupt_line").dtypes) == {
+        'a."l': "string",
+        "d": "struct<d:" * (MAX_DEPTH - 1) + "string" + ">" * (MAX_DEPTH - 1),
+        "items": "array<struct<price:string,sku:string>>",
+        "null": "string",
+    }
+    assert rows_of(loaded.select("items.sku", json_value(loaded, *"d" * MAX_DEPTH))) == [
+        (None, '{"d":{"d":true}}'),
+        ([], None),
+        (["null", "}."], None),
+    ]
+
+
 def test_counters_followed_by_brackets_are_broken(spark):
     texts = ['{"hits":3}],"x":[1', '{"hits":3}],"closed":true}', '{"hits":3,"list":[{}]}']
     rows = silver_of(spark, [session(totals=text) for text in texts])
