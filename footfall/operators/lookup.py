@@ -19,22 +19,26 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """An inner, left, semi or anti join that holds up when one key has a large share of ``rows``.
 
     The lookup is computed once and measured. Up to ``BROADCAST_BYTES`` it is broadcast, so ``rows`` is not
-    shuffled at all. A larger one is joined by shuffle: rows of the most frequent keys are spread over many
-    tasks, and only those keys' lookup rows are copied to all of them.
+    shuffled at all. A larger one goes through ``join_large_lookup``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with {how!r}")
     lookup, size = materialize_measured(lookup, F.sum(F.octet_length(F.to_json(F.struct("*")))))
     if size <= BROADCAST_BYTES:
         joined = rows.join(F.broadcast(lookup), list(keys), how)
-    elif (is_heavy := heavy_key_test(rows, keys)) is None:
-        joined = rows.join(lookup.hint("merge"), list(keys), how)
     else:
-        joined = _salted_join(rows, lookup, keys, how, is_heavy)
+        joined = join_large_lookup(rows, lookup, keys, how)
     return joined.select(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, is_heavy: Column) -> DataFrame:
+def join_large_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``join_lookup`` by one shuffle, whatever the lookup's size.
+
+    Rows of the keys that stand out in a sample are spread over many tasks, and only those keys' lookup rows are
+    copied to all of them.
+    """
+    if (is_heavy := heavy_key_test(rows, keys)) is None:
+        return rows.join(lookup.hint("merge"), list(keys), how)
     # Salting by partition spreads identical rows too, and gives a retried task the same salts again.
     salted = rows.withColumn("_salt", F.when(is_heavy, F.spark_partition_id() % _SALTS).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_heavy, _SALTS - 1).otherwise(0))))
