@@ -42,6 +42,18 @@ def growing(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: list[str], identity: list[str]) -> DataFrame:
+    """An inner join with a ``lookup`` of one row per key that holds up when one key has most of the ``rows``.
+
+    Rows are salted by their ``identity`` columns, and a lookup row is copied to just the salts that ask for it. So
+    a rare key costs little, and a frequent one is spread over all tasks. ``rows`` is read twice; store it first.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*identity), F.lit(salts)))
+    copies = salted.select(*keys, "salt").distinct().join(growing(lookup), keys)
+    return salted.join(growing(copies), [*keys, "salt"]).drop("salt")
+
+
 def key_columns() -> list[Column]:
     """``KEY``, from the columns ``doc_id`` and ``text``."""
     doc_key = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NULL_ID))

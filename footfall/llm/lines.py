@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm import cuckoo
 from footfall.llm.arrays import list_column, owners, ranges
-from footfall.llm.documents import KEY, KEY_SCHEMA, attach, growing, key_columns, keyed_texts, text_string
+from footfall.llm.documents import KEY, KEY_SCHEMA, attach, growing, join_salted, key_columns, keyed_texts, text_string
 from footfall.llm.steps import stored, stored_measured, stores_result
 from footfall.llm.words import text_blocks
 from footfall.sources import files
@@ -157,7 +157,7 @@ def _boilerplate_lines(documents: DataFrame, index: LineIndex) -> DataFrame:
     counts = index.counts_of(suspects.select(_LINE).distinct())
     confirmed = stored(counts.where(F.col("documents") >= index.min_documents).select(_LINE))
     numbers = F.sort_array(F.collect_set("number")).alias("dropped_lines")
-    return suspects.join(growing(confirmed), _LINE).groupBy(KEY).agg(numbers)
+    return join_salted(suspects, confirmed, _LINE, KEY).groupBy(KEY).agg(numbers)
 
 
 def _filter_hits(texts: DataFrame, index: LineIndex) -> DataFrame:
