@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import group, mix, starts_run, sum_last_column
-from footfall.llm.documents import KEY, KEY_SCHEMA, attach, doc_id_of, growing, keyed_texts, wrapped
+from footfall.llm.documents import KEY, KEY_SCHEMA, attach, doc_id_of, growing, join_salted, keyed_texts, wrapped
 from footfall.llm.parcels import PARCELS, Addressed, Exchange, Shard, as_table, shards_for
 from footfall.llm.similar_sets import all_links, spanning_links
 from footfall.llm.steps import stored, stores_result
@@ -69,7 +69,7 @@ def similar_pairs(documents: DataFrame, rule: Similarity = Similarity()) -> Data
     for end in ("source", "target"):
         links = links.join(sets.select(F.col("set_id").alias(end), F.col("leader").alias(f"{end}_key")), end)
     copies = (
-        profiles.join(sets.select("digest", "leader"), "digest")
+        join_salted(profiles, sets.select("digest", "leader"), ["digest"], KEY)
         .where(F.col("leader") != F.struct(*KEY))
         .select(F.col("leader").alias("source_key"), F.struct(*KEY).alias("target_key"), F.lit(1.0).alias("jaccard"))
         .distinct()
@@ -89,9 +89,9 @@ def _leaders(texts: DataFrame, rule: Similarity) -> DataFrame:
     labelled = sets.join(components, "set_id", "left")
     labelled = stored(labelled.select("digest", "leader", F.coalesce("component", "set_id").alias("component")))
     least = stored(labelled.groupBy("component").agg(F.min("leader").alias("leader")))
-    by_set = stored(labelled.drop("leader").join(least, "component").select("digest", "leader"))
+    by_set = stored(join_salted(labelled.drop("leader"), least, ["component"], ["digest"]).select("digest", "leader"))
 
-    joined = profiles.join(by_set, "digest").select(*KEY, "n_shingles", "leader")
+    joined = join_salted(profiles, by_set, ["digest"], KEY).select(*KEY, "n_shingles", "leader")
     alone = profiles.where(F.col("digest").isNull()).select(*KEY, "n_shingles", F.struct(*KEY).alias("leader"))
     return joined.unionByName(alone).distinct()
 
