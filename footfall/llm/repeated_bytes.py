@@ -24,6 +24,7 @@ from footfall.llm.documents import KEY, KEY_SCHEMA, SPANS, attach, growing, keye
 from footfall.llm.parcels import map_groups
 from footfall.llm.steps import stored, stored_measured, stores_result
 from footfall.llm.words import anchored_pieces, raw_bytes, text_blocks
+from footfall.operators.lookup import join_large_lookup
 
 # Texts are cut into excerpts of this many windows. An anchor is rare in up to RARE_PIECES places, so the shard of
 # an excerpt's rare anchors holds about that many excerpts at most. Other anchors get a shard per SHARD_BYTES.
@@ -75,9 +76,9 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
     stretches, repeats = (reduce(DataFrame.unionByName, tables) for tables in (routed, searched))
     span = F.struct(*((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
+    places = stretches.select(*_PLACE, F.unhex(F.sha2("text", 256)).alias("digest"))
     by_document = (
-        stretches.select(*_PLACE, F.unhex(F.sha2("text", 256)).alias("digest"))
-        .join(growing(repeats), "digest")
+        join_large_lookup(places, repeats, ["digest"])
         .select(*_PLACE, F.inline("spans"))
         .groupBy(KEY)
         .agg(F.collect_set(span).alias("spans"))
@@ -107,7 +108,7 @@ def _route(excerpts: DataFrame, length: int, choices: int) -> DataFrame:
     # An odd number marks a shard that has only a part of its anchor's windows.
     shard = F.shiftleft(F.xxhash64("home", F.col("lot") % F.col("parts")), 1) + (F.col("parts") > 1).cast("int")
     in_order = F.sort_array(F.collect_set(F.struct("start", "end", shard.alias("shard")))).alias("pieces")
-    wanted = stored(pieces.join(growing(recurring), "anchor").groupBy(_PLACE).agg(in_order))
+    wanted = stored(join_large_lookup(pieces, recurring, ["anchor"]).groupBy(_PLACE).agg(in_order))
 
     def cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, 1 << 17):
