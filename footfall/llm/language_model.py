@@ -37,6 +37,9 @@ from footfall.sources.scratch import new_folder, scratch_scope
 # A request is the words of an n-gram, an owner and a logarithm. With this for its words, it is a finished part sum.
 _SETTLED = -1
 
+# Shards fetch their lower-order probabilities in this many portions, which divides the scratch space in transit.
+_WEIGHING_PASSES = 3
+
 _Sender = Callable[[Iterable[np.ndarray]], Iterator[pa.RecordBatch]]
 
 
@@ -103,12 +106,12 @@ class KatzModel:
         return cls(vocabulary, TokenCounts(**tokens), levels, tuple(tables))
 
 
-def train_katz(documents: DataFrame, min_counts: Sequence[int] = (1, 2)) -> KatzModel:
+def train_katz(documents: DataFrame, min_counts: Sequence[int] = (1, 1)) -> KatzModel:
     """A model of all ``documents``, with one order above the first for each of ``min_counts``.
 
     Tokens are the words, with A to Z in lower case, and one end per text; a null text is only an end, and repeated
-    rows count. Every n-gram is counted. Those rarer than their order's minimum then leave their mass to the
-    back-off, as Katz proposed for trigrams that occur once. Without documents every token is unknown.
+    rows count. By default every n-gram is kept. A minimum above 1 prunes the model: n-grams rarer than that are
+    counted, but leave their mass to the back-off. Without documents every token is unknown.
     """
     spark = documents.sparkSession
     vocabulary_folder, *table_folders = (new_folder(spark, "katz") for _ in range(len(min_counts) + 1))
@@ -224,10 +227,12 @@ def _add_level(model: KatzModel, counted: DataFrame, layout: Layout, folder: str
     schema = "shard bigint, grams binary, contexts binary, part_sums array<double>"
     if model.levels:
         home = Exchange(layout.shards, columns=2)
-        table = home.receive(_evaluate(counted, shortened, model, home), weigh_answered, schema, counted)
+        portions = [counted.where(F.col("shard") % _WEIGHING_PASSES == number) for number in range(_WEIGHING_PASSES)]
+        parts = [home.receive(_evaluate(own, shortened, model, home), weigh_answered, schema, own) for own in portions]
     else:
-        table = counted.mapInArrow(weigh_bigrams, schema)
-    table = stored(table, folder)
+        parts = [counted.mapInArrow(weigh_bigrams, schema)]
+    parts = [stored(part, files.join(folder, f"portion-{number}")) for number, part in enumerate(parts)]
+    table = reduce(DataFrame.unionByName, parts)
 
     split_at, *part_sums = table.select(F.explode("part_sums")).toArrow()[0].to_numpy().reshape(-1, 4).T
     counts, kept, lower = (sum_by(split_at.astype(np.int64), values, len(layout.split)) for values in part_sums)

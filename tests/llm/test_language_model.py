@@ -53,6 +53,15 @@ def test_a_saved_trigram_model_against_the_plain_one(spark, limits, tmp_path):
     check_scores(spark, training_texts(), scored_rows(), (1, 2), passes=2, location=str(tmp_path))
 
 
+def test_the_default_model_keeps_trigrams_seen_once(spark, limits):
+    texts = training_texts()[:20]
+    documents = corpus(spark, list(enumerate(texts)))
+    found = results(score_documents(documents, train_katz(documents), passes=1), "score")
+    probability, _ = plain_katz(texts, (1, 1))
+    expected = [sum(math.log10(probability(gram)) for gram in grams_of(text, 3)) for text in texts]
+    assert [row[-1] for row in found] == pytest.approx(expected, abs=1e-4)
+
+
 @pytest.mark.parametrize("min_counts", [(), (2, 1, 1)])
 def test_other_orders_against_the_plain_model(spark, min_counts):
     check_scores(spark, training_texts(), scored_rows(), min_counts, passes=1)

@@ -64,7 +64,7 @@ def test_language_model_scores(report, rows):
     counts = "held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint"
     found = report(queries.language_model_scores, f"{counts}, base_score double, score double")
     held_out = {doc_id for doc_id, _ in rows if zlib.crc32(str(doc_id).encode()) % 5 == 1}
-    probability, tokens = brute_force.plain_katz([text for doc_id, text in rows if doc_id not in held_out], (1, 2))
+    probability, tokens = brute_force.plain_katz([text for doc_id, text in rows if doc_id not in held_out], (1, 1))
     for (doc_id, text), (_, is_held_out, _, _, train_tokens, _, score) in zip(rows, found, strict=True):
         assert (is_held_out, train_tokens) == (doc_id in held_out, tokens.total())
         assert score == pytest.approx(sum(math.log10(probability(gram)) for gram in brute_force.grams_of(text, 3)))
