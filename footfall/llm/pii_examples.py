@@ -41,6 +41,17 @@ _FORMS = {
     "ssn": ["###-##-####"],
     "iban": ["{iban}", "{spaced_iban}"],
 }
+# Per country: the form of what follows an IBAN's check digits. Bank codes and currencies can fill a group of four.
+_ACCOUNTS = {
+    "DE": "#" * 18,
+    "BE": "#" * 12,
+    "FR": "#" * 23,
+    "IT": "^" + "#" * 22,
+    "GB": "^^^^" + "#" * 14,
+    "NL": "^^^^" + "#" * 10,
+    "MT": "^^^^" + "#" * 12 + "^" * 7 + "###^",
+    "SC": "^^^^" + "#" * 20 + "^^^",
+}
 _LEAD_INS = {
     "secret": ['token = "', "token: ", 'api_key = "', "key=", "secret: '", 'password = "', "password: ", "Bearer "],
     "phone": ["", "", "", "call ", "tel: "],
@@ -83,9 +94,11 @@ def _fill(form: str, chance: random.Random) -> str:
     def in_fours(value: str, separator: str) -> str:
         return separator.join(re.findall(".{1,4}", value))
 
-    body, account = drawn("#" * 15), drawn("#" * 18)
+    country = chance.choice(list(_ACCOUNTS))
+    body, account = drawn("#" * 15), drawn(_ACCOUNTS[country])
     card = next(body + digit for digit in string.digits if is_card_number(body + digit))
-    iban = f"DE{98 - int(account + '131400') % 97:02d}{account}"
+    number = int("".join(str(int(character, 36)) for character in f"{account}{country}00"))
+    iban = f"{country}{98 - number % 97:02d}{account}"
     by_rule = {
         "name": lambda: drawn("~" * chance.randint(2, 9)),
         "byte": lambda: str(chance.randrange(256)),

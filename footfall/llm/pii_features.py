@@ -10,12 +10,12 @@ import numpy as np
 from footfall.llm.pii_patterns import digits_of, is_card_number, is_ipv4
 from footfall.llm.semi_crf import NO_FEATURE, Segments
 
-# Every word of an entity has one of these characters. Names and street addresses are therefore out of reach.
+# An entity has one of these characters somewhere. Names and street addresses are therefore out of reach.
 CLUE = re.compile("[0-9@]")
 
 MAX_ENTITY_TOKENS = 16
 _MIN_ENTITY_CHARS = 6
-_FEATURES = 12
+_FEATURES = 13
 
 
 class Passage:
@@ -37,12 +37,12 @@ class Passage:
         for first, start in enumerate(self.starts):
             if not (self.text[start].isalnum() or self.text[start] in "+("):
                 continue
+            if not (clue := CLUE.search(self.text, start)):
+                break
             for last in range(first, min(first + MAX_ENTITY_TOKENS, len(self.starts))):
-                if not self._has_clue[last]:
-                    break
                 end = self.ends[last]
-                if end - start >= _MIN_ENTITY_CHARS and self.text[end - 1].isalnum():
-                    rows.append((first, last + 1, True, self._span_features(start, end, self._cues[first])))
+                if end > clue.start() and end - start >= _MIN_ENTITY_CHARS and self.text[end - 1].isalnum():
+                    rows.append((first, last + 1, True, self._span_features(first, last)))
         first, end, is_entity, names = zip(*rows, strict=True)
         features = [[*map(number_of, row), *[NO_FEATURE] * (_FEATURES - len(row))] for row in names]
         return Segments(np.array(first), np.array(end), np.array(is_entity), np.array(features))
@@ -62,7 +62,8 @@ class Passage:
             return []
         return ["outside", f"outside {_shape(self.text[self.starts[at] : self.ends[at]])}"]
 
-    def _span_features(self, start: int, end: int, cue: str) -> list[str]:
+    def _span_features(self, first: int, last: int) -> list[str]:
+        start, end, cue = self.starts[first], self.ends[last], self._cues[first]
         span = self.text[start:end]
         shape, size = _shape(span), min(len(span) // 4, 12)
         before, after = _shape(self.text[max(start - 2, 0) : start]), _shape(self.text[end : end + 2])
@@ -76,6 +77,7 @@ class Passage:
             f"digits {min(len(digits_of(span)), 24)} {shape[0]}",
             f"checks {checks}",
             f"checked shape {checks} {shape}",
+            f"clue in every word {checks} {all(self._has_clue[first : last + 1])}",
             f"before {before.rpartition(' ')[2]}",
             f"after {after.partition(' ')[0]}",
             f"cue {cue}",

@@ -56,6 +56,24 @@ def test_spans_and_masking(spark, tagger):
     ]
 
 
+def test_ibans_with_groups_of_letters_are_masked_whole(spark, tagger):
+    # Specimen accounts, made up for the test. The tagger is not trained on the Irish, Latvian and Qatari forms.
+    ibans = [
+        "GB29 NWBK 6016 1331 9268 19",
+        "NL91 ABNA 0417 1643 00",
+        "MT84 MALT 0110 0001 2345 MTLC AST0 01S",
+        "SC18 SSCB 1101 0000 0000 0000 1497 USD",
+        "IE29 AIBK 9311 5212 3456 78",
+        "LV80 BANK 0000 4351 9500 1",
+        "QA58 DOHB 0000 1234 5678 90AB CDEF G",
+        "DE89 3704 0044 0532 0130 00",
+    ]
+    sentence = "please be so kind as to send the rest of it to {} and let us know when that is done"
+    rows = list(enumerate(map(sentence.format, ibans)))
+    found = results(find_personal_data(corpus(spark, rows), tagger), "text")
+    assert [row[-1] for row in found] == [sentence.format("[IBAN]")] * len(ibans)
+
+
 def test_very_long_texts_are_read_to_their_end(spark, tagger):
     texts = ["a" * 300_000 + " @ a@b.example", "0" * 50_000 + ".1.2.3", "call 202-555-0143 now " * 300]
     found = results(find_personal_data(corpus(spark, list(enumerate(texts))), tagger), "text")
