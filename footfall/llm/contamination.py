@@ -4,11 +4,13 @@ MinHash measures resemblance, and a short item hardly resembles the long documen
 partitioned by size (Zhu et al., "LSH Ensemble", VLDB 2016), and for each partition the documents are cut into
 windows of that size. A partition takes as many hash functions as it needs to reach a set miss rate. An item that
 shares a MinHash value with a window is a candidate, and exact containment in the whole document decides.
+
+An item shorter than a shingle is one shingle of its own length. Each such length has a partition, for which the
+documents are cut into shingles of as many words.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from math import ceil, log
 
 import numpy as np
@@ -35,8 +37,8 @@ _SKETCH = "shingles array<bigint>, minima array<bigint>"
 class Containment:
     """A document contains an item if it has at least ``percent`` of the item's distinct shingles.
 
-    Shingles are ``shingle_words`` words with A to Z in lower case. A contained item is missed with a chance of at
-    most ``miss_rate``, however its shingles are spread over the document.
+    Shingles are ``shingle_words`` words with A to Z in lower case; an item with fewer must occur whole. A contained
+    item is missed with a chance of at most ``miss_rate``, however its shingles are spread over the document.
     """
 
     shingle_words: int = 5
@@ -47,17 +49,18 @@ class Containment:
         """The multipliers for the partition of items with more than ``capacity / 2`` and up to ``capacity`` shingles.
 
         One function succeeds if the item's least shingle is in the document and is the least of its window there.
+        That is certain for a contained item with a single shingle.
         """
         smallest = capacity // 2 + 1
         success = self.percent / 100 * smallest / (smallest + capacity - 1)
-        needed = 1 if success >= 1 else ceil(log(self.miss_rate) / log(1 - success))
+        needed = 1 if capacity == 1 or success >= 1 else ceil(log(self.miss_rate) / log(1 - success))
         return mix(np.arange(1, needed + 1)) | 1
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Containment = Containment()) -> DataFrame:
     """``doc_id``, ``item_id``, ``item_shingles``, ``shared_shingles`` and ``containment`` of every contained item.
 
-    ``benchmark`` has ``item_id`` and ``text``. Null texts and those shorter than a shingle match nothing, null ids
+    ``benchmark`` has ``item_id`` and ``text``. Null texts and those without words match nothing, null ids
     are returned as they are, and repeated rows on either side give one pair. Containment equal to the threshold
     counts. Other columns are ignored, and an empty table on either side gives no rows.
     """
@@ -80,7 +83,8 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, rule: Containment
 def _contained_items(documents: DataFrame, benchmark: DataFrame, rule: Containment) -> DataFrame:
     items = stored(_sketch_items(benchmark, rule).withColumn("item", F.monotonically_increasing_id()))
     index = items.select("item", F.explode("minima").alias("minimum"))
-    partitions = dict(items.groupBy("capacity").agg(F.sum(F.size("minima"))).collect())
+    sizes = items.groupBy("length", "capacity").agg(F.sum(F.size("minima"))).collect()
+    partitions = {(length, capacity): values for length, capacity, values in sizes}
     known = _bloom_filter(index, sum(partitions.values()))
     suspects = stored(_sketch_documents(keyed_texts(documents), list(partitions), known, rule))
 
@@ -100,41 +104,56 @@ def _contained_items(documents: DataFrame, benchmark: DataFrame, rule: Containme
 
 
 def _sketch_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
-    """Per distinct item with shingles: those, its MinHash values and the ``capacity`` of its partition."""
+    """Per distinct item with words: its shingles, their ``length``, its MinHash values and its ``capacity``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            found = _shingles(block, rule)
-            rows = np.flatnonzero(np.diff(found.offsets))
-            sets = [np.unique(found.hashes[start:end]) for start, end in pairwise(found.offsets) if end > start]
+            words = word_hashes(block["text"], lower_case=True)
+            rows = np.flatnonzero(np.diff(words.offsets))
+            lengths = np.minimum(np.diff(words.offsets)[rows], rule.shingle_words)
+            found = {length: _shingles(words, length, rule) for length in set(lengths.tolist())}
+            sets = [np.unique(_of_text(found[length], row)) for row, length in zip(rows, lengths, strict=True)]
             capacities = np.array([1 << (len(shingles) - 1).bit_length() for shingles in sets], np.int64)
             minima = [
                 np.multiply.outer(rule.hash_functions(capacity), shingles).min(axis=1)
                 for shingles, capacity in zip(sets, capacities, strict=True)
             ]
             columns = {"capacity": capacities, "shingles": _hash_lists(sets), "minima": _hash_lists(minima)}
-            yield pa.record_batch({"item_id": block["item_id"].take(rows), **columns})
+            yield pa.record_batch({"item_id": block["item_id"].take(rows), "length": lengths, **columns})
 
     items = benchmark.select("item_id", text_bytes("text").alias("text")).distinct()
-    return items.mapInArrow(sketch, f"item_id {items.dtypes[0][1]}, capacity bigint, {_SKETCH}")
+    return items.mapInArrow(sketch, f"item_id {items.dtypes[0][1]}, length bigint, capacity bigint, {_SKETCH}")
+
 
+def _sketch_documents(
+    texts: DataFrame, partitions: list[tuple[int, int]], known: np.ndarray, rule: Containment
+) -> DataFrame:
+    """The documents with MinHash values that pass the filter ``known``, with those values and their shingles.
 
-def _sketch_documents(texts: DataFrame, capacities: list[int], known: np.ndarray, rule: Containment) -> DataFrame:
-    """The documents with MinHash values that pass the filter ``known``, with those values and all their shingles."""
+    A partition is a shingle length and a capacity. All shingles of full length are returned, and those of the
+    shorter ones that pass the filter, since no other can be an item.
+    """
     shared_filter = texts.sparkSession.sparkContext.broadcast(known)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, 1 << 19):
-            found = _shingles(block, rule)
+            words = word_hashes(block["text"], lower_case=True)
+            full = _shingles(words, rule.shingle_words, rule)
             hits: dict[int, set[int]] = {}
-            for capacity in capacities:
+            short: dict[int, set[int]] = {}
+            for length, capacity in partitions:
+                found = full if length == rule.shingle_words else _shingles(words, length, rule)
                 row_of_window, windows = _windows(found, capacity)
                 for multiplier in rule.hash_functions(capacity):
                     minima = np.minimum.reduceat(found.hashes * multiplier, windows)
                     for window in _passing(shared_filter.value, minima):
                         hits.setdefault(row_of_window[window], set()).add(minima[window])
+                        if length < rule.shingle_words:
+                            short.setdefault(row_of_window[window], set()).add(found.hashes[window])
             if hits:
-                shingles = _hash_lists([found.hashes[found.offsets[row] : found.offsets[row + 1]] for row in hits])
+                shingles = _hash_lists(
+                    [np.append(_of_text(full, row), np.fromiter(short.get(row, ()), np.uint64)) for row in hits]
+                )
                 values = _hash_lists([np.array(list(minima), np.uint64) for minima in hits.values()])
                 keys = block.select(KEY).take(list(hits))
                 yield keys.append_column("shingles", shingles).append_column("minima", values)
@@ -142,8 +161,14 @@ def _sketch_documents(texts: DataFrame, capacities: list[int], known: np.ndarray
     return texts.mapInArrow(sketch, f"{KEY_SCHEMA}, {_SKETCH}")
 
 
-def _shingles(block: pa.RecordBatch, rule: Containment) -> Sequences:
-    return shingle_hashes(word_hashes(block["text"], lower_case=True), rule.shingle_words)
+def _shingles(words: Sequences, length: int, rule: Containment) -> Sequences:
+    # Window hashes are built from overlapping halves, so "a b c" and "a b b c" differ only by the added length.
+    hashes, offsets = shingle_hashes(words, length)
+    return Sequences(hashes + (rule.shingle_words - length), offsets)
+
+
+def _of_text(shingles: Sequences, row: int) -> np.ndarray:
+    return shingles.hashes[shingles.offsets[row] : shingles.offsets[row + 1]]
 
 
 def _windows(shingles: Sequences, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -26,7 +26,8 @@ def test_against_brute_force(spark, limits):
 
     rows = list(enumerate([*(hiding(chance.choice(texts)) for _ in range(120)), texts[3].upper(), *ODD_TEXTS]))
     rows += [(None, texts[7]), (-1, texts[6]), (-1, texts[6]), (-1, "clean")]
-    documents, wanted = ([(key, set(windows(words(text, True), 5))) for key, text in set(t)] for t in (rows, items))
+    documents = [(key, {run for n in range(1, 6) for run in windows(words(text, True), n)}) for key, text in set(rows)]
+    wanted = [(key, set(windows(its, min(len(its), 5)))) for key, text in set(items) if (its := words(text, True))]
     expected = {
         (doc_id, item_id, len(item), len(item & own), len(item & own) / len(item))
         for doc_id, own in documents
@@ -46,6 +47,14 @@ def test_only_rows_at_or_above_the_threshold_are_dropped(spark):
     assert rows_of(kept, "doc_id", "text") == rows[1:]
 
 
+def test_items_shorter_than_a_shingle_must_occur_whole(spark):
+    items = benchmark(spark, [(1, "Q"), (2, "a b"), (3, "a b c"), (4, "a b b c"), (5, " "), (6, None)])
+    rows = [(1, "q"), (2, "x y A\tb\nc z"), (3, "a b b c"), (4, "qq b x a"), (5, "b c"), (6, ""), (7, None)]
+    found = rows_of(find_contamination(corpus(spark, rows), items))
+    assert found == [(*pair, 1, 1, 1.0) for pair in [(1, 1), (2, 2), (2, 3), (3, 2), (3, 4)]]
+    assert rows_of(decontaminate(corpus(spark, rows), items), "doc_id", "text") == rows[3:]
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "a b c d e")]), ([(1, "a b c d e")], [])])
 def test_empty_tables(spark, rows, items):
     assert find_contamination(corpus(spark, rows), benchmark(spark, items)).count() == 0
