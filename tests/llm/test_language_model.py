@@ -3,9 +3,12 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
+from footfall.llm import parcels
 from footfall.llm.language_model import KatzModel, score_documents, train_katz
+from footfall.llm.vocabulary import END, ngrams
 from tests.llm.brute_force import grams_of, plain_katz
 from tests.llm.corpora import ODD_TEXTS, corpus, in_order, prose, results
 
@@ -70,3 +73,18 @@ def test_other_orders_against_the_plain_model(spark, min_counts):
 @pytest.mark.parametrize(("training", "rows"), [([], [(1, "a b"), (2, None)]), (["a b"], []), ([None], [(1, "a")])])
 def test_empty_tables_and_texts(spark, training, rows):
     check_scores(spark, training, rows, (1, 2), passes=1)
+
+
+def test_the_ngrams_of_a_long_text_come_in_bounded_tables(monkeypatch):
+    monkeypatch.setattr(parcels, "SHARD_RECORDS", 40)
+    texts = {7: list(range(2, 150)), 8: [], 9: [5, 6]}
+    rows, lengths = np.array(list(texts)), np.array([len(ids) for ids in texts.values()])
+    block = {
+        "texts": parcels.pack(parcels.as_table(rows, rows, rows, lengths)),
+        "ids": parcels.pack(np.array([[word for ids in texts.values() for word in ids]])),
+    }
+    tables = list(ngrams(block, 3))
+    assert max(table.shape[1] for table in tables) <= 40
+    padded = {row: [END, END, *ids, END] for row, ids in texts.items()}
+    expected = [[*ids[at : at + 3], row] for row, ids in padded.items() for at in range(len(ids) - 2)]
+    assert np.hstack(tables).T.tolist() == expected
