@@ -39,3 +39,12 @@ def test_the_smallest_id_keeps_a_passage_and_the_rest_keep_their_layout(spark):
 def test_nothing_goes_where_nothing_is_long_enough(spark, remove, texts):
     rows = list(enumerate(texts))
     assert results(remove(corpus(spark, rows)), "removed") == [(*row, []) for row in rows]
+
+
+@pytest.mark.parametrize(("size", "removed"), [(399, False), (400, True)])
+def test_a_passage_goes_by_its_bytes_and_from_its_first_text_too(spark, size, removed):
+    passage = " ".join(f"w{number}" for number in range(200))[:size]
+    assert len(words(passage)) > 50
+    rows = [(1, f"<{passage}>"), (2, f"[{passage}]")]
+    kept = [row[-1].decode() for row in results(remove_repeated_bytes(corpus(spark, rows)), "kept")]
+    assert kept == (["<>", "[]"] if removed else [text for _, text in rows])
