@@ -17,6 +17,7 @@ from footfall.schemas import quoted
 from footfall.sources import files
 from footfall.sources.enforcement import enforce_schema
 from footfall.sources.tables import require_columns
+from footfall.sources.writing import save
 
 log = logging.getLogger(__name__)
 
@@ -181,7 +182,7 @@ class VersionedTable:
     def _store(self, rows: DataFrame, partition_by: list[str]) -> str:
         folder = files.new_path(self._data, _WRITE_PREFIX)
         try:
-            rows.write.parquet(folder, partitionBy=partition_by)
+            save(rows, folder, partition_by=partition_by)
         except Exception:
             files.remove_own(self.spark, folder)
             raise

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from footfall.operators import components, lookup, skew
 from footfall.session import local_session
@@ -76,3 +77,30 @@ def unusual_session(settings):
     """No ANSI mode, and a time zone whose clocks skipped the midnight of 2024-03-10."""
     settings("spark.sql.ansi.enabled", "false")
     settings("spark.sql.session.timeZone", "America/Havana")
+
+
+@pytest.fixture
+def open_file_limits(spark, monkeypatch):
+    """For each write to a folder per value, the files that a task could keep open. With 0 it sorts all its rows."""
+    limits, partition_by = [], DataFrameWriter.partitionBy
+
+    def record(writer, columns):
+        if columns:
+            limits.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return partition_by(writer, columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", record)
+    return limits
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The physical plan of every table that is written, in order."""
+    plans = []
+
+    def record(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return DataFrameWriter(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(record))
+    return plans
