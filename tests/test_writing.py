@@ -10,6 +10,10 @@ from footfall.sources.writing import OPEN_FILES_SETTING, unsorted_writes
 from tests.comparison import assert_same_rows
 
 
+def codecs_in(folder):
+    return {pq.read_metadata(file).row_group(0).column(0).compression for file in folder.rglob("*.parquet")}
+
+
 @pytest.mark.parametrize("folders", [3, 20])
 def test_a_task_writes_one_file_per_folder(spark, tmp_path, folders, open_file_limits):
     rows = spark.range(100, numPartitions=1).selectExpr("id", f"int(id % {folders}) AS folder")
@@ -38,10 +42,23 @@ def test_a_sessions_own_limit_on_open_files_stays(spark, settings):
     assert spark.conf.get(OPEN_FILES_SETTING, None) == "0"
 
 
+def test_parquet_is_compressed_with_zstandard_unless_a_codec_is_named(spark, tmp_path, settings):
+    rows = spark.range(10, numPartitions=1)
+    write_table(rows, str(tmp_path / "plain"))
+    VersionedTable(spark, str(tmp_path / "versioned")).write(rows)
+    write_table(rows, str(tmp_path / "option"), compression="gzip")
+    settings("spark.sql.parquet.compression.codec", "snappy")
+    write_table(rows, str(tmp_path / "session"))
+    found = {folder.name: codecs_in(folder) for folder in tmp_path.iterdir()}
+    assert found == {"plain": {"ZSTD"}, "versioned": {"ZSTD"}, "option": {"GZIP"}, "session": {"SNAPPY"}}
+    assert_same_rows(read_table(spark, str(tmp_path / "plain")), rows)
+
+
 @pytest.mark.parametrize(
     "job",
     [
         queries.silver_refine,
+        queries.visitor_erasure,
     ],
 )
 def test_silver_is_not_sorted_by_label(spark, awkward_feeds, open_file_limits, job):
