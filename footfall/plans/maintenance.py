@@ -46,7 +46,9 @@ def backfill_kpis(bronze: DataFrame, kpis: str, first: date, last: date, policy:
 def compact_silver(silver: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Version:
     """Rewrite silver, stored in one folder per label, into files of about ``target_bytes``.
 
-    Readers switch to the new files in one step; the old ones stay until their version is expired.
+    Small files are joined end to end, without a shuffle or a sort, so the rows of one append stay together. A table
+    with sub-folders below the label is laid out by visit time. Readers switch to the new files in one step; the old
+    ones stay until their version is expired.
     """
     current = silver.latest()
     rows = silver.read(current)
@@ -57,16 +59,17 @@ def compact_silver(silver: VersionedTable, target_bytes: int = TARGET_FILE_BYTES
         labelled, count = rows.where(has_label(label)), max(1, round(usage.bytes / target_bytes))
         if len(current.partition_by) > 1:
             return _in_ranges(labelled, count, current.partition_by)
-        # Joining neighbouring files needs no shuffle, but reads with only one task per new file, and cannot make
-        # files smaller than the pieces in which Spark reads.
-        can_join = count >= silver.spark.sparkContext.defaultParallelism and target_bytes >= TARGET_FILE_BYTES
+        # Joining cannot make more files than the pieces in which Spark reads.
+        can_join = count <= min(usage.files, labelled.rdd.getNumPartitions())
         return labelled.coalesce(count) if can_join else labelled.repartition(count)
 
     parts = [packed(label, usage) for label, usage in usage_by_label(silver, current).items()]
     if not parts:
         return current
-    ordered = reduce(DataFrame.unionByName, parts).sortWithinPartitions(*current.partition_by, "visitstarttime_ts")
-    return silver.write(ordered, loads=current.loads)
+    compacted = reduce(DataFrame.unionByName, parts)
+    if len(current.partition_by) > 1:
+        compacted = compacted.sortWithinPartitions(*current.partition_by, "visitstarttime_ts")
+    return silver.write(compacted, loads=current.loads)
 
 
 def compaction_report(silver: VersionedTable, before: Mapping[str, Usage]) -> DataFrame:
