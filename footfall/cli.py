@@ -25,6 +25,7 @@ from footfall.sources.exports import read_lines
 from footfall.sources.keyed import read_stored
 from footfall.sources.tables import READ_FORMATS, SAVE_MODES, read_table, write_table
 from footfall.sources.versions import VersionedTable
+from footfall.sources.writing import unsorted_writes
 from footfall.streaming import aggregates, layers, monitors
 from footfall.streaming.readers import stream_feed
 from footfall.streaming.sinks import Run
@@ -243,12 +244,13 @@ def _report(spark: SparkSession, args: Arguments) -> None:
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current as files land: CSV exports for bronze, Parquet sessions for the others."""
     run = Run(args.checkpoint, args.every)
-    if args.name == "bronze":
-        query = layers.ingest_stream(spark, args.landing, args.target, run, args.files_per_batch)
-    else:
-        sessions = stream_feed(spark, args.landing, read_table(spark, args.landing).schema, args.files_per_batch)
-        query = SESSION_STREAMS[args.name](sessions, args.target, run)
-    query.awaitTermination()
+    with unsorted_writes(spark):
+        if args.name == "bronze":
+            query = layers.ingest_stream(spark, args.landing, args.target, run, args.files_per_batch)
+        else:
+            sessions = stream_feed(spark, args.landing, read_table(spark, args.landing).schema, args.files_per_batch)
+            query = SESSION_STREAMS[args.name](sessions, args.target, run)
+        query.awaitTermination()
 
 
 def _stream_lake(spark: SparkSession, args: Arguments) -> None:

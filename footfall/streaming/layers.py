@@ -24,7 +24,11 @@ def ingest_stream(
 
 
 def refine_stream(sessions: DataFrame, silver: str, run: Run, policy: Policy = DEFAULT) -> StreamingQuery:
-    """Validate sessions as they arrive and append them to silver, in one folder per label."""
+    """Validate sessions as they arrive and append them to silver, in one folder per label.
+
+    Spark's file sink reads the caller's session for every batch. Start and await the stream inside
+    ``sources.writing.unsorted_writes``, as the command line does, and no batch is sorted by label.
+    """
     return run.append_to(validate(sessions, policy), silver, SILVER_PARTITIONS)
 
 

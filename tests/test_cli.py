@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql.streaming import StreamingQuery
 
 from footfall.cli import main
 from footfall.feeds import Feeds
@@ -138,3 +139,15 @@ def test_reports_run_on_stored_silver(spark, run, small_feeds, tmp_path):
     for name, statement in {"period_kpis": PERIOD_KPIS, "visitor_rfm": VISITOR_RFM}.items():
         run(f"report {name} @silver @report --date 2024-04-30")
         assert_same_rows(read_table(spark, str(tmp_path / "report")), run_sql(statement, small_feeds))
+
+
+def test_a_stream_can_keep_a_file_open_per_label_until_it_ends(spark, run, monkeypatch):
+    limits, wait = [], StreamingQuery.awaitTermination
+
+    def record(query):
+        wait(query)
+        limits.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", record)
+    run("stream silver @load @silver @checkpoint")
+    assert min(limits) > 3
