@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.measures import positive_part
 from footfall.models import logistic
+from footfall.operators.skew import in_bounded_tasks
 from footfall.operators.validation import clean_sessions
-from footfall.sources.scratch import materialize
+from footfall.sources.scratch import materialize, materialize_measured
 
 
 def predict_returns(silver: DataFrame, cutoff: date, horizon_days: int = 30, training_cutoffs: int = 2) -> DataFrame:
@@ -62,9 +63,11 @@ def _visitor_states(
     """The history and the outcome of every visitor known at the training cut-offs, and at the real one."""
     cutoffs = [cutoff - timedelta(days=horizon_days * back) for back in range(training_cutoffs + 1)]
     is_past, revenue = F.col("date") < F.col("cutoff"), F.col("revenue")
+    columns = ["record_id", "fullvisitorid", "date", "pageviews", positive_part("transactionrevenue").alias("revenue")]
+    sessions, size = materialize_measured(clean_sessions(silver).select(*columns), F.count("*"))
+    # Spark sizes tasks by shuffled bytes, but each of these narrow rows becomes a wide group for every cut-off.
     states = materialize(
-        clean_sessions(silver)
-        .select("record_id", "fullvisitorid", "date", "pageviews", positive_part("transactionrevenue").alias("revenue"))
+        in_bounded_tasks(sessions, size, *sessions.columns)
         .distinct()
         .withColumn("cutoff", F.explode(F.lit(cutoffs)))
         .where(F.datediff("date", "cutoff") < horizon_days)

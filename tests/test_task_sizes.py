@@ -23,3 +23,20 @@ def test_small_files_are_joined_without_a_shuffle_or_a_sort(spark, tmp_path, wri
     assert not re.search("Exchange|Sort", written_plans[-1])
     assert [usage.files for usage in maintenance.usage_by_label(stored, compacted).values()] == [1, 1]
     assert_same_rows(stored.read(compacted), stored.read(fragmented))
+
+
+def task_counts(plans, first_key):
+    return {int(count) for count in re.findall(rf"hashpartitioning\({first_key}#[^)]*, (\d+)\)", "".join(plans))}
+
+
+@pytest.mark.parametrize(
+    "predict",
+    [
+        visitors.predict_returns,
+    ],
+)
+def test_visitor_histories_are_built_in_bounded_tasks(spark, monkeypatch, written_plans, predict):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    silver = silver_of(spark, [session(fullvisitorid=f"visitor-{number % 30}") for number in range(90)])
+    assert predict(silver, date(2024, 4, 1)).count() == 30
+    assert task_counts(written_plans, "record_id") == {9}
