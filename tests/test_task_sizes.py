@@ -33,6 +33,7 @@ def task_counts(plans, first_key):
     "predict",
     [
         visitors.predict_returns,
+        visitors.predict_revenue,
     ],
 )
 def test_visitor_histories_are_built_in_bounded_tasks(spark, monkeypatch, written_plans, predict):
