@@ -63,6 +63,7 @@ def test_parquet_is_compressed_with_zstandard_unless_a_codec_is_named(spark, tmp
         queries.snapshot_as_of,
         queries.load_quality_gate,
         queries.silver_refine_strict,
+        queries.silver_refine_lenient,
     ],
 )
 def test_silver_is_not_sorted_by_label(spark, awkward_feeds, open_file_limits, job):
