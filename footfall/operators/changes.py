@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.latest import latest_per_key
+from footfall.operators.latest import latest_per_key, latest_per_rare_key
 from footfall.operators.ordered import first_after, scan_groups, sum_before
 from footfall.schemas import EXPORT_COLUMNS, VISIT_KEY
 
@@ -42,7 +42,7 @@ def latest_reports(sessions: DataFrame) -> DataFrame:
     A report without both ids is only merged with exact repeats of itself.
     """
     keyed = sessions.withColumn("_unmatched", F.when(~names_a_visit(), F.col("record_id")))
-    kept = latest_per_key(keyed, [*VISIT_KEY, "_unmatched"], ["received_at", "record_id"], _copies=F.count("*"))
+    kept = latest_per_rare_key(keyed, [*VISIT_KEY, "_unmatched"], ["received_at", "record_id"], _copies=F.count("*"))
     return kept.drop("_unmatched", "copies").withColumnRenamed("_copies", "copies")
 
 
@@ -59,7 +59,7 @@ def current_visits(sessions: DataFrame, corrections: DataFrame, columns: Sequenc
 
     reports = statements(sessions, "received_at", "record_id", False, F.lit(True))
     changes = statements(corrections.where(is_usable_change()), *CHANGE_ORDER, True, F.col("change_type") == UPSERT)
-    last = latest_per_key(reports.unionByName(changes), [*VISIT_KEY, "_unmatched"], ["_rank"])
+    last = latest_per_rare_key(reports.unionByName(changes), [*VISIT_KEY, "_unmatched"], ["_rank"])
     return last.where("_stands").select(*columns)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.skew import heavy_key_test, in_bounded_tasks
 from footfall.schemas import quoted
 
 
@@ -22,3 +23,18 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
         )
         .select(*(name if name in keys else F.col("_latest")[name].alias(name) for name in rows.columns), *extra)
     )
+
+
+def latest_per_rare_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extra: Column) -> DataFrame:
+    """``latest_per_key`` for a large stored table in which most keys occur once. Its keys are scanned beforehand.
+
+    Reducing such rows before the shuffle would sort all that a task reads and save next to nothing, so they are
+    shuffled first, to tasks of bounded size. Only the keys that stand out in a sample are reduced where they lie.
+    """
+
+    def shuffled_first(rare: DataFrame) -> DataFrame:
+        return latest_per_key(in_bounded_tasks(rare, rows.count(), *keys), keys, order, **extra)
+
+    if (is_heavy := heavy_key_test(rows, keys)) is None:
+        return shuffled_first(rows)
+    return shuffled_first(rows.where(~is_heavy)).unionByName(latest_per_key(rows.where(is_heavy), keys, order, **extra))

@@ -98,3 +98,10 @@ def test_deduplication_accounts_for_every_row_and_keeps_its_own_output(spark, aw
     kept = latest_reports(sessions)
     assert kept.agg(F.sum("copies")).first()[0] == sessions.count()
     assert_same_rows(latest_reports(kept).drop("copies"), kept.drop("copies"))
+
+
+def test_a_visit_with_very_many_reports_is_reduced_beside_the_rare_ones(spark, as_if_large):
+    visit = "CASE WHEN id < 300 THEN 'busy' WHEN id < 320 THEN string(id DIV 2) END AS visitid"
+    reports = spark.range(325).selectExpr("id AS record_id", "-id AS received_at", "'someone' AS fullvisitorid", visit)
+    expected = [(0, 600), *((first, 4) for first in range(300, 320, 2)), *((own, 2) for own in range(320, 325))]
+    assert rows_of(latest_reports(reports.union(reports)), "record_id", "copies") == expected

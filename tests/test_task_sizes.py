@@ -41,3 +41,15 @@ def test_visitor_histories_are_built_in_bounded_tasks(spark, monkeypatch, writte
     silver = silver_of(spark, [session(fullvisitorid=f"visitor-{number % 30}") for number in range(90)])
     assert predict(silver, date(2024, 4, 1)).count() == 30
     assert task_counts(written_plans, "record_id") == {9}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        queries.corrections_merge,
+    ],
+)
+def test_visits_are_first_stored_from_bounded_tasks(spark, awkward_feeds, monkeypatch, written_plans, job):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", Feeds(spark, awkward_feeds).sessions().count() // 9 + 1)
+    job(spark, awkward_feeds)
+    assert task_counts(written_plans[:1], "fullvisitorid") == {9}
