@@ -47,6 +47,7 @@ def test_visitor_histories_are_built_in_bounded_tasks(spark, monkeypatch, writte
     "job",
     [
         queries.corrections_merge,
+        queries.corrections_to_gold,
     ],
 )
 def test_visits_are_first_stored_from_bounded_tasks(spark, awkward_feeds, monkeypatch, written_plans, job):
