@@ -43,6 +43,14 @@ def test_visitor_histories_are_built_in_bounded_tasks(spark, monkeypatch, writte
     assert task_counts(written_plans, "record_id") == {9}
 
 
+def test_reports_are_sorted_only_in_bounded_tasks(spark, awkward_feeds, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", Feeds(spark, awkward_feeds).sessions().count() // 9 + 1)
+    queries.session_dedup(spark, awkward_feeds).explain()
+    plan = capsys.readouterr().out
+    assert task_counts([plan], "fullvisitorid") == {9}
+    assert "Sort" not in plan[plan.index("Exchange") :]
+
+
 @pytest.mark.parametrize(
     "job",
     [
