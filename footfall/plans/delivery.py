@@ -10,19 +10,23 @@ from footfall.plans.lake import gold_locations, read_tables
 from footfall.schemas import EXPORT_HEADER
 from footfall.sources.tables import TableAudit, read_table, write_table
 
+# Sessions repeat their JSON keys in every line, so the fastest level already takes most of the text away.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def archive_as_orc(silver: DataFrame, archive: str) -> TableAudit:
     """Store silver as ORC. The label stays in the files, so other engines need no knowledge of the folders."""
     return write_table(silver, archive, "orc")
 
 
-def export_clean_csv(silver: DataFrame, folder: str) -> TableAudit:
+def export_clean_csv(silver: DataFrame, folder: str, gzipped: bool = False) -> TableAudit:
     """Write the CLEAN sessions in the form of the raw exports, which the bronze job can load again.
 
-    That form has one record per line, so each line break inside a value becomes a space.
+    That form has one record per line, so each line break inside a value becomes a space. The bronze job reads
+    ``gzipped`` files like plain ones, but each in one task.
     """
     columns = [F.regexp_replace(name.lower(), r"[\r\n]", " ").alias(name) for name in EXPORT_HEADER]
-    return write_table(silver.where(has_label(CLEAN)).select(*columns), folder, "csv")
+    return write_table(silver.where(has_label(CLEAN)).select(*columns), folder, "csv", **(_GZIP if gzipped else {}))
 
 
 def write_facts_by_day(silver: DataFrame, location: str) -> DataFrame:

@@ -90,10 +90,13 @@ def version_totals(table: VersionedTable) -> DataFrame:
     return reduce(DataFrame.unionByName, map(totals, versions))
 
 
-def publish_as_of(spark: SparkSession, silver: str, folder: str, as_of: int | None) -> dict[str, DataFrame]:
+def publish_as_of(
+    spark: SparkSession, silver: str, folder: str, as_of: int | None, gzipped: bool = True
+) -> dict[str, DataFrame]:
     """Write the gold tables, the device report and the CSV export as one version of ``silver`` gives them.
 
     Returns the six outputs as read back. Without such a version it raises ``LookupError`` and writes nothing.
+    Every request exports its whole version, and as plain text that outweighs all the rest, so it is ``gzipped``.
     """
     rows = read_stored(spark, silver, as_of)
     report, export = files.join(folder, "single_file_report"), files.join(folder, "clean_csv_export")
@@ -101,7 +104,7 @@ def publish_as_of(spark: SparkSession, silver: str, folder: str, as_of: int | No
         spark,
         [
             partial(write_gold, rows, folder),
-            partial(export_clean_csv, rows, export),
+            partial(export_clean_csv, rows, export, gzipped),
             partial(write_json_report, device_performance(rows), report),
         ],
     )

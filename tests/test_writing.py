@@ -3,11 +3,12 @@
 import pyarrow.parquet as pq
 import pytest
 
-from footfall.plans import queries
+from footfall.plans import queries, snapshots
 from footfall.sources.tables import read_table, write_table
 from footfall.sources.versions import VersionedTable
 from footfall.sources.writing import OPEN_FILES_SETTING, unsorted_writes
 from tests.comparison import assert_same_rows
+from tests.samples import session, silver_of
 
 
 def codecs_in(folder):
@@ -70,3 +71,16 @@ def test_silver_is_not_sorted_by_label(spark, awkward_feeds, open_file_limits, j
     job(spark, awkward_feeds)
     assert min(open_file_limits) > 3
     assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+
+
+def test_the_export_of_a_version_is_gzipped_and_reads_back_like_a_plain_one(spark, tmp_path):
+    def export(folder, **options):
+        rows = snapshots.publish_as_of(spark, silver.location, str(folder), None, **options)["clean_csv_export"]
+        return rows, sum(file.stat().st_size for file in folder.glob("clean_csv_export/part-*"))
+
+    silver = VersionedTable(spark, str(tmp_path / "silver"))
+    silver.write(silver_of(spark, [session(fullvisitorid=f' "visité", {number}') for number in range(200)]))
+    (gzipped, few_bytes), (plain, all_bytes) = export(tmp_path / "default"), export(tmp_path / "plain", gzipped=False)
+    assert few_bytes < all_bytes / 4
+    assert gzipped.count() == 200
+    assert_same_rows(gzipped, plain)
