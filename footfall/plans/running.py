@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from footfall.functions.measures import kpi_columns, performance_columns, sums_of
 from footfall.functions.scalars import day_of, visitor_shelf
 from footfall.operators.marts import FACT_COLUMNS
+from footfall.operators.skew import in_bounded_tasks
 from footfall.operators.validation import CLEAN, has_label
 from footfall.plans.lake import gold_locations, run_together
 from footfall.sources import files
@@ -59,7 +60,8 @@ def restate_devices(change: DataFrame, location: str, step: int, loads: Sequence
 def restate_visitors(change: DataFrame, location: str, step: int) -> None:
     """Apply a change to the visitor summary, whose ledger has a row per visitor and day."""
     table, day = KeyedTable(change.sparkSession, location, ["fullvisitorid"]), ["shelf", "fullvisitorid", "date"]
-    days = _clean(change).withColumn("shelf", visitor_shelf("fullvisitorid")).groupBy(*day).agg(*_tallies())
+    rows = _clean(change).withColumn("shelf", visitor_shelf("fullvisitorid"))
+    days = _dealt(rows, day, change).groupBy(*day).agg(*_tallies())
     new, earlier = _ledger(table, day).add(days, step)
     history = _added_up(new.unionByName(matching(earlier, new, table.keys)), day)
     first_seen = F.min(F.when(F.col("rows") > 0, F.col("date"))).alias("first_seen_date")
@@ -76,7 +78,8 @@ def _counted(change: DataFrame, table: KeyedTable, ids: Mapping[str, str], shelf
         *(F.struct(F.lit(name).alias("counted"), F.col(column).alias("id")) for name, column in ids.items())
     )
     entries = rows.select(*keys, F.col("sign").alias("rows"), F.inline(named)).dropna(subset="id")
-    new, earlier = _ledger(table, member).add(_added_up(entries.withColumn("shelf", shelf), member), step)
+    entries = _dealt(entries.withColumn("shelf", shelf), member, change, len(ids))
+    new, earlier = _ledger(table, member).add(_added_up(entries, member), step)
 
     known = matching(earlier, new, member).withColumn("before", F.col("rows"))
     members = _added_up(new.withColumn("before", F.lit(0)).unionByName(known), member)
@@ -88,6 +91,15 @@ def _counted(change: DataFrame, table: KeyedTable, ids: Mapping[str, str], shelf
     return _added_up(parts, keys).fillna(0, list(ids))
 
 
+def _dealt(entries: DataFrame, keys: Sequence[str], change: DataFrame, per_row: int = 1) -> DataFrame:
+    """Ledger ``entries``, up to ``per_row`` for each row of ``change``, ready to be added up by ``keys``.
+
+    An id seldom comes twice in a day, so a task holds about as many groups as it gets entries, and sorts them too.
+    Those go to tasks of bounded size first. Without the day ids repeat a lot, and are best added up where they lie.
+    """
+    return in_bounded_tasks(entries, per_row * change.count(), *keys) if "date" in keys else entries
+
+
 def _store(
     table: KeyedTable, groups: DataFrame, published: Sequence[Column | str], step: int, loads: Sequence[int] = ()
 ) -> None:

@@ -7,9 +7,10 @@ import pytest
 
 from footfall.feeds import Feeds
 from footfall.models import visitors
-from footfall.operators import skew
-from footfall.plans import maintenance, queries
+from footfall.operators import marts, skew
+from footfall.plans import maintenance, queries, running
 from footfall.plans.silver import SILVER_PARTITIONS
+from footfall.sources.keyed import read_stored
 from footfall.sources.versions import VersionedTable
 from tests.comparison import assert_same_rows
 from tests.samples import session, silver_of
@@ -62,3 +63,15 @@ def test_visits_are_first_stored_from_bounded_tasks(spark, awkward_feeds, monkey
     monkeypatch.setattr(skew, "ROWS_PER_TASK", Feeds(spark, awkward_feeds).sessions().count() // 9 + 1)
     job(spark, awkward_feeds)
     assert task_counts(written_plans[:1], "fullvisitorid") == {9}
+
+
+@pytest.mark.parametrize(
+    ("restate", "mart", "tasks"),
+    [(running.restate_days, marts.daily_kpis, 18), (running.restate_visitors, marts.visitor_summary, 9)],
+)
+def test_ledgers_by_day_are_written_in_bounded_tasks(spark, tmp_path, monkeypatch, written_plans, restate, mart, tasks):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    silver = silver_of(spark, [session(fullvisitorid=f"visitor-{number % 30}") for number in range(90)])
+    restate(running.signed(marts.session_facts(silver), 1), str(tmp_path), 1)
+    assert task_counts(written_plans[:1], "shelf") == {tasks}
+    assert_same_rows(read_stored(spark, str(tmp_path)), mart(silver))
