@@ -6,9 +6,10 @@ import random
 import numpy as np
 import pytest
 
-from footfall.llm import parcels
-from footfall.llm.language_model import KatzModel, score_documents, train_katz
-from footfall.llm.vocabulary import END, ngrams
+from footfall.llm import arrays, language_model, parcels
+from footfall.llm.katz import LOG_UNIT
+from footfall.llm.language_model import KatzModel, Layout, Level, score_documents, train_katz
+from footfall.llm.vocabulary import END, TokenCounts, ngrams
 from tests.llm.brute_force import grams_of, plain_katz
 from tests.llm.corpora import ODD_TEXTS, corpus, in_order, prose, results
 
@@ -88,3 +89,24 @@ def test_the_ngrams_of_a_long_text_come_in_bounded_tables(monkeypatch):
     padded = {row: [END, END, *ids, END] for row, ids in texts.items()}
     expected = [[*ids[at : at + 3], row] for row, ids in padded.items() for at in range(len(ids) - 2)]
     assert np.hstack(tables).T.tolist() == expected
+
+
+def test_a_few_requests_do_not_index_a_whole_shard(monkeypatch):
+    words, none = np.arange(2, 40_002), np.empty(0, np.int64)
+    tables = {"grams": [words, words + 1, np.full_like(words, 10)], "contexts": [words, 10 * words, -words]}
+    shard = parcels.Shard(0, [{name: parcels.pack(np.array(table)) for name, table in tables.items()}], iter(()), 4)
+    level = Level(Layout(2, 1, none.view(np.uint64), none), np.ones(7), np.ones(1, np.int64), none, none)
+    indexed, fill_table = [], arrays._fill_table
+    monkeypatch.setattr(arrays, "_fill_table", lambda keys, *rest: indexed.append(len(keys)) or fill_table(keys, *rest))
+
+    requests = np.array([[40_000, 40_001, 1, 0], [100, 7, 2, 0], [50_000, 8, 3, 0]]).T.copy()
+    answers = sorted(language_model._answer(requests, level, shard).T.tolist())
+    assert answers == [[-1, 1, round(math.log10(1 / 40_000) / LOG_UNIT)], [-1, 2, -100], [7, 2, 0], [8, 3, 0]]
+    assert max(indexed) < len(words) / 4
+
+
+def test_frequent_and_rare_tokens_get_their_counts():
+    tokens = TokenCounts(np.array([0, 1, 2, 3, 9, 50]), np.array([4, 0, 30, 2, 1]))
+    ids = np.random.default_rng(0).integers(50, size=200)
+    assert tokens.of(ids).tolist() == np.repeat(tokens.counts, tokens.sizes)[ids].tolist()
+    assert tokens.of(ids[:0]).tolist() == []
